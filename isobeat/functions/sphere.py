@@ -56,3 +56,16 @@ def unit_vector(position: Point) -> tuple[Column, Column, Column]:
     """The position as x, y and z on a sphere of radius 1."""
     lon, lat = F.radians(position.lon), F.radians(position.lat)
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+
+
+def enclosing_circle(
+    west: Column, south: Column, east: Column, north: Column
+) -> dict[str, Column]:
+    """The centre and radius, by column name, of a circle that holds a bounding box."""
+    # A degree of longitude is longest at the latitude closest to the equator.
+    widest = F.cos(F.radians(F.greatest(south, -north, F.lit(0.0))))
+    return {
+        "centre_lon": (west + east) / 2,
+        "centre_lat": (south + north) / 2,
+        "radius_m": F.hypot((east - west) * widest, north - south) * (METRES_PER_DEGREE / 2),
+    }

@@ -1,0 +1 @@
+"""Jobs about places: which area an incident is in, which station serves it, and the maps."""

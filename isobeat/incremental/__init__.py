@@ -1,0 +1 @@
+"""Jobs that bring stored tables up to date without rebuilding them."""

@@ -1,0 +1 @@
+"""Statistical models. Spark first reduces the incidents to counts, and the models fit those."""

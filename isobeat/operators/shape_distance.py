@@ -17,7 +17,14 @@ from isobeat.functions.shapes import (
     rings,
     vertices,
 )
-from isobeat.functions.sphere import METRES_PER_DEGREE, POSITION, TIE_M, distance_m, point
+from isobeat.functions.sphere import (
+    METRES_PER_DEGREE,
+    POSITION,
+    TIE_M,
+    distance_m,
+    enclosing_circle,
+    point,
+)
 from isobeat.operators.covering import with_edges
 from isobeat.operators.joins import broadcast_if_small, spread, with_totals
 from isobeat.operators.proximity import CUBE, with_cube, with_cubes_in_reach
@@ -127,13 +134,8 @@ def _enclose(lines: DataFrame) -> DataFrame:
     first, second = F.get(line, 0), F.get(line, 1)
     step = F.hypot(second["lon"] - first["lon"], second["lat"] - first["lat"])
     box = bounds(line)
-    west, south, east, north = map(F.col, box)
-    # A degree of longitude is longest at the latitude closest to the equator.
-    widest = F.cos(F.radians(F.greatest(south, -north, F.lit(0.0))))
     enclosure = {
-        "centre_lon": (west + east) / 2,
-        "centre_lat": (south + north) / 2,
-        "radius_m": F.hypot((east - west) * widest, north - south) * (METRES_PER_DEGREE / 2),
+        **enclosing_circle(*map(F.col, box)),
         "anchor_lon": first["lon"],
         "anchor_lat": first["lat"],
         "slack_m": step * METRES_PER_DEGREE + 2 * TIE_M,

@@ -1,0 +1 @@
+"""Descriptive reports on crime by place, time, force, weather and flood."""

@@ -1,4 +1,4 @@
-"""A Parquet table whose changes become visible all at once.
+"""A table of files whose changes become visible all at once.
 
 Spark's overwrite mode deletes a table before it writes the next one, and its append mode repeats
 rows when a job is rerun. So each write goes to a new folder, and a small numbered file then
@@ -13,7 +13,7 @@ A stop before that file exists leaves the earlier edition in force. Nothing is e
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructType
 from isobeat.storage.files import Location
 
 PART = "part"
+PARQUET = {"format": "parquet"}
 
 
 @dataclass(frozen=True)
@@ -41,10 +42,17 @@ class Table:
     brought, and a load that is already recorded is not written again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: str | None = None,
+        file_format: Mapping[str, object] = PARQUET,
+    ):
         self.spark = spark
         self.location = location
         self.partition_by = partition_by
+        self.file_format = file_format
 
     def edition(self) -> Edition:
         """The edition in force; number 0 if the table was never written."""
@@ -78,12 +86,14 @@ class Table:
         """Make ``rows`` the table's only rows, and return them as stored.
 
         ``check`` gets the written rows before any reader does, and can refuse them by raising.
+        Without a ``load`` the table starts afresh, and forgets the loads that it held.
         """
-        return self._write(rows, load, lambda old, new: new, check)
+        earlier = self.edition() if load else Edition(self.edition().number)
+        return self._write(earlier, rows, load, lambda old, new: new, check)
 
-    def append(self, rows: DataFrame, load: str) -> DataFrame:
-        """Add the rows of a load, and return the whole table."""
-        return self._write(rows, load, lambda old, new: old + new)
+    def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Add rows, and return the whole table."""
+        return self._write(self.edition(), rows, load, lambda old, new: old + new)
 
     def replace_partitions(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Replace the partitions that ``rows`` have values for, and return the whole table."""
@@ -94,7 +104,7 @@ class Table:
             replaced = {folder.split("/")[1] for folder in new}
             return [folder for folder in old if folder.split("/")[1] not in replaced] + new
 
-        return self._write(rows, load, swap)
+        return self._write(self.edition(), rows, load, swap)
 
     def unused_folders(self) -> list[str]:
         """The folders left by earlier editions and by writes that were stopped or refused."""
@@ -104,16 +114,17 @@ class Table:
 
     def _write(
         self,
+        earlier: Edition,
         rows: DataFrame,
         load: str | None,
         choose_folders: Callable[[list[str], list[str]], list[str]],
         check: Callable[[DataFrame], object] | None = None,
     ) -> DataFrame:
-        earlier = self.edition()
         if load in earlier.loads:
             return self.read()
         part = f"{PART}={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{part}", partitionBy=self.partition_by)
+        path = f"{self.location}/{part}"
+        rows.write.save(path, partitionBy=self.partition_by, **self.file_format)
         written = [part]
         if self.partition_by:
             written = [f"{part}/{name}" for name in self._at(part).names() if "=" in name]
@@ -123,7 +134,7 @@ class Table:
             number=earlier.number + 1,
             schema=rows.schema.jsonValue(),
             folders=choose_folders(earlier.folders, written),
-            loads=earlier.loads | {load: part} if load else {},
+            loads=earlier.loads | ({load: part} if load else {}),
         )
         self._at(f"_editions/{edition.number:08d}.json").create_text(json.dumps(asdict(edition)))
         return self._scan(edition.folders, rows.schema)
@@ -131,7 +142,7 @@ class Table:
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add(PART, StringType()))
         paths = [f"{self.location}/{folder}" for folder in folders]
-        return reader.option("basePath", self.location).parquet(*paths).select(*schema.names)
+        return reader.load(paths, basePath=self.location, **self.file_format).select(*schema.names)
 
     def _at(self, relative_path: str) -> Location:
         return Location(self.spark, f"{self.location}/{relative_path}")

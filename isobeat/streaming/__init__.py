@@ -1,0 +1,7 @@
+"""Structured Streaming jobs that follow the raw tables as files arrive in them.
+
+Each job reads what has arrived since it last ran with the same output folder, brings a table under
+``stream`` up to date, and returns that table. Incidents come up to sixteen months late and must
+still count, so no job uses a watermark. Spark keeps the state only where its keys are bounded, as
+areas and months are; state that grows with the incidents lives in stored tables.
+"""

@@ -161,6 +161,12 @@ class Warehouse:
         """The monthly counts of the years and types that have trend lines."""
         return marts.trend_counts(self.monthly_counts, self.read("dim_date"), self.rules)
 
+    @cached_property
+    def trend_weather(self) -> DataFrame:
+        """The weather under study in the years that have trend lines, with the date's columns."""
+        dates = self.read("dim_date").where(F.col("year") >= self.rules.first_trend_year)
+        return self.study_weather.join(dates, "date_id")
+
     def respell(self, rows: DataFrame, *labels: str) -> DataFrame:
         """Spell label columns as their dimensions do."""
         columns = rows.columns
@@ -173,6 +179,15 @@ class Warehouse:
         dated = keep_matching(rows, self.read("dim_date"), "date_id")
         return keep_matching(dated, self.areas, "boundary_id")
 
+    def placed_counts(self, *columns: str) -> DataFrame:
+        """The ``crime_count`` per area and month under study and ``columns`` of the incidents.
+
+        Unlike the facts, this includes incidents without a force, a type or weather.
+        """
+        placed = fact.place_incidents(self.read("clean_incidents"), self.grid, "date_id", *columns)
+        counts = placed.groupBy(*AREA_MONTH, *columns).agg(F.count("*").alias("crime_count"))
+        return self.in_study(counts)
+
     def facts(self, *labels: str, years: Iterable[int] | None = None) -> DataFrame:
         """Each fact's area, month and position, and ``labels`` as spelled in their dimensions."""
         wanted = F.lit(True) if years is None else F.col("year").isin(list(years))
