@@ -26,9 +26,14 @@ def split_year_month(text: Column | str) -> tuple[Column, Column]:
     whole text if it has none. Neither is checked against the calendar.
     """
     trimmed = F.trim(text)
-    year = F.substring(trimmed, 1, 4)
-    month = F.substr(trimmed, F.instr(trimmed, "-") + 1)
-    return parse_integer(year), parse_integer(month)
+    any_year = parse_integer(F.substring(trimmed, 1, 4))
+    any_month = parse_integer(F.substr(trimmed, F.instr(trimmed, "-") + 1))
+    # One match, which Spark shares between the two, settles nearly all rows.
+    is_regular = trimmed.rlike(r"\A[0-9]{4}-[0-9]{2}\z")
+    return (
+        F.when(is_regular, F.substring(trimmed, 1, 4).try_cast("int")).otherwise(any_year),
+        F.when(is_regular, F.substring(trimmed, 6, 2).try_cast("int")).otherwise(any_month),
+    )
 
 
 def date_id(year: Column, month: Column) -> Column:
@@ -42,6 +47,11 @@ def year_of(date_key: Column) -> Column:
     return (F.floor((date_key - 1) / 12) + BASE_YEAR).cast("int")
 
 
+def month_of(date_key: Column) -> Column:
+    """The month of a ``date_id``, from 1 to 12."""
+    return F.pmod(date_key - 1, F.lit(12)) + 1
+
+
 def season_of(month: Column) -> Column:
     """The season of a month; null for anything but 1 to 12."""
     return F.coalesce(*(F.when(month.isin(*months), name) for name, months in SEASONS.items()))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import clamp
-from isobeat.functions.sphere import Point, distance_m
+from isobeat.functions.sphere import Point, haversine
 
 # The WGS 84 ellipsoid.
 SEMI_MAJOR_AXIS_M = 6_378_137.0
@@ -52,23 +52,24 @@ def ray_crossings(edge: Edge, origin: Point) -> Column:
     counted once. A point is inside a shape if its ray crosses an odd number of edges.
     """
     x1, y1, x2, y2 = edge
-    west_of_edge = (x2 - x1) * (origin.lat - y1) - (y2 - y1) * (origin.lon - x1)
+    # How far east the edge and the point are at the point's latitude, times the edge's height.
+    edge_east, origin_east = (x2 - x1) * (origin.lat - y1), (y2 - y1) * (origin.lon - x1)
     between_ends = origin.lon.between(F.least(x1, x2), F.greatest(x1, x2))
     return (
         F.when((origin.lat < y1) | (origin.lat > y2), 0)
-        .when(west_of_edge > 0, (origin.lat < y2).cast("int"))
-        .when(between_ends & (west_of_edge == 0), None)
+        .when(edge_east > origin_east, (origin.lat < y2).cast("int"))
+        .when(between_ends & (edge_east == origin_east), None)
         .otherwise(0)
     )
 
 
-def distance_to_edge_m(edge: Edge, origin: Point) -> Column:
-    """The distance to the edge's closest point, as found on a flat map centred on ``origin``."""
+def haversine_to_edge(edge: Edge, origin: Point) -> Column:
+    """The haversine to the edge's closest point, as found on a flat map centred on ``origin``."""
     dx, dy = edge.x2 - edge.x1, edge.y2 - edge.y1
     weighted_dx = dx * F.pow(F.cos(F.radians(origin.lat)), 2)
     projection = (origin.lon - edge.x1) * weighted_dx + (origin.lat - edge.y1) * dy
     along = clamp(F.try_divide(projection, dx * weighted_dx + dy * dy), 0.0, 1.0)
-    return distance_m(origin, Point(edge.x1 + along * dx, edge.y1 + along * dy))
+    return haversine(origin, Point(edge.x1 + along * dx, edge.y1 + along * dy))
 
 
 def rings(shape: Column) -> Column:

@@ -42,16 +42,31 @@ def make_point(position: Point) -> Column:
     return F.when(is_on_globe(position), fields)
 
 
-def distance_m(a: Point, b: Point) -> Column:
-    """The great-circle distance, by the haversine formula; null if a coordinate is."""
+def haversine(a: Point, b: Point) -> Column:
+    """A number from 0 to 1 that grows with the distance, and is cheaper to compute."""
     north = F.pow(F.sin((b.lat - a.lat) * _HALF_RADIANS_PER_DEGREE), 2)
     east = F.pow(F.sin((b.lon - a.lon) * _HALF_RADIANS_PER_DEGREE), 2)
-    haversine = north + F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat)) * east
+    return north + F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat)) * east
+
+
+def haversine_to_m(value: Column) -> Column:
+    """The distance that a haversine stands for."""
     # Between antipodes the haversine can come out a hair above 1.
-    half_angle = F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
+    half_angle = F.nanvl(F.asin(F.sqrt(value)), F.lit(math.pi / 2))
     return half_angle * (2 * EARTH_RADIUS_M)
 
 
+def distance_m(a: Point, b: Point) -> Column:
+    """The great-circle distance; null if a coordinate is."""
+    return haversine_to_m(haversine(a, b))
+
+
+def chord_m(a: str, b: str) -> Column:
+    """The straight distance between two columns of unit vectors. It needs no trigonometry."""
+    squares = (F.pow(F.col(a)[axis] - F.col(b)[axis], 2) for axis in range(3))
+    return F.sqrt(sum(squares)) * EARTH_RADIUS_M
+
+
 def unit_vector(position: Point) -> tuple[Column, Column, Column]:
     """The position as x, y and z on a sphere of radius 1."""
     lon, lat = F.radians(position.lon), F.radians(position.lat)

@@ -13,7 +13,7 @@ from isobeat.operators.shape_distance import measure_pairs
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.cleanse import located, with_date_id
 from isobeat.warehouse.model import Warehouse
-from isobeat.warehouse.weather import average_by_active_sites, site_temperatures
+from isobeat.warehouse.weather import average_by_active_sites, distinct_sites, site_temperatures
 
 DISTANCE_PERCENTILES = (25, 50, 90, 99)
 
@@ -27,7 +27,7 @@ def area_station_distances(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     boundaries = warehouse.read("clean_boundaries")
-    sites = warehouse.read("clean_weather").where("has_point").select(*POSITION).distinct()
+    sites = distinct_sites(warehouse.read("clean_weather"))
     pairs = repeat_for_each(spread(sites, *POSITION), boundaries, "boundary_id")
     return measure_pairs(pairs, boundaries, "boundary_id")
 
@@ -35,9 +35,8 @@ def area_station_distances(
 def area_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sites that supply each authority's weather: all inside it, or else the nearest."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    readings = warehouse.site_months.groupBy(*POSITION).agg(
-        F.sum("reading_count").alias("reading_count")
-    )
+    sites = warehouse.read("clean_weather").groupBy(*POSITION)
+    readings = sites.agg(F.count("*").alias("reading_count"))
     return warehouse.area_sites.join(readings, list(POSITION)).select(
         "boundary_id", *POSITION, "is_inside", "distance_m", "reading_count"
     )

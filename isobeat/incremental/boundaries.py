@@ -1,11 +1,10 @@
 """Applying a new edition of the boundaries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.concurrency import run_together
 from isobeat.functions.sphere import POSITION
-from isobeat.operators.covering import ShapeGrid
 from isobeat.operators.ranking import top_per_group
 from isobeat.sources.boundary_features import parse_features
 from isobeat.storage.scratch import materialize
@@ -57,16 +56,19 @@ def _count_moves(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
     """Place the incidents in both editions at once, store those that move, and count per area."""
     keyed = versions.select(F.struct("boundary_id", "before", "after").alias("version"), "shape")
     incidents = located(warehouse.read_keyed("clean_incidents"), "crime_id")
-    placed = ShapeGrid.of(keyed, "version").with_keys(incidents, "versions")
-    for edition in ("before", "after"):
+    placed = warehouse.grid_of(keyed, "version").with_keys(incidents, "versions")
+    # Incidents that no revised shape covers are only counted; the others keep their identity.
+    is_affected = F.array_contains(F.concat("versions.before", "versions.after"), False)
+    incident = F.when(is_affected, F.struct("crime_id", *POSITION)).alias("incident")
+    before, after = F.col("areas_before"), F.col("areas_after")
+
+    def areas(edition: str) -> Column:
         covering = F.filter("versions", lambda version: version[edition])
-        placed = placed.withColumn(f"areas_{edition}", F.sort_array(covering["boundary_id"]))
+        return F.sort_array(covering["boundary_id"]).alias(f"areas_{edition}")
 
-    before, after = F.col("areas_before"), F.col("areas_after")
-    # Incidents that stay are only counted; those that move keep their identity.
-    mover = F.when(before != after, F.struct("crime_id", *POSITION)).alias("mover")
-    groups = materialize(placed.groupBy(before, after, mover).count())
-    movers = groups.where(F.isnotnull("mover")).select("mover.*", before, after)
+    counted = placed.groupBy("versions", incident).count()
+    groups = materialize(counted.select(areas("before"), areas("after"), "incident", "count"))
+    movers = groups.where(before != after).select("incident.*", before, after)
     warehouse.table("audit", "moved_incidents").replace(movers)
 
     was_in, is_in = (F.array_contains(areas, F.col("boundary_id")) for areas in (before, after))

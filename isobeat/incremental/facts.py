@@ -44,7 +44,7 @@ def incremental_fact_load(
         grid, _ = run_together(
             spark,
             lambda: warehouse.grid.materialized(),
-            lambda: warehouse.build_missing(["dim_weather", "dim_boundary", "dim_date"]),
+            lambda: warehouse.build(["dim_weather", "dim_boundary", "dim_date"]),
         )
         for delivery in pending:
             facts = _load_facts(warehouse, grid, delivery)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from isobeat.functions.shapes import Edge, bounds, ray_crossings, rings, vertex_pairs
 from isobeat.functions.sphere import is_on_globe, point
+from isobeat.operators.joins import spread, spread_if_small
 from isobeat.storage.scratch import materialize
 
 # An entry is an edge in a cell or a cell inside a shape, and takes about 100 bytes.
@@ -26,6 +27,10 @@ MAX_BROADCAST_ENTRIES = 5_000_000
 ENTRIES_PER_EDGE = 3
 MIN_ENTRIES = 10_000
 
+# A finer grid takes longer to cut but leaves fewer edges to test. One more entry pays for itself
+# with about this many bytes of stored points.
+POINT_BYTES_PER_ENTRY = 150
+
 _CELL = ["_cell_x", "_cell_y"]
 _RESOLUTIONS = [2.0**exponent for exponent in range(16, -9, -1)]
 
@@ -54,10 +59,16 @@ class ShapeGrid:
     max_entries: float
 
     @classmethod
-    def of(cls, shapes: DataFrame, key: str, cells_per_degree: float | None = None) -> "ShapeGrid":
-        """Cut up the column ``shape``, by default as finely as a few entries per edge allow."""
+    def of(
+        cls,
+        shapes: DataFrame,
+        key: str,
+        point_bytes: int = 0,
+        cells_per_degree: float | None = None,
+    ) -> "ShapeGrid":
+        """Cut up the column ``shape``, by default as finely as pays for ``point_bytes`` of points."""
         extent = _Extent.of(shapes)
-        resolution = cells_per_degree or extent.finest_resolution()
+        resolution = cells_per_degree or extent.best_resolution(point_bytes)
         return cls(_cut(shapes, key, resolution), key, resolution, extent.max_entries(resolution))
 
     def materialized(self) -> "ShapeGrid":
@@ -66,12 +77,13 @@ class ShapeGrid:
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row per point and shape that covers it, with the shape's key added."""
-        found = self._with_candidates(points)
-        return found.select(*points.columns, F.explode(self._covering_keys()).alias(self.key))
+        # A plain explode would make Spark test every point twice, once to see if it has a key.
+        covered = self.with_keys(points, "_keys").withColumn(self.key, F.explode_outer("_keys"))
+        return covered.where(F.isnotnull(self.key)).drop("_keys")
 
     def with_keys(self, points: DataFrame, name: str) -> DataFrame:
         """Every row once, with the keys of the shapes that cover it in an array, maybe empty."""
-        keys = F.coalesce(self._covering_keys(), F.array())
+        keys = F.coalesce("_certain", self._covering_keys(), F.array())
         return self._with_candidates(points).select(*points.columns, keys.alias(name))
 
     def _with_candidates(self, points: DataFrame) -> DataFrame:
@@ -79,7 +91,7 @@ class ShapeGrid:
         located = is_on_globe(position)
         cell = [F.when(located, _cell(degrees, self.cells_per_degree)) for degrees in position]
         cells = F.broadcast(self.cells) if self.max_entries <= MAX_BROADCAST_ENTRIES else self.cells
-        return points.withColumns(dict(zip(_CELL, cell))).join(cells, _CELL, "left")
+        return spread_if_small(points).withColumns(dict(zip(_CELL, cell))).join(cells, _CELL, "left")
 
     def _covering_keys(self) -> Column:
         position = point()
@@ -121,10 +133,14 @@ class _Extent:
         """A box of w by h cells touches at most (w + 2)(h + 2) of them."""
         return 4 * self.boxes + 2 * self.half_perimeter * resolution + self.surface * resolution**2
 
-    def finest_resolution(self) -> float:
-        budget = max(ENTRIES_PER_EDGE * self.boxes, MIN_ENTRIES)
-        affordable = (size for size in _RESOLUTIONS if self.expected_entries(size) <= budget)
-        return next(affordable, _RESOLUTIONS[-1])
+    def best_resolution(self, point_bytes: int) -> float:
+        """The finest with a few entries per edge, or more if they pay and can be broadcast."""
+        basic = max(ENTRIES_PER_EDGE * self.boxes, MIN_ENTRIES)
+        paid_for = min(point_bytes // POINT_BYTES_PER_ENTRY, MAX_BROADCAST_ENTRIES)
+        for resolution in _RESOLUTIONS:
+            if self.expected_entries(resolution) <= basic or self.max_entries(resolution) <= paid_for:
+                return resolution
+        return _RESOLUTIONS[-1]
 
 
 def _cell(degrees: Column, resolution: float) -> Column:
@@ -132,7 +148,8 @@ def _cell(degrees: Column, resolution: float) -> Column:
 
 
 def _cut(shapes: DataFrame, key: str, resolution: float) -> DataFrame:
-    """One row per cell, with its ``_candidates``: each shape's key, parity and edges there."""
+    """One row per cell: the keys of the shapes that are ``_certain`` to cover it if it has no
+    edges, and else its ``_candidates``, with each shape's key, parity and edges there."""
     border = _border_cells(shapes, key, resolution)
     row = F.col("_row")
     southwards = Window.partitionBy("_cell_x", key).orderBy(row.desc())
@@ -146,7 +163,11 @@ def _cut(shapes: DataFrame, key: str, resolution: float) -> DataFrame:
     )
     edges = F.when(F.col("_cell_y") == row, F.col("edges")).otherwise(F.array())
     candidate = F.struct(key, "parity", edges.alias("edges"))
-    return cells.groupBy(*_CELL).agg(F.collect_list(candidate).alias("_candidates"))
+    candidates, has_edges = F.collect_list(candidate), F.bool_or(F.col("_cell_y") == row)
+    return cells.groupBy(*_CELL).agg(
+        F.when(~has_edges, candidates[key]).alias("_certain"),
+        F.when(has_edges, candidates).alias("_candidates"),
+    )
 
 
 def _border_cells(shapes: DataFrame, key: str, resolution: float) -> DataFrame:
@@ -157,10 +178,10 @@ def _border_cells(shapes: DataFrame, key: str, resolution: float) -> DataFrame:
     south, north = _cell(y1, resolution), _cell(y2, resolution)
     is_exit = F.col("_cell_x") < east
     exit_lat = F.when(~is_exit, float("-inf")).when(x1 > x2, y1).otherwise(y2)
+    in_columns = with_edges(lines, "ring").withColumn("_cell_x", F.explode(F.sequence(west, east)))
+    # One shuffle by column serves all the steps that follow.
     return (
-        with_edges(lines, "ring")
-        .withColumn("_cell_x", F.explode(F.sequence(west, east)))
-        .repartition("_cell_x")
+        spread(in_columns, "_cell_x")
         .withColumn("_row", F.explode(F.sequence(south, north)))
         .groupBy("_cell_x", key, "_row")
         .agg(

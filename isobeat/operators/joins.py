@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's statistics put a table within the broadcast limit.
+def estimated_bytes(rows: DataFrame) -> int:
+    """A cautious size of a table, found without running a job.
 
-    The statistics start from file sizes and assume the worst of joins and aggregates, so an
-    intermediate result has to be materialized to be recognised as small.
+    It is the size of the files that the table reads, or Spark's estimate if that is larger. Spark
+    assumes the worst of joins, so their results must be materialized to be recognised as small.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= BROADCAST_LIMIT_BYTES
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    read = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    return max(read, int(plan.stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is known to be within the broadcast limit. A stream never is."""
+    return not rows.isStreaming and estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -66,3 +73,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(min(configured, 4 * spark.sparkContext.defaultParallelism), *keys)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small for its files to keep all cores busy."""
+    return spread(rows) if is_small(rows) else rows

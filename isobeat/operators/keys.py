@@ -17,18 +17,19 @@ class KeyViolation(ValueError):
 def profile_key(rows: DataFrame, key: str) -> DataFrame:
     """One row of exact figures on an integer key: rows, filled and distinct keys, and extremes.
 
-    Keys are gathered in bitmaps of 32,768, so a dense key shuffles about one bit per row.
+    Each key is a bit in a 64-bit word, so a dense key shuffles one row for every 64.
     """
     value = F.col(key).cast("long")
-    in_bitmap = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(value)))
-    buckets = rows.groupBy(F.bitmap_bucket_number(value)).agg(
+    word, bit = F.shiftright(value, 6), value.bitwiseAND(63).cast("int")
+    in_word = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
+    words = rows.groupBy(word).agg(
         F.count("*").alias("row_count"),
         F.count(value).alias("filled_keys"),
-        in_bitmap.alias("distinct_keys"),
+        in_word.alias("distinct_keys"),
         F.min(value).alias("min_key"),
         F.max(value).alias("max_key"),
     )
-    return buckets.agg(
+    return words.agg(
         *(sum_or_zero(name).alias(name) for name in ("row_count", "filled_keys", "distinct_keys")),
         F.min("min_key").alias("min_key"),
         F.max("max_key").alias("max_key"),

@@ -1,6 +1,8 @@
 """Dimensions made of the labels that occur in a column, whatever their case."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobeat.operators.joins import broadcast_if_small, join_null_safe
@@ -19,6 +21,18 @@ def distinct_members(rows: DataFrame, column: str) -> DataFrame:
     return spellings.groupBy(F.lower(column)).agg(F.min(column).alias(column)).select(column)
 
 
+def merge_spellings(counts: DataFrame, labels: Sequence[str], *keys: str) -> DataFrame:
+    """Add up the rows whose ``labels`` differ only in case, under the smallest spelling.
+
+    All columns but ``labels`` and ``keys`` are summed. If ``counts`` accounts for every row of a
+    table, this spells labels as their dimensions do without reading that table again.
+    """
+    for label in labels:
+        counts = counts.withColumn(label, F.min(label).over(Window.partitionBy(F.lower(label))))
+    totals = [F.sum(name).alias(name) for name in counts.columns if name not in (*labels, *keys)]
+    return counts.groupBy(*labels, *keys).agg(*totals)
+
+
 def key_members(members: DataFrame, column: str) -> DataFrame:
     """Give the members the key ``<column>_id``, from 1 in order of spelling."""
     key = f"{column}_id"

@@ -6,13 +6,13 @@ that to the closest edge. Bounds rule out most sites and edges, but never one th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobeat.functions.shapes import (
     Edge,
     bounds,
-    distance_to_edge_m,
+    haversine_to_edge,
     ray_crossings,
     rings,
     vertices,
@@ -21,12 +21,15 @@ from isobeat.functions.sphere import (
     METRES_PER_DEGREE,
     POSITION,
     TIE_M,
+    chord_m,
     distance_m,
     enclosing_circle,
+    haversine_to_m,
     point,
+    unit_vector,
 )
 from isobeat.operators.covering import with_edges
-from isobeat.operators.joins import broadcast_if_small, spread, with_totals
+from isobeat.operators.joins import broadcast_if_small, spread
 from isobeat.operators.proximity import CUBE, with_cube, with_cubes_in_reach
 
 EDGES_PER_STRETCH = 16
@@ -66,8 +69,10 @@ def candidate_sites(
     fitting_side = F.array_min(F.filter(F.lit(_CUBE_SIDES_M), lambda size: size >= reach))
     sized = reaches.withColumn("_side", F.coalesce(fitting_side, F.lit(_CUBE_SIDES_M[-1])))
     searched = with_cubes_in_reach(sized, centre, reach, side)
+    if not by:
+        searched = broadcast_if_small(searched, sized_like=shapes)
     pairs = filed.join(searched, [*cube, *by]).where(distance_m(centre, point()) <= reach)
-    return spread(pairs.select(key, *POSITION), key, *POSITION).distinct()
+    return pairs.select(key, *POSITION).distinct() if by else pairs.select(key, *POSITION)
 
 
 def measure_pairs(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
@@ -76,39 +81,50 @@ def measure_pairs(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     Rings are cut into short stretches, and edges are visited only in the stretches that might be
     the closest or that the site's ray might cross. A shape without edges gives no row.
     """
-    pair, stretch = [key, *POSITION], [key, "ring_no", "first_vertex"]
-    site = point()
+    pair, stretch = ["_shard", key, *POSITION], [key, "ring_no", "first_vertex"]
     stretches = _stretches(shapes, key)
+    # Spark does not reuse a partitioning by doubles. By their hash, one shuffle serves all steps.
+    pairs = spread(pairs.withColumn("_shard", F.xxhash64(key, *POSITION)), "_shard")
 
-    at_least = distance_m(site, point("centre_lon", "centre_lat")) - F.col("radius_m")
-    at_most = distance_m(site, point("anchor_lon", "anchor_lat")) + F.col("slack_m")
+    site = point()
+    vectors = {
+        name: F.array(*unit_vector(point(f"{name}_lon", f"{name}_lat")))
+        for name in ("centre", "anchor")
+    }
+    enclosed = broadcast_if_small(_enclose(stretches).withColumns(vectors), sized_like=shapes)
+    at_least = chord_m("site", "centre") - F.col("radius_m")
+    at_most = chord_m("site", "anchor") + F.col("slack_m")
     meets_ray = site.lat.between(F.col("min_lat"), F.col("max_lat"))
-    bounded = pairs.join(broadcast_if_small(_enclose(stretches), sized_like=shapes), key).select(
-        *stretch,
-        *POSITION,
-        F.when(meets_ray, 0.0).otherwise(at_least).alias("at_least"),
-        at_most.alias("at_most"),
-    )
-    needed = bounded.withColumn("best", F.min("at_most").over(Window.partitionBy(*pair))).where(
-        "at_least <= best"
+    needed = (
+        pairs.withColumn("site", F.array(*unit_vector(site)))
+        .join(enclosed, key)
+        .withColumn("at_least", F.when(meets_ray, 0.0).otherwise(at_least))
+        .withColumn("best", F.min(at_most).over(Window.partitionBy(*pair)))
+        .where("at_least <= best")
+        .join(broadcast_if_small(stretches, sized_like=shapes), stretch)
     )
 
-    lines = needed.join(broadcast_if_small(stretches, sized_like=shapes), stretch)
     edge, crossings = Edge.of_columns(), F.col("crossings")
-    tested = with_edges(lines.select(*pair, "line"), "line").withColumns(
-        {"crossings": ray_crossings(edge, site), "distance_m": distance_to_edge_m(edge, site)}
+    tested = with_edges(needed.select(*pair, "line"), "line").withColumns(
+        {"crossings": ray_crossings(edge, site), "haversine": haversine_to_edge(edge, site)}
     )
     is_inside = F.bool_or(F.isnull(crossings)) | (F.sum(crossings) % 2 == 1)
-    return tested.groupBy(*pair).agg(
+    measured = tested.groupBy(*pair).agg(
         is_inside.alias("is_inside"),
-        F.when(is_inside, 0.0).otherwise(F.min("distance_m")).alias("distance_m"),
+        F.when(is_inside, 0.0).otherwise(haversine_to_m(F.min("haversine"))).alias("distance_m"),
     )
+    return measured.drop("_shard")
 
 
 def keep_closest(measured: DataFrame, *keys: str) -> DataFrame:
-    """The rows that tie for their group's smallest ``distance_m``, added as ``closest_m``."""
-    compared = with_totals(measured, list(keys), closest_m=F.min("distance_m"))
-    return compared.where(F.col("distance_m") <= F.col("closest_m") + TIE_M)
+    """The rows that tie for their group's smallest ``distance_m``.
+
+    A group can hold a large share of all sites, so this aggregates and joins instead of a window.
+    """
+    groups = measured.groupBy(*(F.col(key).alias(f"_{key}") for key in keys))
+    limits = groups.agg((F.min("distance_m") + TIE_M).alias("_limit"))
+    same_group = [F.col(key) == F.col(f"_{key}") for key in keys]
+    return measured.join(limits, [*same_group, F.col("distance_m") <= F.col("_limit")], "left_semi")
 
 
 def _stretches(shapes: DataFrame, key: str) -> DataFrame:

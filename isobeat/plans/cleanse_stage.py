@@ -21,13 +21,14 @@ def cleanse_stage(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Replace the four clean tables, and count the rows in, out and without a location."""
     check_inputs(spark, data_dir, CLEANSE_INPUTS)
     warehouse = Warehouse(spark, data_dir, output_dir)
+    warehouse.build(SOURCES, replace=SOURCES)
     accounts = {}
-    for name, rows in warehouse.rebuild_all(SOURCES).items():
+    for name, source in SOURCES.items():
         unlocated = "vertex_count = 0" if name == "clean_boundaries" else "NOT has_point"
-        stored = rows.agg(
+        stored = warehouse.read(name).agg(
             F.count("*").alias("rows_out"), F.count_if(F.expr(unlocated)).alias("rows_unlocated")
         )
-        rows_in = warehouse.raw(SOURCES[name]).agg(F.count("*")).scalar()
+        rows_in = warehouse.raw(source).agg(F.count("*")).scalar()
         accounts[name] = stored.select(rows_in.alias("rows_in"), "*")
     return stack_named(accounts)
 

@@ -3,31 +3,47 @@
 Replacing a dimension renumbers it if its members have changed, so the fact stage should follow.
 """
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from isobeat.concurrency import for_each
 from isobeat.operators.frames import stack_named
 from isobeat.operators.keys import profile_key
 from isobeat.sources.raw import check_inputs
+from isobeat.warehouse.dimensions import LABELS
 from isobeat.warehouse.model import TABLES, Warehouse, tables_of
 
 DIMENSION_INPUTS = ("area_population", "area_deprivation", "calendar_months")
-DIMENSION_SOURCES = ("clean_incidents", "clean_weather", "clean_boundaries")
+
+# The labels and the weather do not depend on each other, so they are built side by side. Within
+# each branch, a step needs the tables of the step before.
+BRANCHES = (
+    (["clean_incidents"], [f"dim_{label}" for label in LABELS]),
+    (["clean_weather", "clean_boundaries", "dim_date"], ["dim_weather", "dim_boundary"]),
+)
 
 
 def dimension_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the seven dimensions and profile their keys. Missing clean tables are built first."""
     check_inputs(spark, data_dir, DIMENSION_INPUTS)
     warehouse = Warehouse(spark, data_dir, output_dir)
-    warehouse.build_missing(DIMENSION_SOURCES)
-    stored = warehouse.rebuild_all(tables_of("dimension"))
-    profiles = {name: profile_key(rows, TABLES[name].key) for name, rows in stored.items()}
+    names = tables_of("dimension")
+    build_dimensions(warehouse, replace=names)
+    profiles = {name: profile_key(warehouse.read(name), TABLES[name].key) for name in names}
     return stack_named(profiles).drop("filled_keys")
 
 
-def require_dimensions(warehouse: Warehouse, enforce_keys: bool = True) -> None:
-    """Build whichever dimensions, and clean tables behind them, are not stored yet."""
-    warehouse.build_missing(DIMENSION_SOURCES, enforce_keys)
-    warehouse.build_missing(tables_of("dimension"), enforce_keys)
+def build_dimensions(
+    warehouse: Warehouse, replace: Collection[str] = (), enforce_keys: bool = True
+) -> None:
+    """Build the dimensions, and the clean tables behind them, that are missing or to ``replace``."""
+
+    def build_branch(steps: Iterable[list[str]]) -> None:
+        for names in steps:
+            warehouse.build(names, replace, enforce_keys)
+
+    for_each(warehouse.spark, build_branch, BRANCHES)
 
 
 def dim_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,12 @@
 """Third stage: the fact table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from isobeat.functions.sphere import POSITION
 from isobeat.operators.joins import broadcast_if_small
-from isobeat.plans.dimension_stage import require_dimensions
+from isobeat.plans.dimension_stage import build_dimensions
 from isobeat.warehouse.fact import spell_out
 from isobeat.warehouse.model import Warehouse
 
@@ -16,7 +18,7 @@ def fact_incident(spark: SparkSession, data_dir: str, output_dir: str | None = N
     found whole. The result shows the stored rows with labels and temperature in place of keys.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    require_dimensions(warehouse)
+    build_dimensions(warehouse)
     labels = ("reported_by", "falls_within", "crime_type", "outcome")
     dimensions = {label: warehouse.read(f"dim_{label}") for label in labels}
     temperatures = warehouse.read("dim_weather").select("weather_id", "average_temp")
@@ -27,7 +29,9 @@ def fact_incident(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def require_star(warehouse: Warehouse, enforce_keys: bool = True) -> None:
-    """Build whichever tables of the star schema are not stored yet."""
-    require_dimensions(warehouse, enforce_keys)
-    warehouse.build_missing(["fact_incident"], enforce_keys)
+def build_star(
+    warehouse: Warehouse, replace: Collection[str] = (), enforce_keys: bool = True
+) -> None:
+    """Build the tables up to the facts that are missing or to ``replace``."""
+    build_dimensions(warehouse, replace, enforce_keys)
+    warehouse.build(["fact_incident"], replace, enforce_keys)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isobeat.concurrency import for_each, run_together
 from isobeat.functions.shapes import part_counts
 from isobeat.operators.frames import stack_named
+from isobeat.operators.joins import spread_if_small
 from isobeat.sources.boundary_features import parse_features
 from isobeat.sources.delimited import read_delimited
 from isobeat.sources.incident_files import LINE_KEY, malformed_incident_lines, parse_incident_lines
@@ -33,7 +34,7 @@ def import_incident_files(
     quarantine = warehouse.table("quarantine", "crime_file_lines")
     good, rejected = run_together(
         spark,
-        lambda: _add_new_lines(records, parse_incident_lines(lines)),
+        lambda: _add_new_lines(records, parse_incident_lines(spread_if_small(lines))),
         lambda: _add_new_lines(quarantine, malformed_incident_lines(lines)),
     )
     return (

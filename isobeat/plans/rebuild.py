@@ -9,6 +9,7 @@ from isobeat.concurrency import run_together
 from isobeat.operators.frames import stack_named
 from isobeat.plans.cleanse_stage import CLEANSE_INPUTS
 from isobeat.plans.dimension_stage import DIMENSION_INPUTS
+from isobeat.plans.fact_stage import build_star
 from isobeat.plans.mart_stage import catalog_name, create_namespaces, publish_all, register
 from isobeat.quality.keys import report_foreign_keys, report_primary_keys
 from isobeat.sources.raw import check_inputs
@@ -28,9 +29,13 @@ def warehouse_rebuild(
     check_inputs(spark, data_dir, [*CLEANSE_INPUTS, *DIMENSION_INPUTS])
     warehouse = Warehouse(spark, data_dir, output_dir)
     create_namespaces(warehouse)
-    for stage in ("cleanse", "dimension", "fact"):
-        for name in warehouse.rebuild_all(tables_of(stage), enforce_keys=False):
-            register(warehouse, name)
+    run_together(
+        spark,
+        lambda: build_star(warehouse, replace=TABLES, enforce_keys=False),
+        lambda: warehouse.rebuild("flood_events", enforce_keys=False),
+    )
+    for name in tables_of("cleanse", "dimension", "fact"):
+        register(warehouse, name)
     run_together(
         spark,
         lambda: publish_all(warehouse),

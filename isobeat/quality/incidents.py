@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from isobeat.functions.sphere import POSITION
 from isobeat.functions.text import look_up, match_key, recode
 from isobeat.operators.joins import keep_matching, repeat_for_each
-from isobeat.operators.labels import folded
+from isobeat.operators.labels import folded, merge_spellings
 from isobeat.operators.sequences import months_away, run_number
+from isobeat.storage.scratch import materialize
 from isobeat.warehouse.cleanse import clean_ref, cleanse_incidents, located, with_date_id
 from isobeat.warehouse.model import Warehouse
 
@@ -30,13 +31,13 @@ def force_data_quality(
     }
     counts = (
         with_date_id(incidents)
-        .groupBy(folded("reported_by"), "year")
+        .groupBy("reported_by", "year")
         .agg(
             F.count("*").alias("incident_count"),
             *(F.count_if(fault).alias(name) for name, fault in faults.items()),
         )
     )
-    return warehouse.respell(counts, "reported_by")
+    return merge_spellings(counts, ["reported_by"], "year")
 
 
 def force_reporting_gaps(
@@ -48,12 +49,13 @@ def force_reporting_gaps(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     force = ["reported_by"]
-    counts = with_date_id(warehouse.read("clean_incidents")).groupBy(folded("reported_by"), "date_id").count()
-    forces = warehouse.read("dim_reported_by").where("reported_by != ''").select("reported_by")
-    frame = repeat_for_each(forces, warehouse.read("dim_date"), "date_id")
-    months = frame.join(warehouse.respell(counts, "reported_by"), [*force, "date_id"], "left")
+    delivered = with_date_id(warehouse.read("clean_incidents")).groupBy(*force, "date_id").count()
+    counts = materialize(merge_spellings(delivered, force, "date_id")).where("reported_by != ''")
+    frame = repeat_for_each(counts.select(*force).distinct(), warehouse.read("dim_date"), "date_id")
     silent = (
-        months.withColumns({"before": months_away("count", force, -1), "after": months_away("count", force, 1)})
+        frame.join(counts, [*force, "date_id"], "left")
+        .withColumn("before", months_away("count", force, -1))
+        .withColumn("after", months_away("count", force, 1))
         .where(F.isnull("count"))
         .withColumn("run", run_number(force, "date_id"))
     )

@@ -16,8 +16,8 @@ from isobeat.operators.keys import (
     summarise_foreign_keys,
     tally_keys,
 )
-from isobeat.plans.dimension_stage import require_dimensions
-from isobeat.plans.fact_stage import require_star
+from isobeat.plans.dimension_stage import build_dimensions
+from isobeat.plans.fact_stage import build_star
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.fact import FOREIGN_KEYS
 from isobeat.warehouse.model import TABLES, Warehouse
@@ -42,7 +42,7 @@ def audit_primary_keys(
     The repeated values and their counts are stored in ``audit/repeated_keys``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    require_dimensions(warehouse, enforce_keys=False)
+    build_dimensions(warehouse, enforce_keys=False)
     return report_primary_keys(warehouse, RAW_KEYS)
 
 
@@ -54,7 +54,7 @@ def audit_foreign_keys(
     The orphaned values and their counts are stored in ``audit/orphan_keys``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    require_star(warehouse, enforce_keys=False)
+    build_star(warehouse, enforce_keys=False)
     return report_foreign_keys(warehouse)
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from isobeat.concurrency import run_together
 from isobeat.functions.sphere import POSITION
 from isobeat.geography.areas import areas_of_codes
-from isobeat.operators.covering import ShapeGrid
 from isobeat.operators.joins import broadcast_if_small, keep_matching
-from isobeat.operators.labels import folded
+from isobeat.operators.labels import merge_spellings
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.cleanse import with_date_id
 from isobeat.warehouse.dimensions import is_excluded
@@ -33,10 +32,10 @@ def fact_loss_reasons(
     )
     lost = fates.where(is_lost).select("details.*", "reported_by", "fate")
     warehouse.table("audit", "lost_incidents").replace(lost)
-    counts = fates.groupBy(folded("reported_by"), "fate").agg(
+    counts = fates.groupBy("reported_by", "fate").agg(
         F.count("*").alias("incident_count"), F.sum("fact_rows").alias("fact_rows")
     )
-    return warehouse.respell(counts, "reported_by")
+    return merge_spellings(counts, ["reported_by"], "fate")
 
 
 def area_assignment_agreement(
@@ -48,7 +47,7 @@ def area_assignment_agreement(
     codes = areas_of_codes(warehouse.raw("lsoa_bridge"), warehouse.areas)
     grid, code_sets = run_together(
         spark,
-        lambda: ShapeGrid.of(shapes, "boundary_id"),
+        lambda: warehouse.grid_of(shapes, "boundary_id"),
         lambda: materialize(codes.groupBy("code_key").agg(F.collect_set("boundary_id").alias("by_code"))),
     )
     incidents = warehouse.read("clean_incidents").select("reported_by", "lsoa_code", *POSITION)
@@ -56,12 +55,11 @@ def area_assignment_agreement(
         broadcast_if_small(code_sets), F.lower("lsoa_code") == F.col("code_key"), "left"
     )
     verdict = _verdict(F.col("by_shape"), F.col("by_code"))
-    counts = assigned.groupBy(folded("reported_by"), verdict.alias("verdict")).agg(
+    counts = assigned.groupBy("reported_by", verdict.alias("verdict")).agg(
         F.count("*").alias("incident_count")
     )
-    of_force = F.sum("incident_count").over(Window.partitionBy("reported_by"))
-    shares = counts.withColumn("share", F.col("incident_count") / of_force)
-    return warehouse.respell(shares, "reported_by")
+    share = F.col("incident_count") / F.sum("incident_count").over(Window.partitionBy("reported_by"))
+    return merge_spellings(counts, ["reported_by"], "verdict").withColumn("share", share)
 
 
 def incident_fates(warehouse: Warehouse) -> DataFrame:
@@ -70,7 +68,8 @@ def incident_fates(warehouse: Warehouse) -> DataFrame:
     Each row carries the areas that cover it as an array, and looks up which areas have weather in
     its month. So an incident is judged whole, without being split by area and regrouped.
     """
-    grid, weather = run_together(warehouse.spark, lambda: warehouse.grid, lambda: warehouse.study_weather)
+    spark, rules = warehouse.spark, warehouse.rules
+    grid, weather = run_together(spark, lambda: warehouse.grid, lambda: warehouse.study_weather)
     months = materialize(
         warehouse.read("dim_date")
         .join(weather, "date_id", "left")
@@ -78,32 +77,34 @@ def incident_fates(warehouse: Warehouse) -> DataFrame:
         .agg(F.collect_list("boundary_id").alias("with_weather"))
     )
     under_study = warehouse.areas.agg(F.collect_list("boundary_id")).scalar()
-    incidents = (
-        grid.with_keys(with_date_id(warehouse.read_keyed("clean_incidents")), "covering_ids")
-        .join(broadcast_if_small(months), "date_id", "left")
-    )
+    incidents = grid.with_keys(with_date_id(warehouse.read_keyed("clean_incidents")), "covering_ids")
 
-    covering, with_weather = F.col("covering_ids"), F.col("with_weather")
-    all_excluded = is_excluded(F.array_min(covering), warehouse.rules) & is_excluded(
-        F.array_max(covering), warehouse.rules
-    )
+    covering, supplied = F.col("covering_ids"), F.col("supplied")
+    lowest, highest = F.array_min(covering), F.array_max(covering)
     fate = (
-        F.when(F.isnull(with_weather), "no_month")
+        F.when(F.isnull("with_weather"), "no_month")
         .when(F.isnull("reported_by"), "no_force")
         .when(F.isnull("crime_type"), "no_type")
         .when(~F.col("has_point"), "no_point")
         .when(F.array_size(covering) == 0, "no_shape")
-        .when(all_excluded, "excluded_area")
-        .when(F.arrays_overlap(covering, with_weather), "kept")
-        .when(F.arrays_overlap(covering, under_study), "no_weather")
+        .when(is_excluded(lowest, rules) & is_excluded(highest, rules), "excluded_area")
+        .when(supplied > 0, "kept")
+        .when(_count_among(covering, under_study) > 0, "no_weather")
         .otherwise("no_population")
     )
-    fact_rows = (
-        F.when(F.col("fate") != "kept", 0)
-        .when(F.array_size(covering) == 1, 1)
-        .otherwise(F.array_size(F.array_intersect(with_weather, covering)))
+    return (
+        incidents.join(broadcast_if_small(months), "date_id", "left")
+        .withColumn("supplied", _count_among(covering, F.col("with_weather")))
+        .withColumn("fate", fate)
+        .withColumn("fact_rows", F.when(F.col("fate") == "kept", supplied).otherwise(0))
+        .drop("with_weather", "supplied")
     )
-    return incidents.withColumn("fate", fate).withColumn("fact_rows", fact_rows).drop("with_weather")
+
+
+def _count_among(few: Column, many: Column) -> Column:
+    """The size of an intersection. For the usual single element, no set has to be built."""
+    single = F.array_contains(many, F.get(few, 0)).cast("int")
+    return F.when(F.array_size(few) <= 1, single).otherwise(F.size(F.array_intersect(many, few)))
 
 
 def _verdict(by_shape: Column, by_code: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import sum_where
-from isobeat.operators.labels import folded
+from isobeat.operators.labels import merge_spellings
 from isobeat.warehouse.model import Warehouse
 
 
@@ -12,14 +12,10 @@ def outcome_mix_by_force(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """How each force's cases of each crime type end, beside the national shares."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
     labels = ("reported_by", "crime_type", "outcome")
-    counts = (
-        warehouse.read("clean_incidents")
-        .groupBy(*map(folded, labels))
-        .agg(F.count("*").alias("incident_count"))
-        .where("reported_by IS NOT NULL AND crime_type IS NOT NULL")
-    )
+    incidents = Warehouse(spark, data_dir, output_dir).read("clean_incidents")
+    spelled = incidents.groupBy(*labels).agg(F.count("*").alias("incident_count"))
+    counts = merge_spellings(spelled, labels).dropna(subset=["reported_by", "crime_type"])
 
     def total(*keys: str) -> Column:
         return F.sum("incident_count").over(Window.partitionBy(*keys))
@@ -28,7 +24,7 @@ def outcome_mix_by_force(
         "force_share": F.col("incident_count") / total("crime_type", "reported_by"),
         "national_share": total("crime_type", "outcome") / total("crime_type"),
     }
-    return warehouse.respell(counts.repartition("crime_type").withColumns(shares), *labels)
+    return counts.repartition("crime_type").withColumns(shares)
 
 
 def cross_force_reporting(

@@ -26,10 +26,11 @@ def stream_area_month_counts(
 ) -> DataFrame:
     """Keep the counts per area, month and lower-cased crime type up to date."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    typed = incident_stream(warehouse).where(F.isnotnull("crime_type"))
     grid, _ = run_together(spark, lambda: warehouse.grid.materialized(), lambda: warehouse.areas)
+    columns = ("date_id", "crime_type", "received_at")
+    placed = place_incidents(incident_stream(warehouse), grid, *columns, filled=["crime_type"])
     counts = (
-        warehouse.in_study(place_incidents(typed, grid, "date_id", "crime_type", "received_at"))
+        warehouse.in_study(placed)
         .groupBy(*AREA_MONTH, folded("crime_type"))
         .agg(F.count("*").alias("crime_count"), F.max("received_at").alias("last_received_at"))
         .withColumn("year", year_of(F.col("date_id")))

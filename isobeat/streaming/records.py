@@ -74,11 +74,9 @@ def trace_changes(arrivals: DataFrame) -> DataFrame:
         .agg((F.min("received_at") < F.max("received_at")).alias("is_resent"))
         .where("is_resent")
     )
-    instants = materialize(
-        keep_matching(arrivals, resent, "crime_ref")
-        .groupBy("crime_ref", "received_at")
-        .agg(F.max("outcome").alias("outcome"))
-    )
+    # Ending the join in a write leaves Spark free to split the partition of a hot id.
+    repeats = materialize(keep_matching(arrivals, resent, "crime_ref"))
+    instants = repeats.groupBy("crime_ref", "received_at").agg(F.max("outcome").alias("outcome"))
     return changes_over_time(instants, "crime_ref", "received_at", "outcome").select(
         "crime_ref",
         "change_no",

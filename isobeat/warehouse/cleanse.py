@@ -1,9 +1,11 @@
 """Raw rows to clean ones. None of this shuffles, so all of it also works on streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobeat.functions.months import date_id, split_year_month
+from isobeat.functions.months import date_id, month_of, split_year_month, year_of
 from isobeat.functions.numbers import parse_decimal
 from isobeat.functions.shapes import part_counts
 from isobeat.functions.sphere import POSITION, is_on_globe, make_point, point
@@ -99,9 +101,18 @@ def with_date_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date_id", date_id(F.col("year"), F.col("month")))
 
 
-def located(rows: DataFrame, *columns: str) -> DataFrame:
-    """The position and ``columns`` of the clean rows that have a point."""
-    return evaluate_once(rows, F.col("has_point"), *dict.fromkeys([*POSITION, *columns]))
+def with_year_month(rows: DataFrame) -> DataFrame:
+    """Set ``year`` and ``month`` from ``date_id``."""
+    key = F.col("date_id")
+    return rows.withColumns({"year": year_of(key), "month": month_of(key)})
+
+
+def located(rows: DataFrame, *columns: str, filled: Sequence[str] = ()) -> DataFrame:
+    """The position and ``columns`` of the clean rows that have a point and the ``filled`` columns."""
+    keep = F.col("has_point")
+    for column in filled:
+        keep &= F.isnotnull(column)
+    return evaluate_once(rows, keep, *dict.fromkeys([*POSITION, *columns]))
 
 
 def _with_point(rows: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ An incident becomes a fact only if it has a force, a type and a point, and its a
 its month. All joins are lookups, so the incidents are not shuffled while the lookups are small.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobeat.functions.months import year_of
-from isobeat.functions.sphere import POSITION, make_point, point
+from isobeat.functions.sphere import POSITION
 from isobeat.operators.covering import ShapeGrid
 from isobeat.operators.joins import broadcast_if_small
 from isobeat.operators.labels import look_up_member
@@ -30,16 +30,21 @@ FOREIGN_KEYS = {
 }
 
 
-def place_incidents(incidents: DataFrame, grid: ShapeGrid, *columns: str) -> DataFrame:
-    """One row per incident and shape that covers it: position, ``columns`` and ``boundary_id``."""
-    return grid.join(located(with_date_id(incidents), *columns))
+def place_incidents(
+    incidents: DataFrame, grid: ShapeGrid, *columns: str, filled: Sequence[str] = ()
+) -> DataFrame:
+    """One row per incident and shape that covers it: position, ``columns`` and ``boundary_id``.
+
+    Incidents with a null in one of the ``filled`` columns are left out.
+    """
+    return grid.join(located(with_date_id(incidents), *columns, filled=filled))
 
 
 def fact_candidates(incidents: DataFrame, grid: ShapeGrid, *columns: str) -> DataFrame:
     """The placed incidents that are facts if their area is under study and has weather."""
     # Either force column is null only if both are.
-    labelled = incidents.where("reported_by IS NOT NULL AND crime_type IS NOT NULL")
-    return place_incidents(labelled, grid, "date_id", *columns)
+    needed = ("reported_by", "crime_type")
+    return place_incidents(incidents, grid, "date_id", *columns, filled=needed)
 
 
 def key_facts(
@@ -54,13 +59,8 @@ def key_facts(
     facts = fact_candidates(incidents, grid, "crime_id", *labels).join(area_months, AREA_MONTH)
     for column, dimension in labels.items():
         facts = look_up_member(facts, dimension.select(f"{column}_id", column), column)
-    return facts.select(
-        "crime_id",
-        *FOREIGN_KEYS,
-        *POSITION,
-        make_point(point()).alias("point"),
-        year_of(F.col("date_id")).alias("year"),
-    )
+    year = year_of(F.col("date_id")).alias("year")
+    return facts.select("crime_id", *FOREIGN_KEYS, *POSITION, year)
 
 
 def spell_out(facts: DataFrame, labels: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,10 +7,13 @@ row per calendar month, however many incidents an area has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isobeat.functions.months import season_of
 from isobeat.functions.shapes import area_km2
 from isobeat.functions.statistics import gradient
 from isobeat.functions.text import is_one_of
+from isobeat.operators.joins import spread
 from isobeat.rules import Rules
+from isobeat.warehouse.cleanse import with_year_month
 from isobeat.warehouse.fact import AREA_MONTH
 from isobeat.warehouse.weather import FACTORS
 
@@ -47,16 +50,17 @@ def explore_months(counts: DataFrame, weather: DataFrame, dates: DataFrame) -> D
     return counts.sparkSession.sql(EXPLORATION_QUERY, counts=counts, weather=weather, dates=dates)
 
 
-def trend_counts(counts: DataFrame, dates: DataFrame, rules: Rules) -> DataFrame:
-    """The counts that trend lines use, with their date's columns and their ``year_count``."""
-    in_scope = counts.join(dates.where(F.col("year") >= rules.first_trend_year), "date_id").where(
-        ~is_one_of("crime_type", rules.types_without_trend)
-    )
+def trend_counts(counts: DataFrame, rules: Rules) -> DataFrame:
+    """The counts that trend lines use, with their ``year``, ``month`` and ``year_count``."""
+    in_scope = trend_months(counts, rules).where(~is_one_of("crime_type", rules.types_without_trend))
+    year_count = F.sum("crime_count").over(Window.partitionBy(*AREA_TYPE, "year"))
     # One shuffle by area and type serves this window and all that follow.
-    same_year = Window.partitionBy(*AREA_TYPE, "year")
-    return in_scope.repartition(*AREA_TYPE).withColumn(
-        "year_count", F.sum("crime_count").over(same_year)
-    )
+    return spread(in_scope, *AREA_TYPE).withColumn("year_count", year_count)
+
+
+def trend_months(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The rows of the years that have trend lines, with their ``year`` and ``month``."""
+    return with_year_month(rows).where(F.col("year") >= rules.first_trend_year)
 
 
 def build_series(trend: DataFrame, weather: DataFrame, areas: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def build_series(trend: DataFrame, weather: DataFrame, areas: DataFrame) -> Data
             *AREA_TYPE,
             "year",
             "month",
-            "season",
+            season_of(F.col("month")).alias("season"),
             "crime_count",
             "normalized_crime_per_month",
             *FACTORS.values(),

@@ -7,18 +7,18 @@ built warehouse, and still runs where there is none.
 
 import logging
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.concurrency import for_each, run_together
 from isobeat.functions.months import date_id
 from isobeat.functions.sphere import POSITION
 from isobeat.operators.covering import ShapeGrid
-from isobeat.operators.joins import keep_matching
+from isobeat.operators.joins import estimated_bytes, keep_matching
 from isobeat.operators.keys import require_foreign_keys, require_primary_key
 from isobeat.operators.labels import distinct_members, folded, key_members, look_up_member
 from isobeat.operators.numbering import number_rows, number_stored_rows
@@ -104,15 +104,12 @@ class Warehouse:
         logger.info("stored %s", name)
         return self._rows[name]
 
-    def rebuild_all(self, names: Iterable[str], enforce_keys: bool = True) -> dict[str, DataFrame]:
-        """Rebuild, side by side, tables that do not depend on each other."""
-        names = list(names)
-        rebuild = partial(self.rebuild, enforce_keys=enforce_keys)
-        return dict(zip(names, for_each(self.spark, rebuild, names)))
-
-    def build_missing(self, names: Iterable[str], enforce_keys: bool = True) -> None:
-        """Like ``rebuild_all``, for those of the tables that are not stored yet."""
-        self.rebuild_all((name for name in names if not self.stored(name).exists()), enforce_keys)
+    def build(
+        self, names: Iterable[str], replace: Collection[str] = (), enforce_keys: bool = True
+    ) -> None:
+        """Build, side by side, those independent tables that are missing or to ``replace``."""
+        due = [name for name in names if name in replace or not self.stored(name).exists()]
+        for_each(self.spark, partial(self.rebuild, enforce_keys=enforce_keys), due)
 
     def _enforce_keys(self, definition: Definition, rows: DataFrame) -> None:
         if definition.key:
@@ -121,10 +118,16 @@ class Warehouse:
             parents = {key: self.read_keyed(name) for key, name in FOREIGN_KEYS.items()}
             require_foreign_keys(rows, parents)
 
+    def grid_of(self, shapes: DataFrame, key: str) -> ShapeGrid:
+        """Shapes cut as finely as the number of incidents warrants."""
+        stored = self.stored("clean_incidents")
+        incidents = stored.read() if stored.exists() else self.raw("street_crimes")
+        return ShapeGrid.of(shapes, key, point_bytes=estimated_bytes(incidents))
+
     @cached_property
     def grid(self) -> ShapeGrid:
         """All boundaries, those outside the study too, ready for placing points."""
-        return ShapeGrid.of(self.read("clean_boundaries"), "boundary_id")
+        return self.grid_of(self.read("clean_boundaries"), "boundary_id")
 
     @cached_property
     def areas(self) -> DataFrame:
@@ -139,17 +142,14 @@ class Warehouse:
     @cached_property
     def area_sites(self) -> DataFrame:
         """The sites that supply each area's weather."""
-        return weather.choose_sites(self.read("clean_boundaries"), self.site_months)
+        return weather.choose_sites(self.read("clean_boundaries"), self.read("clean_weather"))
 
     @cached_property
     def study_weather(self) -> DataFrame:
         """The weather of the areas under study. Facts exist only in these areas and months."""
-        monthly, areas = run_together(
-            self.spark,
-            lambda: self._computed("dim_weather", self.read("dim_weather")),
-            lambda: self.areas,
-        )
-        return keep_matching(monthly, areas, "boundary_id").drop("weather_id")
+        monthly, areas = run_together(self.spark, lambda: self.read("dim_weather"), lambda: self.areas)
+        studied = keep_matching(monthly, areas, "boundary_id").drop("weather_id")
+        return self._computed("dim_weather", studied)
 
     @cached_property
     def monthly_counts(self) -> DataFrame:
@@ -159,13 +159,12 @@ class Warehouse:
     @cached_property
     def trend_counts(self) -> DataFrame:
         """The monthly counts of the years and types that have trend lines."""
-        return marts.trend_counts(self.monthly_counts, self.read("dim_date"), self.rules)
+        return marts.trend_counts(self.monthly_counts, self.rules)
 
     @cached_property
     def trend_weather(self) -> DataFrame:
-        """The weather under study in the years that have trend lines, with the date's columns."""
-        dates = self.read("dim_date").where(F.col("year") >= self.rules.first_trend_year)
-        return self.study_weather.join(dates, "date_id")
+        """The weather under study in the years that have trend lines."""
+        return marts.trend_months(self.study_weather, self.rules)
 
     def respell(self, rows: DataFrame, *labels: str) -> DataFrame:
         """Spell label columns as their dimensions do."""
@@ -188,16 +187,19 @@ class Warehouse:
         counts = placed.groupBy(*AREA_MONTH, *columns).agg(F.count("*").alias("crime_count"))
         return self.in_study(counts)
 
-    def facts(self, *labels: str, years: Iterable[int] | None = None) -> DataFrame:
-        """Each fact's area, month and position, and ``labels`` as spelled in their dimensions."""
-        wanted = F.lit(True) if years is None else F.col("year").isin(list(years))
+    def facts(self, *labels: str, period: Column | None = None) -> DataFrame:
+        """Each fact's area, month and position, and ``labels`` as spelled in their dimensions.
+
+        ``period`` is a condition on ``year`` and ``date_id``, which is applied before any join.
+        """
+        wanted = F.lit(True) if period is None else period
         columns = [*AREA_MONTH, *POSITION, *labels]
         if self.stored("fact_incident").exists():
             keyed = self.read("fact_incident").where(wanted)
             return fact.spell_out(keyed, self._label_dimensions(labels)).select(*columns)
 
         def candidates() -> DataFrame:
-            incidents = self.read("clean_incidents").where(wanted)
+            incidents = cleanse.with_date_id(self.read("clean_incidents")).where(wanted)
             return fact.fact_candidates(incidents, self.grid, *labels)
 
         return self._confirm_facts(candidates, labels).select(*columns)
@@ -272,8 +274,10 @@ def _label_dimension(label: str) -> Definition:
 
 
 def _dim_weather(warehouse: Warehouse) -> DataFrame:
-    dates = warehouse.read("dim_date")
-    return weather.average_by_area_month(warehouse.area_sites, warehouse.site_months, dates)
+    area_sites, site_months = run_together(
+        warehouse.spark, lambda: warehouse.area_sites, lambda: warehouse.site_months
+    )
+    return weather.average_by_area_month(area_sites, site_months, warehouse.read("dim_date"))
 
 
 def _key_weather(rows: DataFrame) -> DataFrame:
@@ -320,8 +324,8 @@ def _gradients_with_density(warehouse: Warehouse) -> DataFrame:
 
 def _flood_month_incidents(warehouse: Warehouse) -> DataFrame:
     year, month = warehouse.rules.flood_month
-    of_month = F.col("date_id") == date_id(F.lit(year), F.lit(month))
-    facts = warehouse.facts("crime_type", years=[year]).where(of_month)
+    of_month = (F.col("year") == year) & (F.col("date_id") == date_id(F.lit(year), F.lit(month)))
+    facts = warehouse.facts("crime_type", period=of_month)
     return facts.select("latitude", "longitude", "crime_type")
 
 

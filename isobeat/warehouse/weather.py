@@ -56,13 +56,17 @@ def site_temperatures(site_months: DataFrame) -> DataFrame:
     return site_months.select(*POSITION, "date_id", average.alias("average_temp"))
 
 
-def choose_sites(boundaries: DataFrame, site_months: DataFrame) -> DataFrame:
+def distinct_sites(weather: DataFrame) -> DataFrame:
+    """The positions of the clean readings. Feeds that share one count once."""
+    return weather.where("has_point").select(*POSITION).distinct()
+
+
+def choose_sites(boundaries: DataFrame, weather: DataFrame) -> DataFrame:
     """For each area, all the sites that it covers, or else the nearest with any ties.
 
     The choice is made once for all months, whether or not a site reported in them.
     """
-    sites = site_months.select(*POSITION).distinct()
-    candidates = candidate_sites(boundaries, sites, "boundary_id")
+    candidates = candidate_sites(boundaries, distinct_sites(weather), "boundary_id")
     measured = materialize(measure_pairs(candidates, boundaries, "boundary_id"))
     return keep_closest(measured, "boundary_id").drop("closest_m")
 
