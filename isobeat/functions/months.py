@@ -16,6 +16,9 @@ SEASONS = {
     "Autumn": (9, 10, 11),
 }
 
+# The length of the longest month.
+MAX_DAYS = 31
+
 _SECONDS_PER_DAY = 86_400
 
 

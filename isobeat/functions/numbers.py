@@ -30,6 +30,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(short | finite, number)
 
 
+def square(value: Column) -> Column:
+    """A value times itself, which is much faster than the JVM's general power function."""
+    return value * value
+
+
 def zero_if_noise(value: Column) -> Column:
     """0 in place of a result so small that it is only floating-point error."""
     return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)

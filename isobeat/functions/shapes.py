@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isobeat.functions.numbers import clamp
+from isobeat.functions.numbers import clamp, square
 from isobeat.functions.sphere import Point, haversine
 
 # The WGS 84 ellipsoid.
@@ -66,7 +66,7 @@ def ray_crossings(edge: Edge, origin: Point) -> Column:
 def haversine_to_edge(edge: Edge, origin: Point) -> Column:
     """The haversine to the edge's closest point, as found on a flat map centred on ``origin``."""
     dx, dy = edge.x2 - edge.x1, edge.y2 - edge.y1
-    weighted_dx = dx * F.pow(F.cos(F.radians(origin.lat)), 2)
+    weighted_dx = dx * square(F.cos(F.radians(origin.lat)))
     projection = (origin.lon - edge.x1) * weighted_dx + (origin.lat - edge.y1) * dy
     along = clamp(F.try_divide(projection, dx * weighted_dx + dy * dy), 0.0, 1.0)
     return haversine(origin, Point(edge.x1 + along * dx, edge.y1 + along * dy))
@@ -143,4 +143,4 @@ def _authalic_q(lat: Column) -> Column:
     eccentricity = math.sqrt(ECCENTRICITY_SQUARED)
     e_sin = F.sin(F.radians(lat)) * eccentricity
     scale = (1 - ECCENTRICITY_SQUARED) / eccentricity
-    return (e_sin / (1 - F.pow(e_sin, 2)) + F.atanh(e_sin)) * scale
+    return (e_sin / (1 - square(e_sin)) + F.atanh(e_sin)) * scale

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isobeat.functions.numbers import square
+
 EARTH_RADIUS_M = 6_371_008.8
 METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
 
@@ -44,8 +46,8 @@ def make_point(position: Point) -> Column:
 
 def haversine(a: Point, b: Point) -> Column:
     """A number from 0 to 1 that grows with the distance, and is cheaper to compute."""
-    north = F.pow(F.sin((b.lat - a.lat) * _HALF_RADIANS_PER_DEGREE), 2)
-    east = F.pow(F.sin((b.lon - a.lon) * _HALF_RADIANS_PER_DEGREE), 2)
+    north = square(F.sin((b.lat - a.lat) * _HALF_RADIANS_PER_DEGREE))
+    east = square(F.sin((b.lon - a.lon) * _HALF_RADIANS_PER_DEGREE))
     return north + F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat)) * east
 
 
@@ -61,12 +63,6 @@ def distance_m(a: Point, b: Point) -> Column:
     return haversine_to_m(haversine(a, b))
 
 
-def chord_m(a: str, b: str) -> Column:
-    """The straight distance between two columns of unit vectors. It needs no trigonometry."""
-    squares = (F.pow(F.col(a)[axis] - F.col(b)[axis], 2) for axis in range(3))
-    return F.sqrt(sum(squares)) * EARTH_RADIUS_M
-
-
 def unit_vector(position: Point) -> tuple[Column, Column, Column]:
     """The position as x, y and z on a sphere of radius 1."""
     lon, lat = F.radians(position.lon), F.radians(position.lat)

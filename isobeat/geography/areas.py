@@ -32,10 +32,10 @@ def boundary_by_area_code(
     the bridge lists twice.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    codes = materialize(areas_of_codes(warehouse.raw("lsoa_bridge"), warehouse.read("dim_boundary")))
+    codes = areas_of_codes(warehouse.raw("lsoa_bridge"), warehouse.read("dim_boundary"))
     return (
         warehouse.read("clean_incidents")
-        .join(broadcast_if_small(codes), F.lower("lsoa_code") == F.col("code_key"))
+        .join(broadcast_if_small(materialize(codes)), F.lower("lsoa_code") == F.col("code_key"))
         .select("boundary_id", "lsoa_code", "year", "month", "crime_type", "has_point")
     )
 

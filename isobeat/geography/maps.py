@@ -77,7 +77,7 @@ def simplified_boundaries(
 
 
 def thin_rings(boundaries: DataFrame, tolerance: float) -> DataFrame:
-    """One row per ring: its place in the shape, the positions ``kept``, and the thinned ``ring``."""
+    """Each ring's place in its shape, the positions ``kept``, and the thinned ``ring``."""
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
 
@@ -88,7 +88,7 @@ def thin_rings(boundaries: DataFrame, tolerance: float) -> DataFrame:
 
     polygons = boundaries.select("boundary_id", F.posexplode("shape").alias("p", "polygon"))
     lines = polygons.select("boundary_id", "p", F.posexplode("polygon").alias("r", "ring"))
-    decided = spread(lines, "boundary_id", "p", "r").withColumn("kept", keep("ring.lon", "ring.lat"))
+    decided = spread(lines).withColumn("kept", keep("ring.lon", "ring.lat"))
     return decided.select(
         "boundary_id",
         (F.col("p") + 1).alias("polygon_no"),

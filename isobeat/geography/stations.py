@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from isobeat.concurrency import run_together
 from isobeat.functions.months import year_of
 from isobeat.functions.sphere import POSITION
-from isobeat.operators.joins import keep_matching, repeat_for_each, spread
+from isobeat.operators.joins import keep_matching
 from isobeat.operators.nearest import nearest_site
 from isobeat.operators.ranking import weighted_percentiles
-from isobeat.operators.shape_distance import measure_pairs
+from isobeat.operators.shape_distance import measure_all
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.cleanse import located, with_date_id
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.weather import average_by_active_sites, distinct_sites, site_temperatures
 
-DISTANCE_PERCENTILES = (25, 50, 90, 99)
+PERCENTILES = (25, 50, 90, 99)
 
 
 def area_station_distances(
@@ -26,10 +26,8 @@ def area_station_distances(
     The result is a full matrix, for inspection. Nothing else in the warehouse is built from it.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    boundaries = warehouse.read("clean_boundaries")
     sites = distinct_sites(warehouse.read("clean_weather"))
-    pairs = repeat_for_each(spread(sites, *POSITION), boundaries, "boundary_id")
-    return measure_pairs(pairs, boundaries, "boundary_id")
+    return measure_all(sites, warehouse.read("clean_boundaries"), "boundary_id")
 
 
 def area_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,4 +91,4 @@ def approx_station_distance_quantiles(
     )
     sites = materialize(warehouse.area_sites.select("boundary_id", *POSITION))
     distances = nearest_site(locations, sites, by=["boundary_id"])
-    return weighted_percentiles(distances, "year", "distance_m", "crime_count", DISTANCE_PERCENTILES)
+    return weighted_percentiles(distances, "year", "distance_m", "crime_count", PERCENTILES)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isobeat.concurrency import run_together
 from isobeat.functions.sphere import POSITION
 from isobeat.operators.ranking import top_per_group
+from isobeat.rules import Rules
 from isobeat.sources.boundary_features import parse_features
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.cleanse import cleanse_boundaries, located
@@ -17,41 +18,43 @@ def apply_boundary_revisions(
 ) -> DataFrame:
     """Insert, update and delete areas as the revisions say, and count the incidents that move.
 
-    The last accepted line for an area counts. The result replaces ``core/revised_boundaries``; the
-    clean boundaries stay, because the stored facts were placed in them. The incidents whose areas
-    change are stored in ``audit/moved_incidents``.
+    All revisions so far are applied to the clean boundaries, and the last accepted line for an
+    area counts. The result replaces ``core/revised_boundaries``. The clean boundaries stay,
+    because the stored facts were placed in them; ``audit/moved_incidents`` lists the incidents
+    whose areas change.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     features = materialize(parse_features(warehouse.raw("boundary_revisions")))
-    latest = top_per_group(features.where("status != 'rejected'"), ["objectid"], 1, F.desc("line_no"))
-    revised_ids = latest.select(F.col("objectid").alias("boundary_id"))
-    old = warehouse.read("clean_boundaries")
-    new = cleanse_boundaries(latest.where("status = 'ok'"), warehouse.rules)
-
-    # An untouched shape is in force both before and after, so it is tested only once.
-    marked = old.join(revised_ids.withColumn("after", F.lit(False)), "boundary_id", "left")
-    versions = materialize(
-        marked.fillna(True, "after")
-        .withColumn("before", F.lit(True))
-        .unionByName(new.withColumns({"before": F.lit(False), "after": F.lit(True)}))
-    )
+    versions = materialize(_versions(warehouse.read("clean_boundaries"), features, warehouse.rules))
+    revised = versions.where("after").drop("before", "after")
     counts, _ = run_together(
         spark,
         lambda: _count_moves(warehouse, versions),
-        lambda: warehouse.table("core", "revised_boundaries").replace(versions.where("after").select(*old.columns)),
+        lambda: warehouse.table("core", "revised_boundaries").replace(revised),
     )
 
-    before, after = F.col("before"), F.col("after")
     action = (
-        F.when(F.bool_or(before & after), "kept")
-        .when(F.count("*") == 2, "updated")
-        .when(F.bool_or(after), "inserted")
+        F.when(F.bool_or(F.col("before") & F.col("after")), "kept")
+        .when(F.bool_or("before") & F.bool_or("after"), "updated")
+        .when(F.bool_or("after"), "inserted")
         .otherwise("deleted")
     )
-    areas = versions.groupBy("boundary_id").agg(action.alias("action"), F.max_by("la_name", after).alias("la_name"))
+    areas = versions.groupBy("boundary_id").agg(
+        action.alias("action"), F.max_by("la_name", "after").alias("la_name")
+    )
     return areas.join(counts, "boundary_id", "left").fillna(0)
 
 
+def _versions(boundaries: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
+    """The old and the new areas, each marked as in force ``before``, ``after`` or both."""
+    accepted = features.where("status != 'rejected'")
+    latest = top_per_group(accepted, ["objectid"], 1, F.desc("line_no"))
+    superseded = latest.selectExpr("objectid AS boundary_id", "false AS after")
+    old = boundaries.join(superseded, "boundary_id", "left").fillna(True, "after")
+    new = cleanse_boundaries(latest.where("status = 'ok'"), rules).withColumn("after", F.lit(True))
+    return old.withColumn("before", F.lit(True)).unionByName(new.withColumn("before", F.lit(False)))
+
+
 def _count_moves(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
     """Place the incidents in both editions at once, store those that move, and count per area."""
     keyed = versions.select(F.struct("boundary_id", "before", "after").alias("version"), "shape")

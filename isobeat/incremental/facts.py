@@ -1,6 +1,7 @@
 """Loading deliveries of incidents into the star schema."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from isobeat.concurrency import for_each, run_together
 from isobeat.incremental.deliveries import DELIVERIES, Delivery
 from isobeat.operators.covering import ShapeGrid
 from isobeat.operators.joins import keep_matching
-from isobeat.operators.labels import add_members, distinct_members, key_members
+from isobeat.operators.labels import add_members, distinct_members, key_members, new_members
 from isobeat.operators.numbering import number_stored_rows
 from isobeat.operators.upsert import upsert
 from isobeat.warehouse.cleanse import cleanse_incidents
@@ -58,22 +59,30 @@ def _load_facts(warehouse: Warehouse, grid: ShapeGrid, delivery: Delivery) -> Da
     clean, facts = warehouse.stored("clean_incidents"), warehouse.stored("fact_incident")
     arrived = cleanse_incidents(delivery.of(warehouse.raw("street_crimes")), warehouse.rules)
     crime_id = F.col("crime_id") + delivery.number * IDS_PER_DELIVERY
-    clean.append(number_stored_rows(arrived, "crime_id").withColumn("crime_id", crime_id), delivery.load)
+    numbered = number_stored_rows(arrived, "crime_id").withColumn("crime_id", crime_id)
+    clean.append(numbered, delivery.load)
     incidents = clean.read(delivery.load)
 
-    def extend(label: str) -> DataFrame:
-        table, members = warehouse.stored(f"dim_{label}"), distinct_members(incidents, label)
-        keyed = add_members(table.read(), members, label) if table.exists() else key_members(members, label)
-        if label == "crime_type":
-            keyed = describe_crime_types(keyed, warehouse.rules)
-        return table.replace(keyed, delivery.load)
-
-    labels = dict(zip(LABELS, for_each(warehouse.spark, extend, LABELS)))
+    labels = for_each(warehouse.spark, partial(_extend_dimension, warehouse, incidents), LABELS)
     weather = keep_matching(warehouse.read("dim_weather"), warehouse.areas, "boundary_id")
-    facts.append(key_facts(incidents, grid, weather, labels), delivery.load)
+    facts.append(key_facts(incidents, grid, weather, dict(zip(LABELS, labels))), delivery.load)
     return facts.read(delivery.load)
 
 
+def _extend_dimension(warehouse: Warehouse, incidents: DataFrame, label: str) -> DataFrame:
+    """The stored dimension of a label, after adding the members that only ``incidents`` have."""
+    table, members = warehouse.stored(f"dim_{label}"), distinct_members(incidents, label)
+    if not table.exists():
+        keyed = key_members(members, label)
+    elif new_members(table.read(), members, label).isEmpty():
+        return table.read()
+    else:
+        keyed = add_members(table.read(), members, label)
+    if label == "crime_type":
+        keyed = describe_crime_types(keyed, warehouse.rules)
+    return table.replace(keyed)
+
+
 def _count_facts(facts: DataFrame, crime_types: DataFrame, delivery: Delivery) -> DataFrame:
     counted = facts.groupBy("year", "date_id", "boundary_id", "crime_type_id").agg(
         F.count("*").alias("crime_count"),

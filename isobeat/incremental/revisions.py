@@ -25,7 +25,8 @@ def merge_latest_outcomes(
     does not matter.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    incidents = cleanse_incidents(warehouse.raw("street_crimes"), warehouse.rules, clean_ref(), "received_at")
+    crimes = warehouse.raw("street_crimes")
+    incidents = cleanse_incidents(crimes, warehouse.rules, clean_ref(), "received_at")
     table = warehouse.table("core", "latest_outcomes")
     for delivery in deliveries:
         records = delivery.of(incidents.where(F.isnotnull("crime_ref"))).select(
@@ -51,10 +52,10 @@ def merge_weather_revisions(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     raw, feeds = warehouse.raw("station_readings"), warehouse.raw("station_feeds")
-    readings = cleanse_weather(raw, feeds, warehouse.rules, "received_at").where("month BETWEEN 1 AND 12")
+    readings = cleanse_weather(raw, feeds, warehouse.rules, "received_at")
     table = warehouse.table("core", "latest_readings", partition_by="year")
     for delivery in deliveries:
-        changes = _latest_reading(delivery.of(readings))
+        changes = _latest_reading(delivery.of(readings).where("month BETWEEN 1 AND 12"))
         upsert(table, changes, _READING_KEY, delivery.load, _latest_reading)
     return table.read()
 

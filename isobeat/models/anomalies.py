@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isobeat.functions.numbers import square
 from isobeat.functions.sphere import POSITION
 from isobeat.models.expectation import expected_counts
 from isobeat.operators.proximity import join_within
@@ -50,7 +51,8 @@ def emerging_hotspots(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     centre = {
-        axis: (F.floor(F.col(axis) * cells_per_degree) + 0.5) / cells_per_degree for axis in POSITION
+        axis: (F.floor(F.col(axis) * cells_per_degree) + 0.5) / cells_per_degree
+        for axis in POSITION
     }
     counts = materialize(
         warehouse.fact_counts(*POSITION)
@@ -78,13 +80,14 @@ def estimate_effects(
     during, dry = F.col("date_id") == F.col("flood_date_id"), ~F.col("is_held_out")
     count, expected = F.zeroifnull("count"), F.col("expected")
     baseline = F.sum(F.when(dry, count))
+    usual_share = baseline / F.sum(F.when(dry, expected))
     parts = (
         reached.join(expected_counts(counts, weather, held_out=flooded), "boundary_id")
         .join(nearby, [*surroundings, "date_id"], "left")
         .groupBy(*surroundings)
         .agg(
             F.sum(F.when(during, count)).alias("observed"),
-            (F.sum(F.when(during, expected)) * baseline / F.sum(F.when(dry, expected))).alias("expected"),
+            (F.sum(F.when(during, expected)) * usual_share).alias("expected"),
             baseline.alias("baseline"),
             F.max(F.when(during, F.col("control_areas"))).alias("control_areas"),
         )
@@ -117,7 +120,8 @@ def scan_spans(
 
     The ``score`` is the log likelihood ratio of a scan statistic (Kulldorff, 1997). For Poisson
     counts a score above s has a chance below exp(-s), so the threshold keeps the chance of any
-    false alarm, over all places and spans, below ``false_alarm_rate``.
+    false alarm, over all places and spans, below ``false_alarm_rate``. Re-sent records make real
+    counts vary more than that, and the threshold rises by the same factor.
     """
     place = Window.partitionBy(*_PLACE)
     places = counts.select(*_PLACE).distinct()
@@ -125,12 +129,16 @@ def scan_spans(
     threshold = F.log(tests * (max_months / false_alarm_rate))
 
     total = F.sum("crime_count").over(place)
+    month_share = F.col("expected") / F.sum("expected").over(place)
     months = (
         places.join(expected, "boundary_id")
         .join(counts, [*AREA_MONTH, *POSITION], "left")
-        .withColumns({"total": total, "expected": total * F.col("expected") / F.sum("expected").over(place)})
+        .withColumns({"total": total, "expected": total * month_share})
     )
 
+    squares = F.sum(square(F.zeroifnull("crime_count") - F.col("expected")))
+    dispersion = months.agg(F.greatest(squares / F.sum("expected"), F.lit(1.0))).scalar()
+
     def span(length: int) -> Column:
         frame = place.orderBy("date_id").rangeBetween(1 - length, 0)
         return F.struct(
@@ -148,7 +156,7 @@ def scan_spans(
         .select(*_PLACE, "total", F.inline("spans"))
         .where(inside > usual)
         .withColumns({"rate_ratio": inside / usual, "score": score})
-        .where(F.col("score") >= threshold)
+        .where(F.col("score") >= threshold * dispersion)
         .drop("total")
     )
     return _strongest_of_overlapping(alarms)

@@ -18,7 +18,9 @@ PEER_RATIO = 10.0
 PRIOR_INCIDENTS = 100.0
 
 
-def expected_counts(counts: DataFrame, weather: DataFrame, held_out: DataFrame | None = None) -> DataFrame:
+def expected_counts(
+    counts: DataFrame, weather: DataFrame, held_out: DataFrame | None = None
+) -> DataFrame:
     """The ``expected`` facts of each area and month that has weather and was delivered.
 
     The expectation is a product: the area's own mean; the month's factor among areas of similar
@@ -33,18 +35,19 @@ def expected_counts(counts: DataFrame, weather: DataFrame, held_out: DataFrame |
     else:
         marks = held_out.select(*AREA_MONTH).distinct().withColumn("is_held_out", F.lit(True))
         panel = panel.join(marks, AREA_MONTH, "left")
-    panel = materialize(_with_usual_count(_delivered(panel.fillna({"count": 0, "is_held_out": False}))))
+    panel = panel.fillna({"count": 0, "is_held_out": False})
+    panel = materialize(_with_usual_count(_delivered(panel)))
 
     # One Newton step of a Poisson regression on the remaining warmth, whose effect is small.
     usual, warmth = F.col("usual"), F.col("warmth")
     score, curvature = F.sum((F.col("count") - usual) * warmth), F.sum(usual * warmth * warmth)
     effect = panel.where("NOT is_held_out").agg(F.zeroifnull(score / (curvature + 1))).scalar()
-    expected = usual * F.exp(effect * warmth)
-    return panel.select(*AREA_MONTH, "is_held_out", "control_areas", expected.alias("expected")).where("expected > 0")
+    expected = (usual * F.exp(effect * warmth)).alias("expected")
+    return panel.where(usual > 0).select(*AREA_MONTH, "is_held_out", "control_areas", expected)
 
 
-def _in_fit(value: Column | str) -> Column:
-    return F.when(~F.col("is_held_out"), F.col(value) if isinstance(value, str) else value)
+def _in_fit(column: str) -> Column:
+    return F.when(~F.col("is_held_out"), F.col(column))
 
 
 def _delivered(panel: DataFrame) -> DataFrame:
@@ -55,6 +58,7 @@ def _delivered(panel: DataFrame) -> DataFrame:
 
 
 def _with_usual_count(panel: DataFrame) -> DataFrame:
+    """Add the ``usual`` count, and the ``warmth`` beyond what the area and the month explain."""
     area, month = Window.partitionBy("boundary_id"), Window.partitionBy("date_id")
     peers = Window.partitionBy("date_id", F.floor(F.log(PEER_RATIO, "level")))
     count, level = F.sum(_in_fit("count")), F.sum(_in_fit("level"))

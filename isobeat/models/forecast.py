@@ -54,9 +54,10 @@ def forecast_year(counts: DataFrame, year: int) -> DataFrame:
     level = F.try_divide(F.sum(weight * F.col("crime_count")), F.sum(weight * F.col("factor")))
     levels = history.join(seasons, "month").groupBy("boundary_id").agg(level.alias("level"))
 
+    year_before = months_away("crime_count", ["boundary_id"], -12)
     forecast = F.zeroifnull("level") * F.coalesce("factor", F.lit(1.0))
     return (
-        counts.withColumn("baseline_count", F.zeroifnull(months_away("crime_count", ["boundary_id"], -12)))
+        counts.withColumn("baseline_count", F.zeroifnull(year_before))
         .where(F.col("year") == year)
         .join(levels, "boundary_id", "left")
         .join(seasons, "month", "left")

@@ -34,7 +34,8 @@ def outcome_classifier(
         .groupBy(*map(folded, case), (F.col("year") >= test_year).alias("is_test"))
         .agg(F.count("*").alias("incident_count"))
     )
-    model = warehouse.table("model", "outcome_model").replace(fit_outcomes(counts.where("NOT is_test")))
+    fitted = fit_outcomes(counts.where("NOT is_test"))
+    model = warehouse.table("model", "outcome_model").replace(fitted)
     tested = predict_outcomes(counts.where("is_test"), model)
 
     outcome, total = F.col("outcome"), F.sum("incident_count")
@@ -56,19 +57,19 @@ def fit_outcomes(counts: DataFrame) -> DataFrame:
     A force's own shares are drawn towards the national shares for the type, the more so the fewer
     cases it has (a Dirichlet prior).
     """
-    count = F.sum("incident_count").alias("count")
-    overall = counts.groupBy("outcome").agg(count)
-    overall = overall.withColumn("share", F.col("count") / counts.agg(count).scalar())
-    national = counts.groupBy("crime_type", "outcome").agg(count).select(
-        "crime_type",
-        "outcome",
-        (F.col("count") / F.sum("count").over(Window.partitionBy("crime_type"))).alias("share"),
-    )
+    total, count = F.sum("incident_count").alias("count"), F.col("count")
+    of_all = counts.agg(total).scalar()
+    of_type = F.sum(count).over(Window.partitionBy("crime_type"))
+    overall = counts.groupBy("outcome").agg(total).withColumn("share", count / of_all)
+    by_type = counts.groupBy("crime_type", "outcome").agg(total)
+    national = by_type.withColumn("share", count / of_type).drop("count")
 
     force = LEVELS["force"]
-    offered = join_null_safe(counts.groupBy(*force).agg(count), national, "crime_type")
-    own_share = (F.zeroifnull("incident_count") + PRIOR_CASES * F.col("share")) / (F.col("count") + PRIOR_CASES)
-    local = join_null_safe(offered, counts, *force, "outcome", how="left").withColumn("share", own_share)
+    offered = join_null_safe(counts.groupBy(*force).agg(total), national, "crime_type")
+    cases = F.zeroifnull("incident_count") + PRIOR_CASES * F.col("share")
+    local = join_null_safe(offered, counts, *force, "outcome", how="left").withColumn(
+        "share", cases / (count + PRIOR_CASES)
+    )
 
     def likeliest(level: str, shares: DataFrame) -> DataFrame:
         return shares.groupBy(F.lit(level).alias("level"), *LEVELS[level]).agg(
@@ -88,7 +89,10 @@ def predict_outcomes(cases: DataFrame, model: DataFrame) -> DataFrame:
     prediction = F.struct("predicted_outcome", "confidence")
     for level, keys in LEVELS.items():
         rules = model.where(F.col("level") == level).select(*keys, prediction.alias(level))
-        cases = join_null_safe(cases, rules, *keys, how="left") if keys else cases.withColumn(level, rules.scalar())
+        if keys:
+            cases = join_null_safe(cases, rules, *keys, how="left")
+        else:
+            cases = cases.withColumn(level, rules.scalar())
     return (
         cases.withColumn("best", F.coalesce(*LEVELS))
         .withColumn("baseline_outcome", F.coalesce("type", "overall")["predicted_outcome"])

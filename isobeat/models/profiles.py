@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobeat.functions.numbers import square
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.model import Warehouse
 
@@ -38,7 +39,7 @@ def area_profile_clusters(
     return (
         shares.join(centres, ["cluster_no", "crime_type"])
         .groupBy("boundary_id", "crime_count", "cluster_no")
-        .agg(F.sqrt(F.sum(F.pow(F.col("share") - F.col("mean_share"), 2))).alias("distance"))
+        .agg(F.sqrt(F.sum(square(F.col("share") - F.col("mean_share")))).alias("distance"))
     )
 
 
@@ -61,7 +62,7 @@ def crime_profiles(counts: DataFrame) -> DataFrame:
             (F.zeroifnull(F.try_element_at("by_type", kind)) / F.col("crime_count")).alias("share"),
         ),
     )
-    return areas.withColumn("types", types).select("boundary_id", "crime_count", profile.alias("profile"))
+    return areas.withColumn("types", types).withColumn("profile", profile).drop("by_type", "types")
 
 
 def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -74,9 +75,10 @@ def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
         .repartition(_PARTITIONS, "boundary_id")
         .sortWithinPartitions("boundary_id")
     )
+    k_means = KMeans(k=clusters, tol=0.0, maxIter=MAX_ITERATIONS)
     # Now and then k-means ends with an empty cluster; another start mends that.
     for attempt in range(MAX_ATTEMPTS):
-        k_means = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + attempt, tol=0.0, maxIter=MAX_ITERATIONS)
+        k_means.setSeed(seed + attempt).setInitSteps(2 + attempt)
         assigned = k_means.fit(points).transform(points)
         founders = assigned.groupBy("prediction").agg(F.min("boundary_id").alias("first")).collect()
         if len(founders) == clusters:

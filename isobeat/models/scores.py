@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isobeat.functions.numbers import square
 from isobeat.warehouse.model import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -12,7 +13,7 @@ logger = logging.getLogger(__name__)
 
 def rmse(predicted: str, actual: str) -> Column:
     """Aggregate: the root mean squared error over the rows that have both columns."""
-    return F.sqrt(F.avg(F.pow(F.col(predicted) - F.col(actual), 2)))
+    return F.sqrt(F.avg(square(F.col(predicted) - F.col(actual))))
 
 
 def report_scores(warehouse: Warehouse, model: str, rows: DataFrame, **scores: Column) -> None:

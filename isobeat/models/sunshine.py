@@ -1,8 +1,9 @@
 """Estimates of the sunshine that many stations do not record."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from isobeat.functions.months import MAX_DAYS
 from isobeat.functions.numbers import clamp
 from isobeat.functions.sphere import POSITION
 from isobeat.models.scores import report_scores, rmse
@@ -16,7 +17,6 @@ CELL_SIZES = (2.0, 0.5)
 # In a cell, the estimate from the wider surroundings weighs as much as this many stations.
 PRIOR_STATIONS = 3
 
-_HOURS_IN_A_MONTH = 31 * 24.0
 _SECONDS_PER_HOUR = 3600
 
 
@@ -33,7 +33,10 @@ def sunshine_imputation(
         warehouse.read("clean_weather")
         .where("has_point AND month BETWEEN 1 AND 12")
         .groupBy("feed", "year", "month")
-        .agg(F.avg("hours_of_sun").alias("observed_sun"), *(F.min(axis).alias(axis) for axis in POSITION))
+        .agg(
+            F.avg("hours_of_sun").alias("observed_sun"),
+            *(F.min(axis).alias(axis) for axis in POSITION),
+        )
     )
     filled = predict_sunshine(months).select(
         "feed",
@@ -65,25 +68,49 @@ def predict_sunshine(months: DataFrame) -> DataFrame:
     """
     hours = F.col("observed_sun")
     # Whole seconds add up exactly, so that subtracting a feed's part leaves no trace of it.
-    seconds = F.round(clamp(hours, 0.0, _HOURS_IN_A_MONTH) * _SECONDS_PER_HOUR).cast("long")
+    seconds = F.round(clamp(hours, 0.0, 24.0 * MAX_DAYS) * _SECONDS_PER_HOUR).cast("long")
     cells = {
         f"_cell_{number}": F.struct(*(F.floor(F.col(axis) / size) for axis in POSITION))
         for number, size in enumerate(CELL_SIZES)
     }
     readings = months.withColumns({"_seconds": F.when(hours.isNotNull(), seconds), **cells})
-    total = F.struct(F.sum("_seconds").alias("sum"), F.count("_seconds").alias("count"))
-    levels = [([], 0), (["month"], 0), (["year", "month"], 0)]
-    levels += [(["year", "month", cell], PRIOR_STATIONS) for cell in cells]
-
-    rows = readings.repartition("feed").withColumn("_estimate", F.lit(None).cast("double"))
-    for number, (keys, _) in enumerate(levels):
-        own = Window.partitionBy("feed", *(key for key in keys if key not in cells))
-        part = F.struct(F.zeroifnull(F.sum("_seconds").over(own)).alias("sum"), F.count("_seconds").over(own).alias("count"))
-        rows = rows.withColumn(f"_own_{number}", part)
-    for number, (keys, prior) in enumerate(levels):
-        groups = readings.groupBy(*keys).agg(total.alias("_all"))
-        rows = rows.join(groups, keys) if keys else rows.withColumn("_all", groups.scalar())
-        others_sum, others = (F.col(f"_all.{name}") - F.col(f"_own_{number}.{name}") for name in ("sum", "count"))
-        narrowed = (others_sum + prior * F.zeroifnull("_estimate")) / (others + prior)
-        rows = rows.withColumn("_estimate", F.when(others > 0, narrowed).otherwise(F.col("_estimate"))).drop("_all")
-    return rows.select(*months.columns, (F.col("_estimate") / _SECONDS_PER_HOUR).alias("predicted_sun"))
+
+    # A feed has one row per month, so only in the two widest groups does it have several.
+    rows = readings.withColumns(
+        {
+            "_in_all": _own_total(Window.partitionBy("feed")),
+            "_in_season": _own_total(Window.partitionBy("feed", "month")),
+            "_in_month": _total(F.col("_seconds"), F.isnotnull("_seconds").cast("long")),
+            "_estimate": F.lit(None).cast("double"),
+        }
+    )
+    rows = _narrow(rows, readings, [], "_in_all")
+    rows = _narrow(rows, readings, ["month"], "_in_season")
+    rows = _narrow(rows, readings, ["year", "month"], "_in_month")
+    for cell in cells:
+        rows = _narrow(rows, readings, ["year", "month", cell], "_in_month", PRIOR_STATIONS)
+    predicted = F.col("_estimate") / _SECONDS_PER_HOUR
+    return rows.select(*months.columns, predicted.alias("predicted_sun"))
+
+
+def _narrow(
+    rows: DataFrame, readings: DataFrame, keys: list[str], own: str, prior: int = 0
+) -> DataFrame:
+    """Move the estimate to the mean of the group's other feeds, if there are any.
+
+    ``own`` holds the feed's part of the group's total, and the estimate so far weighs ``prior``.
+    """
+    total = _total(F.sum("_seconds"), F.count("_seconds")).alias("_group")
+    groups = readings.groupBy(*keys).agg(total)
+    rows = rows.join(groups, keys) if keys else rows.withColumn("_group", groups.scalar())
+    seconds, count = (F.col("_group")[part] - F.col(own)[part] for part in ("sum", "count"))
+    narrowed = F.when(count > 0, (seconds + prior * F.zeroifnull("_estimate")) / (count + prior))
+    return rows.withColumn("_estimate", F.coalesce(narrowed, "_estimate")).drop("_group")
+
+
+def _own_total(own_rows: WindowSpec) -> Column:
+    return _total(F.sum("_seconds").over(own_rows), F.count("_seconds").over(own_rows))
+
+
+def _total(seconds: Column, count: Column) -> Column:
+    return F.struct(F.coalesce(seconds, F.lit(0)).alias("sum"), count.alias("count"))

@@ -66,7 +66,7 @@ class ShapeGrid:
         point_bytes: int = 0,
         cells_per_degree: float | None = None,
     ) -> "ShapeGrid":
-        """Cut up the column ``shape``, by default as finely as pays for ``point_bytes`` of points."""
+        """Cut up the column ``shape``, by default as finely as ``point_bytes`` warrant."""
         extent = _Extent.of(shapes)
         resolution = cells_per_degree or extent.best_resolution(point_bytes)
         return cls(_cut(shapes, key, resolution), key, resolution, extent.max_entries(resolution))
@@ -91,7 +91,8 @@ class ShapeGrid:
         located = is_on_globe(position)
         cell = [F.when(located, _cell(degrees, self.cells_per_degree)) for degrees in position]
         cells = F.broadcast(self.cells) if self.max_entries <= MAX_BROADCAST_ENTRIES else self.cells
-        return spread_if_small(points).withColumns(dict(zip(_CELL, cell))).join(cells, _CELL, "left")
+        filed = spread_if_small(points).withColumns(dict(zip(_CELL, cell)))
+        return filed.join(cells, _CELL, "left")
 
     def _covering_keys(self) -> Column:
         position = point()
@@ -138,7 +139,8 @@ class _Extent:
         basic = max(ENTRIES_PER_EDGE * self.boxes, MIN_ENTRIES)
         paid_for = min(point_bytes // POINT_BYTES_PER_ENTRY, MAX_BROADCAST_ENTRIES)
         for resolution in _RESOLUTIONS:
-            if self.expected_entries(resolution) <= basic or self.max_entries(resolution) <= paid_for:
+            is_cheap = self.expected_entries(resolution) <= basic
+            if is_cheap or self.max_entries(resolution) <= paid_for:
                 return resolution
         return _RESOLUTIONS[-1]
 

@@ -34,7 +34,8 @@ def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) ->
 
 def keep_matching(rows: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys occur in ``members``."""
-    return rows.join(broadcast_if_small(members.select(*keys)), list(keys), "left_semi")
+    wanted = broadcast_if_small(members.select(*keys))
+    return rows.join(wanted, list(keys), "left_semi").select(*rows.columns)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

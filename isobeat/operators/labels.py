@@ -40,14 +40,19 @@ def key_members(members: DataFrame, column: str) -> DataFrame:
     return numbered.withColumn(key, F.col(key).cast("int"))
 
 
+def new_members(dimension: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """The members that a dimension does not have in any spelling."""
+    known = dimension.select(F.lower(column).alias("_label"))
+    offered = members.withColumn("_label", F.lower(column))
+    return join_null_safe(offered, known, "_label", how="left_anti").select(column)
+
+
 def add_members(dimension: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """A dimension with any new members added. Known members keep their key and spelling."""
     key = f"{column}_id"
-    known = dimension.select(F.lower(column).alias("_label"))
-    offered = members.withColumn("_label", F.lower(column))
-    new = join_null_safe(offered, known, "_label", how="left_anti").select(column)
     last_key = dimension.agg(F.zeroifnull(F.max(key))).scalar()
-    added = key_members(new, column).withColumn(key, F.col(key) + last_key)
+    new = key_members(new_members(dimension, members, column), column)
+    added = new.withColumn(key, F.col(key) + last_key)
     return dimension.select(key, column).unionByName(added)
 
 

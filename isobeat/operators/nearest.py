@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isobeat.functions.sphere import POSITION, TIE_M, distance_m, enclosing_circle, point
+from isobeat.functions.sphere import (
+    POSITION,
+    TIE_M,
+    distance_m,
+    enclosing_circle,
+    is_on_globe,
+    point,
+)
 from isobeat.kernels.nearest import attach_nearest
 from isobeat.operators.joins import broadcast_if_small, spread
 from isobeat.storage.scratch import materialize
@@ -29,14 +36,15 @@ def nearest_site(
     skip_own: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Each point with the nearest site that agrees with it in the non-null columns ``by``.
+    """Each located point with the nearest site that agrees in the non-null columns ``by``.
 
     Adds ``site_longitude``, ``site_latitude``, the site's other columns and ``distance_m``, all
     null without a site. Ties go to the smallest longitude, then latitude. ``skip_own`` passes over
     a site at the point's very position. Both inputs are read twice, so they should be cheap.
     """
     tile = [*by, "_tile"]
-    whole_globe = F.lit(0).cast("long")
+    # A plain constant would be optimised away, and leave the joins below without a key.
+    whole_globe = F.when(is_on_globe(point()), 0).cast("long")
     points = points.withColumn("_tile", whole_globe)
     sites = sites.withColumn("_tile", whole_globe).withColumnsRenamed(
         {name: f"site_{name}" for name in POSITION}
@@ -79,7 +87,8 @@ def _divide(
     cut = materialize(points.join(flags, tile, "left").withColumn("_piece", piece))
 
     circle = enclosing_circle(F.min(lon), F.min(lat), F.max(lon), F.max(lat))
-    pieces = cut.groupBy(*tile, "_piece").agg(*(value.alias(name) for name, value in circle.items()))
+    piece_key = [*tile, "_piece"]
+    pieces = cut.groupBy(*piece_key).agg(*(value.alias(name) for name, value in circle.items()))
     offered = sites.join(broadcast_if_small(materialize(pieces)), tile).withColumn(
         "_to_centre",
         distance_m(point("centre_lon", "centre_lat"), point("site_longitude", "site_latitude")),
@@ -88,8 +97,8 @@ def _divide(
     to_centre, radius = F.col("_to_centre"), F.col("radius_m")
     # A site outside the circle is not at the position of any point in it.
     usable = F.when(to_centre > radius + TIE_M, to_centre) if skip_own else to_centre
-    limits = offered.groupBy(*tile, "_piece").agg(F.min(usable + 2 * (radius + TIE_M)).alias("_limit"))
-    needed = offered.join(broadcast_if_small(materialize(limits)), [*tile, "_piece"]).where(
+    limits = offered.groupBy(*piece_key).agg(F.min(usable + 2 * (radius + TIE_M)).alias("_limit"))
+    needed = offered.join(broadcast_if_small(materialize(limits)), piece_key).where(
         "_limit IS NULL OR _to_centre <= _limit"
     )
 

@@ -35,8 +35,8 @@ def with_patches(cells: DataFrame) -> DataFrame:
             .groupBy("tile_x", "tile_y")
             .applyInArrow(lambda rim: merge_touching(rim, _COLUMN_STEP), "patch long, merged long")
         )
-        merged = labelled.join(merges, "patch", "left")
-        labelled = materialize(merged.select(*cells.columns, F.coalesce("merged", "patch").alias("patch")))
+        patch = F.coalesce("merged", "patch").alias("patch")
+        labelled = materialize(labelled.join(merges, "patch", "left").select(*cells.columns, patch))
         inner_width = width
     return labelled
 

@@ -11,7 +11,9 @@ QUANTILE_SHARDS = 1024
 QUANTILE_STEPS = 1000
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], count: int, *order: Column | str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], count: int, *order: Column | str
+) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
 
     Spark applies a limit on a row number before the shuffle too, so each task sends on no more
@@ -37,7 +39,10 @@ def weighted_percentiles(
     """
     shard = F.pmod(F.xxhash64(value), F.lit(QUANTILE_SHARDS)).alias("shard")
     distinct = rows.groupBy(key, shard, value).agg(F.sum(weight).alias("weight"))
-    step = F.ceil(_weight_share([key, "shard"], value) * QUANTILE_STEPS)
+    through = _weight_share([key, "shard"], value)
+    before = through - F.col("weight") / F.sum("weight").over(Window.partitionBy(key, "shard"))
+    # A value that reaches into the next step, as a hot one does, is merged with no other.
+    step = F.struct(F.floor(before * QUANTILE_STEPS), F.floor(through * QUANTILE_STEPS))
     steps = (
         distinct.withColumn("step", step)
         .groupBy(key, "shard", "step")
@@ -51,7 +56,9 @@ def weighted_percentiles(
     )
 
 
-def draw_per_group(rows: DataFrame, keys: Sequence[str], weight: str, size: int, seed: int) -> DataFrame:
+def draw_per_group(
+    rows: DataFrame, keys: Sequence[str], weight: str, size: int, seed: int
+) -> DataFrame:
     """Draw up to ``size`` rows of each group, equally likely and without replacement.
 
     Each distinct input row stands for ``weight`` copies. Every copy waits an exponential time,
@@ -60,10 +67,10 @@ def draw_per_group(rows: DataFrame, keys: Sequence[str], weight: str, size: int,
     """
     values = [column for column in rows.columns if column != weight]
     copy, copies = F.col("_copy"), F.col(weight)
-    gap = -F.log(uniform_hash(F.lit(seed), *values, copy)) / (copies - copy + 1)
-    timed = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size))))).withColumn(
-        "_time", F.sum(gap).over(Window.partitionBy(*values).orderBy(copy))
-    )
+    gap = -F.log(uniform_hash(F.lit(seed), *sorted(values), copy)) / (copies - copy + 1)
+    first_copies = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size))))
+    time = F.sum(gap).over(Window.partitionBy(*values).orderBy(copy))
+    timed = rows.withColumn("_copy", first_copies).withColumn("_time", time)
     return top_per_group(timed, keys, size, "_time").select(*values, "position")
 
 

@@ -28,9 +28,8 @@ def changes_over_time(rows: DataFrame, key: str, time: str, value: str) -> DataF
     block = [key, "_block"]
     current, previous = F.col(value), F.col("previous")
     in_block = Window.partitionBy(*block).orderBy(time)
-    compared = rows.withColumn("_block", F.floor(F.unix_seconds(time) / SECONDS_PER_BLOCK)).withColumn(
-        "previous", F.lag(value).over(in_block)
-    )
+    hour = F.floor(F.unix_seconds(time) / SECONDS_PER_BLOCK)
+    compared = rows.withColumn("_block", hour).withColumn("previous", F.lag(value).over(in_block))
 
     summaries = compared.groupBy(*block).agg(
         F.min_by(value, time).alias("first"),

@@ -6,9 +6,10 @@ that to the closest edge. Bounds rule out most sites and edges, but never one th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isobeat.functions.numbers import square
 from isobeat.functions.shapes import (
     Edge,
     bounds,
@@ -18,10 +19,11 @@ from isobeat.functions.shapes import (
     vertices,
 )
 from isobeat.functions.sphere import (
+    EARTH_RADIUS_M,
     METRES_PER_DEGREE,
     POSITION,
     TIE_M,
-    chord_m,
+    Point,
     distance_m,
     enclosing_circle,
     haversine_to_m,
@@ -29,7 +31,7 @@ from isobeat.functions.sphere import (
     unit_vector,
 )
 from isobeat.operators.covering import with_edges
-from isobeat.operators.joins import broadcast_if_small, spread
+from isobeat.operators.joins import broadcast_if_small, repeat_for_each, spread
 from isobeat.operators.proximity import CUBE, with_cube, with_cubes_in_reach
 
 EDGES_PER_STRETCH = 16
@@ -76,27 +78,45 @@ def candidate_sites(
 
 
 def measure_pairs(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
-    """Add ``is_inside`` and ``distance_m`` to distinct pairs of a shape's key and a site.
+    """Add ``is_inside`` and ``distance_m`` to distinct pairs of a shape's key and a site."""
+    return _measure(_sharded(pairs), shapes, key)
 
-    Rings are cut into short stretches, and edges are visited only in the stretches that might be
-    the closest or that the site's ray might cross. A shape without edges gives no row.
+
+def measure_all(sites: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
+    """Like ``measure_pairs``, for every shape and site. Only the sites are shuffled."""
+    return _measure(repeat_for_each(_sharded(sites), shapes, key), shapes, key)
+
+
+def keep_closest(measured: DataFrame, *keys: str) -> DataFrame:
+    """The rows that tie for their group's smallest ``distance_m``.
+
+    A group can hold a large share of all sites, so this aggregates and joins instead of a window.
     """
+    groups = measured.groupBy(*(F.col(key).alias(f"_{key}") for key in keys))
+    limits = groups.agg((F.min("distance_m") + TIE_M).alias("_limit"))
+    same_group = [F.col(key) == F.col(f"_{key}") for key in keys]
+    return measured.join(limits, [*same_group, F.col("distance_m") <= F.col("_limit")], "left_semi")
+
+
+def _sharded(rows: DataFrame) -> DataFrame:
+    """Spark does not reuse a partitioning by doubles; by their hash, one shuffle serves all."""
+    return spread(rows.withColumn("_shard", F.xxhash64(*rows.columns)), "_shard")
+
+
+def _measure(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
+    """Rings are cut into short stretches, and edges are visited only in the stretches that might
+    be the closest or that the site's ray might cross. A shape without edges gives no row."""
     pair, stretch = ["_shard", key, *POSITION], [key, "ring_no", "first_vertex"]
-    stretches = _stretches(shapes, key)
-    # Spark does not reuse a partitioning by doubles. By their hash, one shuffle serves all steps.
-    pairs = spread(pairs.withColumn("_shard", F.xxhash64(key, *POSITION)), "_shard")
-
-    site = point()
-    vectors = {
-        name: F.array(*unit_vector(point(f"{name}_lon", f"{name}_lat")))
-        for name in ("centre", "anchor")
-    }
-    enclosed = broadcast_if_small(_enclose(stretches).withColumns(vectors), sized_like=shapes)
-    at_least = chord_m("site", "centre") - F.col("radius_m")
-    at_most = chord_m("site", "anchor") + F.col("slack_m")
+    site, stretches = point(), _stretches(shapes, key)
+    ends = _vector("centre", point("centre_lon", "centre_lat"))
+    ends |= _vector("anchor", point("anchor_lon", "anchor_lat"))
+    enclosed = broadcast_if_small(_enclose(stretches).withColumns(ends), sized_like=shapes)
+
+    at_least = _chord_m("site", "centre") - F.col("radius_m")
+    at_most = _chord_m("site", "anchor") + F.col("slack_m")
     meets_ray = site.lat.between(F.col("min_lat"), F.col("max_lat"))
     needed = (
-        pairs.withColumn("site", F.array(*unit_vector(site)))
+        pairs.withColumns(_vector("site", site))
         .join(enclosed, key)
         .withColumn("at_least", F.when(meets_ray, 0.0).otherwise(at_least))
         .withColumn("best", F.min(at_most).over(Window.partitionBy(*pair)))
@@ -116,15 +136,14 @@ def measure_pairs(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     return measured.drop("_shard")
 
 
-def keep_closest(measured: DataFrame, *keys: str) -> DataFrame:
-    """The rows that tie for their group's smallest ``distance_m``.
+def _vector(name: str, position: Point) -> dict[str, Column]:
+    return {f"{name}_{axis}": value for axis, value in zip("xyz", unit_vector(position))}
 
-    A group can hold a large share of all sites, so this aggregates and joins instead of a window.
-    """
-    groups = measured.groupBy(*(F.col(key).alias(f"_{key}") for key in keys))
-    limits = groups.agg((F.min("distance_m") + TIE_M).alias("_limit"))
-    same_group = [F.col(key) == F.col(f"_{key}") for key in keys]
-    return measured.join(limits, [*same_group, F.col("distance_m") <= F.col("_limit")], "left_semi")
+
+def _chord_m(a: str, b: str) -> Column:
+    """The straight distance between two unit vectors, which orders places as the arc does."""
+    squares = (square(F.col(f"{a}_{axis}") - F.col(f"{b}_{axis}")) for axis in "xyz")
+    return F.sqrt(sum(squares)) * EARTH_RADIUS_M
 
 
 def _stretches(shapes: DataFrame, key: str) -> DataFrame:

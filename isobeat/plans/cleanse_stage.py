@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.operators.frames import stack_named
-from isobeat.sources.raw import check_inputs
 from isobeat.warehouse.model import Warehouse
 
 # Each clean table and the raw table that its rows come from.
@@ -19,8 +18,8 @@ CLEANSE_INPUTS = (*SOURCES.values(), "station_feeds")
 
 def cleanse_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the four clean tables, and count the rows in, out and without a location."""
-    check_inputs(spark, data_dir, CLEANSE_INPUTS)
     warehouse = Warehouse(spark, data_dir, output_dir)
+    warehouse.check_inputs(CLEANSE_INPUTS)
     warehouse.build(SOURCES, replace=SOURCES)
     accounts = {}
     for name, source in SOURCES.items():

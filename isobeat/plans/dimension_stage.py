@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from isobeat.concurrency import for_each
 from isobeat.operators.frames import stack_named
 from isobeat.operators.keys import profile_key
-from isobeat.sources.raw import check_inputs
 from isobeat.warehouse.dimensions import LABELS
 from isobeat.warehouse.model import TABLES, Warehouse, tables_of
 
@@ -26,8 +25,8 @@ BRANCHES = (
 
 def dimension_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the seven dimensions and profile their keys. Missing clean tables are built first."""
-    check_inputs(spark, data_dir, DIMENSION_INPUTS)
     warehouse = Warehouse(spark, data_dir, output_dir)
+    warehouse.check_inputs(DIMENSION_INPUTS)
     names = tables_of("dimension")
     build_dimensions(warehouse, replace=names)
     profiles = {name: profile_key(warehouse.read(name), TABLES[name].key) for name in names}
@@ -37,7 +36,7 @@ def dimension_stage(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_dimensions(
     warehouse: Warehouse, replace: Collection[str] = (), enforce_keys: bool = True
 ) -> None:
-    """Build the dimensions, and the clean tables behind them, that are missing or to ``replace``."""
+    """Build the tables up to the dimensions that are missing or to ``replace``."""
 
     def build_branch(steps: Iterable[list[str]]) -> None:
         for names in steps:

@@ -1,4 +1,9 @@
-"""Jobs that turn delivered files into tables under ``raw``, and bad lines into ``quarantine``."""
+"""Jobs that turn delivered files into tables under ``raw``, and bad lines into ``quarantine``.
+
+The warehouse builds on an imported table wherever its data folder has no raw table of that name.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +35,12 @@ def import_incident_files(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     lines = read_numbered_lines(spark, files) if files else warehouse.raw("crime_file_lines")
-    records = warehouse.table("raw", "imported_crimes")
+    records = warehouse.table("raw", "street_crimes")
     quarantine = warehouse.table("quarantine", "crime_file_lines")
+    parsed = parse_incident_lines(spread_if_small(lines))
     good, rejected = run_together(
         spark,
-        lambda: _add_new_lines(records, parse_incident_lines(spread_if_small(lines))),
+        lambda: _add_new_lines(records, parsed.withColumn("received_at", F.current_timestamp())),
         lambda: _add_new_lines(quarantine, malformed_incident_lines(lines)),
     )
     return (
@@ -61,7 +67,7 @@ def import_boundary_features(
     rejected = features.where("status = 'rejected'").select("line_no", "feature_text")
     run_together(
         spark,
-        lambda: warehouse.table("raw", "imported_boundaries").replace(good),
+        lambda: warehouse.table("raw", "la_boundaries").replace(good),
         lambda: warehouse.table("quarantine", "boundary_revisions").replace(rejected),
     )
     return features.select(
@@ -80,13 +86,21 @@ def import_station_files(
     """Stack the files in ``folder`` of the feeds in use, and replace the raw readings with them."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     readings = read_station_files(folder, warehouse.raw("station_feeds"))
-    return warehouse.table("raw", "imported_readings").replace(readings)
+    # Cleansing looks for sunshine in whichever of the two columns the feed's settings name.
+    added = {"f10": F.col("sun"), "received_at": F.current_timestamp()}
+    stored = warehouse.table("raw", "station_readings").replace(readings.withColumns(added))
+    return stored.drop(*added)
 
 
 def import_lookup_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str,
+    sheets: Sequence[str] = LOOKUP_SHEETS,
 ) -> DataFrame:
-    """Replace the four lookup tables from ``folder/<table>.csv``, and profile their columns.
+    """Replace the tables kept by hand from ``folder/<table>.csv``, and profile their columns.
 
     A sheet with the wrong header fails the job and leaves its earlier table in force.
     """
@@ -96,7 +110,7 @@ def import_lookup_files(
         sheet = read_delimited(spark, f"{folder}/{name}.csv", RAW_SCHEMAS[name])
         return profile_columns(warehouse.table("raw", name).replace(sheet))
 
-    return stack_named(dict(zip(LOOKUP_SHEETS, for_each(spark, import_sheet, LOOKUP_SHEETS))))
+    return stack_named(dict(zip(sheets, for_each(spark, import_sheet, sheets))))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from isobeat.plans.dimension_stage import DIMENSION_INPUTS
 from isobeat.plans.fact_stage import build_star
 from isobeat.plans.mart_stage import catalog_name, create_namespaces, publish_all, register
 from isobeat.quality.keys import report_foreign_keys, report_primary_keys
-from isobeat.sources.raw import check_inputs
 from isobeat.warehouse.model import TABLES, Warehouse, tables_of
 
 logger = logging.getLogger(__name__)
@@ -26,8 +25,8 @@ def warehouse_rebuild(
     Key violations are logged and stored under ``audit``, but do not stop the build. Each table is
     replaced in one step, so after a stop it is enough to run the job again.
     """
-    check_inputs(spark, data_dir, [*CLEANSE_INPUTS, *DIMENSION_INPUTS])
     warehouse = Warehouse(spark, data_dir, output_dir)
+    warehouse.check_inputs([*CLEANSE_INPUTS, *DIMENSION_INPUTS])
     create_namespaces(warehouse)
     run_together(
         spark,

@@ -19,7 +19,8 @@ def force_data_quality(
     """Per force and year, how many incidents lack each thing that the warehouse needs."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     one_force = (F.isnull("reported_by") != F.isnull("falls_within")).alias("one_force")
-    incidents = cleanse_incidents(warehouse.raw("street_crimes"), warehouse.rules, clean_ref(), one_force)
+    crimes = warehouse.raw("street_crimes")
+    incidents = cleanse_incidents(crimes, warehouse.rules, clean_ref(), one_force)
     faults = {
         "no_ref": F.isnull("crime_ref"),
         "bad_month": F.isnull("date_id"),

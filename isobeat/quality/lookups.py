@@ -21,7 +21,8 @@ def area_lookup_audit(
         "boundary_id", "la_name", F.lower("la_name").alias("name"), F.lower("la_code").alias("code")
     )
     ratings = rating_rows(warehouse.raw("area_deprivation"), warehouse.rules)
-    population = _rows_per_key(warehouse.raw("area_population"), "area_name", "name", "population_rows")
+    residents = warehouse.raw("area_population")
+    population = _rows_per_key(residents, "area_name", "name", "population_rows")
     deprivation = _rows_per_key(ratings, "feature_code", "code", "deprivation_rows")
     bridge = _rows_per_key(warehouse.raw("lsoa_bridge"), "la_name", "name", "bridge_rows")
 

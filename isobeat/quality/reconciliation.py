@@ -44,11 +44,11 @@ def area_assignment_agreement(
     """Per force, how the areas found by census code compare with those found by shape."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     shapes = keep_matching(warehouse.read("clean_boundaries"), warehouse.areas, "boundary_id")
-    codes = areas_of_codes(warehouse.raw("lsoa_bridge"), warehouse.areas)
+    codes = areas_of_codes(warehouse.raw("lsoa_bridge"), warehouse.areas).groupBy("code_key")
     grid, code_sets = run_together(
         spark,
         lambda: warehouse.grid_of(shapes, "boundary_id"),
-        lambda: materialize(codes.groupBy("code_key").agg(F.collect_set("boundary_id").alias("by_code"))),
+        lambda: materialize(codes.agg(F.collect_set("boundary_id").alias("by_code"))),
     )
     incidents = warehouse.read("clean_incidents").select("reported_by", "lsoa_code", *POSITION)
     assigned = grid.with_keys(incidents, "by_shape").join(
@@ -58,7 +58,8 @@ def area_assignment_agreement(
     counts = assigned.groupBy("reported_by", verdict.alias("verdict")).agg(
         F.count("*").alias("incident_count")
     )
-    share = F.col("incident_count") / F.sum("incident_count").over(Window.partitionBy("reported_by"))
+    of_force = F.sum("incident_count").over(Window.partitionBy("reported_by"))
+    share = F.col("incident_count") / of_force
     return merge_spellings(counts, ["reported_by"], "verdict").withColumn("share", share)
 
 
@@ -77,7 +78,7 @@ def incident_fates(warehouse: Warehouse) -> DataFrame:
         .agg(F.collect_list("boundary_id").alias("with_weather"))
     )
     under_study = warehouse.areas.agg(F.collect_list("boundary_id")).scalar()
-    incidents = grid.with_keys(with_date_id(warehouse.read_keyed("clean_incidents")), "covering_ids")
+    incidents = with_date_id(warehouse.read_keyed("clean_incidents"))
 
     covering, supplied = F.col("covering_ids"), F.col("supplied")
     lowest, highest = F.array_min(covering), F.array_max(covering)
@@ -93,7 +94,8 @@ def incident_fates(warehouse: Warehouse) -> DataFrame:
         .otherwise("no_population")
     )
     return (
-        incidents.join(broadcast_if_small(months), "date_id", "left")
+        grid.with_keys(incidents, "covering_ids")
+        .join(broadcast_if_small(months), "date_id", "left")
         .withColumn("supplied", _count_among(covering, F.col("with_weather")))
         .withColumn("fate", fate)
         .withColumn("fact_rows", F.when(F.col("fate") == "kept", supplied).otherwise(0))

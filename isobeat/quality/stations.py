@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isobeat.functions.months import MAX_DAYS
 from isobeat.functions.numbers import DECIMAL, parse_decimal
 from isobeat.functions.sphere import POSITION
 from isobeat.operators.joins import broadcast_if_small, keep_matching
@@ -84,14 +85,15 @@ def nearest_station_error(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     site, other_site = list(POSITION), ["site_longitude", "site_latitude"]
-    months = site_temperatures(keep_matching(warehouse.site_months, warehouse.read("dim_date"), "date_id"))
+    temperatures = site_temperatures(warehouse.site_months)
+    months = keep_matching(temperatures, warehouse.read("dim_date"), "date_id")
     sites = materialize(months.select(*site).distinct())
-    other_months = months.toDF(*other_site, "date_id", "other_temp")
+    as_other = {**dict(zip(site, other_site)), "average_temp": "other_temp"}
     difference = F.col("other_temp") - F.col("average_temp")
     return (
         nearest_site(sites, sites, skip_own=True)
         .join(months, site)
-        .join(other_months, [*other_site, "date_id"], "left")
+        .join(months.withColumnsRenamed(as_other), [*other_site, "date_id"], "left")
         .groupBy(*site, *other_site, "distance_m")
         .agg(
             F.count(difference).alias("shared_months"),
@@ -100,3 +102,25 @@ def nearest_station_error(
         )
         .withColumnsRenamed({f"site_{name}": f"neighbour_{name}" for name in POSITION})
     )
+
+
+def implausible_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Per feed, the clean readings that parse well but cannot be true, or can never be used.
+
+    Cleansing checks only the form of a value, so the impossible ones do enter the areas' means.
+    """
+    readings = with_date_id(Warehouse(spark, data_dir, output_dir).read("clean_weather"))
+    faults = {
+        "swapped_temperatures": F.col("max_temp") < F.col("min_temp"),
+        "impossible_frost": ~F.col("air_frost_days").between(0, MAX_DAYS),
+        "impossible_sun": ~F.col("hours_of_sun").between(0, 24 * MAX_DAYS),
+        "negative_rain": F.col("rainfall") < 0,
+        "no_month": F.isnull("date_id"),
+        "no_point": ~F.col("has_point"),
+    }
+    return readings.groupBy("feed").agg(
+        F.count("*").alias("reading_count"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+    )

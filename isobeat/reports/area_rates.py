@@ -97,8 +97,9 @@ def smoothed_area_rates(
 
 def monthly_totals(warehouse: Warehouse) -> DataFrame:
     """The ``crime_count`` of every area and month under study, zeros included."""
-    frame = repeat_for_each(warehouse.areas.select("boundary_id"), warehouse.read("dim_date"), "date_id")
-    return frame.join(warehouse.placed_counts(), AREA_MONTH, "left").fillna(0, "crime_count")
+    counts, areas = warehouse.placed_counts(), warehouse.areas.select("boundary_id")
+    frame = repeat_for_each(areas, warehouse.read("dim_date"), "date_id")
+    return frame.join(counts, AREA_MONTH, "left").fillna(0, "crime_count")
 
 
 def yearly_rates(warehouse: Warehouse) -> DataFrame:

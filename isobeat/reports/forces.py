@@ -32,12 +32,13 @@ def cross_force_reporting(
 ) -> DataFrame:
     """The force in charge of most of each authority's facts, and how many others report."""
     facts = Warehouse(spark, data_dir, output_dir).fact_counts("reported_by", "falls_within")
+    same_force = Window.partitionBy("boundary_id", "falls_within")
     busiest_first = Window.partitionBy("boundary_id").orderBy(F.desc("in_charge"), "falls_within")
     pairs = (
         facts.groupBy("boundary_id", "reported_by", "falls_within")
         .agg(F.sum("crime_count").alias("count"))
         .repartition("boundary_id")
-        .withColumn("in_charge", F.sum("count").over(Window.partitionBy("boundary_id", "falls_within")))
+        .withColumn("in_charge", F.sum("count").over(same_force))
         .withColumn("main_force", F.first("falls_within").over(busiest_first))
     )
     reporter = F.lower("reported_by")

@@ -56,11 +56,12 @@ def weather_anomaly_slopes(
     )
     # Anomalies add up to zero in each calendar month, so the usual count drops out of the sum,
     # and the months without incidents need no rows.
-    slope = F.try_divide(F.sum(anomaly * F.col("crime_count")), F.col("squares"))
+    squares = F.when(F.col("squares") >= MIN_ANOMALY_SQUARES, F.col("squares"))
+    slope = F.sum(anomaly * F.col("crime_count")) / squares
     return (
         counts.join(months, AREA_MONTH)
         .groupBy(*AREA_TYPE, "month_count", "squares")
-        .agg(F.when(F.col("squares") >= MIN_ANOMALY_SQUARES, zero_if_noise(slope)).alias("anomaly_slope"))
+        .agg(zero_if_noise(slope).alias("anomaly_slope"))
         .drop("squares")
     )
 
@@ -69,25 +70,26 @@ def gradients_by_area_band(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bands: int = 5
 ) -> DataFrame:
     """The temperature gradients of authorities banded by deprivation, and again by density."""
+    slope, usual = F.col("slope_temp"), F.col("average_crime_per_month")
     gradients = materialize(
         Warehouse(spark, data_dir, output_dir)
         .read("gradients_with_density")
         .withColumnsRenamed({"deprivation_rating": "deprivation", "pop_density": "density"})
-        .unpivot([*AREA_TYPE, "slope_temp", "average_crime_per_month"], ["deprivation", "density"], "factor", "value")
+        .unpivot([*AREA_TYPE, slope, usual], ["deprivation", "density"], "factor", "value")
     )
-    factor = Window.partitionBy("factor")
+    area, factor = ["factor", "boundary_id"], Window.partitionBy("factor")
     smaller = F.rank().over(factor.orderBy("value")) - 1
     band = (1 + F.floor(bands * smaller / F.count("*").over(factor))).cast("int")
-    areas = gradients.select("factor", "boundary_id", "value").dropna().distinct()
+    banded = gradients.select(*area, "value").dropna().distinct().select(*area, band.alias("band"))
     return (
-        gradients.where(F.isnotnull("slope_temp"))
-        .join(areas.select("factor", "boundary_id", band.alias("band")), ["factor", "boundary_id"], "left")
+        gradients.where(slope.isNotNull())
+        .join(banded, area, "left")
         .groupBy("factor", "band", "crime_type")
         .agg(
             F.count("*").alias("area_count"),
-            F.avg("slope_temp").alias("mean_slope"),
-            F.median("slope_temp").alias("median_slope"),
-            (100 * F.sum("slope_temp") / F.sum("average_crime_per_month")).alias("percent_per_degree"),
+            F.avg(slope).alias("mean_slope"),
+            F.median(slope).alias("median_slope"),
+            (100 * F.sum(slope) / F.sum(usual)).alias("percent_per_degree"),
         )
     )
 

@@ -95,14 +95,16 @@ def temperature_band_rates(
     counts = warehouse.monthly_counts
     # Rounding keeps a mean that is a hair below a band's start in that band.
     band_start = F.floor(F.round("average_temp", 6) / band_width) * band_width
-    months = warehouse.study_weather.join(warehouse.areas.where("population > 0"), "boundary_id").select(
+    inhabited = warehouse.areas.where("population > 0")
+    months = warehouse.study_weather.join(inhabited, "boundary_id").select(
         *AREA_MONTH, "population", band_start.cast("int").alias("band_start")
     )
     exposure = months.groupBy("band_start").agg(
         F.count("*").alias("area_months"), F.sum("population").alias("person_months")
     )
     band_type = ["band_start", "crime_type"]
-    crimes = counts.join(months, AREA_MONTH).groupBy(*band_type).agg(F.sum("crime_count").alias("crime_count"))
+    total = F.sum("crime_count").alias("crime_count")
+    crimes = counts.join(months, AREA_MONTH).groupBy(*band_type).agg(total)
     return (
         repeat_for_each(exposure, counts, "crime_type")
         .join(crimes, band_type, "left")

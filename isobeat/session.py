@@ -9,12 +9,18 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot key even if that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share most of their stages; by default Spark forgets their compiled code too soon.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Monthly counts are small in bytes but still worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Recording the Python call site of each expression is slower than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or get the session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("isobeat").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -8,7 +8,8 @@ from isobeat.functions.shapes import rings, vertices
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The geometry and its coordinates stay text until their type says how deeply they nest.
-_FEATURE = "struct<properties struct<objectid bigint, lad17cd string, lad17nm string>, geometry string>"
+_PROPERTIES = "struct<objectid bigint, lad17cd string, lad17nm string>"
+_FEATURE = f"struct<properties {_PROPERTIES}, geometry string>"
 _GEOMETRY = "type string, coordinates string"
 _POSITIONS = "array<array<array<array<double>>>>"
 
@@ -20,18 +21,20 @@ def parse_features(lines: DataFrame) -> DataFrame:
     it has a Polygon or MultiPolygon of closed rings with four or more positions. Any other line
     is 'rejected' and keeps only its number and its ``feature_text``.
     """
-    # Spark ignores what follows a JSON value. A member placed after the feature is reached only
-    # if the line holds exactly one complete value.
-    wrapped = F.concat(F.lit('{"feature":'), "feature_text", F.lit(',"complete":true}'))
-    line = F.from_json(wrapped, f"feature {_FEATURE}, complete boolean", _STRICT_JSON)
-    features = lines.withColumn("line", line).select(
-        "line_no", "feature_text", "line.complete", "line.feature.properties.*", "line.feature.geometry"
-    )
-    shaped = features.withColumn("parts", F.from_json("geometry", _GEOMETRY, _STRICT_JSON)).withColumn(
-        "shape", _shape(F.col("parts.type"), F.col("parts.coordinates"))
+    # Spark ignores what follows a JSON value. A member placed after the line is reached only if
+    # nothing in the line is cut off or left over.
+    wrapped = F.concat(F.lit('{"values":['), "feature_text", F.lit('],"complete":true}'))
+    line = F.from_json(wrapped, f"values array<{_FEATURE}>, complete boolean", _STRICT_JSON)
+    is_single = F.col("line.complete") & (F.array_size("line.values") == 1)
+    shaped = (
+        lines.withColumn("line", line)
+        .withColumn("feature", F.when(is_single, F.get("line.values", 0)))
+        .select("*", "feature.properties.*", "feature.geometry")
+        .withColumn("parts", F.from_json("geometry", _GEOMETRY, _STRICT_JSON))
+        .withColumn("shape", _shape(F.col("parts.type"), F.col("parts.coordinates")))
     )
 
-    is_feature = F.col("complete") & F.isnotnull("objectid")
+    is_feature = F.isnotnull("objectid")
     verdict = (
         F.when(is_feature & F.isnull("geometry"), "withdrawn")
         .when(is_feature & _is_valid(F.col("shape")), "ok")

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Quotes inside a quoted field are doubled, a backslash is ordinary, and padding is content.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-# Options for Spark's readers and writers. A quoted field may hold line ends.
-DELIMITED = {"format": "csv", "header": "true", "multiLine": "true", **DIALECT}
+# Options for Spark's readers and writers: quotes inside a quoted field are doubled, a quoted field
+# may hold line ends, a backslash is ordinary, and padding is content.
+DELIMITED = {
+    "format": "csv",
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_delimited(

@@ -1,10 +1,13 @@
-"""The forces' incident files: ten comma-separated fields to a line, some or all in quotes."""
+"""The forces' incident files: ten comma-separated fields to a line, some or all in quotes.
+
+Spark's CSV parser repairs bad quoting silently and drops some control characters, so one pattern
+both checks and splits these lines instead.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobeat.sources.delimited import DIALECT
-from isobeat.sources.schemas import INCIDENT_FIELDS, record
+from isobeat.sources.schemas import INCIDENT_FIELDS
 
 LINE_KEY = ["file_name", "line_no"]
 HEADER_START = "Crime ID,Month,"
@@ -16,10 +19,13 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(INCIDENT_FIELDS) - 1}}}\z"
 
 def parse_incident_lines(lines: DataFrame) -> DataFrame:
     """The file, line number and fields of every well-formed line. Empty fields are null."""
-    schema = record(**INCIDENT_FIELDS).simpleString()
-    fields = F.from_csv("line_text", schema, DIALECT).alias("fields")
-    good = _without_headers(lines).where(_is_well_formed())
-    return good.select(*LINE_KEY, fields).select(*LINE_KEY, "fields.*")
+    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    good = _without_headers(lines).where(_is_well_formed()).withColumn("fields", fields)
+    values = (
+        _unquoted(F.get("fields", position)).cast(kind).alias(name)
+        for position, (name, kind) in enumerate(INCIDENT_FIELDS.items())
+    )
+    return good.select(*LINE_KEY, *values)
 
 
 def malformed_incident_lines(lines: DataFrame) -> DataFrame:
@@ -27,6 +33,11 @@ def malformed_incident_lines(lines: DataFrame) -> DataFrame:
     return _without_headers(lines).where(~_is_well_formed()).select(*LINE_KEY, "line_text")
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
 def _without_headers(lines: DataFrame) -> DataFrame:
     """Files that were joined together have headers after line 1 too."""
     repeats_header = F.coalesce(F.col("line_text").startswith(HEADER_START), F.lit(False))
@@ -34,5 +45,4 @@ def _without_headers(lines: DataFrame) -> DataFrame:
 
 
 def _is_well_formed() -> Column:
-    """Spark's parser repairs bad quoting silently, so lines are checked before it sees them."""
     return F.coalesce(F.col("line_text").rlike(_RECORD), F.lit(False))

@@ -14,9 +14,14 @@ class InputError(ValueError):
     """An input is missing or does not fit its declared schema."""
 
 
+def raw_path(data_dir: str, name: str) -> str:
+    """Where a raw table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table, read with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(data_dir, name))
 
 
 def stream_raw(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
@@ -34,7 +39,7 @@ def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
 
     def faults_of(name: str) -> list[str]:
         try:
-            found = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
+            found = dict(spark.read.parquet(raw_path(data_dir, name)).dtypes)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
         declared = {column.name: column.dataType.simpleString() for column in RAW_SCHEMAS[name]}

@@ -74,7 +74,8 @@ class Table:
         edition = self.edition()
         if edition.number == 0:
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        folders = edition.folders if load is None else [edition.loads[load]]
+        part = edition.loads[load] if load else ""
+        folders = [folder for folder in edition.folders if folder.startswith(part)]
         return self._scan(folders, StructType.fromJson(edition.schema))
 
     def replace(

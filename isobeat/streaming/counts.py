@@ -81,7 +81,8 @@ def stream_flood_watch(
             F.min("received_at").alias("first_received_at"),
         )
     )
-    return keep_current(counts, warehouse.table("stream", "flood_watch"), ["flood_id", "crime_type"])
+    table = warehouse.table("stream", "flood_watch")
+    return keep_current(counts, table, ["flood_id", "crime_type"])
 
 
 def stream_crime_with_weather(

@@ -12,7 +12,9 @@ from isobeat.storage.scratch import materialize
 from isobeat.streaming.runner import drain, incident_stream, read_or_empty
 from isobeat.warehouse.model import Warehouse
 
-_CHANGES = "crime_ref string, change_no int, changed_at timestamp, old_outcome string, new_outcome string"
+_CHANGES = (
+    "crime_ref string, change_no int, changed_at timestamp, old_outcome string, new_outcome string"
+)
 
 
 def stream_new_incidents(
@@ -69,7 +71,7 @@ def stream_outcome_changes(
 def trace_changes(arrivals: DataFrame) -> DataFrame:
     """The arrivals that change an outcome. Of those at one instant only the greatest counts."""
     # Most incidents arrive once. Setting them aside takes a hash aggregate instead of sorts.
-    resent = (
+    resent = materialize(
         arrivals.groupBy("crime_ref")
         .agg((F.min("received_at") < F.max("received_at")).alias("is_resent"))
         .where("is_resent")

@@ -48,7 +48,15 @@ def drain(stream: DataFrame, table: Table, write: Callable[[DataFrame, str], obj
 
 def keep_current(aggregate: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """Mirror a streaming aggregate in a table, writing only the keys that change."""
-    drain(aggregate, table, lambda changed, load: upsert(table, changed, keys, load))
+
+    def mirror(changed: DataFrame, load: str) -> None:
+        if table.has_load(load):
+            # Spark's own state takes in a replayed batch only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            upsert(table, changed, keys, load)
+
+    drain(aggregate, table, mirror)
     return read_or_empty(table, aggregate.schema.toDDL())
 
 

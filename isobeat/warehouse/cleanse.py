@@ -108,7 +108,7 @@ def with_year_month(rows: DataFrame) -> DataFrame:
 
 
 def located(rows: DataFrame, *columns: str, filled: Sequence[str] = ()) -> DataFrame:
-    """The position and ``columns`` of the clean rows that have a point and the ``filled`` columns."""
+    """The position and ``columns`` of the clean rows with a point and no null in ``filled``."""
     keep = F.col("has_point")
     for column in filled:
         keep &= F.isnotnull(column)

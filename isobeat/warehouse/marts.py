@@ -52,7 +52,8 @@ def explore_months(counts: DataFrame, weather: DataFrame, dates: DataFrame) -> D
 
 def trend_counts(counts: DataFrame, rules: Rules) -> DataFrame:
     """The counts that trend lines use, with their ``year``, ``month`` and ``year_count``."""
-    in_scope = trend_months(counts, rules).where(~is_one_of("crime_type", rules.types_without_trend))
+    has_trend = ~is_one_of("crime_type", rules.types_without_trend)
+    in_scope = trend_months(counts, rules).where(has_trend)
     year_count = F.sum("crime_count").over(Window.partitionBy(*AREA_TYPE, "year"))
     # One shuffle by area and type serves this window and all that follow.
     return spread(in_scope, *AREA_TYPE).withColumn("year_count", year_count)

@@ -23,7 +23,8 @@ from isobeat.operators.keys import require_foreign_keys, require_primary_key
 from isobeat.operators.labels import distinct_members, folded, key_members, look_up_member
 from isobeat.operators.numbering import number_rows, number_stored_rows
 from isobeat.rules import Rules
-from isobeat.sources.raw import read_raw
+from isobeat.sources.raw import check_inputs, raw_path, read_raw
+from isobeat.sources.schemas import RAW_SCHEMAS
 from isobeat.storage.files import Location
 from isobeat.storage.scratch import materialize, scratch_path
 from isobeat.storage.table import Table
@@ -64,9 +65,20 @@ class Warehouse:
         self._rows: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        """A raw table."""
+        """A raw table of the data folder or, if it is not there, as imported from files."""
+        if self._is_imported(name):
+            return self.table("raw", name).read().select(*RAW_SCHEMAS[name].names)
         return read_raw(self.spark, self.data_dir, name)
 
+    def check_inputs(self, names: Iterable[str]) -> None:
+        """Raise ``InputError`` unless these raw tables fit their schemas, as imports always do."""
+        given = [name for name in names if not self._is_imported(name)]
+        check_inputs(self.spark, self.data_dir, given)
+
+    def _is_imported(self, name: str) -> bool:
+        given = Location(self.spark, raw_path(self.data_dir, name))
+        return not given.exists() and self.table("raw", name).exists()
+
     def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
         """The place of any output table."""
         return Table(self.spark, f"{self.output_dir}/{layer}/{name}", partition_by)
@@ -147,7 +159,9 @@ class Warehouse:
     @cached_property
     def study_weather(self) -> DataFrame:
         """The weather of the areas under study. Facts exist only in these areas and months."""
-        monthly, areas = run_together(self.spark, lambda: self.read("dim_weather"), lambda: self.areas)
+        monthly, areas = run_together(
+            self.spark, lambda: self.read("dim_weather"), lambda: self.areas
+        )
         studied = keep_matching(monthly, areas, "boundary_id").drop("weather_id")
         return self._computed("dim_weather", studied)
 
@@ -183,7 +197,8 @@ class Warehouse:
 
         Unlike the facts, this includes incidents without a force, a type or weather.
         """
-        placed = fact.place_incidents(self.read("clean_incidents"), self.grid, "date_id", *columns)
+        grid, _ = run_together(self.spark, lambda: self.grid, lambda: self.areas)
+        placed = fact.place_incidents(self.read("clean_incidents"), grid, "date_id", *columns)
         counts = placed.groupBy(*AREA_MONTH, *columns).agg(F.count("*").alias("crime_count"))
         return self.in_study(counts)
 
@@ -223,10 +238,15 @@ class Warehouse:
 
         return self._confirm_facts(candidates, labels)
 
-    def _confirm_facts(self, candidates: Callable[[], DataFrame], labels: Iterable[str]) -> DataFrame:
+    def _confirm_facts(
+        self, candidates: Callable[[], DataFrame], labels: Iterable[str]
+    ) -> DataFrame:
         """Prepare candidates beside the weather, keep those that have some, and spell them."""
         rows, area_months, spellings = run_together(
-            self.spark, candidates, lambda: self.study_weather, lambda: self._label_dimensions(labels)
+            self.spark,
+            candidates,
+            lambda: self.study_weather,
+            lambda: self._label_dimensions(labels),
         )
         rows = keep_matching(rows, area_months, *AREA_MONTH)
         for label, dimension in spellings.items():
@@ -234,7 +254,8 @@ class Warehouse:
         return rows
 
     def _label_dimensions(self, labels: Iterable[str]) -> dict[str, DataFrame]:
-        return {label: self._computed(f"dim_{label}", self.read(f"dim_{label}")) for label in labels}
+        names = {label: f"dim_{label}" for label in labels}
+        return {label: self._computed(name, self.read(name)) for label, name in names.items()}
 
     def _computed(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows of a dimension as a scan of known size, which large tables can look up."""

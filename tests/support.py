@@ -1,16 +1,23 @@
 """Helpers for the tests: expected results from the SQL definitions, and comparison of tables."""
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from isobeat.definitions import definitions, prerequisites
-from isobeat.sources.schemas import RAW_SCHEMAS
+from isobeat.sources.schemas import RAW_SCHEMAS, SHAPE
+
+SHAPE_TYPE = SHAPE.simpleString()
 
 
 class Expected:
@@ -31,10 +38,48 @@ class Expected:
                 self._built.add(step)
         return self._connection.table(name).to_arrow_table()
 
+    def query(self, statement: str) -> pa.Table:
+        return self._connection.sql(statement).to_arrow_table()
+
     def frame(self, name: str) -> pd.DataFrame:
         return self.table(name).to_pandas()
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A table of the given rows and typed columns."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting that is otherwise left at its default."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before(owner: type, method: str, when: Callable = lambda *_: True) -> Iterator[None]:
+    """Make calls of a method raise ``Stop`` if ``when`` holds for their arguments."""
+    original = getattr(owner, method)
+
+    def guarded(*arguments):
+        if when(*arguments):
+            raise Stop
+        return original(*arguments)
+
+    with patch.object(owner, method, guarded):
+        yield
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows in any order, with numbers equal but for floating-point error."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
