@@ -15,7 +15,7 @@ from isobeat.functions.numbers import clamp, square
 from isobeat.functions.sphere import Point, haversine
 
 # The WGS 84 ellipsoid.
-SEMI_MAJOR_AXIS_M = 6_378_137.0
+SEMI_MAJOR_AXIS_KM = 6378.137
 ECCENTRICITY_SQUARED = 0.00669437999014
 
 # Positions along an edge, and their weights, of three-point Gauss-Legendre quadrature.
@@ -115,27 +115,11 @@ def bounds(points: Column) -> dict[str, Column]:
     }
 
 
-def area_km2(shape: Column) -> Column:
-    """The surface of a shape on the ellipsoid: outlines less holes, and 0 for a null shape."""
-
-    def signed_area(ring: Column, position: Column) -> Column:
-        return F.when(position == 0, 1.0).otherwise(-1.0) * _ring_area_m2(ring)
-
-    parts = F.flatten(F.transform(shape, lambda polygon: F.transform(polygon, signed_area)))
-    return F.zeroifnull(F.aggregate(parts, F.lit(0.0), lambda total, part: total + part) / 1e6)
-
-
-def _ring_area_m2(ring: Column) -> Column:
-    """Adds up the signed strips between each edge and the equator."""
-
-    def add_strip(total: Column, edge: Column) -> Column:
-        start, end = edge["start"], edge["end"]
-        lat, rise = start["lat"], end["lat"] - start["lat"]
-        height = sum(weight * _authalic_q(lat + rise * along) for along, weight in _QUADRATURE)
-        return total + F.radians(end["lon"] - start["lon"]) * height
-
-    strips = F.aggregate(vertex_pairs(ring), F.lit(0.0), add_strip)
-    return F.abs(strips) * (SEMI_MAJOR_AXIS_M**2 / 2)
+def strip_km2(start: Column, end: Column) -> Column:
+    """The signed surface between an edge and the equator. A ring's strips add up to its own."""
+    lat, rise = start["lat"], end["lat"] - start["lat"]
+    height = sum(weight * _authalic_q(lat + rise * along) for along, weight in _QUADRATURE)
+    return F.radians(end["lon"] - start["lon"]) * height * (SEMI_MAJOR_AXIS_KM**2 / 2)
 
 
 def _authalic_q(lat: Column) -> Column:

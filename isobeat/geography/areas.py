@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobeat.functions.shapes import area_km2, bounds, rings, vertex_pairs, vertices
+from isobeat.functions.shapes import bounds, rings, vertex_pairs, vertices
 from isobeat.functions.sphere import POSITION, distance_m, point
 from isobeat.functions.text import blank_to_null
+from isobeat.operators.edges import surfaces
 from isobeat.operators.joins import broadcast_if_small
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.fact import place_incidents
@@ -43,15 +44,14 @@ def boundary_by_area_code(
 def area_sizes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every authority's surface and bounding box, and its density if it is under study."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    shape = F.col("shape")
-    measured = warehouse.read("clean_boundaries").select(
-        "boundary_id",
-        area_km2(shape).alias("area_km2"),
-        *(bound.alias(name) for name, bound in bounds(vertices(shape)).items()),
-    )
+    boundaries = warehouse.read("clean_boundaries")
+    box = bounds(vertices(F.col("shape")))
     residents = warehouse.read("dim_boundary").select("boundary_id", "population")
     return (
-        measured.join(residents, "boundary_id", "left")
+        boundaries.withColumns(box)
+        .join(surfaces(boundaries, "boundary_id"), "boundary_id", "left")
+        .select("boundary_id", F.zeroifnull("area_km2").alias("area_km2"), *box)
+        .join(residents, "boundary_id", "left")
         .withColumn("pop_density", F.try_divide("population", "area_km2"))
         .drop("population")
     )

@@ -54,12 +54,7 @@ def emerging_hotspots(
         axis: (F.floor(F.col(axis) * cells_per_degree) + 0.5) / cells_per_degree
         for axis in POSITION
     }
-    counts = materialize(
-        warehouse.fact_counts(*POSITION)
-        .withColumns(centre)
-        .groupBy(*_PLACE, "date_id")
-        .agg(F.sum("crime_count").alias("crime_count"))
-    )
+    counts = warehouse.fact_counts(**centre)
     expected = expected_counts(counts, warehouse.study_weather)
     return scan_spans(counts, expected, max_months, false_alarm_rate)
 

@@ -75,7 +75,7 @@ def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
         .repartition(_PARTITIONS, "boundary_id")
         .sortWithinPartitions("boundary_id")
     )
-    k_means = KMeans(k=clusters, tol=0.0, maxIter=MAX_ITERATIONS)
+    k_means = KMeans(k=clusters, tol=1e-9, maxIter=MAX_ITERATIONS)
     # Now and then k-means ends with an empty cluster; another start mends that.
     for attempt in range(MAX_ATTEMPTS):
         k_means.setSeed(seed + attempt).setInitSteps(2 + attempt)

@@ -17,8 +17,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isobeat.functions.shapes import Edge, bounds, ray_crossings, rings, vertex_pairs
+from isobeat.functions.shapes import Edge, bounds, ray_crossings, rings
 from isobeat.functions.sphere import is_on_globe, point
+from isobeat.operators.edges import with_edges
 from isobeat.operators.joins import spread, spread_if_small
 from isobeat.storage.scratch import materialize
 
@@ -35,17 +36,6 @@ _CELL = ["_cell_x", "_cell_y"]
 _RESOLUTIONS = [2.0**exponent for exponent in range(16, -9, -1)]
 
 
-def with_edges(rows: DataFrame, line: str) -> DataFrame:
-    """One row per edge of the vertex array ``line``, which gives way to the ``Edge`` columns."""
-    others = [column for column in rows.columns if column != line]
-    pairs = rows.select(*others, F.inline(vertex_pairs(F.col(line))))
-    start, end = F.col("start"), F.col("end")
-    rises = start["lat"] <= end["lat"]
-    south, north = F.when(rises, start).otherwise(end), F.when(rises, end).otherwise(start)
-    edge = Edge(south["lon"], south["lat"], north["lon"], north["lat"])
-    return pairs.withColumns(edge._asdict()).drop("start", "end")
-
-
 @dataclass(frozen=True)
 class ShapeGrid:
     """Shapes prepared for joining with any number of rows that have a longitude and latitude.

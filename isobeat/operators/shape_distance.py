@@ -30,7 +30,7 @@ from isobeat.functions.sphere import (
     point,
     unit_vector,
 )
-from isobeat.operators.covering import with_edges
+from isobeat.operators.edges import with_edges
 from isobeat.operators.joins import broadcast_if_small, repeat_for_each, spread
 from isobeat.operators.proximity import CUBE, with_cube, with_cubes_in_reach
 

@@ -11,7 +11,8 @@ from isobeat.concurrency import for_each
 from isobeat.operators.frames import stack_named
 from isobeat.operators.keys import profile_key
 from isobeat.warehouse.dimensions import LABELS
-from isobeat.warehouse.model import TABLES, Warehouse, tables_of
+from isobeat.warehouse.model import Warehouse
+from isobeat.warehouse.tables import TABLES, tables_of
 
 DIMENSION_INPUTS = ("area_population", "area_deprivation", "calendar_months")
 

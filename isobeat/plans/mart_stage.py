@@ -12,7 +12,8 @@ from isobeat.operators.frames import stack_named
 from isobeat.plans.fact_stage import build_star
 from isobeat.storage.catalog import create_namespace, register_table, replace_view
 from isobeat.warehouse.marts import COUNTS_QUERY, EXPLORATION_QUERY
-from isobeat.warehouse.model import TABLES, Warehouse, tables_of
+from isobeat.warehouse.model import Warehouse
+from isobeat.warehouse.tables import TABLES, tables_of
 
 VIEW = "monthly_exploration"
 

@@ -12,7 +12,8 @@ from isobeat.plans.dimension_stage import DIMENSION_INPUTS
 from isobeat.plans.fact_stage import build_star
 from isobeat.plans.mart_stage import catalog_name, create_namespaces, publish_all, register
 from isobeat.quality.keys import report_foreign_keys, report_primary_keys
-from isobeat.warehouse.model import TABLES, Warehouse, tables_of
+from isobeat.warehouse.model import Warehouse
+from isobeat.warehouse.tables import TABLES, tables_of
 
 logger = logging.getLogger(__name__)
 

@@ -20,7 +20,8 @@ from isobeat.plans.dimension_stage import build_dimensions
 from isobeat.plans.fact_stage import build_star
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.fact import FOREIGN_KEYS
-from isobeat.warehouse.model import TABLES, Warehouse
+from isobeat.warehouse.model import Warehouse
+from isobeat.warehouse.tables import TABLES
 
 # The columns that ought to identify a row of each raw table.
 RAW_KEYS = {

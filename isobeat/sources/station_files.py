@@ -1,7 +1,8 @@
 """The stations' files, one per feed, which lie in ``<layout>/station=<feed>/``.
 
 The layout, ``sun`` or ``f10``, is the header of the sunshine column. The feed's name is only in
-the path. Each layout is a single scan, however many stations there are.
+the path, and further ``name=value`` levels above it are ignored. Each layout is a single scan,
+however many stations there are.
 """
 
 from pyspark.sql import DataFrame

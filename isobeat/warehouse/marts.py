@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobeat.functions.months import season_of
-from isobeat.functions.shapes import area_km2
 from isobeat.functions.statistics import gradient
 from isobeat.functions.text import is_one_of
+from isobeat.operators.edges import surfaces
 from isobeat.operators.joins import spread
 from isobeat.rules import Rules
 from isobeat.warehouse.cleanse import with_year_month
@@ -107,6 +107,6 @@ def fit_gradients(series: DataFrame) -> DataFrame:
 
 def add_density(gradients: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Add ``pop_density``, in residents per square kilometre. Each shape is measured once."""
-    sizes = boundaries.select("boundary_id", area_km2(F.col("shape")).alias("area_km2"))
+    sizes = surfaces(boundaries, "boundary_id")
     density = F.try_divide("population", "area_km2")
     return gradients.join(sizes, "boundary_id").withColumn("pop_density", density).drop("area_km2")

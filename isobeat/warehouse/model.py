@@ -1,4 +1,4 @@
-"""The warehouse as a whole: which tables it has, how they depend on each other, and access to them.
+"""Access to the warehouse's tables, and to the summaries that many jobs start from.
 
 Every job asks a ``Warehouse`` for its inputs. A table that is stored in the output folder is read
 from there; any other is derived from the raw tables on the way. So a report is cheap beside a
@@ -8,53 +8,36 @@ built warehouse, and still runs where there is none.
 import logging
 import re
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.concurrency import for_each, run_together
-from isobeat.functions.months import date_id
 from isobeat.functions.sphere import POSITION
 from isobeat.operators.covering import ShapeGrid
 from isobeat.operators.joins import estimated_bytes, keep_matching
 from isobeat.operators.keys import require_foreign_keys, require_primary_key
-from isobeat.operators.labels import distinct_members, folded, key_members, look_up_member
-from isobeat.operators.numbering import number_rows, number_stored_rows
+from isobeat.operators.labels import folded, look_up_member
 from isobeat.rules import Rules
 from isobeat.sources.raw import check_inputs, raw_path, read_raw
 from isobeat.sources.schemas import RAW_SCHEMAS
 from isobeat.storage.files import Location
 from isobeat.storage.scratch import materialize, scratch_path
 from isobeat.storage.table import Table
-from isobeat.warehouse import cleanse, dimensions, fact, marts, weather
+from isobeat.warehouse import cleanse, fact, marts, weather
 from isobeat.warehouse.dimensions import LABELS
 from isobeat.warehouse.fact import AREA_MONTH, FOREIGN_KEYS
+from isobeat.warehouse.tables import TABLES, Definition
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Definition:
-    """How one table is made. ``add_key`` stands apart because reports need no surrogate keys."""
-
-    stage: str
-    derive: Callable[["Warehouse"], DataFrame]
-    key: str | None = None
-    add_key: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    partition_by: str | None = None
-
-    @property
-    def layer(self) -> str:
-        """The folder and namespace of the table."""
-        return "mart" if self.stage == "mart" else "core"
-
-
 class Warehouse:
     """The raw tables in ``data_dir`` and all that is built from them in ``output_dir``.
 
-    Without ``output_dir``, outputs go to a new scratch folder that lasts until Spark exits.
+    Without ``output_dir``, outputs go to a new scratch folder that lasts until Spark exits. An
+    instance serves one job: it remembers what it has read, so build tables in their stages' order.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
@@ -219,22 +202,24 @@ class Warehouse:
 
         return self._confirm_facts(candidates, labels).select(*columns)
 
-    def fact_counts(self, *columns: str) -> DataFrame:
+    def fact_counts(self, *columns: str, **computed: Column) -> DataFrame:
         """The facts' ``crime_count`` per area, month and ``columns`` (labels or the position).
 
-        The incidents are read once, and the result is cheap to use several times.
+        ``computed`` names further keys, made from the position. The incidents are read once, and
+        the result is cheap to use several times.
         """
+        grain = [*AREA_MONTH, *(key.alias(name) for name, key in computed.items())]
         labels = [column for column in columns if column in LABELS]
         count = F.count("*").alias("crime_count")
         if self.stored("fact_incident").exists():
             keys = [f"{column}_id" if column in labels else column for column in columns]
-            counts = self.read("fact_incident").groupBy(*AREA_MONTH, *keys).agg(count)
+            counts = self.read("fact_incident").groupBy(*grain, *keys).agg(count)
             return materialize(fact.spell_out(counts, self._label_dimensions(labels)))
 
         def candidates() -> DataFrame:
             placed = fact.fact_candidates(self.read("clean_incidents"), self.grid, *labels)
             keys = [folded(column) if column in labels else column for column in columns]
-            return materialize(placed.groupBy(*AREA_MONTH, *keys).agg(count))
+            return materialize(placed.groupBy(*grain, *keys).agg(count))
 
         return self._confirm_facts(candidates, labels)
 
@@ -260,111 +245,3 @@ class Warehouse:
     def _computed(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows of a dimension as a scan of known size, which large tables can look up."""
         return rows if self.stored(name).exists() else materialize(rows)
-
-
-def tables_of(*stages: str) -> list[str]:
-    """The names of the tables that the given stages build."""
-    return [name for name, definition in TABLES.items() if definition.stage in stages]
-
-
-def _clean_incidents(warehouse: Warehouse) -> DataFrame:
-    return cleanse.cleanse_incidents(warehouse.raw("street_crimes"), warehouse.rules)
-
-
-def _clean_weather(warehouse: Warehouse) -> DataFrame:
-    readings, feeds = warehouse.raw("station_readings"), warehouse.raw("station_feeds")
-    return cleanse.cleanse_weather(readings, feeds, warehouse.rules)
-
-
-def _clean_boundaries(warehouse: Warehouse) -> DataFrame:
-    return cleanse.cleanse_boundaries(warehouse.raw("la_boundaries"), warehouse.rules)
-
-
-def _flood_events(warehouse: Warehouse) -> DataFrame:
-    return cleanse.cleanse_floods(warehouse.raw("floods"))
-
-
-def _label_dimension(label: str) -> Definition:
-    def derive(warehouse: Warehouse) -> DataFrame:
-        members = distinct_members(warehouse.read("clean_incidents"), label)
-        if label == "crime_type":
-            return dimensions.describe_crime_types(members, warehouse.rules)
-        return members
-
-    return Definition("dimension", derive, f"{label}_id", partial(key_members, column=label))
-
-
-def _dim_weather(warehouse: Warehouse) -> DataFrame:
-    area_sites, site_months = run_together(
-        warehouse.spark, lambda: warehouse.area_sites, lambda: warehouse.site_months
-    )
-    return weather.average_by_area_month(area_sites, site_months, warehouse.read("dim_date"))
-
-
-def _key_weather(rows: DataFrame) -> DataFrame:
-    return number_rows(rows, "weather_id", F.col("boundary_id"), "date_id")
-
-
-def _dim_boundary(warehouse: Warehouse) -> DataFrame:
-    population, deprivation = warehouse.raw("area_population"), warehouse.raw("area_deprivation")
-    boundaries = warehouse.read("clean_boundaries")
-    return dimensions.describe_areas(boundaries, population, deprivation, warehouse.rules)
-
-
-def _dim_date(warehouse: Warehouse) -> DataFrame:
-    return dimensions.describe_dates(warehouse.raw("calendar_months"))
-
-
-def _fact_incident(warehouse: Warehouse) -> DataFrame:
-    keyed_weather = warehouse.read_keyed("dim_weather")
-    return fact.key_facts(
-        warehouse.read_keyed("clean_incidents"),
-        warehouse.grid,
-        keep_matching(keyed_weather, warehouse.areas, "boundary_id"),
-        {label: warehouse.read_keyed(f"dim_{label}") for label in LABELS},
-    )
-
-
-def _monthly_exploration(warehouse: Warehouse) -> DataFrame:
-    dates = warehouse.read("dim_date")
-    return marts.explore_months(warehouse.monthly_counts, warehouse.study_weather, dates)
-
-
-def _monthly_series(warehouse: Warehouse) -> DataFrame:
-    return marts.build_series(warehouse.trend_counts, warehouse.study_weather, warehouse.areas)
-
-
-def _weather_gradients(warehouse: Warehouse) -> DataFrame:
-    return marts.fit_gradients(warehouse.read("monthly_series"))
-
-
-def _gradients_with_density(warehouse: Warehouse) -> DataFrame:
-    gradients = warehouse.read("weather_gradients")
-    return marts.add_density(gradients, warehouse.read("clean_boundaries"))
-
-
-def _flood_month_incidents(warehouse: Warehouse) -> DataFrame:
-    year, month = warehouse.rules.flood_month
-    of_month = (F.col("year") == year) & (F.col("date_id") == date_id(F.lit(year), F.lit(month)))
-    facts = warehouse.facts("crime_type", period=of_month)
-    return facts.select("latitude", "longitude", "crime_type")
-
-
-TABLES = {
-    "clean_incidents": Definition(
-        "cleanse", _clean_incidents, "crime_id", partial(number_stored_rows, name="crime_id")
-    ),
-    "clean_weather": Definition("cleanse", _clean_weather),
-    "clean_boundaries": Definition("cleanse", _clean_boundaries),
-    "flood_events": Definition("cleanse", _flood_events, "flood_id"),
-    **{f"dim_{label}": _label_dimension(label) for label in LABELS},
-    "dim_weather": Definition("dimension", _dim_weather, "weather_id", _key_weather),
-    "dim_boundary": Definition("dimension", _dim_boundary, "boundary_id"),
-    "dim_date": Definition("dimension", _dim_date, "date_id"),
-    "fact_incident": Definition("fact", _fact_incident, partition_by="year"),
-    "monthly_exploration": Definition("mart", _monthly_exploration),
-    "monthly_series": Definition("mart", _monthly_series),
-    "weather_gradients": Definition("mart", _weather_gradients),
-    "gradients_with_density": Definition("mart", _gradients_with_density),
-    "flood_month_incidents": Definition("mart", _flood_month_incidents),
-}

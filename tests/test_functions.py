@@ -5,10 +5,10 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from isobeat.functions import months, numbers, shapes, sphere, statistics, text, wkt
+from isobeat.functions import months, numbers, sphere, statistics, text, wkt
 from isobeat.rules import CRIME_TYPE_ALIASES, SEVERITIES, STEALING_TYPES
 from tests.support import SHAPE_TYPE, table_of
-from tests.toy_country import box, ring
+from tests.toy_country import ring
 
 
 @pytest.fixture
@@ -105,17 +105,6 @@ def test_distances_reach_to_the_antipode(evaluate):
     assert found[3] is None
 
 
-def test_area_subtracts_holes_whichever_way_rings_run(evaluate):
-    outline, hole = box(-1, 51, 0, 52), box(-0.75, 51.25, -0.25, 51.75)
-    halves = [[ring((-1, 51), (0, 51), (0, 52))], [ring((-1, 51), (-1, 52), (0, 52))]]
-    inputs = [[[outline]], [[outline[::-1]]], halves, [[hole]], [[outline, hole]], [], None]
-    whole, turned, halved, lake, land, *empty = evaluate(
-        shapes.area_km2(F.col("a")), inputs, SHAPE_TYPE
-    )
-    assert [whole, turned, halved, lake + land] == pytest.approx([7725.6996] * 4, abs=1e-4)
-    assert empty == [0, 0]
-
-
 def test_well_known_text_has_six_decimals_and_no_negative_zero(evaluate):
     positions = [(-1.5, 52.0), (-1e-9, 5e-7), (-0.1234565, 1e-5), (None, 1.0)]
     assert evaluate(wkt.point_wkt(sphere.point("a", "b")), positions, "double") == [

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from isobeat.operators import covering, joins
 from isobeat.operators.covering import ShapeGrid
+from isobeat.operators.edges import surfaces
 from isobeat.operators.nearest import nearest_site
 from isobeat.operators.proximity import join_within
 from isobeat.operators.shape_distance import (
@@ -94,6 +95,15 @@ def test_every_row_keeps_its_covering_keys_even_without_a_position(spark):
     assert [sorted(ids) for _, _, ids in rows_of(found)] == [[], [1, 2, 3], [], []]
 
 
+def test_surfaces_subtract_holes_whichever_way_rings_run(spark):
+    outline, hole = box(-1, 51, 0, 52), box(-0.75, 51.25, -0.25, 51.75)
+    halves = [[ring((-1, 51), (0, 51), (0, 52))], [ring((-1, 51), (-1, 52), (0, 52))]]
+    shapes = [[[outline]], [[outline[::-1]]], halves, [[hole]], [[outline, hole]], [], None]
+    sizes = dict(rows_of(surfaces(shape_table(spark, dict(enumerate(shapes))), "id")))
+    whole, turned, halved, lake, land = sizes.values()
+    assert [whole, turned, halved, lake + land] == pytest.approx([7725.6996] * 4, abs=1e-4)
+
+
 def test_shape_distances(spark):
     chance = random.Random(1)
     shapes = SHAPES | {9: [[star(chance, 30, 75, 3, 200)]], 10: [[star(chance, 178, -20, 1)]]}

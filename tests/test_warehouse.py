@@ -15,7 +15,8 @@ from isobeat.plans.rebuild import warehouse_rebuild
 from isobeat.quality.reconciliation import fact_loss_reasons
 from isobeat.sources.raw import InputError
 from isobeat.storage.files import Location
-from isobeat.warehouse.model import TABLES, Warehouse
+from isobeat.warehouse.model import Warehouse
+from isobeat.warehouse.tables import TABLES
 from tests.support import Stop, assert_same_rows, plan_of, rows_of, stop_before
 from tests.toy_country import boundary, box, feed, incident, reading, toy_tables, write_tables
 
