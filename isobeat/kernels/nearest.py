@@ -35,9 +35,10 @@ def nearest_indexes(points: np.ndarray, sites: np.ndarray, skip_own: bool) -> np
     parts = [(np.arange(len(points)), np.arange(len(sites)))] if len(points) and len(sites) else []
     while parts:
         rows, candidates = parts.pop()
-        xyz = point_xyz[:, rows]
+        xyz = point_xyz.take(rows, axis=1)
         low, high = xyz.min(axis=1), xyz.max(axis=1)
-        to_centre = np.linalg.norm(site_xyz[:, candidates] - (low + high)[:, None] / 2, axis=0)
+        centre = (low + high)[:, None] / 2
+        to_centre = np.sqrt(_squared_chords(centre, site_xyz.take(candidates, axis=1))[0])
         # The site nearest to the centre may be a point's own, but then the second is not.
         rank = min(int(skip_own), len(candidates) - 1)
         limit = np.partition(to_centre, rank)[rank] + np.linalg.norm(high - low) + 2 * _TIE_RADIANS
@@ -49,13 +50,18 @@ def nearest_indexes(points: np.ndarray, sites: np.ndarray, skip_own: bool) -> np
             parts += [(ordered[:half], candidates), (ordered[half:], candidates)]
             continue
 
-        squared = sum(np.subtract.outer(*axes) ** 2 for axes in zip(xyz, site_xyz[:, candidates]))
+        squared = _squared_chords(xyz, site_xyz.take(candidates, axis=1))
         if skip_own:
             squared[(points[rows, None] == sites[candidates]).all(axis=2)] = np.inf
         winners[rows] = _first_tie(squared, candidates)
     return winners
 
 
+def _squared_chords(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    offsets = origins[:, :, None] - targets[:, None, :]
+    return np.einsum("aij,aij->ij", offsets, offsets)
+
+
 def _first_tie(squared_chords: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     shortest = squared_chords.min(axis=1)
     half_arc = np.arcsin(np.minimum(np.sqrt(shortest) / 2, 1))

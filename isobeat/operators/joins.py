@@ -1,6 +1,6 @@
 """Join helpers that keep large tables from being shuffled, copied or evaluated twice."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -69,11 +69,15 @@ def evaluate_once(rows: DataFrame, keep: Column, *columns: str) -> DataFrame:
     return rows.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep all cores busy, within the session's number of shuffle partitions."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, 4 * spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are small but costly, which adaptive execution would merge by size."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(configured, 4 * spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import uniform_hash
+from isobeat.operators.joins import task_count
 
-QUANTILE_SHARDS = 1024
+MAX_QUANTILE_SHARDS = 1024
 QUANTILE_STEPS = 1000
 
 
@@ -34,17 +35,18 @@ def weighted_percentiles(
 ) -> DataFrame:
     """Per ``key`` and ``percentile``, the ``row_count`` and a value within 0.1% of that rank.
 
-    Each row stands for ``weight`` rows. A group is dealt into shards, each shard is thinned to a
-    thousand steps of equal weight, and only those steps are brought together.
+    Each distinct row stands for ``weight`` rows. A group is dealt into shards, each shard is
+    thinned to a thousand steps of equal weight, and only those steps are brought together.
     """
-    shard = F.pmod(F.xxhash64(value), F.lit(QUANTILE_SHARDS)).alias("shard")
-    distinct = rows.groupBy(key, shard, value).agg(F.sum(weight).alias("weight"))
+    shards = min(task_count(rows.sparkSession), MAX_QUANTILE_SHARDS)
+    shard = F.pmod(F.xxhash64(*rows.columns), F.lit(shards)).alias("shard")
     through = _weight_share([key, "shard"], value)
     before = through - F.col("weight") / F.sum("weight").over(Window.partitionBy(key, "shard"))
     # A value that reaches into the next step, as a hot one does, is merged with no other.
     step = F.struct(F.floor(before * QUANTILE_STEPS), F.floor(through * QUANTILE_STEPS))
     steps = (
-        distinct.withColumn("step", step)
+        rows.select(key, shard, value, F.col(weight).alias("weight"))
+        .withColumn("step", step)
         .groupBy(key, "shard", "step")
         .agg(F.max(value).alias(value), F.sum("weight").alias("weight"))
         .withColumn("share", _weight_share([key], value))
@@ -62,18 +64,23 @@ def draw_per_group(
     """Draw up to ``size`` rows of each group, equally likely and without replacement.
 
     Each distinct input row stands for ``weight`` copies. Every copy waits an exponential time,
-    and the earliest are drawn. Only a row's first ``size`` times can matter, and they follow from
-    the gaps between them, so a row with a billion copies costs no more than one with twenty.
+    and the earliest are drawn. A row's times follow in order from the gaps between them, so a row
+    with a billion copies costs no more than one with twenty.
     """
     values = [column for column in rows.columns if column != weight]
     copy, copies = F.col("_copy"), F.col(weight)
     gap = -F.log(uniform_hash(F.lit(seed), *sorted(values), copy)) / (copies - copy + 1)
-    first_copies = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size))))
+    # Only the rows whose first copy is among the earliest can have any copy among them.
+    leaders = top_per_group(rows.withColumn("_copy", F.lit(1)), keys, size, gap)
+    first_copies = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int")))
     time = F.sum(gap).over(Window.partitionBy(*values).orderBy(copy))
-    timed = rows.withColumn("_copy", first_copies).withColumn("_time", time)
+    timed = leaders.withColumn("_copy", first_copies).withColumn("_time", time)
     return top_per_group(timed, keys, size, "_time").select(*values, "position")
 
 
 def _weight_share(keys: Sequence[str], value: str) -> Column:
-    group = Window.partitionBy(*keys)
-    return F.sum("weight").over(group.orderBy(value)) / F.sum("weight").over(group)
+    """The share of a group's weight up to and including each row."""
+    group = Window.partitionBy(*keys).orderBy(value)
+    so_far = F.sum("weight").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return so_far / F.sum("weight").over(whole)

@@ -15,6 +15,14 @@ from isobeat.rules import Rules
 
 MEASURES = ("max_temp", "min_temp", "air_frost_days", "rainfall", "hours_of_sun")
 
+# The raw columns from which each label of a clean incident is made.
+LABEL_SOURCES = {
+    "outcome": ["last_outcome_category"],
+    "reported_by": ["reported_by", "falls_within"],
+    "falls_within": ["reported_by", "falls_within"],
+    "crime_type": ["crime_type"],
+}
+
 
 def cleanse_incidents(crimes: DataFrame, rules: Rules, *carried: Column | str) -> DataFrame:
     """One clean row per raw incident, after the ``carried`` columns of the raw row.
@@ -37,6 +45,11 @@ def cleanse_incidents(crimes: DataFrame, rules: Rules, *carried: Column | str) -
     return _with_point(parsed)
 
 
+def cleanse_label(crimes: DataFrame, rules: Rules, label: str) -> DataFrame:
+    """The values of one label of the clean incidents. Each raw spelling is cleaned only once."""
+    return cleanse_incidents(crimes.dropDuplicates(LABEL_SOURCES[label]), rules).select(label)
+
+
 def clean_ref() -> Column:
     """A raw incident's ``crime_ref``, trimmed and null if blank. Its case matters."""
     return blank_to_null("crime_ref").alias("crime_ref")

@@ -117,11 +117,10 @@ def test_leaders_are_cut_down_before_the_shuffle(spark):
     assert rows_of(leaders) == [(0, 96, 2), (0, 98, 1), (1, 95, 2), (1, 97, 1)]
 
 
-def test_weighted_percentiles_stay_within_their_rank_error(spark, monkeypatch):
-    monkeypatch.setattr("isobeat.operators.ranking.QUANTILE_SHARDS", 2)
+def test_weighted_percentiles_stay_within_their_rank_error(spark):
     chance = random.Random(2)
-    rows = [(1, chance.expovariate(1), chance.randint(1, 9)) for _ in range(20_000)]
-    rows.append((1, 0.9, 50_000))
+    rows = [(1, chance.expovariate(1), chance.randint(1, 9)) for _ in range(80_000)]
+    rows.append((1, 0.9, 200_000))
     table = table_of(spark, rows, "k int, value double, n long")
     values = np.repeat([row[1] for row in rows], [row[2] for row in rows])
     found = rows_of(weighted_percentiles(table, "k", "value", "n", [1, 25, 50, 99, 100]))
