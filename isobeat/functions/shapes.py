@@ -49,7 +49,7 @@ def ray_crossings(edge: Edge, origin: Point) -> Column:
     """1 if a ray going east from ``origin`` crosses the edge, 0 if not, null if it starts on it.
 
     An edge includes its southern end but not its northern one, so a ray through a vertex is
-    counted once. A point is inside a shape if its ray crosses an odd number of edges.
+    counted once. A point is inside a ring if its ray crosses an odd number of the ring's edges.
     """
     x1, y1, x2, y2 = edge
     # How far east the edge and the point are at the point's latitude, times the edge's height.

@@ -87,7 +87,7 @@ def shared_borders(boundaries: DataFrame) -> DataFrame:
         .toDF("boundary_id", "x1", "y1", "x2", "y2")
     )
     ends = ["x1", "y1", "x2", "y2"]
-    owned = edges.repartition(*ends).distinct()
+    owned = edges.distinct()
     return (
         owned.join(owned.withColumnRenamed("boundary_id", "neighbour_id"), ends)
         .where("boundary_id != neighbour_id")

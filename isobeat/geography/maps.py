@@ -9,6 +9,7 @@ from isobeat.functions.shapes import has_vertices
 from isobeat.functions.sphere import POSITION, point
 from isobeat.functions.wkt import point_wkt, shape_wkt
 from isobeat.kernels.simplify import kept_positions
+from isobeat.operators.edges import RING, explode_rings
 from isobeat.operators.frames import stack_named
 from isobeat.operators.joins import spread
 from isobeat.operators.ranking import draw_per_group
@@ -86,13 +87,10 @@ def thin_rings(boundaries: DataFrame, tolerance: float) -> DataFrame:
         lines = ((lon.values.to_numpy(), lat.values.to_numpy()) for lon, lat in zip(lons, lats))
         return pa.array([kept_positions(*line, tolerance) for line in lines], pa.list_(pa.int32()))
 
-    polygons = boundaries.select("boundary_id", F.posexplode("shape").alias("p", "polygon"))
-    lines = polygons.select("boundary_id", "p", F.posexplode("polygon").alias("r", "ring"))
-    decided = spread(lines).withColumn("kept", keep("ring.lon", "ring.lat"))
-    return decided.select(
+    lines = spread(explode_rings(boundaries, "boundary_id"))
+    return lines.withColumn("kept", keep("ring.lon", "ring.lat")).select(
         "boundary_id",
-        (F.col("p") + 1).alias("polygon_no"),
-        (F.col("r") + 1).alias("ring_no"),
+        *((F.col(name) + 1).alias(name) for name in RING),
         F.array_size("ring").alias("vertex_count"),
         "kept",
         F.transform("kept", lambda position: F.element_at("ring", position)).alias("ring"),

@@ -5,21 +5,34 @@ WITH revisions AS (
     WHERE status != 'rejected'
     QUALIFY row_number() OVER (PARTITION BY objectid ORDER BY line_no DESC) = 1
 ),
-rings AS (SELECT boundary_id, unnest(flatten(polygons)) AS ring FROM revisions WHERE status = 'ok'),
+parts AS (
+    SELECT boundary_id, generate_subscripts(polygons, 1) AS part_no, unnest(polygons) AS part
+    FROM revisions
+    WHERE status = 'ok'
+),
+rings AS (
+    SELECT boundary_id, part_no, generate_subscripts(part, 1) AS ring_no, unnest(part) AS ring
+    FROM parts
+),
 edges AS (
-    SELECT boundary_id, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
-    FROM (SELECT boundary_id, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings)
+    SELECT boundary_id, part_no, ring_no, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
+    FROM (SELECT * EXCLUDE (ring), unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings)
 ),
 points AS (SELECT crime_id, longitude AS x, latitude AS y FROM parsed_incidents WHERE has_point),
-covered_after AS (
-    SELECT crime_id, boundary_id
+by_ring AS (
+    SELECT crime_id, boundary_id, part_no, ring_no,
+        bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1)
+            AND x BETWEEN least(x1, x2) AND greatest(x1, x2)) AS is_on,
+        count(*) FILTER ((y1 > y) != (y2 > y) AND x < x1 + (x2 - x1) * (y - y1) / (y2 - y1)) % 2 = 1
+            AS is_in
     FROM points JOIN edges ON y >= least(y1, y2) AND y <= greatest(y1, y2)
-    GROUP BY crime_id, boundary_id
-    HAVING count(*) FILTER (
-            (y1 > y) != (y2 > y) AND x < x1 + (x2 - x1) * (y - y1) / (y2 - y1)
-        ) % 2 = 1
-        OR bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1)
-            AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
+    GROUP BY crime_id, boundary_id, part_no, ring_no
+),
+covered_after AS (
+    SELECT DISTINCT crime_id, boundary_id
+    FROM by_ring
+    GROUP BY crime_id, boundary_id, part_no
+    HAVING bool_or(is_on) OR max(ring_no) FILTER (is_in) = 1
     UNION ALL
     SELECT crime_id, boundary_id FROM placed_incidents ANTI JOIN revisions USING (boundary_id)
 ),

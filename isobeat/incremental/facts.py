@@ -18,7 +18,7 @@ from isobeat.warehouse.dimensions import LABELS, describe_crime_types
 from isobeat.warehouse.fact import key_facts, spell_out
 from isobeat.warehouse.model import Warehouse
 
-# Each delivery numbers its incidents in a range of its own, above that of a full rebuild.
+# Each delivery numbers its incidents in a range of its own, so no stored key is looked up.
 IDS_PER_DELIVERY = 10**14
 
 _COUNT_KEY = ["date_id", "boundary_id", "crime_type"]

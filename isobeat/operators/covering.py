@@ -1,17 +1,18 @@
 """The point-in-polygon join, as an equi-join on grid cells.
 
-Shapes are cut along a grid. A cell lists the shapes that reach into it, each with only the few
+Shapes are cut along a grid. A cell lists the rings that reach into it, each with only the few
 edges that touch the cell. A point looks up its one cell and tests those edges, so its cost does
 not depend on the size of the shapes, and no match can come twice.
 
-The test is the usual one: count the edges that a ray going east crosses. The edges beyond the
-cell's column need not be known, because rings are closed. They form chains that begin and end
+The test is the usual one: count a ring's edges that a ray going east crosses. Those beyond the
+cell's column need not be known, because the ring is closed. They form chains that begin and end
 with an *exit*, an edge that leaves the column to the east, and the ray crosses a chain an odd
 number of times exactly if one of the chain's two ends lies north of it. So counting the exits
 whose eastern end is north of the point gives the same parity. Exits that touch the cell are
 tested per point, and those wholly north of it are counted in advance.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from isobeat.functions.shapes import Edge, bounds, ray_crossings, rings
 from isobeat.functions.sphere import is_on_globe, point
-from isobeat.operators.edges import with_edges
+from isobeat.operators.edges import RING, explode_rings, with_edges
 from isobeat.operators.joins import spread, spread_if_small
 from isobeat.storage.scratch import materialize
 
@@ -40,7 +41,8 @@ _RESOLUTIONS = [2.0**exponent for exponent in range(16, -9, -1)]
 class ShapeGrid:
     """Shapes prepared for joining with any number of rows that have a longitude and latitude.
 
-    A shape covers the points inside it and those on any of its rings.
+    A shape covers the points on any of its rings, and those inside the outline of one of its
+    polygons and outside that polygon's holes.
     """
 
     cells: DataFrame
@@ -74,9 +76,9 @@ class ShapeGrid:
     def with_keys(self, points: DataFrame, name: str) -> DataFrame:
         """Every row once, with the keys of the shapes that cover it in an array, maybe empty."""
         keys = F.coalesce("_certain", self._covering_keys(), F.array())
-        return self._with_candidates(points).select(*points.columns, keys.alias(name))
+        return self._with_cell(points).select(*points.columns, keys.alias(name))
 
-    def _with_candidates(self, points: DataFrame) -> DataFrame:
+    def _with_cell(self, points: DataFrame) -> DataFrame:
         position = point()
         located = is_on_globe(position)
         cell = [F.when(located, _cell(degrees, self.cells_per_degree)) for degrees in position]
@@ -91,12 +93,19 @@ class ShapeGrid:
             exits_north = (edge["exit_lat"] > position.lat).cast("int")
             return total + exits_north + ray_crossings(Edge.of_struct(edge), position)
 
-        def covers(candidate: Column) -> Column:
-            crossings = F.aggregate(candidate["edges"], candidate["parity"], add_crossings)
-            # The count is null for a point on an edge.
-            return F.coalesce(crossings % 2 == 1, F.lit(True))
+        def judge(ring: Column, verdict: Callable[[Column], Column]) -> Column:
+            """A verdict on the number of crossings, which is null for a point on the ring."""
+            return F.aggregate(ring["edges"], ring["parity"], add_crossings, verdict)
 
-        return F.filter("_candidates", covers)[self.key]
+        def covers(ring: Column) -> Column:
+            def cuts_out(other: Column) -> Column:
+                is_own_hole = other["is_hole"] & (other["polygon"] == ring["polygon"])
+                return is_own_hole & judge(other, _is_odd)
+
+            is_solid = ~ring["is_hole"] & ~F.exists("_rings", cuts_out)
+            return judge(ring, lambda count: F.isnull(count) | (_is_odd(count) & is_solid))
+
+        return F.array_distinct(F.filter("_rings", covers)["polygon"][self.key])
 
 
 @dataclass(frozen=True)
@@ -139,32 +148,43 @@ def _cell(degrees: Column, resolution: float) -> Column:
     return F.floor(degrees * resolution).cast("int")
 
 
+def _is_odd(count: Column) -> Column:
+    return count % 2 == 1
+
+
 def _cut(shapes: DataFrame, key: str, resolution: float) -> DataFrame:
-    """One row per cell: the keys of the shapes that are ``_certain`` to cover it if it has no
-    edges, and else its ``_candidates``, with each shape's key, parity and edges there."""
-    border = _border_cells(shapes, key, resolution)
-    row = F.col("_row")
-    southwards = Window.partitionBy("_cell_x", key).orderBy(row.desc())
+    """One row per cell, with each ring's polygon, parity and edges there in ``_rings``.
+
+    Most cells lie wholly inside one outline. They hold only its shape's key, in ``_certain``.
+    """
+    row, is_hole = F.col("_row"), F.col("ring_no") > 0
+    southwards = Window.partitionBy("_cell_x", key, *RING).orderBy(row.desc())
     parity = (F.sum("exits").over(southwards) - F.col("exits")) % 2
-    # With odd parity, the edgeless cells up to the next border cell lie inside the shape.
-    last_row = F.when(F.col("parity") == 1, F.lag(row).over(southwards) - 1).otherwise(row)
+    # With odd parity, the edgeless cells up to the next border cell lie inside the ring.
+    last_row = F.when(parity == 1, F.lag(row).over(southwards) - 1).otherwise(row)
     cells = (
-        border.withColumn("parity", parity.cast("int"))
-        .withColumn("_last_row", last_row)
+        _border_cells(shapes, key, resolution)
+        .withColumns({"parity": parity.cast("int"), "_last_row": last_row})
         .withColumn("_cell_y", F.explode(F.sequence(row, "_last_row")))
     )
-    edges = F.when(F.col("_cell_y") == row, F.col("edges")).otherwise(F.array())
-    candidate = F.struct(key, "parity", edges.alias("edges"))
-    candidates, has_edges = F.collect_list(candidate), F.bool_or(F.col("_cell_y") == row)
+
+    on_border = F.col("_cell_y") == row
+    ring = F.struct(
+        F.struct(key, "polygon_no").alias("polygon"),
+        is_hole.alias("is_hole"),
+        "parity",
+        F.when(on_border, F.col("edges")).otherwise(F.array()).alias("edges"),
+    )
+    is_certain = (F.count("*") == 1) & ~F.bool_or(on_border | is_hole)
     return cells.groupBy(*_CELL).agg(
-        F.when(~has_edges, candidates[key]).alias("_certain"),
-        F.when(has_edges, candidates).alias("_candidates"),
+        F.when(is_certain, F.collect_list(ring)["polygon"][key]).alias("_certain"),
+        F.when(~is_certain, F.collect_list(ring)).alias("_rings"),
     )
 
 
 def _border_cells(shapes: DataFrame, key: str, resolution: float) -> DataFrame:
-    """Per shape and cell, the edges that touch the cell and how many exits begin in its row."""
-    lines = shapes.select(key, F.explode(rings(F.col("shape"))).alias("ring"))
+    """Per ring and cell, the edges that touch the cell and how many exits begin in its row."""
+    lines = explode_rings(shapes, key)
     x1, y1, x2, y2 = Edge.of_columns()
     west, east = _cell(F.least(x1, x2), resolution), _cell(F.greatest(x1, x2), resolution)
     south, north = _cell(y1, resolution), _cell(y2, resolution)
@@ -175,7 +195,7 @@ def _border_cells(shapes: DataFrame, key: str, resolution: float) -> DataFrame:
     return (
         spread(in_columns, "_cell_x")
         .withColumn("_row", F.explode(F.sequence(south, north)))
-        .groupBy("_cell_x", key, "_row")
+        .groupBy("_cell_x", key, *RING, "_row")
         .agg(
             F.collect_list(F.struct(x1, y1, x2, y2, exit_lat.alias("exit_lat"))).alias("edges"),
             F.count_if(is_exit & (F.col("_row") == south)).alias("exits"),

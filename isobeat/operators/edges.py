@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 from isobeat.functions.shapes import Edge, strip_km2, vertex_pairs
 
+# A ring's place in its shape, from 0. Ring 0 of a polygon is its outline.
+RING = ("polygon_no", "ring_no")
+
+
+def explode_rings(shapes: DataFrame, key: str) -> DataFrame:
+    """One row per ``ring`` of the column ``shape``, with the shape's key and the ring's place."""
+    polygons = shapes.select(key, F.posexplode("shape").alias("polygon_no", "polygon"))
+    return polygons.select(key, "polygon_no", F.posexplode("polygon").alias("ring_no", "ring"))
+
 
 def with_edges(rows: DataFrame, line: str) -> DataFrame:
     """One row per edge of the vertex array ``line``, which gives way to the ``Edge`` columns."""
@@ -19,12 +28,10 @@ def with_edges(rows: DataFrame, line: str) -> DataFrame:
 
 def surfaces(shapes: DataFrame, key: str) -> DataFrame:
     """The ``area_km2`` on the ellipsoid, outlines less holes, of each ``shape`` that has edges."""
-    polygons = shapes.select(key, F.posexplode("shape").alias("polygon_no", "polygon"))
-    ring = [key, "polygon_no", "ring_no"]
     ring_sizes = (
-        polygons.select(key, "polygon_no", F.posexplode("polygon").alias("ring_no", "ring"))
-        .select(*ring, F.inline(vertex_pairs(F.col("ring"))))
-        .groupBy(*ring)
+        explode_rings(shapes, key)
+        .select(key, *RING, F.inline(vertex_pairs(F.col("ring"))))
+        .groupBy(key, *RING)
         .agg(F.abs(F.sum(strip_km2(F.col("start"), F.col("end")))).alias("km2"))
     )
     signed = F.when(F.col("ring_no") == 0, F.col("km2")).otherwise(-F.col("km2"))

@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import square
-from isobeat.functions.shapes import (
-    Edge,
-    bounds,
-    haversine_to_edge,
-    ray_crossings,
-    rings,
-    vertices,
-)
+from isobeat.functions.shapes import Edge, bounds, haversine_to_edge, ray_crossings, vertices
 from isobeat.functions.sphere import (
     EARTH_RADIUS_M,
     METRES_PER_DEGREE,
@@ -30,7 +23,7 @@ from isobeat.functions.sphere import (
     point,
     unit_vector,
 )
-from isobeat.operators.edges import with_edges
+from isobeat.operators.edges import RING, explode_rings, with_edges
 from isobeat.operators.joins import broadcast_if_small, repeat_for_each, spread
 from isobeat.operators.proximity import CUBE, with_cube, with_cubes_in_reach
 
@@ -106,7 +99,7 @@ def _sharded(rows: DataFrame) -> DataFrame:
 def _measure(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """Rings are cut into short stretches, and edges are visited only in the stretches that might
     be the closest or that the site's ray might cross. A shape without edges gives no row."""
-    pair, stretch = ["_shard", key, *POSITION], [key, "ring_no", "first_vertex"]
+    pair, stretch = ["_shard", key, *POSITION], [key, *RING, "first_vertex"]
     site, stretches = point(), _stretches(shapes, key)
     ends = _vector("centre", point("centre_lon", "centre_lat"))
     ends |= _vector("anchor", point("anchor_lon", "anchor_lat"))
@@ -125,11 +118,22 @@ def _measure(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     )
 
     edge, crossings = Edge.of_columns(), F.col("crossings")
-    tested = with_edges(needed.select(*pair, "line"), "line").withColumns(
+    tested = with_edges(needed.select(*pair, *RING, "line"), "line").withColumns(
         {"crossings": ray_crossings(edge, site), "haversine": haversine_to_edge(edge, site)}
     )
-    is_inside = F.bool_or(F.isnull(crossings)) | (F.sum(crossings) % 2 == 1)
-    measured = tested.groupBy(*pair).agg(
+    closest = F.min("haversine").alias("haversine")
+    by_ring = tested.groupBy(*pair, *RING).agg(
+        closest,
+        F.bool_or(F.isnull(crossings)).alias("is_on"),
+        (F.sum(crossings) % 2 == 1).alias("encloses"),
+    )
+    # A polygon holds the site if its outline, ring 0, is the only one of its rings to enclose it.
+    holds = F.max(F.when(F.col("encloses"), F.col("ring_no"))).eqNullSafe(0)
+    by_polygon = by_ring.groupBy(*pair, "polygon_no").agg(
+        closest, (F.bool_or("is_on") | holds).alias("covers")
+    )
+    is_inside = F.bool_or("covers")
+    measured = by_polygon.groupBy(*pair).agg(
         is_inside.alias("is_inside"),
         F.when(is_inside, 0.0).otherwise(haversine_to_m(F.min("haversine"))).alias("distance_m"),
     )
@@ -148,11 +152,11 @@ def _chord_m(a: str, b: str) -> Column:
 
 def _stretches(shapes: DataFrame, key: str) -> DataFrame:
     """Each ring as consecutive pieces, with their vertices in ``line``."""
-    lines = shapes.select(key, F.posexplode(rings(F.col("shape"))).alias("ring_no", "ring"))
     edge_count = F.array_size("ring") - 1
     starts = F.sequence(F.lit(1), edge_count, F.lit(EDGES_PER_STRETCH))
     return (
-        lines.where(edge_count > 0)
+        explode_rings(shapes, key)
+        .where(edge_count > 0)
         .withColumn("first_vertex", F.explode(starts))
         .withColumn("line", F.slice("ring", F.col("first_vertex"), EDGES_PER_STRETCH + 1))
         .drop("ring")

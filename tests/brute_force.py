@@ -23,15 +23,21 @@ def edges(shape, number=float):
 
 
 def covers(shape, position):
+    """Whether a position is on a ring, or in an outline and none of the same polygon's holes."""
+    sides = [[side_of_ring(line, position) for line in polygon] for polygon in shape or []]
+    return any("on" in own or (own[:1] == ["in"] and "in" not in own[1:]) for own in sides)
+
+
+def side_of_ring(line, position):
     """In exact arithmetic, and with a ray going north instead of east."""
     x, y = map(Fraction, position)
     crossings = 0
-    for (x1, y1), (x2, y2) in edges(shape, Fraction):
+    for (x1, y1), (x2, y2) in edges([[line]], Fraction):
         in_box = min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2)
         if in_box and (x2 - x1) * (y - y1) == (y2 - y1) * (x - x1):
-            return True
+            return "on"
         crossings += (x1 > x) != (x2 > x) and y < y1 + (y2 - y1) * (x - x1) / (x2 - x1)
-    return crossings % 2 == 1
+    return "in" if crossings % 2 else "out"
 
 
 def shape_distance_m(shape, site):

@@ -34,6 +34,10 @@ SHAPES = {
     6: None,
     7: [],
     8: [[[]]],
+    # Parts that repeat, nest and overlap; a repeated and a stray hole; a ring that crosses itself.
+    11: [[box(0, 51, 1, 52)]] * 2 + [[box(0.25, 51.25, 0.5, 51.75)], [box(0.5, 51.5, 2, 53)]],
+    12: [[box(-1, 51, 1, 52), *[box(-0.5, 51.25, 0.5, 51.75)] * 2, box(-1, 52.25, 0, 53)]],
+    13: [[ring((-1, 51), (1, 53), (1, 51), (-1, 53))]],
 }
 
 
@@ -85,14 +89,14 @@ def test_a_grid_too_large_to_broadcast_is_joined_by_shuffle(spark, monkeypatch):
 
 def test_the_bound_on_a_grids_size_holds(spark):
     grid = ShapeGrid.of(shape_table(spark, SHAPES), "id")
-    entries = "coalesce(size(_certain), size(_candidates) + size(flatten(_candidates.edges)))"
+    entries = "coalesce(size(_certain), size(_rings) + size(flatten(_rings.edges)))"
     assert grid.cells.selectExpr(f"sum({entries})").first()[0] <= grid.max_entries
 
 
 def test_every_row_keeps_its_covering_keys_even_without_a_position(spark):
     points = table_of(spark, [(None, 51.5), (0.0, 51.0), (9.0, 9.0), (1e300, 51.5)], POINT)
     found = ShapeGrid.of(shape_table(spark, SHAPES), "id").with_keys(points, "ids")
-    assert [sorted(ids) for _, _, ids in rows_of(found)] == [[], [1, 2, 3], [], []]
+    assert [sorted(ids) for _, _, ids in rows_of(found)] == [[], [1, 2, 3, 11, 12], [], []]
 
 
 def test_surfaces_subtract_holes_whichever_way_rings_run(spark):
@@ -108,9 +112,10 @@ def test_shape_distances(spark):
     chance = random.Random(1)
     shapes = SHAPES | {9: [[star(chance, 30, 75, 3, 200)]], 10: [[star(chance, 178, -20, 1)]]}
     sites = [(-0.5, 52.5), (-0.3, 51.5), (0.0, 51.5), (-179.9, -20.0), (30.0, 75.0), (0.0, 90.0)]
+    sites += LATTICE[::23]
     sites += [(chance.uniform(-5, 40), chance.uniform(48, 80)) for _ in range(30)]
     measured = rows_of(measure_all(table_of(spark, sites, POINT), shape_table(spark, shapes), "id"))
-    assert len(measured) == 7 * len(sites)
+    assert len(measured) == 10 * len(sites)
     for key, *site, is_inside, distance in measured:
         assert is_inside == brute_force.covers(shapes[key], site)
         assert distance == pytest.approx(brute_force.shape_distance_m(shapes[key], site), abs=1e-6)

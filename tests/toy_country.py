@@ -244,7 +244,7 @@ def _revisions():
         feature(2, [[box(0, 51, 0.25, 52)]], "Superseded"),
         feature(2, [[box(0, 51, 0.5, 52)]], " Vale of Glamorgan"),
         feature(2, [[box(0, 51, 0.5, 52)[:-1]]], "Open ring"),
-        feature(10, [[box(0.5, 51, 1, 52)]], 'New "Town"'),
+        feature(10, [[box(0.5, 51, 1, 52)], [box(0.625, 51.25, 1.25, 51.75)]], 'New "Town"'),
         feature(7, None),
         feature(99, None),
         feature(8, [[box(2, 51, 3, 52)]]),
