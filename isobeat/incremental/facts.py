@@ -10,7 +10,7 @@ from isobeat.concurrency import for_each, run_together
 from isobeat.incremental.deliveries import DELIVERIES, Delivery
 from isobeat.operators.covering import ShapeGrid
 from isobeat.operators.joins import keep_matching
-from isobeat.operators.labels import add_members, distinct_members, key_members, new_members
+from isobeat.operators.labels import add_members, distinct_members, key_members
 from isobeat.operators.numbering import number_stored_rows
 from isobeat.operators.upsert import upsert
 from isobeat.warehouse.cleanse import cleanse_incidents
@@ -36,9 +36,10 @@ def incremental_fact_load(
     a delivery that was stopped halfway is finished, and one that was loaded is not loaded again.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    incidents = warehouse.stored("clean_incidents").edition()
-    if incidents.folders and not incidents.loads:
-        raise ValueError("this warehouse was built in full and already holds these incidents")
+    for name in ("clean_incidents", "fact_incident"):
+        edition = warehouse.stored(name).edition()
+        if edition.folders and not edition.loads:
+            raise ValueError(f"{name} was built in full, so it may hold these deliveries already")
     counts = warehouse.table("mart", "monthly_counts", partition_by="year")
     pending = [delivery for delivery in deliveries if not counts.has_load(delivery.load)]
     if pending:
@@ -63,24 +64,25 @@ def _load_facts(warehouse: Warehouse, grid: ShapeGrid, delivery: Delivery) -> Da
     clean.append(numbered, delivery.load)
     incidents = clean.read(delivery.load)
 
-    labels = for_each(warehouse.spark, partial(_extend_dimension, warehouse, incidents), LABELS)
+    extend = partial(_extend_dimension, warehouse, incidents, delivery.load)
+    labels = dict(zip(LABELS, for_each(warehouse.spark, extend, LABELS)))
     weather = keep_matching(warehouse.read("dim_weather"), warehouse.areas, "boundary_id")
-    facts.append(key_facts(incidents, grid, weather, dict(zip(LABELS, labels))), delivery.load)
+    facts.append(key_facts(incidents, grid, weather, labels), delivery.load)
     return facts.read(delivery.load)
 
 
-def _extend_dimension(warehouse: Warehouse, incidents: DataFrame, label: str) -> DataFrame:
+def _extend_dimension(
+    warehouse: Warehouse, incidents: DataFrame, load: str, label: str
+) -> DataFrame:
     """The stored dimension of a label, after adding the members that only ``incidents`` have."""
     table, members = warehouse.stored(f"dim_{label}"), distinct_members(incidents, label)
-    if not table.exists():
-        keyed = key_members(members, label)
-    elif new_members(table.read(), members, label).isEmpty():
-        return table.read()
-    else:
+    if table.exists():
         keyed = add_members(table.read(), members, label)
+    else:
+        keyed = key_members(members, label)
     if label == "crime_type":
         keyed = describe_crime_types(keyed, warehouse.rules)
-    return table.replace(keyed)
+    return table.replace(keyed, load)
 
 
 def _count_facts(facts: DataFrame, crime_types: DataFrame, delivery: Delivery) -> DataFrame:

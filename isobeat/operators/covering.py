@@ -29,9 +29,9 @@ MAX_BROADCAST_ENTRIES = 5_000_000
 ENTRIES_PER_EDGE = 3
 MIN_ENTRIES = 10_000
 
-# A finer grid takes longer to cut but leaves fewer edges to test. One more entry pays for itself
-# with about this many bytes of stored points.
-POINT_BYTES_PER_ENTRY = 150
+# Halving the cells quadruples their number and halves the edges that points test, so the best
+# number of entries grows with the points' bytes to the power of 2/3. This factor is measured.
+ENTRIES_FOR_POINTS = 6
 
 _CELL = ["_cell_x", "_cell_y"]
 _RESOLUTIONS = [2.0**exponent for exponent in range(16, -9, -1)]
@@ -136,10 +136,10 @@ class _Extent:
     def best_resolution(self, point_bytes: int) -> float:
         """The finest with a few entries per edge, or more if they pay and can be broadcast."""
         basic = max(ENTRIES_PER_EDGE * self.boxes, MIN_ENTRIES)
-        paid_for = min(point_bytes // POINT_BYTES_PER_ENTRY, MAX_BROADCAST_ENTRIES)
+        paid_for = max(ENTRIES_FOR_POINTS * point_bytes ** (2 / 3), basic)
         for resolution in _RESOLUTIONS:
-            is_cheap = self.expected_entries(resolution) <= basic
-            if is_cheap or self.max_entries(resolution) <= paid_for:
+            can_broadcast = self.max_entries(resolution) <= MAX_BROADCAST_ENTRIES
+            if self.expected_entries(resolution) <= (paid_for if can_broadcast else basic):
                 return resolution
         return _RESOLUTIONS[-1]
 

@@ -1,6 +1,6 @@
 """Second stage: the seven dimensions, from the clean tables and the lookup sheets.
 
-Replacing a dimension renumbers it if its members have changed, so the fact stage should follow.
+Replacing a dimension renumbers it if its members have changed, and so outdates the facts.
 """
 
 from collections.abc import Collection, Iterable
@@ -37,7 +37,7 @@ def dimension_stage(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_dimensions(
     warehouse: Warehouse, replace: Collection[str] = (), enforce_keys: bool = True
 ) -> None:
-    """Build the tables up to the dimensions that are missing or to ``replace``."""
+    """Build the tables up to the dimensions that are missing, outdated or to ``replace``."""
 
     def build_branch(steps: Iterable[list[str]]) -> None:
         for names in steps:

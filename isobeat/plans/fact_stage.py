@@ -14,8 +14,8 @@ from isobeat.warehouse.model import Warehouse
 def fact_incident(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the fact table: each incident in its area, with seven dimension keys.
 
-    Missing dimensions are built first, and the new table counts only once its foreign keys are
-    found whole. The result shows the stored rows with labels and temperature in place of keys.
+    Missing or outdated dimensions are built first, and the new table counts only once its foreign
+    keys are found whole. The result shows its rows with labels and temperature in place of keys.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     build_dimensions(warehouse)
@@ -32,6 +32,6 @@ def fact_incident(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def build_star(
     warehouse: Warehouse, replace: Collection[str] = (), enforce_keys: bool = True
 ) -> None:
-    """Build the tables up to the facts that are missing or to ``replace``."""
+    """Build the tables up to the facts that are missing, outdated or to ``replace``."""
     build_dimensions(warehouse, replace, enforce_keys)
     warehouse.build(["fact_incident"], replace, enforce_keys)

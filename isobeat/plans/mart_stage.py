@@ -24,7 +24,7 @@ AREA_TABLES = ("monthly_series", "weather_gradients", "gradients_with_density")
 def publish_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the view and the four reporting tables, and count what a reader finds in each.
 
-    Missing tables of the star schema are built first.
+    Missing or outdated tables of the star schema are built first.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     build_star(warehouse)
@@ -48,7 +48,7 @@ def monthly_exploration(
     Over a stored star schema the view goes into the catalog. Without one it is a session view.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    if warehouse.stored("fact_incident").exists():
+    if warehouse.is_current("fact_incident"):
         create_namespaces(warehouse)
         _publish_view(warehouse)
         return spark.table(catalog_name(warehouse, VIEW))

@@ -12,6 +12,7 @@ A stop before that file exists leaves the earlier edition in force. Nothing is e
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -30,6 +31,7 @@ class Edition:
     """One state of a table: its schema, its folders, and the part that each load wrote."""
 
     number: int = 0
+    written_at: float = 0.0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     loads: dict[str, str] = field(default_factory=dict)
@@ -133,6 +135,7 @@ class Table:
             check(self._scan(written, rows.schema))
         edition = Edition(
             number=earlier.number + 1,
+            written_at=time.time(),
             schema=rows.schema.jsonValue(),
             folders=choose_folders(earlier.folders, written),
             loads=earlier.loads | ({load: part} if load else {}),

@@ -1,7 +1,7 @@
 """Access to the warehouse's tables, and to the summaries that many jobs start from.
 
-Every job asks a ``Warehouse`` for its inputs. A table that is stored in the output folder is read
-from there; any other is derived from the raw tables on the way. So a report is cheap beside a
+Every job asks a ``Warehouse`` for its inputs. A table that is stored in the output folder and
+not outdated is read from there; any other is derived on the way. So a report is cheap beside a
 built warehouse, and still runs where there is none.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from isobeat.concurrency import for_each, run_together
 from isobeat.functions.sphere import POSITION
 from isobeat.operators.covering import ShapeGrid
-from isobeat.operators.joins import estimated_bytes, keep_matching
+from isobeat.operators.joins import estimated_bytes, is_small, keep_matching
 from isobeat.operators.keys import require_foreign_keys, require_primary_key
 from isobeat.operators.labels import folded, look_up_member
 from isobeat.rules import Rules
@@ -28,7 +28,7 @@ from isobeat.storage.table import Table
 from isobeat.warehouse import cleanse, fact, marts, weather
 from isobeat.warehouse.dimensions import LABELS
 from isobeat.warehouse.fact import AREA_MONTH, FOREIGN_KEYS
-from isobeat.warehouse.tables import TABLES, Definition
+from isobeat.warehouse.tables import TABLES, Definition, sources_of
 
 logger = logging.getLogger(__name__)
 
@@ -70,16 +70,22 @@ class Warehouse:
         """The place of one of the ``TABLES``."""
         return self.table(TABLES[name].layer, name, TABLES[name].partition_by)
 
+    def is_current(self, name: str) -> bool:
+        """Whether a table is stored, and no table that it is made from was stored after it."""
+        written_at = self.stored(name).edition().written_at
+        sources = (self.stored(source).edition() for source in sources_of(name))
+        return written_at > 0 and all(source.written_at <= written_at for source in sources)
+
     def namespace(self, layer: str) -> str:
         """A layer's database in the catalog, named after the output folder."""
         folder = self.output_dir.rsplit("/", 1)[-1]
         return re.sub(r"[^a-z0-9]+", "_", f"{folder}_{layer}".lower())
 
     def read(self, name: str) -> DataFrame:
-        """One of the ``TABLES``: as stored, or else derived, and then without surrogate key."""
+        """One of the ``TABLES``: as stored if current, else derived without its surrogate key."""
         if name not in self._rows:
-            table = self.stored(name)
-            self._rows[name] = table.read() if table.exists() else TABLES[name].derive(self)
+            is_current = self.is_current(name)
+            self._rows[name] = self.stored(name).read() if is_current else TABLES[name].derive(self)
         return self._rows[name]
 
     def read_keyed(self, name: str) -> DataFrame:
@@ -102,8 +108,8 @@ class Warehouse:
     def build(
         self, names: Iterable[str], replace: Collection[str] = (), enforce_keys: bool = True
     ) -> None:
-        """Build, side by side, those independent tables that are missing or to ``replace``."""
-        due = [name for name in names if name in replace or not self.stored(name).exists()]
+        """Build, side by side, those independent tables that are not current or to ``replace``."""
+        due = [name for name in names if name in replace or not self.is_current(name)]
         for_each(self.spark, partial(self.rebuild, enforce_keys=enforce_keys), due)
 
     def _enforce_keys(self, definition: Definition, rows: DataFrame) -> None:
@@ -192,7 +198,7 @@ class Warehouse:
         """
         wanted = F.lit(True) if period is None else period
         columns = [*AREA_MONTH, *POSITION, *labels]
-        if self.stored("fact_incident").exists():
+        if self.is_current("fact_incident"):
             keyed = self.read("fact_incident").where(wanted)
             return fact.spell_out(keyed, self._label_dimensions(labels)).select(*columns)
 
@@ -211,7 +217,7 @@ class Warehouse:
         grain = [*AREA_MONTH, *(key.alias(name) for name, key in computed.items())]
         labels = [column for column in columns if column in LABELS]
         count = F.count("*").alias("crime_count")
-        if self.stored("fact_incident").exists():
+        if self.is_current("fact_incident"):
             keys = [f"{column}_id" if column in labels else column for column in columns]
             counts = self.read("fact_incident").groupBy(*grain, *keys).agg(count)
             return materialize(fact.spell_out(counts, self._label_dimensions(labels)))
@@ -244,4 +250,4 @@ class Warehouse:
 
     def _computed(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows of a dimension as a scan of known size, which large tables can look up."""
-        return rows if self.stored(name).exists() else materialize(rows)
+        return rows if self.is_current(name) and is_small(rows) else materialize(rows)

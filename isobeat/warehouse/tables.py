@@ -24,10 +24,14 @@ if TYPE_CHECKING:
 
 @dataclass(frozen=True)
 class Definition:
-    """How one table is made. ``add_key`` stands apart because reports need no surrogate keys."""
+    """How one table is made, and which others it ``needs``.
+
+    ``add_key`` stands apart from ``derive`` because reports have no use for surrogate keys.
+    """
 
     stage: str
     derive: Callable[[Warehouse], DataFrame]
+    needs: tuple[str, ...] = ()
     key: str | None = None
     add_key: Callable[[DataFrame], DataFrame] = lambda rows: rows
     partition_by: str | None = None
@@ -66,7 +70,8 @@ def _label_dimension(label: str) -> Definition:
             return dimensions.describe_crime_types(members, warehouse.rules)
         return members
 
-    return Definition("dimension", derive, f"{label}_id", partial(key_members, column=label))
+    add_key = partial(key_members, column=label)
+    return Definition("dimension", derive, ("clean_incidents",), f"{label}_id", add_key)
 
 
 def _dim_weather(warehouse: Warehouse) -> DataFrame:
@@ -127,24 +132,45 @@ def _flood_month_incidents(warehouse: Warehouse) -> DataFrame:
 
 TABLES = {
     "clean_incidents": Definition(
-        "cleanse", _clean_incidents, "crime_id", partial(number_stored_rows, name="crime_id")
+        "cleanse",
+        _clean_incidents,
+        key="crime_id",
+        add_key=partial(number_stored_rows, name="crime_id"),
     ),
     "clean_weather": Definition("cleanse", _clean_weather),
     "clean_boundaries": Definition("cleanse", _clean_boundaries),
-    "flood_events": Definition("cleanse", _flood_events, "flood_id"),
+    "flood_events": Definition("cleanse", _flood_events, key="flood_id"),
     **{f"dim_{label}": _label_dimension(label) for label in LABELS},
-    "dim_weather": Definition("dimension", _dim_weather, "weather_id", _key_weather),
-    "dim_boundary": Definition("dimension", _dim_boundary, "boundary_id"),
-    "dim_date": Definition("dimension", _dim_date, "date_id"),
-    "fact_incident": Definition("fact", _fact_incident, partition_by="year"),
-    "monthly_exploration": Definition("mart", _monthly_exploration),
-    "monthly_series": Definition("mart", _monthly_series),
-    "weather_gradients": Definition("mart", _weather_gradients),
-    "gradients_with_density": Definition("mart", _gradients_with_density),
-    "flood_month_incidents": Definition("mart", _flood_month_incidents),
+    "dim_weather": Definition(
+        "dimension",
+        _dim_weather,
+        needs=("clean_weather", "clean_boundaries", "dim_date"),
+        key="weather_id",
+        add_key=_key_weather,
+    ),
+    "dim_boundary": Definition(
+        "dimension", _dim_boundary, needs=("clean_boundaries",), key="boundary_id"
+    ),
+    "dim_date": Definition("dimension", _dim_date, key="date_id"),
+    "fact_incident": Definition(
+        "fact", _fact_incident, needs=tuple(fact.FOREIGN_KEYS.values()), partition_by="year"
+    ),
+    "monthly_exploration": Definition("mart", _monthly_exploration, needs=("fact_incident",)),
+    "monthly_series": Definition("mart", _monthly_series, needs=("fact_incident",)),
+    "weather_gradients": Definition("mart", _weather_gradients, needs=("monthly_series",)),
+    "gradients_with_density": Definition(
+        "mart", _gradients_with_density, needs=("weather_gradients",)
+    ),
+    "flood_month_incidents": Definition("mart", _flood_month_incidents, needs=("fact_incident",)),
 }
 
 
+def sources_of(name: str) -> set[str]:
+    """The tables that one is made from, directly or not."""
+    needs = TABLES[name].needs
+    return set(needs).union(*map(sources_of, needs))
+
+
 def tables_of(*stages: str) -> list[str]:
     """The names of the tables that the given stages build."""
     return [name for name, definition in TABLES.items() if definition.stage in stages]

@@ -40,6 +40,7 @@ def test_a_fact_load_stopped_between_facts_and_counts_is_finished(spark, tmp_pat
     assert_same_rows(counts, expected.table("incremental_fact_load"))
     assert_same_rows(incremental_fact_load(*job), counts)
     assert warehouse.read("fact_incident").count() == expected.table("fact_incident").num_rows
+    assert warehouse.is_current("fact_incident")
     new_type = (len(first_types) + 1, "Arson", None, 0, 0)
     assert rows_of(warehouse.read("dim_crime_type")) == [*first_types, new_type]
     require_primary_key(warehouse.read("clean_incidents"), "crime_id")

@@ -8,9 +8,9 @@ import pytest
 from isobeat import cli
 from isobeat.operators import joins
 from isobeat.operators.keys import KeyViolation
-from isobeat.plans.cleanse_stage import cleanse_stage, flood_events
+from isobeat.plans.cleanse_stage import clean_incidents, cleanse_stage, flood_events
 from isobeat.plans.dimension_stage import dim_boundary
-from isobeat.plans.mart_stage import catalog_name, monthly_exploration
+from isobeat.plans.mart_stage import catalog_name, monthly_exploration, publish_marts
 from isobeat.plans.rebuild import warehouse_rebuild
 from isobeat.quality.reconciliation import fact_loss_reasons
 from isobeat.sources.raw import InputError
@@ -18,7 +18,16 @@ from isobeat.storage.files import Location
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.tables import TABLES
 from tests.support import Stop, assert_same_rows, plan_of, rows_of, stop_before
-from tests.toy_country import boundary, box, feed, incident, reading, toy_tables, write_tables
+from tests.toy_country import (
+    boundary,
+    box,
+    feed,
+    incident,
+    reading,
+    toy_tables,
+    write_file,
+    write_tables,
+)
 
 
 def small_country(folder, incidents, readings):
@@ -87,6 +96,20 @@ def test_a_stopped_rebuild_can_be_run_again(spark, toy_dir, toy, tmp_path, caplo
     assert "key violation" in caplog.text
 
 
+def test_tables_older_than_their_sources_are_not_used(spark, tmp_path):
+    data_dir = small_country(tmp_path, [incident()], [reading("a", -0.5, 51.5)])
+    job = (spark, data_dir, str(tmp_path / "outdated"))
+    publish_marts(*job)
+    write_file(data_dir, "street_crimes", [incident(crime_type="Arson")], "later")
+    clean_incidents(*job)
+
+    warehouse, both = Warehouse(*job), [("Arson",), ("Burglary",)]
+    assert warehouse.is_current("dim_weather") and not warehouse.is_current("fact_incident")
+    assert rows_of(warehouse.read("weather_gradients"), "crime_type") == both
+    publish_marts(*job)
+    assert rows_of(spark.table("outdated_mart.monthly_exploration"), "crime_type") == both
+
+
 @pytest.mark.parametrize("name", [name for name in TABLES if name != "fact_incident"])
 def test_a_rebuild_publishes_each_table_under_its_name(name, built, sample):
     warehouse, wanted = Warehouse(*built), sample.table(name)
