@@ -8,6 +8,9 @@ from isobeat.functions.statistics import MIN_SPAN
 # taken to be collinear.
 _COLLINEAR = 1e-10
 _ANGLE_NOISE = 1e-9
+
+# A fit has settled when a further step would gain less log likelihood than this per incident.
+_SETTLED = 1e-20
 _MAX_NEWTON_STEPS = 200
 
 
@@ -67,7 +70,7 @@ def poisson_effects(
         deviation = x - expected_x[stratum]
         curvature = deviation.T @ (deviation * (shares * totals[stratum])[:, None])
         step = -np.linalg.solve(curvature, totals @ expected_x)
-        if np.abs(step).max() < 1e-9:
+        if step @ curvature @ step < _SETTLED * totals.sum():
             return tuple((effects + step).tolist())
         while loss_and_shares(effects + step)[0] > loss * (1 + 1e-12):
             step /= 2

@@ -6,7 +6,7 @@ Rows are numbered within blocks. Only the blocks' sizes meet, to give each block
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isobeat.operators.joins import join_null_safe
+from isobeat.operators.joins import join_null_safe, spread_if_small
 
 MAX_BROADCAST_FILES = 2_000_000
 
@@ -25,7 +25,7 @@ def number_rows(rows: DataFrame, name: str, block: Column, *order: Column | str)
 def number_stored_rows(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of a Parquet scan by file and by position in the file.
 
-    The rows are not shuffled, copies get different numbers, and a retried task gives the same
+    A large table is not shuffled, copies get different numbers, and a retried task gives the same
     numbers however the files are split. Rows that a filter has removed leave gaps.
     """
     place = rows.metadataColumn("_metadata")
@@ -34,7 +34,8 @@ def number_stored_rows(rows: DataFrame, name: str) -> DataFrame:
     if len(rows._jdf.inputFiles()) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     number = F.col("_offset") + F.col("_position")
-    return placed.join(offsets, "_block").select(number.alias(name), *rows.columns)
+    numbered = spread_if_small(placed).join(offsets, "_block")
+    return numbered.select(number.alias(name), *rows.columns)
 
 
 def _offsets(sizes: DataFrame) -> DataFrame:

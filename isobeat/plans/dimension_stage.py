@@ -3,49 +3,27 @@
 Replacing a dimension renumbers it if its members have changed, and so outdates the facts.
 """
 
-from collections.abc import Collection, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from isobeat.concurrency import for_each
 from isobeat.operators.frames import stack_named
 from isobeat.operators.keys import profile_key
-from isobeat.warehouse.dimensions import LABELS
+from isobeat.plans.star import build_star
 from isobeat.warehouse.model import Warehouse
-from isobeat.warehouse.tables import TABLES, tables_of
+from isobeat.warehouse.tables import TABLES, sources_of, tables_of
 
 DIMENSION_INPUTS = ("area_population", "area_deprivation", "calendar_months")
 
-# The labels and the weather do not depend on each other, so they are built side by side. Within
-# each branch, a step needs the tables of the step before.
-BRANCHES = (
-    (["clean_incidents"], [f"dim_{label}" for label in LABELS]),
-    (["clean_weather", "clean_boundaries", "dim_date"], ["dim_weather", "dim_boundary"]),
-)
-
 
 def dimension_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the seven dimensions and profile their keys. Missing clean tables are built first."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     warehouse.check_inputs(DIMENSION_INPUTS)
     names = tables_of("dimension")
-    build_dimensions(warehouse, replace=names)
+    build_star(warehouse, set(names).union(*map(sources_of, names)), replace=names)
     profiles = {name: profile_key(warehouse.read(name), TABLES[name].key) for name in names}
     return stack_named(profiles).drop("filled_keys")
 
 
-def build_dimensions(
-    warehouse: Warehouse, replace: Collection[str] = (), enforce_keys: bool = True
-) -> None:
-    """Build the tables up to the dimensions that are missing, outdated or to ``replace``."""
-
-    def build_branch(steps: Iterable[list[str]]) -> None:
-        for names in steps:
-            warehouse.build(names, replace, enforce_keys)
-
-    for_each(warehouse.spark, build_branch, BRANCHES)
-
-
 def dim_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the dimension of case outcomes."""
     return Warehouse(spark, data_dir, output_dir).rebuild("dim_outcome")

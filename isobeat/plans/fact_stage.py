@@ -1,14 +1,13 @@
 """Third stage: the fact table."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from isobeat.functions.sphere import POSITION
 from isobeat.operators.joins import broadcast_if_small
-from isobeat.plans.dimension_stage import build_dimensions
+from isobeat.plans.star import build_star
 from isobeat.warehouse.fact import spell_out
 from isobeat.warehouse.model import Warehouse
+from isobeat.warehouse.tables import tables_of
 
 
 def fact_incident(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,7 +17,7 @@ def fact_incident(spark: SparkSession, data_dir: str, output_dir: str | None = N
     keys are found whole. The result shows its rows with labels and temperature in place of keys.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    build_dimensions(warehouse)
+    build_star(warehouse, tables_of("dimension"))
     labels = ("reported_by", "falls_within", "crime_type", "outcome")
     dimensions = {label: warehouse.read(f"dim_{label}") for label in labels}
     temperatures = warehouse.read("dim_weather").select("weather_id", "average_temp")
@@ -27,11 +26,3 @@ def fact_incident(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .join(broadcast_if_small(temperatures), "weather_id")
         .select("crime_id", "date_id", "boundary_id", *POSITION, *labels, "average_temp")
     )
-
-
-def build_star(
-    warehouse: Warehouse, replace: Collection[str] = (), enforce_keys: bool = True
-) -> None:
-    """Build the tables up to the facts that are missing, outdated or to ``replace``."""
-    build_dimensions(warehouse, replace, enforce_keys)
-    warehouse.build(["fact_incident"], replace, enforce_keys)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from isobeat.concurrency import run_together
 from isobeat.operators.frames import stack_named
-from isobeat.plans.fact_stage import build_star
+from isobeat.plans.star import build_star
 from isobeat.storage.catalog import create_namespace, register_table, replace_view
 from isobeat.warehouse.marts import COUNTS_QUERY, EXPLORATION_QUERY
 from isobeat.warehouse.model import Warehouse
@@ -27,7 +27,7 @@ def publish_marts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Missing or outdated tables of the star schema are built first.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    build_star(warehouse)
+    build_star(warehouse, tables_of("dimension", "fact"))
     publish_all(warehouse)
     summaries = {
         name: spark.table(catalog_name(warehouse, name)).agg(

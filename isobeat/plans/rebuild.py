@@ -9,8 +9,8 @@ from isobeat.concurrency import run_together
 from isobeat.operators.frames import stack_named
 from isobeat.plans.cleanse_stage import CLEANSE_INPUTS
 from isobeat.plans.dimension_stage import DIMENSION_INPUTS
-from isobeat.plans.fact_stage import build_star
 from isobeat.plans.mart_stage import catalog_name, create_namespaces, publish_all, register
+from isobeat.plans.star import build_star
 from isobeat.quality.keys import report_foreign_keys, report_primary_keys
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.tables import TABLES, tables_of
@@ -29,12 +29,9 @@ def warehouse_rebuild(
     warehouse = Warehouse(spark, data_dir, output_dir)
     warehouse.check_inputs([*CLEANSE_INPUTS, *DIMENSION_INPUTS])
     create_namespaces(warehouse)
-    run_together(
-        spark,
-        lambda: build_star(warehouse, replace=TABLES, enforce_keys=False),
-        lambda: warehouse.rebuild("flood_events", enforce_keys=False),
-    )
-    for name in tables_of("cleanse", "dimension", "fact"):
+    star = tables_of("cleanse", "dimension", "fact")
+    build_star(warehouse, star, replace=star, enforce_keys=False)
+    for name in star:
         register(warehouse, name)
     run_together(
         spark,

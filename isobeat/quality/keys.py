@@ -1,4 +1,7 @@
-"""Audits of the warehouse's primary and foreign keys."""
+"""Audits of the warehouse's primary and foreign keys.
+
+They check the stored tables, and what would be built for any that is not stored.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,8 +19,6 @@ from isobeat.operators.keys import (
     summarise_foreign_keys,
     tally_keys,
 )
-from isobeat.plans.dimension_stage import build_dimensions
-from isobeat.plans.fact_stage import build_star
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.fact import FOREIGN_KEYS
 from isobeat.warehouse.model import Warehouse
@@ -42,9 +43,7 @@ def audit_primary_keys(
 
     The repeated values and their counts are stored in ``audit/repeated_keys``.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    build_dimensions(warehouse, enforce_keys=False)
-    return report_primary_keys(warehouse, RAW_KEYS)
+    return report_primary_keys(Warehouse(spark, data_dir, output_dir), RAW_KEYS)
 
 
 def audit_foreign_keys(
@@ -54,9 +53,7 @@ def audit_foreign_keys(
 
     The orphaned values and their counts are stored in ``audit/orphan_keys``.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    build_star(warehouse, enforce_keys=False)
-    return report_foreign_keys(warehouse)
+    return report_foreign_keys(Warehouse(spark, data_dir, output_dir))
 
 
 def report_primary_keys(
@@ -83,7 +80,7 @@ def report_primary_keys(
 
 def report_foreign_keys(warehouse: Warehouse) -> DataFrame:
     """One row of counts for each foreign key of the facts and the floods."""
-    parents = {key: warehouse.read_keyed(name) for key, name in FOREIGN_KEYS.items()}
+    parents = warehouse.dimensions
     children = {"fact_incident": parents, "flood_events": {"date_id": parents["date_id"]}}
     per_child = {
         name: match_foreign_keys(warehouse.read(name), own_parents)

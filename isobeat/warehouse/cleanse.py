@@ -31,23 +31,24 @@ def cleanse_incidents(crimes: DataFrame, rules: Rules, *carried: Column | str) -
     and renamed crime types are folded together so that their series run across the change.
     """
     year, month = split_year_month("crime_month")
+    labels = _clean_labels(rules)
     parsed = crimes.select(
         *carried,
         year.alias("year"),
         month.alias("month"),
-        first_filled("reported_by", "falls_within").alias("reported_by"),
-        first_filled("falls_within", "reported_by").alias("falls_within"),
+        labels["reported_by"],
+        labels["falls_within"],
         *(parse_decimal(F.col(name)).alias(name) for name in POSITION),
         F.trim("lsoa_code").alias("lsoa_code"),
-        recode("crime_type", rules.crime_type_aliases).alias("crime_type"),
-        blank_to_null("last_outcome_category").alias("outcome"),
+        labels["crime_type"],
+        labels["outcome"],
     )
     return _with_point(parsed)
 
 
 def cleanse_label(crimes: DataFrame, rules: Rules, label: str) -> DataFrame:
     """The values of one label of the clean incidents. Each raw spelling is cleaned only once."""
-    return cleanse_incidents(crimes.dropDuplicates(LABEL_SOURCES[label]), rules).select(label)
+    return crimes.select(LABEL_SOURCES[label]).distinct().select(_clean_labels(rules)[label])
 
 
 def clean_ref() -> Column:
@@ -128,6 +129,16 @@ def located(rows: DataFrame, *columns: str, filled: Sequence[str] = ()) -> DataF
     return evaluate_once(rows, keep, *dict.fromkeys([*POSITION, *columns]))
 
 
+def _clean_labels(rules: Rules) -> dict[str, Column]:
+    labels = {
+        "outcome": blank_to_null("last_outcome_category"),
+        "reported_by": first_filled("reported_by", "falls_within"),
+        "falls_within": first_filled("falls_within", "reported_by"),
+        "crime_type": recode("crime_type", rules.crime_type_aliases),
+    }
+    return {name: label.alias(name) for name, label in labels.items()}
+
+
 def _with_point(rows: DataFrame) -> DataFrame:
     """Add ``has_point`` right after the coordinates, and ``point`` at the end."""
     position, columns = point(), rows.columns

@@ -116,8 +116,7 @@ class Warehouse:
         if definition.key:
             require_primary_key(rows, definition.key)
         if definition.stage == "fact":
-            parents = {key: self.read_keyed(name) for key, name in FOREIGN_KEYS.items()}
-            require_foreign_keys(rows, parents)
+            require_foreign_keys(rows, self.dimensions)
 
     def grid_of(self, shapes: DataFrame, key: str) -> ShapeGrid:
         """Shapes cut as finely as the number of incidents warrants."""
@@ -130,6 +129,15 @@ class Warehouse:
         """All boundaries, those outside the study too, ready for placing points."""
         return self.grid_of(self.read("clean_boundaries"), "boundary_id")
 
+    @cached_property
+    def dimensions(self) -> dict[str, DataFrame]:
+        """The keyed dimension that each key of the facts points to."""
+
+        def keyed(name: str) -> DataFrame:
+            return self._computed(name, self.read_keyed(name).drop("shape"))
+
+        return dict(zip(FOREIGN_KEYS, for_each(self.spark, keyed, FOREIGN_KEYS.values())))
+
     @cached_property
     def areas(self) -> DataFrame:
         """The areas under study, without their shapes."""

@@ -96,13 +96,15 @@ def _dim_date(warehouse: Warehouse) -> DataFrame:
 
 
 def _fact_incident(warehouse: Warehouse) -> DataFrame:
-    keyed_weather = warehouse.read_keyed("dim_weather")
-    return fact.key_facts(
-        warehouse.read_keyed("clean_incidents"),
-        warehouse.grid,
-        keep_matching(keyed_weather, warehouse.areas, "boundary_id"),
-        {label: warehouse.read_keyed(f"dim_{label}") for label in LABELS},
+    incidents, grid, keyed = run_together(
+        warehouse.spark,
+        lambda: warehouse.read_keyed("clean_incidents"),
+        lambda: warehouse.grid,
+        lambda: warehouse.dimensions,
     )
+    studied = keep_matching(keyed["weather_id"], keyed["boundary_id"], "boundary_id")
+    labels = {label: keyed[f"{label}_id"] for label in LABELS}
+    return fact.key_facts(incidents, grid, studied, labels)
 
 
 def _monthly_exploration(warehouse: Warehouse) -> DataFrame:
