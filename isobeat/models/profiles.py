@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import square
+from isobeat.operators.joins import listed_values
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.model import Warehouse
 
@@ -45,7 +46,7 @@ def area_profile_clusters(
 
 def crime_profiles(counts: DataFrame) -> DataFrame:
     """Per area, its ``crime_count`` and its ``profile``: every type, in order, with its share."""
-    types = counts.agg(F.sort_array(F.collect_set("crime_type"))).scalar()
+    types = listed_values(counts, "crime_type")
     areas = (
         counts.groupBy("boundary_id", "crime_type")
         .agg(F.sum("crime_count").alias("count"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+MAX_LISTED_VALUES = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -51,12 +52,23 @@ def with_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame
     return join_null_safe(rows, groups, *keys)
 
 
+def listed_values(rows: DataFrame, column: str) -> Column:
+    """The sorted distinct values of a dimension's column, as an array that every row can see.
+
+    This is for months, areas or labels. The query fails if there are too many to hand out.
+    """
+    values = F.sort_array(F.collect_set(column))
+    refusal = F.raise_error(f"{column} has more than {MAX_LISTED_VALUES} values")
+    checked = F.when(F.array_size(values) <= MAX_LISTED_VALUES, values).otherwise(refusal)
+    return rows.agg(checked).scalar()
+
+
 def repeat_for_each(rows: DataFrame, axis: DataFrame, column: str) -> DataFrame:
     """Repeat each row for every distinct value on a report's axis, such as months or types.
 
     This lays out the frame of a report that has to show zeros.
     """
-    values = axis.agg(F.collect_set(column)).scalar()
+    values = listed_values(axis, column)
     return rows.withColumn(column, values).withColumn(column, F.explode(column))
 
 

@@ -64,6 +64,7 @@ def candidate_sites(
     fitting_side = F.array_min(F.filter(F.lit(_CUBE_SIDES_M), lambda size: size >= reach))
     sized = reaches.withColumn("_side", F.coalesce(fitting_side, F.lit(_CUBE_SIDES_M[-1])))
     searched = with_cubes_in_reach(sized, centre, reach, side)
+    # Without groups there are at most 27 cubes per shape; with them the size is not known.
     if not by:
         searched = broadcast_if_small(searched, sized_like=shapes)
     pairs = filed.join(searched, [*cube, *by]).where(distance_m(centre, point()) <= reach)
@@ -97,8 +98,11 @@ def _sharded(rows: DataFrame) -> DataFrame:
 
 
 def _measure(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
-    """Rings are cut into short stretches, and edges are visited only in the stretches that might
-    be the closest or that the site's ray might cross. A shape without edges gives no row."""
+    """Measures sharded pairs. A shape without edges gives no row.
+
+    Rings are cut into short stretches, and edges are visited only in the stretches that might be
+    the closest or that the site's ray might cross.
+    """
     pair, stretch = ["_shard", key, *POSITION], [key, *RING, "first_vertex"]
     site, stretches = point(), _stretches(shapes, key)
     ends = _vector("centre", point("centre_lon", "centre_lat"))

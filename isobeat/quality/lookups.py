@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.functions.text import match_key
+from isobeat.operators.joins import listed_values
 from isobeat.warehouse.dimensions import rating_rows
 from isobeat.warehouse.model import Warehouse
 
@@ -36,7 +37,7 @@ def area_lookup_audit(
         areas.join(population, "name", "left")
         .join(deprivation, "code", "left")
         .join(bridge, "name", "left")
-        .withColumn("unclaimed", unclaimed.agg(F.collect_list("name")).scalar())
+        .withColumn("unclaimed", listed_values(unclaimed, "name"))
         .withColumn("closest", F.when(is_missed, F.array_min(scored)))
         .fillna(0, ["population_rows", "deprivation_rows", "bridge_rows"])
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isobeat.concurrency import run_together
 from isobeat.functions.sphere import POSITION
 from isobeat.geography.areas import areas_of_codes
-from isobeat.operators.joins import broadcast_if_small, keep_matching
+from isobeat.operators.joins import broadcast_if_small, keep_matching, listed_values
 from isobeat.operators.labels import merge_spellings
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.cleanse import with_date_id
@@ -77,7 +77,7 @@ def incident_fates(warehouse: Warehouse) -> DataFrame:
         .groupBy("date_id")
         .agg(F.collect_list("boundary_id").alias("with_weather"))
     )
-    under_study = warehouse.areas.agg(F.collect_list("boundary_id")).scalar()
+    under_study = listed_values(warehouse.areas, "boundary_id")
     incidents = with_date_id(warehouse.read_keyed("clean_incidents"))
 
     covering, supplied = F.col("covering_ids"), F.col("supplied")

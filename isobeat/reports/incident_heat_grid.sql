@@ -6,7 +6,8 @@ WITH placed AS (
     WHERE has_point
 ),
 counted AS (
-    SELECT *, count(crime_type) OVER (PARTITION BY cells_per_degree, cell_x, cell_y, crime_type) AS n
+    SELECT *,
+        count(crime_type) OVER (PARTITION BY cells_per_degree, cell_x, cell_y, crime_type) AS n
     FROM placed
 )
 SELECT cells_per_degree, cell_x, cell_y, count(*) AS crime_count,

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from isobeat.operators import keys, labels
@@ -84,6 +85,12 @@ def test_totals_and_frames(spark):
     assert rows_of(repeat_for_each(spark.range(2), rows, "n")) == [(0, 1), (0, 2), (1, 1), (1, 2)]
 
 
+def test_an_axis_with_too_many_values_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("isobeat.operators.joins.MAX_LISTED_VALUES", 2)
+    with pytest.raises(PySparkException, match="n has more than 2 values"):
+        repeat_for_each(spark.range(2), spark.range(3).toDF("n"), "n").collect()
+
+
 def test_patches_follow_long_chains_across_all_tiles(spark):
     chance = random.Random(1)
     cells = {(step, step) for step in range(-4200, 300)} | {(23040, 11520), (-23040, 11520)}
