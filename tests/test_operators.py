@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from isobeat.operators import keys, labels
@@ -87,7 +87,7 @@ def test_totals_and_frames(spark):
 
 def test_an_axis_with_too_many_values_is_refused(spark, monkeypatch):
     monkeypatch.setattr("isobeat.operators.joins.MAX_LISTED_VALUES", 2)
-    with pytest.raises(PySparkException, match="n has more than 2 values"):
+    with pytest.raises(Py4JJavaError, match="n has more than 2 values"):
         repeat_for_each(spark.range(2), spark.range(3).toDF("n"), "n").collect()
 
 
