@@ -52,6 +52,8 @@ class Encoder:
             holds_token = pc.match_substring(texts, token).fill_null(False)
             for text in np.flatnonzero(holds_token):
                 cut[bounds[text] : bounds[text + 1]] = False
+        # A cut before a text's last byte would rest on the first byte of the next text.
+        cut[bounds - 1] = False
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         pieces = to_bytes(data, cuts).dictionary_encode()
