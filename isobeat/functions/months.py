@@ -8,6 +8,8 @@ from isobeat.functions.numbers import parse_integer
 # January of this year has date_id 1.
 BASE_YEAR = 2011
 
+PLAUSIBLE_YEARS = (1850, 2149)
+
 # The months of each meteorological season.
 SEASONS = {
     "Winter": (12, 1, 2),
@@ -50,6 +52,11 @@ def year_of(date_key: Column) -> Column:
     return (F.floor((date_key - 1) / 12) + BASE_YEAR).cast("int")
 
 
+def filing_year(year: Column) -> Column:
+    """A year to partition by. Implausible ones share null, so that junk makes no folders."""
+    return F.when(year.between(*PLAUSIBLE_YEARS), year)
+
+
 def month_of(date_key: Column) -> Column:
     """The month of a ``date_id``, from 1 to 12."""
     return F.pmod(date_key - 1, F.lit(12)) + 1

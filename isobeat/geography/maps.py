@@ -1,5 +1,7 @@
 """Layers for the dashboard's maps."""
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,9 @@ from isobeat.operators.edges import RING, explode_rings
 from isobeat.operators.frames import stack_named
 from isobeat.operators.joins import spread
 from isobeat.operators.ranking import draw_per_group
-from isobeat.sources.delimited import DELIMITED
+from isobeat.sources.delimited import DELIMITED, read_delimited
+from isobeat.storage.files import Location
 from isobeat.storage.scratch import materialize
-from isobeat.storage.table import Table
 from isobeat.warehouse.marts import AREA_TYPE
 from isobeat.warehouse.model import Warehouse
 
@@ -25,7 +27,8 @@ def export_map_layers(
 ) -> DataFrame:
     """Export the areas and the facts' locations as well-known text, with their numbers of facts.
 
-    Each layer replaces the delimited table ``export/<layer>_layer``.
+    Each layer is the plain folder ``export/<layer>_layer``, which holds the latest export alone.
+    The export that it replaces is kept under ``export/_replaced``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     counts = warehouse.fact_counts(*POSITION)
@@ -40,8 +43,13 @@ def export_map_layers(
     layers = {"area": areas, "point": points}
 
     def export(layer: str) -> DataFrame:
-        location = f"{warehouse.output_dir}/export/{layer}_layer"
-        return Table(spark, location, file_format=DELIMITED).replace(layers[layer])
+        folder, name = f"{warehouse.output_dir}/export", f"{layer}_layer"
+        draft, place = f"{folder}/_drafts/{uuid.uuid4().hex}", f"{folder}/{name}"
+        layers[layer].write.save(draft, **DELIMITED)
+        if Location(spark, place).exists():
+            Location(spark, place).move_to(f"{folder}/_replaced/{name}-{uuid.uuid4().hex}")
+        Location(spark, draft).move_to(place)
+        return read_delimited(spark, place, layers[layer].schema)
 
     return stack_named(dict(zip(layers, for_each(spark, export, layers))), "layer")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isobeat.concurrency import run_together
 from isobeat.functions.sphere import POSITION
 from isobeat.operators.ranking import top_per_group
-from isobeat.rules import Rules
+from isobeat.operators.upsert import upsert
 from isobeat.sources.boundary_features import parse_features
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.cleanse import cleanse_boundaries, located
@@ -18,19 +18,16 @@ def apply_boundary_revisions(
 ) -> DataFrame:
     """Insert, update and delete areas as the revisions say, and count the incidents that move.
 
-    All revisions so far are applied to the clean boundaries, and the last accepted line for an
-    area counts. The result replaces ``core/revised_boundaries``. The clean boundaries stay,
-    because the stored facts were placed in them; ``audit/moved_incidents`` lists the incidents
-    whose areas change.
+    All revisions so far, those of earlier files too, are applied to the clean boundaries. The
+    result replaces ``core/revised_boundaries``, and ``audit/moved_incidents`` lists the incidents
+    whose areas change. The clean boundaries stay until ``warehouse_refresh`` moves the facts along.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    features = materialize(parse_features(warehouse.raw("boundary_revisions")))
-    versions = materialize(_versions(warehouse.read("clean_boundaries"), features, warehouse.rules))
-    revised = versions.where("after").drop("before", "after")
+    versions = materialize(boundary_versions(warehouse))
     counts, _ = run_together(
         spark,
         lambda: _count_moves(warehouse, versions),
-        lambda: warehouse.table("core", "revised_boundaries").replace(revised),
+        lambda: warehouse.table("core", "revised_boundaries").replace(in_force(versions)),
     )
 
     action = (
@@ -45,14 +42,28 @@ def apply_boundary_revisions(
     return areas.join(counts, "boundary_id", "left").fillna(0)
 
 
-def _versions(boundaries: DataFrame, features: DataFrame, rules: Rules) -> DataFrame:
-    """The old and the new areas, each marked as in force ``before``, ``after`` or both."""
+def boundary_versions(warehouse: Warehouse) -> DataFrame:
+    """The clean and the revised areas, each marked as in force ``before``, ``after`` or both.
+
+    The last accepted line for an area counts, and is kept in ``core/accepted_revisions``.
+    """
+    features = materialize(parse_features(warehouse.raw("boundary_revisions")))
     accepted = features.where("status != 'rejected'")
-    latest = top_per_group(accepted, ["objectid"], 1, F.desc("line_no"))
+    table = warehouse.table("core", "accepted_revisions")
+    last_lines = top_per_group(accepted, ["objectid"], 1, F.desc("line_no"))
+    upsert(table, last_lines, ["objectid"], f"file-{table.edition().number + 1}")
+
+    latest = table.read()
     superseded = latest.selectExpr("objectid AS boundary_id", "false AS after")
-    old = boundaries.join(superseded, "boundary_id", "left").fillna(True, "after")
-    new = cleanse_boundaries(latest.where("status = 'ok'"), rules).withColumn("after", F.lit(True))
-    return old.withColumn("before", F.lit(True)).unionByName(new.withColumn("before", F.lit(False)))
+    old = warehouse.read("clean_boundaries").join(superseded, "boundary_id", "left")
+    old = old.fillna(True, "after").withColumn("before", F.lit(True))
+    new = cleanse_boundaries(latest.where("status = 'ok'"), warehouse.rules)
+    return old.unionByName(new.withColumns({"after": F.lit(True), "before": F.lit(False)}))
+
+
+def in_force(versions: DataFrame) -> DataFrame:
+    """The clean boundaries after the revisions."""
+    return versions.where("after").drop("before", "after")
 
 
 def _count_moves(warehouse: Warehouse, versions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Deliveries: the rows that arrived within a span of time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -8,6 +8,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobeat.storage.table import Table
+
+LOAD = "delivery-"
+
+
+class ChangedDelivery(ValueError):
+    """A delivery no longer has the rows that it had when it was loaded."""
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -23,7 +31,7 @@ class Delivery:
     @property
     def load(self) -> str:
         """The name under which tables record the delivery."""
-        return f"delivery-{self.number}"
+        return f"{LOAD}{self.number}"
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The delivery's part of a table that has ``received_at``."""
@@ -40,4 +48,25 @@ def split_at(*cutoffs: datetime) -> Sequence[Delivery]:
     return tuple(Delivery(number, *span) for number, span in enumerate(spans, start=1))
 
 
+def due_deliveries(
+    table: Table, raw: DataFrame, deliveries: Sequence[Delivery]
+) -> Iterator[tuple[Delivery, dict[str, int]]]:
+    """The deliveries that a table lacks, each with its row count as the ``inputs`` to record.
+
+    The latest delivery that the table holds may have been loaded with an open end. If it has grown
+    since, the new rows would belong to no later delivery, so this raises ``ChangedDelivery``.
+    """
+    recorded = table.edition().inputs
+    loaded = [delivery for delivery in deliveries if delivery.load in recorded]
+    latest = max(loaded, key=lambda delivery: delivery.number, default=None)
+    if latest and (count := latest.of(raw).count()) != recorded[latest.load]:
+        raise ChangedDelivery(
+            f"delivery {latest.number} was loaded with {recorded[latest.load]} rows and now has "
+            f"{count}; end it before the new rows arrived, and load those as the next delivery"
+        )
+    for delivery in deliveries:
+        if not table.has_load(delivery.load):
+            yield delivery, {delivery.load: delivery.of(raw).count()}
+
+
 DELIVERIES = split_at(datetime(2016, 1, 1, tzinfo=UTC), datetime(2017, 1, 1, tzinfo=UTC))

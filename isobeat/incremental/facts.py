@@ -1,27 +1,31 @@
 """Loading deliveries of incidents into the star schema."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.concurrency import for_each, run_together
-from isobeat.incremental.deliveries import DELIVERIES, Delivery
+from isobeat.incremental.deliveries import DELIVERIES, LOAD, Delivery, due_deliveries
 from isobeat.operators.covering import ShapeGrid
 from isobeat.operators.joins import keep_matching
-from isobeat.operators.labels import add_members, distinct_members, key_members
+from isobeat.operators.labels import add_members, distinct_members, key_members, respell_members
 from isobeat.operators.numbering import number_stored_rows
 from isobeat.operators.upsert import upsert
+from isobeat.plans.star import build_star
+from isobeat.storage.scratch import materialize
+from isobeat.storage.table import Table
 from isobeat.warehouse.cleanse import cleanse_incidents
 from isobeat.warehouse.dimensions import LABELS, describe_crime_types
 from isobeat.warehouse.fact import key_facts, spell_out
 from isobeat.warehouse.model import Warehouse
+from isobeat.warehouse.tables import sources_of
 
 # Each delivery numbers its incidents in a range of its own, so no stored key is looked up.
 IDS_PER_DELIVERY = 10**14
 
 _COUNT_KEY = ["date_id", "boundary_id", "crime_type"]
+_REKEYING = "rekeying-"
 
 
 def incremental_fact_load(
@@ -34,64 +38,99 @@ def incremental_fact_load(
 
     Late incidents count in their own month. Every table records the deliveries that it holds, so
     a delivery that was stopped halfway is finished, and one that was loaded is not loaded again.
+    If a dimension was rebuilt in between, the stored facts get its new keys before any are added.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    for name in ("clean_incidents", "fact_incident"):
-        edition = warehouse.stored(name).edition()
-        if edition.folders and not edition.loads:
-            raise ValueError(f"{name} was built in full, so it may hold these deliveries already")
+    clean, facts = warehouse.stored("clean_incidents"), warehouse.stored("fact_incident")
+    if clean.edition().folders and not _delivery_numbers(clean):
+        raise ValueError("clean_incidents was built in full, and may hold these deliveries already")
     counts = warehouse.table("mart", "monthly_counts", partition_by="year")
+    crimes = warehouse.raw("street_crimes")
+    sizes = dict(due_deliveries(clean, crimes, deliveries))
     pending = [delivery for delivery in deliveries if not counts.has_load(delivery.load)]
     if pending:
+        weather_sources = sources_of("dim_weather")
         grid, _ = run_together(
             spark,
             lambda: warehouse.grid.materialized(),
-            lambda: warehouse.build(["dim_weather", "dim_boundary", "dim_date"]),
+            lambda: build_star(warehouse, {"dim_boundary", "dim_weather", *weather_sources}),
         )
+        _rekey(warehouse, grid, counts)
         for delivery in pending:
-            facts = _load_facts(warehouse, grid, delivery)
-            added = _count_facts(facts, warehouse.stored("dim_crime_type").read(), delivery)
-            upsert(counts, added, _COUNT_KEY, delivery.load, _add_counts)
+            load, first_id = delivery.load, delivery.number * IDS_PER_DELIVERY
+            arrived = number_incidents(warehouse, delivery.of(crimes), first_id)
+            clean.append(arrived, load, inputs=sizes.get(delivery))
+            extend_dimensions(warehouse, clean.read(load), load)
+            keyed = _key(warehouse, grid, clean.read(load))
+            facts.append(keyed, load, inputs=warehouse.source_editions("fact_incident"))
+            added = _count_facts(warehouse, facts.read(load), [delivery.number])
+            upsert(counts, added, _COUNT_KEY, load, _add_counts)
     return counts.read().select(*_COUNT_KEY, "crime_count", "first_delivery", "last_delivery")
 
 
-def _load_facts(warehouse: Warehouse, grid: ShapeGrid, delivery: Delivery) -> DataFrame:
-    """Append a delivery's clean incidents, new labels and facts, and return those facts."""
-    clean, facts = warehouse.stored("clean_incidents"), warehouse.stored("fact_incident")
-    arrived = cleanse_incidents(delivery.of(warehouse.raw("street_crimes")), warehouse.rules)
-    crime_id = F.col("crime_id") + delivery.number * IDS_PER_DELIVERY
-    numbered = number_stored_rows(arrived, "crime_id").withColumn("crime_id", crime_id)
-    clean.append(numbered, delivery.load)
-    incidents = clean.read(delivery.load)
-
-    extend = partial(_extend_dimension, warehouse, incidents, delivery.load)
-    labels = dict(zip(LABELS, for_each(warehouse.spark, extend, LABELS)))
+def number_incidents(warehouse: Warehouse, crimes: DataFrame, first_id: int) -> DataFrame:
+    """Stored raw incidents as clean ones, with ids above ``first_id``."""
+    numbered = number_stored_rows(cleanse_incidents(crimes, warehouse.rules), "crime_id")
+    return numbered.withColumn("crime_id", F.col("crime_id") + first_id)
+
+
+def extend_dimensions(warehouse: Warehouse, incidents: DataFrame, load: str) -> None:
+    """Add to the stored label dimensions the members that only ``incidents`` have."""
+    values = materialize(incidents.select(*LABELS).distinct())
+
+    def extend(label: str) -> None:
+        name, members = f"dim_{label}", distinct_members(values, label)
+        table = warehouse.stored(name)
+        if table.exists():
+            keyed = respell_members(add_members(table.read(), members, label), members, label)
+        else:
+            keyed = key_members(members, label)
+        if label == "crime_type":
+            keyed = describe_crime_types(keyed, warehouse.rules)
+        table.replace(keyed, load, inputs=warehouse.source_editions(name))
+
+    for_each(warehouse.spark, extend, LABELS)
+
+
+def _key(warehouse: Warehouse, grid: ShapeGrid, incidents: DataFrame) -> DataFrame:
+    labels = {label: warehouse.stored(f"dim_{label}").read() for label in LABELS}
     weather = keep_matching(warehouse.read("dim_weather"), warehouse.areas, "boundary_id")
-    facts.append(key_facts(incidents, grid, weather, labels), delivery.load)
-    return facts.read(delivery.load)
+    return key_facts(incidents, grid, weather, labels)
 
 
-def _extend_dimension(
-    warehouse: Warehouse, incidents: DataFrame, load: str, label: str
-) -> DataFrame:
-    """The stored dimension of a label, after adding the members that only ``incidents`` have."""
-    table, members = warehouse.stored(f"dim_{label}"), distinct_members(incidents, label)
-    if table.exists():
-        keyed = add_members(table.read(), members, label)
-    else:
-        keyed = key_members(members, label)
-    if label == "crime_type":
-        keyed = describe_crime_types(keyed, warehouse.rules)
-    return table.replace(keyed, load)
-
-
-def _count_facts(facts: DataFrame, crime_types: DataFrame, delivery: Delivery) -> DataFrame:
-    counted = facts.groupBy("year", "date_id", "boundary_id", "crime_type_id").agg(
-        F.count("*").alias("crime_count"),
-        F.lit(delivery.number).alias("first_delivery"),
-        F.lit(delivery.number).alias("last_delivery"),
+def _rekey(warehouse: Warehouse, grid: ShapeGrid, counts: Table) -> None:
+    """Make the loaded facts and their counts anew, if they or a source have started afresh."""
+    facts = warehouse.stored("fact_incident")
+    keys_hold = warehouse.keys_hold("fact_incident", sources_of("fact_incident"))
+    if facts.exists() and not (keys_hold and facts.edition().loads):
+        loaded = _delivery().isin(_delivery_numbers(facts) + _delivery_numbers(counts))
+        keyed = _key(warehouse, grid, warehouse.stored("clean_incidents").read().where(loaded))
+        load = f"{_REKEYING}{facts.edition().number}"
+        facts.replace(keyed, load, inputs=warehouse.source_editions("fact_incident"))
+    for load in facts.edition().loads:
+        if load.startswith(_REKEYING):
+            counts.replace(_count_facts(warehouse, facts.read(), _delivery_numbers(counts)), load)
+
+
+def _delivery() -> Column:
+    return F.expr(f"int(crime_id div {IDS_PER_DELIVERY})")
+
+
+def _delivery_numbers(table: Table) -> list[int]:
+    return [int(load.removeprefix(LOAD)) for load in table.edition().loads if load.startswith(LOAD)]
+
+
+def _count_facts(warehouse: Warehouse, facts: DataFrame, deliveries: Sequence[int]) -> DataFrame:
+    counted = (
+        facts.where(_delivery().isin(deliveries))
+        .groupBy("year", "date_id", "boundary_id", "crime_type_id")
+        .agg(
+            F.count("*").alias("crime_count"),
+            F.min(_delivery()).alias("first_delivery"),
+            F.max(_delivery()).alias("last_delivery"),
+        )
     )
-    labelled = spell_out(counted, {"crime_type": crime_types})
+    labelled = spell_out(counted, {"crime_type": warehouse.stored("dim_crime_type").read()})
     return labelled.withColumn("crime_type", F.lower("crime_type"))
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobeat.incremental.deliveries import DELIVERIES, Delivery
+from isobeat.functions.months import filing_year
+from isobeat.incremental.deliveries import DELIVERIES, Delivery, due_deliveries
 from isobeat.operators.upsert import upsert
 from isobeat.warehouse.cleanse import MEASURES, clean_ref, cleanse_incidents, cleanse_weather
 from isobeat.warehouse.model import Warehouse
@@ -19,16 +20,17 @@ def merge_latest_outcomes(
     output_dir: str | None = None,
     deliveries: Sequence[Delivery] = DELIVERIES,
 ) -> DataFrame:
-    """Merge deliveries into ``core/latest_outcomes``, which has one row per ``crime_ref``.
+    """Merge deliveries into ``core/latest_outcomes``, and return one row per ``crime_ref``.
 
     The latest arrival wins and ties go to the greatest outcome, so the order of the deliveries
-    does not matter.
+    does not matter. References are spread over the whole table, so a delivery only adds a version
+    of those that it has. Versions are combined when they are read, and now and then for good.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     crimes = warehouse.raw("street_crimes")
     incidents = cleanse_incidents(crimes, warehouse.rules, clean_ref(), "received_at")
     table = warehouse.table("core", "latest_outcomes")
-    for delivery in deliveries:
+    for delivery, inputs in due_deliveries(table, crimes, deliveries):
         records = delivery.of(incidents.where(F.isnotnull("crime_ref"))).select(
             "crime_ref",
             "outcome",
@@ -36,8 +38,9 @@ def merge_latest_outcomes(
             F.col("received_at").alias("last_received_at"),
             F.lit(1).alias("row_count"),
         )
-        upsert(table, _latest_outcome(records), ["crime_ref"], delivery.load, _latest_outcome)
-    return table.read()
+        table.append(_latest_outcome(records), delivery.load, inputs=inputs)
+        table.compact(_latest_outcome)
+    return _latest_outcome(table.read())
 
 
 def merge_weather_revisions(
@@ -53,11 +56,11 @@ def merge_weather_revisions(
     warehouse = Warehouse(spark, data_dir, output_dir)
     raw, feeds = warehouse.raw("station_readings"), warehouse.raw("station_feeds")
     readings = cleanse_weather(raw, feeds, warehouse.rules, "received_at")
-    table = warehouse.table("core", "latest_readings", partition_by="year")
-    for delivery in deliveries:
+    table = warehouse.table("core", "latest_readings", partition_by="filing_year")
+    for delivery, inputs in due_deliveries(table, raw, deliveries):
         changes = _latest_reading(delivery.of(readings).where("month BETWEEN 1 AND 12"))
-        upsert(table, changes, _READING_KEY, delivery.load, _latest_reading)
-    return table.read()
+        upsert(table, changes, _READING_KEY, delivery.load, _latest_reading, inputs)
+    return table.read().drop("filing_year")
 
 
 def _latest_outcome(records: DataFrame) -> DataFrame:
@@ -71,6 +74,6 @@ def _latest_outcome(records: DataFrame) -> DataFrame:
 
 def _latest_reading(readings: DataFrame) -> DataFrame:
     latest = F.max(F.struct("received_at", *MEASURES))
-    return readings.groupBy(*_READING_KEY).agg(
+    return readings.groupBy(*_READING_KEY, filing_year(F.col("year")).alias("filing_year")).agg(
         *(latest[name].alias(name) for name in (*MEASURES, "received_at"))
     )

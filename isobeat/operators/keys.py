@@ -1,6 +1,8 @@
 """Checks of primary and foreign keys, which Parquet tables cannot enforce themselves."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from isobeat.functions.numbers import sum_or_zero, sum_where
 from isobeat.functions.text import blank_to_null
 from isobeat.operators.frames import stack
+from isobeat.operators.joins import broadcast_if_small
 
 
 class KeyViolation(ValueError):
@@ -71,17 +74,17 @@ def match_foreign_keys(child: DataFrame, parents: Mapping[str, DataFrame]) -> Da
     row for the null value, even if both tables are empty.
     """
     values = F.array(*(F.col(column).cast("long") for column in parents))
-    pointing = child.select(F.posexplode(values).alias("position", "key_value"))
-    sides = [pointing.withColumn("side", F.lit(1))]
+    pointing = child.groupBy(*parents).count().select(F.posexplode(values), "count", F.lit(0))
+    sides, zero = [pointing], F.lit(0)
     nothing = child.sparkSession.range(1, numPartitions=1)
     for position, (column, parent) in enumerate(parents.items()):
-        sides.append(parent.select(F.lit(position), F.col(column).cast("long"), F.lit(2)))
-        sides.append(nothing.select(F.lit(position), F.lit(None), F.lit(0)))
-    side = F.col("side")
+        sides.append(parent.select(F.lit(position), F.col(column).cast("long"), zero, F.lit(1)))
+        sides.append(nothing.select(F.lit(position), F.lit(None), zero, zero))
+    counts = ("child_rows", "parent_rows")
     counted = (
-        stack(rows.toDF("position", "key_value", "side") for rows in sides)
+        stack(rows.toDF("position", "key_value", *counts) for rows in sides)
         .groupBy("position", "key_value")
-        .agg(F.count_if(side == 1).alias("child_rows"), F.count_if(side == 2).alias("parent_rows"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
     key_column = F.get(F.lit(list(parents)), "position")
     return counted.select(key_column.alias("key_column"), "key_value", "child_rows", "parent_rows")
@@ -103,9 +106,32 @@ def summarise_foreign_keys(matches: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def require_foreign_keys(child: DataFrame, parents: Mapping[str, DataFrame]) -> None:
-    """Raise ``KeyViolation`` if a row of the child points to nothing."""
-    found = orphans(match_foreign_keys(child, parents))
-    columns = found.agg(F.collect_set("key_column")).first()[0]
+def find_orphans(
+    child: DataFrame, parents: Mapping[str, DataFrame], mandatory: Collection[str] = ()
+) -> DataFrame:
+    """The ``orphans`` of a child whose parents have unique keys, and nulls in ``mandatory`` keys.
+
+    Each key is looked up as the child is read, so only faulty rows go any further.
+    """
+    rows, faults = child.select(*parents), {}
+    for column, parent in parents.items():
+        held = parent.select(column, F.lit(True).alias(f"_has_{column}"))
+        rows = rows.join(broadcast_if_small(held), column, "left")
+        faults[column] = F.isnull(f"_has_{column}") & (F.isnotnull(column) | (column in mandatory))
+    entries = (
+        F.when(fault, F.struct(F.lit(column), F.col(column).cast("long")))
+        for column, fault in faults.items()
+    )
+    found = rows.where(reduce(or_, faults.values())).select(
+        F.inline(F.array_compact(F.array(*entries))).alias("key_column", "key_value")
+    )
+    return found.groupBy(found.columns).agg(F.count("*").alias("child_rows"))
+
+
+def require_foreign_keys(
+    child: DataFrame, parents: Mapping[str, DataFrame], mandatory: Collection[str] = ()
+) -> None:
+    """Raise ``KeyViolation`` if a key points to nothing, or a ``mandatory`` one is null."""
+    columns = find_orphans(child, parents, mandatory).agg(F.collect_set("key_column")).first()[0]
     if columns:
         raise KeyViolation(f"some values of {', '.join(sorted(columns))} point to nothing")

@@ -51,6 +51,13 @@ def add_members(dimension: DataFrame, members: DataFrame, column: str) -> DataFr
     return dimension.select(key, column).unionByName(added)
 
 
+def respell_members(dimension: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """A dimension in which each member has the smaller of its spelling and that in ``members``."""
+    offered = members.select(F.col(column).alias("_offered"))
+    matched = dimension.join(offered, F.lower(column) == F.lower("_offered"), "left")
+    return matched.withColumn(column, F.least(column, "_offered")).drop("_offered")
+
+
 def look_up_member(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
     """Spell a label as its dimension does, and add the dimension's other columns.
 

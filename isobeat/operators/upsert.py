@@ -1,6 +1,6 @@
 """Merging changes into a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,10 @@ from isobeat.storage.table import Table
 
 
 def touched_partitions(table: Table, changes: DataFrame) -> DataFrame:
-    """The stored rows of the partitions that ``changes`` fall into; others are not even listed."""
+    """The stored rows of the partitions that ``changes`` fall into; others are not even listed.
+
+    Tables are partitioned by a calendar year, a ``filing_year`` or a hash bucket, which are few.
+    """
     if table.partition_by is None:
         return table.read()
     column = F.col(table.partition_by)
@@ -25,6 +28,7 @@ def upsert(
     keys: Sequence[str],
     load: str,
     combine: Callable[[DataFrame], DataFrame] | None = None,
+    inputs: Mapping[str, int] | None = None,
 ) -> None:
     """Insert new keys and update known ones, unless the table already holds ``load``.
 
@@ -34,18 +38,13 @@ def upsert(
     if table.has_load(load):
         return
     if not table.exists():
-        table.replace(changes, load)
+        table.replace(changes, load, inputs=inputs)
         return
     changes = materialize(changes)
     stored, changed_keys = touched_partitions(table, changes), changes.select(*keys)
     if combine:
         known = join_null_safe(stored, broadcast_if_small(changed_keys), *keys, how="left_semi")
         changes = combine(known.unionByName(changes))
+    untouched = join_null_safe(stored, broadcast_if_small(changed_keys), *keys, how="left_anti")
     write = table.replace_partitions if table.partition_by else table.replace
-    write(replace_keys(stored, changed_keys, changes), load)
-
-
-def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
-    """``rows`` without those whose key is a row of ``keys``, and with ``replacements`` added."""
-    untouched = join_null_safe(rows, broadcast_if_small(keys), *keys.columns, how="left_anti")
-    return untouched.unionByName(replacements)
+    write(untouched.unionByName(changes), load, inputs=inputs)

@@ -7,17 +7,18 @@ from isobeat.operators.joins import broadcast_if_small
 from isobeat.plans.star import build_star
 from isobeat.warehouse.fact import spell_out
 from isobeat.warehouse.model import Warehouse
-from isobeat.warehouse.tables import tables_of
+from isobeat.warehouse.tables import sources_of
 
 
 def fact_incident(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the fact table: each incident in its area, with seven dimension keys.
 
-    Missing or outdated dimensions are built first, and the new table counts only once its foreign
-    keys are found whole. The result shows its rows with labels and temperature in place of keys.
+    Facts and dimensions come from the same stored clean tables; what is missing or outdated is
+    built first. The new table counts only once its keys are found whole, and none but the outcome
+    null. The result shows its rows with labels and temperature in place of keys.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    build_star(warehouse, tables_of("dimension"))
+    build_star(warehouse, sources_of("fact_incident"))
     labels = ("reported_by", "falls_within", "crime_type", "outcome")
     dimensions = {label: warehouse.read(f"dim_{label}") for label in labels}
     temperatures = warehouse.read("dim_weather").select("weather_id", "average_temp")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from isobeat.concurrency import for_each, run_together
 from isobeat.functions.shapes import part_counts
 from isobeat.operators.frames import stack_named
-from isobeat.operators.joins import spread_if_small
+from isobeat.operators.joins import keep_matching, spread_if_small
 from isobeat.sources.boundary_features import parse_features
 from isobeat.sources.delimited import read_delimited
 from isobeat.sources.incident_files import LINE_KEY, malformed_incident_lines, parse_incident_lines
@@ -35,14 +35,7 @@ def import_incident_files(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     lines = read_numbered_lines(spark, files) if files else warehouse.raw("crime_file_lines")
-    records = warehouse.table("raw", "street_crimes")
-    quarantine = warehouse.table("quarantine", "crime_file_lines")
-    parsed = parse_incident_lines(spread_if_small(lines))
-    good, rejected = run_together(
-        spark,
-        lambda: _add_new_lines(records, parsed.withColumn("received_at", F.current_timestamp())),
-        lambda: _add_new_lines(quarantine, malformed_incident_lines(lines)),
-    )
+    good, rejected = store_incident_lines(warehouse, lines, warehouse.table("raw", "street_crimes"))
     return (
         good.withColumn("status", F.lit("ok"))
         .unionByName(rejected.withColumn("status", F.lit("rejected")), allowMissingColumns=True)
@@ -127,7 +120,25 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def _add_new_lines(table: Table, lines: DataFrame) -> DataFrame:
-    if table.exists():
-        lines = lines.join(table.read(), LINE_KEY, "left_anti")
-    return table.append(lines)
+def store_incident_lines(
+    warehouse: Warehouse, lines: DataFrame, records: Table, load: str | None = None
+) -> list[DataFrame]:
+    """Add new good lines to ``records`` and new bad ones to the quarantine, and return both."""
+    quarantine = warehouse.table("quarantine", "crime_file_lines")
+    good = parse_incident_lines(spread_if_small(lines))
+
+    def add(table: Table, rows: DataFrame) -> DataFrame:
+        new = unknown_lines(rows, lines, table.read()) if table.exists() else rows
+        return table.append(new, load)
+
+    return run_together(
+        warehouse.spark,
+        lambda: add(records, good.withColumn("received_at", F.current_timestamp())),
+        lambda: add(quarantine, malformed_incident_lines(lines)),
+    )
+
+
+def unknown_lines(rows: DataFrame, offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that are not stored. Only the stored lines of files ``offered`` again are moved."""
+    files = materialize(offered.select("file_name").distinct())
+    return rows.join(keep_matching(stored, files, "file_name"), LINE_KEY, "left_anti")

@@ -13,9 +13,10 @@ from isobeat.plans.star import build_star
 from isobeat.storage.catalog import create_namespace, register_table, replace_view
 from isobeat.warehouse.marts import COUNTS_QUERY, EXPLORATION_QUERY
 from isobeat.warehouse.model import Warehouse
-from isobeat.warehouse.tables import TABLES, tables_of
+from isobeat.warehouse.tables import sources_of, tables_of
 
 VIEW = "monthly_exploration"
+STAR = {"fact_incident", *sources_of("fact_incident")}
 
 # In order of dependency.
 AREA_TABLES = ("monthly_series", "weather_gradients", "gradients_with_density")
@@ -27,10 +28,10 @@ def publish_marts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Missing or outdated tables of the star schema are built first.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    build_star(warehouse, tables_of("dimension", "fact"))
+    build_star(warehouse, STAR)
     publish_all(warehouse)
     summaries = {
-        name: spark.table(catalog_name(warehouse, name)).agg(
+        name: spark.table(warehouse.catalog_name(name)).agg(
             F.lit("view" if name == VIEW else "table").alias("kind"),
             F.count("*").alias("row_count"),
             F.count_distinct("crime_type").alias("crime_types"),
@@ -45,13 +46,15 @@ def monthly_exploration(
 ) -> DataFrame:
     """Replace the view of the number of facts and their mean weather per month and crime type.
 
-    Over a stored star schema the view goes into the catalog. Without one it is a session view.
+    With an ``output_dir`` the view goes into the catalog, over a star schema that is built where
+    missing or outdated. Without one nothing lasts, and it is a session view of today's counts.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    if warehouse.is_current("fact_incident"):
+    if output_dir:
+        build_star(warehouse, STAR)
         create_namespaces(warehouse)
         _publish_view(warehouse)
-        return spark.table(catalog_name(warehouse, VIEW))
+        return spark.table(warehouse.catalog_name(VIEW))
     warehouse.read(VIEW).createOrReplaceTempView(VIEW)
     return spark.table(VIEW)
 
@@ -87,11 +90,6 @@ def flood_month_incidents(
     return _publish_table(warehouse, "flood_month_incidents")
 
 
-def catalog_name(warehouse: Warehouse, name: str) -> str:
-    """The name under which SQL clients find a table."""
-    return f"{warehouse.namespace(TABLES[name].layer)}.{name}"
-
-
 def create_namespaces(warehouse: Warehouse) -> None:
     """Create the working and the reporting database unless they exist."""
     for layer in ("core", "mart"):
@@ -101,8 +99,8 @@ def create_namespaces(warehouse: Warehouse) -> None:
 
 def register(warehouse: Warehouse, name: str) -> str:
     """Enter a stored table in the catalog, and return its name there."""
-    register_table(warehouse.stored(name), catalog_name(warehouse, name))
-    return catalog_name(warehouse, name)
+    register_table(warehouse.stored(name), warehouse.catalog_name(name))
+    return warehouse.catalog_name(name)
 
 
 def publish_all(warehouse: Warehouse) -> None:
@@ -138,7 +136,7 @@ def _publish_area_tables(warehouse: Warehouse, *names: str) -> None:
     shapes_name = f"{warehouse.namespace('mart')}.area_shapes"
     register_table(shapes, shapes_name)
     for name in names:
-        table = catalog_name(warehouse, name)
+        table = warehouse.catalog_name(name)
         query = f"SELECT * FROM {table} JOIN {shapes_name} USING (boundary_id)"
         replace_view(warehouse.spark, f"{table}_map", query)
 
@@ -153,4 +151,4 @@ def _publish_view(warehouse: Warehouse) -> None:
         weather=register(warehouse, "dim_weather"),
         dates=register(warehouse, "dim_date"),
     )
-    replace_view(warehouse.spark, catalog_name(warehouse, VIEW), query)
+    replace_view(warehouse.spark, warehouse.catalog_name(VIEW), query)

@@ -9,9 +9,9 @@ from isobeat.concurrency import run_together
 from isobeat.operators.frames import stack_named
 from isobeat.plans.cleanse_stage import CLEANSE_INPUTS
 from isobeat.plans.dimension_stage import DIMENSION_INPUTS
-from isobeat.plans.mart_stage import catalog_name, create_namespaces, publish_all, register
+from isobeat.plans.mart_stage import create_namespaces, publish_all, register
 from isobeat.plans.star import build_star
-from isobeat.quality.keys import report_foreign_keys, report_primary_keys
+from isobeat.quality.keys import report_orphans, report_primary_keys
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.tables import TABLES, tables_of
 
@@ -37,10 +37,10 @@ def warehouse_rebuild(
         spark,
         lambda: publish_all(warehouse),
         lambda: _warn(report_primary_keys(warehouse).where("missing_key_rows + surplus_rows > 0")),
-        lambda: _warn(report_foreign_keys(warehouse).where("orphan_rows > 0")),
+        lambda: _warn(report_orphans(warehouse)),
     )
     counts = {
-        name: spark.table(catalog_name(warehouse, name)).agg(
+        name: spark.table(warehouse.catalog_name(name)).agg(
             F.lit(definition.stage).alias("stage"), F.count("*").alias("row_count")
         )
         for name, definition in TABLES.items()

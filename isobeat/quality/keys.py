@@ -3,7 +3,7 @@
 They check the stored tables, and what would be built for any that is not stored.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from isobeat.functions.numbers import sum_where
 from isobeat.functions.text import look_up
 from isobeat.operators.frames import literal_table, stack_named
 from isobeat.operators.keys import (
+    find_orphans,
     match_foreign_keys,
     orphans,
     profile_key,
@@ -80,19 +81,29 @@ def report_primary_keys(
 
 def report_foreign_keys(warehouse: Warehouse) -> DataFrame:
     """One row of counts for each foreign key of the facts and the floods."""
-    parents = warehouse.dimensions
-    children = {"fact_incident": parents, "flood_events": {"date_id": parents["date_id"]}}
-    per_child = {
-        name: match_foreign_keys(warehouse.read(name), own_parents)
-        for name, own_parents in children.items()
-    }
-    matches = materialize(stack_named(per_child, "child_table")).withColumn(
-        "parent_table", look_up("key_column", FOREIGN_KEYS)
-    )
+    matches = materialize(_for_each_child(warehouse, match_foreign_keys))
     warehouse.table("audit", "orphan_keys").replace(orphans(matches))
     return summarise_foreign_keys(matches, "child_table", "parent_table")
 
 
+def report_orphans(warehouse: Warehouse) -> DataFrame:
+    """The ``orphan_rows`` of each violated foreign key. This is cheaper than the whole report."""
+    return (
+        warehouse.table("audit", "orphan_keys")
+        .replace(_for_each_child(warehouse, find_orphans))
+        .groupBy("child_table", "parent_table")
+        .agg(F.sum("child_rows").alias("orphan_rows"))
+    )
+
+
+def _for_each_child(warehouse: Warehouse, examine: Callable[..., DataFrame]) -> DataFrame:
+    parents = warehouse.dimensions
+    children = {"fact_incident": parents, "flood_events": {"date_id": parents["date_id"]}}
+    findings = {name: examine(warehouse.read(name), own) for name, own in children.items()}
+    parent_table = look_up("key_column", FOREIGN_KEYS)
+    return stack_named(findings, "child_table").withColumn("parent_table", parent_table)
+
+
 def _tally_built(warehouse: Warehouse, name: str) -> DataFrame:
     """Shuffles a table by its key only if the much cheaper profile shows repeats."""
     rows, key = warehouse.read_keyed(name), TABLES[name].key

@@ -22,10 +22,13 @@ def parse_features(lines: DataFrame) -> DataFrame:
     is 'rejected' and keeps only its number and its ``feature_text``.
     """
     # Spark ignores what follows a JSON value. A member placed after the line is reached only if
-    # nothing in the line is cut off or left over.
+    # nothing in the line is cut off or left over. A line could close one wrapper's bracket by
+    # itself, but not the different brackets of two.
     wrapped = F.concat(F.lit('{"values":['), "feature_text", F.lit('],"complete":true}'))
     line = F.from_json(wrapped, f"values array<{_FEATURE}>, complete boolean", _STRICT_JSON)
-    is_single = F.col("line.complete") & (F.array_size("line.values") == 1)
+    as_member = F.concat(F.lit('{"value":'), "feature_text", F.lit(',"complete":true}'))
+    is_value = F.from_json(as_member, "complete boolean", _STRICT_JSON)["complete"]
+    is_single = is_value & F.col("line.complete") & (F.array_size("line.values") == 1)
     shaped = (
         lines.withColumn("line", line)
         .withColumn("feature", F.when(is_single, F.get("line.values", 0)))

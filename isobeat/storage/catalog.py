@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from isobeat.storage.files import Location
 from isobeat.storage.table import PART, Table
 
 
@@ -37,6 +38,17 @@ def register_table(table: Table, name: str) -> None:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition, edition.folders))}")
 
 
+def follow_table(table: Table, name: str) -> None:
+    """Point a catalog name at the edition in force, if it is a name of this table already."""
+    spark = table.spark
+    if spark.catalog.tableExists(name):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        location = next((row.data_type for row in details if row.col_name == "Location"), "")
+        folder = location and Location(spark, location).qualified()
+        if f"{folder}/".startswith(f"{table.location}/"):
+            register_table(table, name)
+
+
 def replace_view(spark: SparkSession, name: str, query: str) -> None:
     """Create a view, or give an existing one a new definition."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

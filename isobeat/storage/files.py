@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
@@ -46,9 +52,26 @@ class Location:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"another writer has created {self.qualified()}")
 
+    def move_to(self, path: str) -> None:
+        """Give this file or folder a new path, at which nothing may exist yet."""
+        target = Location(self._spark, path)
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self.qualified()} cannot be moved to {target.qualified()}")
+
     def create_temporary_folder(self, prefix: str) -> str:
         """Create a new folder inside this one. The new folder lasts until Spark exits."""
         folder = Location(self._spark, f"{self.qualified()}/{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder.qualified()
+
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[str]:
+        """A new folder inside this one. The new folder is removed when the block ends."""
+        folder = Location(self._spark, f"{self.qualified()}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(folder._path)
+        try:
+            yield folder.qualified()
+        finally:
+            self._fs.delete(folder._path, True)

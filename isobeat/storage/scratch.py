@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -14,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _roots: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _roots_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,12 +34,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts until Spark exits."""
-    with _roots_lock:
-        shared = shared_folder(spark)
-        roots = _roots.setdefault(spark.sparkContext, {})
-        if shared not in roots:
-            roots[shared] = Location(spark, shared).create_temporary_folder("isobeat")
-        return f"{roots[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _session_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let this thread's intermediate results last only to the end of the block."""
+    with Location(spark, _session_root(spark)).passing_folder("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,3 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _session_root(spark: SparkSession) -> str:
+    with _roots_lock:
+        shared = shared_folder(spark)
+        roots = _roots.setdefault(spark.sparkContext, {})
+        if shared not in roots:
+            roots[shared] = Location(spark, shared).create_temporary_folder("isobeat")
+        return roots[shared]

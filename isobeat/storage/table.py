@@ -12,10 +12,9 @@ A stop before that file exists leaves the earlier edition in force. Nothing is e
 """
 
 import json
-import time
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -23,25 +22,36 @@ from pyspark.sql.types import StringType, StructType
 from isobeat.storage.files import Location
 
 PART = "part"
-PARQUET = {"format": "parquet"}
+PARTS_PER_COMPACTION = 8
+
+# Loads named like this are micro-batches. Spark replays only the last, so only that is recorded.
+BATCH = "batch-"
+
+Check = Callable[[DataFrame], object]
 
 
 @dataclass(frozen=True)
 class Edition:
-    """One state of a table: its schema, its folders, and the part that each load wrote."""
+    """One state of a table: its schema, its folders, and the part that holds each load.
+
+    ``origin`` is the edition in which the table last started afresh, and so may have changed its
+    keys. ``inputs`` says what it was made from, such as the edition of each source table.
+    """
 
     number: int = 0
-    written_at: float = 0.0
+    origin: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     loads: dict[str, str] = field(default_factory=dict)
+    inputs: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
-    """A stored table, optionally partitioned by one column.
+    """A stored Parquet table, optionally partitioned by one column.
 
     A *load* names a delivery or a micro-batch. It is recorded together with the rows that it
-    brought, and a load that is already recorded is not written again.
+    brought, and a load that is already recorded is not written again. A ``check`` gets the written
+    rows before any reader does, and can refuse them by raising. ``after_write`` follows each write.
     """
 
     def __init__(
@@ -49,19 +59,21 @@ class Table:
         spark: SparkSession,
         location: str,
         partition_by: str | None = None,
-        file_format: Mapping[str, object] = PARQUET,
+        after_write: Callable[["Table"], object] = lambda table: None,
     ):
         self.spark = spark
         self.location = location
         self.partition_by = partition_by
-        self.file_format = file_format
+        self.after_write = after_write
 
     def edition(self) -> Edition:
         """The edition in force; number 0 if the table was never written."""
         names = [name for name in self._at("_editions").names() if name.endswith(".json")]
         if not names:
             return Edition()
-        return Edition(**json.loads(self._at(f"_editions/{names[-1]}").read_text()))
+        saved = json.loads(self._at(f"_editions/{names[-1]}").read_text())
+        known = {entry.name for entry in fields(Edition)}
+        return Edition(**{name: value for name, value in saved.items() if name in known})
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -72,7 +84,7 @@ class Table:
         return load in self.edition().loads
 
     def read(self, load: str | None = None) -> DataFrame:
-        """The table's rows, or only those that one load wrote."""
+        """The table's rows, or only those of the part that holds one load."""
         edition = self.edition()
         if edition.number == 0:
             raise FileNotFoundError(f"no table is stored at {self.location}")
@@ -84,21 +96,29 @@ class Table:
         self,
         rows: DataFrame,
         load: str | None = None,
-        check: Callable[[DataFrame], object] | None = None,
+        check: Check | None = None,
+        inputs: Mapping[str, int] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's only rows, and return them as stored.
 
-        ``check`` gets the written rows before any reader does, and can refuse them by raising.
         Without a ``load`` the table starts afresh, and forgets the loads that it held.
         """
         earlier = self.edition() if load else Edition(self.edition().number)
-        return self._write(earlier, rows, load, lambda old, new: new, check)
+        return self._write(earlier, rows, load, lambda old, new: new, check, inputs)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+    def append(
+        self,
+        rows: DataFrame,
+        load: str | None = None,
+        check: Check | None = None,
+        inputs: Mapping[str, int] | None = None,
+    ) -> DataFrame:
         """Add rows, and return the whole table."""
-        return self._write(self.edition(), rows, load, lambda old, new: old + new)
+        return self._write(self.edition(), rows, load, lambda old, new: old + new, check, inputs)
 
-    def replace_partitions(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+    def replace_partitions(
+        self, rows: DataFrame, load: str | None = None, inputs: Mapping[str, int] | None = None
+    ) -> DataFrame:
         """Replace the partitions that ``rows`` have values for, and return the whole table."""
         if self.partition_by is None:
             raise ValueError(f"{self.location} is not partitioned")
@@ -107,11 +127,27 @@ class Table:
             replaced = {folder.split("/")[1] for folder in new}
             return [folder for folder in old if folder.split("/")[1] not in replaced] + new
 
-        return self._write(self.edition(), rows, load, swap)
+        return self._write(self.edition(), rows, load, swap, inputs=inputs)
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the newest parts as one through ``reduce``, once there are enough of them.
+
+        A part is taken only if the later ones together are as large. So small appends never
+        rewrite a large table, and the parts and a row's rewrites stay logarithmic in its size.
+        """
+        edition = self.edition()
+        parts = list(dict.fromkeys(map(_part_of, edition.folders)))
+        sizes = [self._at(part).size() for part in parts]
+        for first in range(len(parts) - PARTS_PER_COMPACTION + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                kept = [folder for folder in edition.folders if _part_of(folder) in parts[:first]]
+                rows = self._scan(edition.folders[len(kept) :], StructType.fromJson(edition.schema))
+                self._write(edition, reduce(rows), None, lambda old, new: kept + new)
+                return
 
     def unused_folders(self) -> list[str]:
         """The folders left by earlier editions and by writes that were stopped or refused."""
-        used = {folder.split("/")[0] for folder in self.edition().folders}
+        used = set(map(_part_of, self.edition().folders))
         parts = [name for name in self._at("").names() if name.startswith(f"{PART}=")]
         return [f"{self.location}/{part}" for part in parts if part not in used]
 
@@ -121,32 +157,46 @@ class Table:
         rows: DataFrame,
         load: str | None,
         choose_folders: Callable[[list[str], list[str]], list[str]],
-        check: Callable[[DataFrame], object] | None = None,
+        check: Check | None = None,
+        inputs: Mapping[str, int] | None = None,
     ) -> DataFrame:
         if load in earlier.loads:
+            self.after_write(self)
             return self.read()
         part = f"{PART}={uuid.uuid4().hex}"
-        path = f"{self.location}/{part}"
-        rows.write.save(path, partitionBy=self.partition_by, **self.file_format)
+        rows.write.parquet(f"{self.location}/{part}", partitionBy=self.partition_by)
         written = [part]
         if self.partition_by:
             written = [f"{part}/{name}" for name in self._at(part).names() if "=" in name]
         if check:
             check(self._scan(written, rows.schema))
+        folders = choose_folders(earlier.folders, written)
+        absorbed = set(map(_part_of, earlier.folders)) - set(map(_part_of, folders))
+        loads = {
+            name: part if holder in absorbed else holder
+            for name, holder in earlier.loads.items()
+            if not (load and name.startswith(BATCH))
+        }
         edition = Edition(
             number=earlier.number + 1,
-            written_at=time.time(),
+            origin=earlier.origin or earlier.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=choose_folders(earlier.folders, written),
-            loads=earlier.loads | ({load: part} if load else {}),
+            folders=folders,
+            loads=loads | ({load: part} if load else {}),
+            inputs=earlier.inputs | dict(inputs or {}),
         )
         self._at(f"_editions/{edition.number:08d}.json").create_text(json.dumps(asdict(edition)))
+        self.after_write(self)
         return self._scan(edition.folders, rows.schema)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add(PART, StringType()))
         paths = [f"{self.location}/{folder}" for folder in folders]
-        return reader.load(paths, basePath=self.location, **self.file_format).select(*schema.names)
+        return reader.load(paths, "parquet", basePath=self.location).select(*schema.names)
 
     def _at(self, relative_path: str) -> Location:
         return Location(self.spark, f"{self.location}/{relative_path}")
+
+
+def _part_of(folder: str) -> str:
+    return folder.split("/")[0]

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobeat.functions.months import filing_year
 from isobeat.functions.sphere import POSITION
-from isobeat.operators.joins import join_null_safe, keep_matching
+from isobeat.operators.joins import broadcast_if_small, join_null_safe, keep_matching
 from isobeat.operators.labels import folded
 from isobeat.operators.sequences import changes_over_time
-from isobeat.operators.upsert import replace_keys, touched_partitions
+from isobeat.operators.upsert import touched_partitions
 from isobeat.storage.scratch import materialize
 from isobeat.streaming.runner import drain, incident_stream, read_or_empty
 from isobeat.warehouse.model import Warehouse
 
-_CHANGES = (
-    "crime_ref string, change_no int, changed_at timestamp, old_outcome string, new_outcome string"
+REFERENCE_BUCKETS = 16
+
+_HISTORY = (
+    "crime_ref string, change_no int, changed_at timestamp, old_outcome string, "
+    "new_outcome string, version int"
 )
 
 
@@ -25,21 +29,30 @@ def stream_new_incidents(
     Only rows with a ``crime_ref`` can be known as re-sent; all others are appended as they come.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    table = warehouse.table("stream", "new_incidents", partition_by="year")
+    table = warehouse.table("stream", "new_incidents", partition_by="filing_year")
     incidents = incident_stream(warehouse).select(
         "crime_ref", "year", "month", *POSITION, folded("reported_by"), folded("crime_type")
     )
 
     def append_new(batch: DataFrame, load: str) -> None:
-        with_ref = batch.where(F.isnotnull("crime_ref"))
-        new = with_ref.distinct()
+        new = batch.where(F.isnotnull("crime_ref")).distinct()
         if table.exists():
-            known = touched_partitions(table, with_ref).where(F.isnotnull("crime_ref"))
-            new = join_null_safe(new, known, *batch.columns, how="left_anti")
+            new = materialize(new)
+            new = unknown_records(new, touched_partitions(table, new))
         table.append(new.unionByName(batch.where(F.isnull("crime_ref"))), load)
+        table.compact()
+
+    filed = incidents.withColumn("filing_year", filing_year(F.col("year")))
+    drain(filed, table, append_new)
+    return read_or_empty(table, filed.schema.toDDL()).drop("filing_year")
+
 
-    drain(incidents, table, append_new)
-    return read_or_empty(table, incidents.schema.toDDL())
+def unknown_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that are not stored. Only stored rows of their months and references move."""
+    months = broadcast_if_small(materialize(records.select("year", "month").distinct()))
+    in_months = join_null_safe(stored, months, "year", "month", how="left_semi")
+    known = keep_matching(in_months, records, "crime_ref")
+    return join_null_safe(records, known, *records.columns, how="left_anti")
 
 
 def stream_outcome_changes(
@@ -48,24 +61,41 @@ def stream_outcome_changes(
     """Keep the history of each ``crime_ref``'s lower-cased outcome, in order of ``received_at``.
 
     All arrivals are kept. A record read out of order can add, renumber or cancel changes, so each
-    batch traces the history of the incidents that it touches again.
+    batch traces the incidents that it touches again, and adds a new version of just their history.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    arrivals = warehouse.table("stream", "outcome_arrivals")
+    arrivals = warehouse.table("stream", "outcome_arrivals", partition_by="bucket")
     history = warehouse.table("stream", "outcome_changes")
-    records = incident_stream(warehouse).select("crime_ref", "received_at", folded("outcome"))
+    bucket = F.pmod(F.hash("crime_ref"), F.lit(REFERENCE_BUCKETS)).alias("bucket")
+    incidents = incident_stream(warehouse)
+    records = incidents.select("crime_ref", "received_at", folded("outcome"), bucket)
 
     def update_history(batch: DataFrame, load: str) -> None:
-        so_far = arrivals.append(batch, load)
-        if not history.exists():
-            history.replace(trace_changes(so_far), load)
-        elif not history.has_load(load):
-            touched = arrivals.read(load).select("crime_ref").distinct()
-            retraced = trace_changes(keep_matching(so_far, touched, "crime_ref"))
-            history.replace(replace_keys(history.read(), touched, retraced), load)
+        if history.has_load(load):
+            return
+        so_far = arrivals.append(batch.hint("rebalance", "bucket"), load)
+        if history.exists():
+            added = arrivals.read(load)
+            touched = materialize(added.select("crime_ref").distinct())
+            own = keep_matching(touched_partitions(arrivals, added), touched, "crime_ref")
+            # A row without a change stands for a version in which all changes are cancelled.
+            outdated = keep_matching(history.read().select("crime_ref"), touched, "crime_ref")
+            traced = trace_changes(materialize(own))
+            traced = traced.unionByName(outdated.distinct(), allowMissingColumns=True)
+        else:
+            traced = trace_changes(so_far)
+        history.append(traced.withColumn("version", F.lit(history.edition().number)), load)
+        history.compact(_latest_versions)
+        arrivals.compact(lambda rows: rows.hint("rebalance", "bucket"))
 
     drain(records.dropna(), history, update_history)
-    return read_or_empty(history, _CHANGES)
+    current = _latest_versions(read_or_empty(history, _HISTORY))
+    return current.where(F.isnotnull("change_no")).drop("version")
+
+
+def _latest_versions(history: DataFrame) -> DataFrame:
+    latest = history.groupBy("crime_ref").agg(F.max("version").alias("version"))
+    return history.join(latest, ["crime_ref", "version"], "left_semi").select(*history.columns)
 
 
 def trace_changes(arrivals: DataFrame) -> DataFrame:

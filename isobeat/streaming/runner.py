@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from isobeat.operators.upsert import upsert
 from isobeat.sources.raw import stream_raw
-from isobeat.storage.table import Table
+from isobeat.storage.scratch import scratch_scope
+from isobeat.storage.table import BATCH, Table
 from isobeat.warehouse.cleanse import clean_ref, cleanse_incidents, cleanse_weather
 from isobeat.warehouse.model import Warehouse
 
@@ -33,8 +34,13 @@ def drain(stream: DataFrame, table: Table, write: Callable[[DataFrame, str], obj
     After a stop, Spark replays the unfinished batch under the same name. Tables take a load only
     once, so no row is lost or repeated. The checkpoint lies with the table that it belongs to.
     """
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(table.spark):
+            write(batch, f"{BATCH}{number}")
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
+        stream.writeStream.foreachBatch(write_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{table.location}/_checkpoint")
         .trigger(availableNow=True)

@@ -46,9 +46,10 @@ def cleanse_incidents(crimes: DataFrame, rules: Rules, *carried: Column | str) -
     return _with_point(parsed)
 
 
-def cleanse_label(crimes: DataFrame, rules: Rules, label: str) -> DataFrame:
-    """The values of one label of the clean incidents. Each raw spelling is cleaned only once."""
-    return crimes.select(LABEL_SOURCES[label]).distinct().select(_clean_labels(rules)[label])
+def cleanse_labels(crimes: DataFrame, rules: Rules, labels: Sequence[str]) -> DataFrame:
+    """The values of some labels of the clean incidents. Raw spellings are cleaned only once."""
+    sources = dict.fromkeys(source for label in labels for source in LABEL_SOURCES[label])
+    return crimes.select(*sources).distinct().select(*map(_clean_labels(rules).get, labels))
 
 
 def clean_ref() -> Column:

@@ -28,6 +28,7 @@ FOREIGN_KEYS = {
     "boundary_id": "dim_boundary",
     "date_id": "dim_date",
 }
+MANDATORY_KEYS = [key for key in FOREIGN_KEYS if key != "outcome_id"]
 
 
 def place_incidents(

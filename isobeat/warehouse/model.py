@@ -22,13 +22,14 @@ from isobeat.operators.labels import folded, look_up_member
 from isobeat.rules import Rules
 from isobeat.sources.raw import check_inputs, raw_path, read_raw
 from isobeat.sources.schemas import RAW_SCHEMAS
+from isobeat.storage.catalog import follow_table
 from isobeat.storage.files import Location
 from isobeat.storage.scratch import materialize, scratch_path
 from isobeat.storage.table import Table
 from isobeat.warehouse import cleanse, fact, marts, weather
 from isobeat.warehouse.dimensions import LABELS
-from isobeat.warehouse.fact import AREA_MONTH, FOREIGN_KEYS
-from isobeat.warehouse.tables import TABLES, Definition, sources_of
+from isobeat.warehouse.fact import AREA_MONTH, FOREIGN_KEYS, MANDATORY_KEYS
+from isobeat.warehouse.tables import TABLES, sources_of
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +47,11 @@ class Warehouse:
         self.output_dir = Location(spark, output_dir or scratch_path(spark, "isobeat")).qualified()
         self.rules = Rules.for_inputs(spark, self.data_dir)
         self._rows: dict[str, DataFrame] = {}
+        self._label_values: dict[str, DataFrame] = {}
+
+    def reopened(self) -> "Warehouse":
+        """The same warehouse, with no memory of what was read before."""
+        return Warehouse(self.spark, self.data_dir, self.output_dir)
 
     def raw(self, name: str) -> DataFrame:
         """A raw table of the data folder or, if it is not there, as imported from files."""
@@ -67,14 +73,28 @@ class Warehouse:
         return Table(self.spark, f"{self.output_dir}/{layer}/{name}", partition_by)
 
     def stored(self, name: str) -> Table:
-        """The place of one of the ``TABLES``."""
-        return self.table(TABLES[name].layer, name, TABLES[name].partition_by)
+        """The place of one of the ``TABLES``. If it has a catalog name, that follows each write."""
+        location = f"{self.output_dir}/{TABLES[name].layer}/{name}"
+        follow = partial(follow_table, name=self.catalog_name(name))
+        return Table(self.spark, location, TABLES[name].partition_by, follow)
+
+    def source_editions(self, name: str) -> dict[str, int]:
+        """The edition in force of each table that one is made from; 0 for one not stored."""
+        return {source: self.stored(source).edition().number for source in sources_of(name)}
 
     def is_current(self, name: str) -> bool:
-        """Whether a table is stored, and no table that it is made from was stored after it."""
-        written_at = self.stored(name).edition().written_at
-        sources = (self.stored(source).edition() for source in sources_of(name))
-        return written_at > 0 and all(source.written_at <= written_at for source in sources)
+        """Whether a table is stored, and was made from the editions that are still in force."""
+        edition = self.stored(name).edition()
+        return edition.number > 0 and self.source_editions(name).items() <= edition.inputs.items()
+
+    def keys_hold(self, name: str, sources: Iterable[str]) -> bool:
+        """Whether none of these sources has started afresh since a table was last written."""
+        used = self.stored(name).edition().inputs
+        return all(self.stored(table).edition().origin <= used.get(table, 0) for table in sources)
+
+    def catalog_name(self, name: str) -> str:
+        """The name under which SQL clients find one of the ``TABLES``."""
+        return f"{self.namespace(TABLES[name].layer)}.{name}"
 
     def namespace(self, layer: str) -> str:
         """A layer's database in the catalog, named after the output folder."""
@@ -98,10 +118,10 @@ class Warehouse:
 
         With ``enforce_keys``, a violation raises and leaves the earlier table in force.
         """
-        definition = TABLES[name]
+        definition, inputs = TABLES[name], self.source_editions(name)
         rows = definition.add_key(definition.derive(self))
-        check = partial(self._enforce_keys, definition) if enforce_keys else None
-        self._rows[name] = self.stored(name).replace(rows, check=check)
+        check = partial(self.enforce_keys, name) if enforce_keys else None
+        self._rows[name] = self.stored(name).replace(rows, check=check, inputs=inputs)
         logger.info("stored %s", name)
         return self._rows[name]
 
@@ -110,13 +130,28 @@ class Warehouse:
     ) -> None:
         """Build, side by side, those independent tables that are not current or to ``replace``."""
         due = [name for name in names if name in replace or not self.is_current(name)]
+        self.gather_labels([label for label in LABELS if f"dim_{label}" in due])
         for_each(self.spark, partial(self.rebuild, enforce_keys=enforce_keys), due)
 
-    def _enforce_keys(self, definition: Definition, rows: DataFrame) -> None:
-        if definition.key:
-            require_primary_key(rows, definition.key)
-        if definition.stage == "fact":
-            require_foreign_keys(rows, self.dimensions)
+    def enforce_keys(self, name: str, rows: DataFrame) -> None:
+        """Raise ``KeyViolation`` unless rows for one of the ``TABLES`` have sound keys."""
+        if TABLES[name].key:
+            require_primary_key(rows, TABLES[name].key)
+        if TABLES[name].stage == "fact":
+            require_foreign_keys(rows, self.dimensions, MANDATORY_KEYS)
+
+    def label_values(self, *labels: str) -> DataFrame:
+        """Rows that show every spelling that these labels have among the clean incidents."""
+        if all(label in self._label_values for label in labels):
+            return self._label_values[labels[0]]
+        if self.stored("clean_incidents").exists():
+            return self.read("clean_incidents").select(*labels).distinct()
+        return cleanse.cleanse_labels(self.raw("street_crimes"), self.rules, labels)
+
+    def gather_labels(self, labels: Collection[str]) -> None:
+        """Let one pass over the incidents serve the ``label_values`` of several labels."""
+        if len(labels) > 1:
+            self._label_values = dict.fromkeys(labels, materialize(self.label_values(*labels)))
 
     def grid_of(self, shapes: DataFrame, key: str) -> ShapeGrid:
         """Shapes cut as finely as the number of incidents warrants."""
@@ -136,6 +171,7 @@ class Warehouse:
         def keyed(name: str) -> DataFrame:
             return self._computed(name, self.read_keyed(name).drop("shape"))
 
+        self.gather_labels([label for label in LABELS if not self.is_current(f"dim_{label}")])
         return dict(zip(FOREIGN_KEYS, for_each(self.spark, keyed, FOREIGN_KEYS.values())))
 
     @cached_property

@@ -61,11 +61,7 @@ def _flood_events(warehouse: Warehouse) -> DataFrame:
 
 def _label_dimension(label: str) -> Definition:
     def derive(warehouse: Warehouse) -> DataFrame:
-        if warehouse.stored("clean_incidents").exists():
-            values = warehouse.read("clean_incidents")
-        else:
-            values = cleanse.cleanse_label(warehouse.raw("street_crimes"), warehouse.rules, label)
-        members = distinct_members(values, label)
+        members = distinct_members(warehouse.label_values(label), label)
         if label == "crime_type":
             return dimensions.describe_crime_types(members, warehouse.rules)
         return members

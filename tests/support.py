@@ -54,12 +54,15 @@ def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFr
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """A session setting that is otherwise left at its default."""
+    """A session setting for the length of a block."""
+    earlier = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.unset(key)
+        if earlier is not None:
+            spark.conf.set(key, earlier)
 
 
 class Stop(Exception):
@@ -100,6 +103,20 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(table: DataFrame) -> int:
+    """The rows that all shuffles write when a table is computed."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with setting(table.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        fresh = table.select("*")
+        fresh.collect()
+        return written(fresh._jdf.queryExecution().executedPlan())
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Sorted by the exact columns first, so that floating-point error hardly affects the order."""
     columns = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))

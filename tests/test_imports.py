@@ -88,6 +88,7 @@ def test_features_are_validated(spark):
         "rejected": [
             *(None, "", "null", "7", f"[{good}]", good.replace('"', "'")),
             *(good[:-1], f"{good} x", f"{good}}}", good + good, f'{good},"more":1'),
+            *(bare % "" + ending for ending in ('],"x":[', '],"complete":true}', ',"x":1')),
             *(line([closed], objectid=value) for value in (None, "1", 1.5, 2**64, True)),
             *(bare % f', "geometry": {value}' for value in ("5", "{}", "[]", '""')),
             *map(line, (None, [], [[]], [closed[1:]], [closed[:3] + [[2, 2]]], [closed, []])),

@@ -1,18 +1,34 @@
 """Deliveries in any order, twice, or stopped halfway must end in the same tables."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from isobeat.incremental.boundaries import apply_boundary_revisions
-from isobeat.incremental.deliveries import DELIVERIES
+from isobeat.incremental.deliveries import DELIVERIES, ChangedDelivery, split_at
 from isobeat.incremental.facts import incremental_fact_load
 from isobeat.incremental.revisions import merge_latest_outcomes, merge_weather_revisions
 from isobeat.operators.keys import require_primary_key
 from isobeat.plans.cleanse_stage import clean_incidents
+from isobeat.plans.dimension_stage import dim_crime_type, dim_weather
+from isobeat.plans.mart_stage import publish_marts
 from isobeat.quality.keys import report_foreign_keys
 from isobeat.storage.files import Location
 from isobeat.warehouse.model import Warehouse
 from tests.support import Expected, Stop, assert_same_rows, rows_of, stop_before
-from tests.toy_country import incident, toy_tables, write_tables
+from tests.toy_country import (
+    feature,
+    incident,
+    reading,
+    small_country,
+    toy_tables,
+    write_file,
+    write_tables,
+)
+
+
+def new_year(year):
+    return datetime(year, 1, 1, tzinfo=UTC)
 
 
 @pytest.mark.parametrize("merge", [merge_latest_outcomes, merge_weather_revisions])
@@ -67,3 +83,52 @@ def test_applying_boundary_revisions_again_changes_nothing(spark, toy_dir, tmp_p
     changes = [set(row.areas_before) ^ set(row.areas_after) for row in moved]
     assert all(changes)
     assert sum(map(len, changes)) == sum(area.gained + area.lost for area in report) > 0
+
+
+def test_a_second_revision_file_keeps_the_changes_of_the_first(spark, tmp_path):
+    job = (spark, write_tables(tmp_path, toy_tables()), str(tmp_path / "out"))
+    apply_boundary_revisions(*job)
+    write_file(tmp_path, "boundary_revisions", [{"line_no": 1, "feature_text": feature(1, None)}])
+    apply_boundary_revisions(*job)
+    revised = Warehouse(*job).table("core", "revised_boundaries").read()
+    assert [row[0] for row in rows_of(revised)] == [2, 3, 4, 5, 6, 8, 9, 10, 327, 392]
+
+
+@pytest.mark.parametrize("later_jobs", [[], [publish_marts]], ids=["facts kept", "facts rebuilt"])
+def test_facts_keep_their_meaning_when_dimensions_are_renumbered(spark, tmp_path, later_jobs):
+    incidents = [incident()] * 5 + [incident(crime_type="Arson", received_at=new_year(2016))]
+    incidents.append(incident(crime_type="Drugs", received_at=new_year(2017)))
+    data_dir = small_country(tmp_path, incidents, [reading("a", -0.5, 51.5)])
+    job = (spark, data_dir, str(tmp_path / "renumbered"))
+    incremental_fact_load(*job, deliveries=DELIVERIES[:2])
+    publish_marts(*job)
+    write_file(data_dir, "station_readings", [reading("a", -0.5, 51.5, mm=1, tmax="30")], "earlier")
+    dim_crime_type(*job)
+    dim_weather(*job)
+    assert not Warehouse(*job).is_current("fact_incident")
+    for later_job in later_jobs:
+        later_job(*job)
+
+    counts = rows_of(incremental_fact_load(*job), "crime_type", "crime_count", "first_delivery")
+    assert counts == [("arson", 1, 2), ("burglary", 5, 1), ("drugs", 1, 3)]
+    assert Warehouse(*job).is_current("fact_incident")
+    by_name = spark.table("renumbered_mart.monthly_exploration")
+    wanted = [("Arson", 1, 6.0), ("Burglary", 5, 6.0), ("Drugs", 1, 6.0)]
+    assert rows_of(by_name, "crime_type", "crime_count", "average_temp") == wanted
+
+
+def test_rows_that_arrive_after_an_open_delivery_are_not_skipped(spark, tmp_path):
+    incidents = [incident(crime_ref=f"r{number}") for number in range(2000)]
+    job = (spark, small_country(tmp_path, incidents, []), str(tmp_path / "out"))
+    merge_latest_outcomes(*job)
+    late = incident(crime_ref="r7", last_outcome_category="Closed", received_at=new_year(2020))
+    write_file(tmp_path, "street_crimes", [late], "late")
+    with pytest.raises(ChangedDelivery, match="delivery 3 was loaded with 0 rows and now has 1"):
+        merge_latest_outcomes(*job)
+
+    deliveries = split_at(*map(new_year, (2016, 2017, 2019)))
+    merged = merge_latest_outcomes(*job, deliveries=deliveries)
+    assert merged.count() == 2000
+    assert rows_of(merged.where("row_count > 1"), "crime_ref", "outcome") == [("r7", "Closed")]
+    written = Warehouse(*job).table("core", "latest_outcomes").read(deliveries[-1].load)
+    assert written.count() == 1

@@ -11,7 +11,7 @@ from isobeat.operators.keys import KeyViolation, require_primary_key
 from isobeat.operators.upsert import upsert
 from isobeat.storage.catalog import create_namespace, register_table
 from isobeat.storage.files import Location
-from isobeat.storage.scratch import materialize, shared_folder
+from isobeat.storage.scratch import materialize, scratch_scope, shared_folder
 from isobeat.storage.table import Table
 from tests.support import plan_of, rows_of, table_of
 
@@ -88,6 +88,17 @@ def test_a_catalog_name_shows_the_edition_registered_last(spark, table, rows, tm
         assert rows_of(spark.table("storage_test.counts"), *stored.columns) == rows_of(stored)
 
 
+def test_small_appends_are_compacted_without_rewriting_a_large_part(spark, table, rows):
+    large = spark.range(100_000).selectExpr("2014 AS year", "int(id) AS id", "xxhash64(id) AS n")
+    first_files = set(table.append(large, "batch-0").inputFiles())
+    for number in range(1, 17):
+        table.append(rows((2015, number, 1)), f"batch-{number}")
+        table.compact()
+    edition = table.edition()
+    assert first_files < set(table.read().inputFiles()) and table.read().count() == 100_016
+    assert len(edition.folders) <= 8 and list(edition.loads) == ["batch-16"]
+
+
 def test_someone_elses_table_is_never_dropped(spark, tmp_path, rows):
     create_namespace(spark, "occupied", str(tmp_path / "theirs"))
     rows((2013, 1, 1)).write.saveAsTable("occupied.counts")
@@ -111,6 +122,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = Location(spark, materialize(spark.range(3)).inputFiles()[0])
+        assert inner.exists()
+    assert not inner.exists() and outer.count() == materialize(outer).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,15 +1,20 @@
 """Streams fed in shuffled batches, and stopped on the way, must end as if all came at once."""
 
 import random
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from isobeat.jobs import all_jobs
+from isobeat.plans.imports import unknown_lines
 from isobeat.storage.files import Location
+from isobeat.storage.scratch import materialize
+from isobeat.streaming.records import stream_outcome_changes, unknown_records
 from isobeat.streaming.runner import BATCH_SETTING
-from tests.support import Stop, assert_same_rows, setting, stop_before
-from tests.toy_country import toy_tables, write_file, write_tables
+from isobeat.warehouse.model import Warehouse
+from tests.support import Stop, assert_same_rows, rows_of, rows_shuffled, setting, stop_before
+from tests.toy_country import incident, toy_tables, write_file, write_tables
 
 STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
 
@@ -45,3 +50,31 @@ def test_a_stream_resumes_without_loss_or_repeats(name, spark, toy, tmp_path, mo
         run()
 
     assert_same_rows(run(), toy.table(name))
+
+
+def test_a_late_record_cancels_a_change_and_writes_nothing_else(spark, tmp_path):
+    def record(ref, day, outcome):
+        received_at = datetime(2015, 1, day, tzinfo=UTC)
+        return incident(crime_ref=f"r{ref}", last_outcome_category=outcome, received_at=received_at)
+
+    records = [record(ref, *step) for ref in range(500) for step in [(1, "a"), (2, "b")]]
+    job = (spark, write_tables(tmp_path, {"street_crimes": records}), str(tmp_path / "out"))
+    assert stream_outcome_changes(*job).count() == 500
+    write_file(tmp_path, "street_crimes", [record(7, 1, "b"), record(8, 3, "c")], "late")
+    changes = stream_outcome_changes(*job)
+
+    touched = changes.where("crime_ref IN ('r7', 'r8')").drop("changed_at")
+    assert rows_of(touched) == [("r8", 1, "a", "b"), ("r8", 2, "b", "c")] and changes.count() == 500
+    assert Warehouse(*job).table("stream", "outcome_changes").read("batch-1").count() == 4
+
+
+def test_a_tiny_batch_does_not_shuffle_the_stored_rows(spark):
+    def rows(*ids):
+        columns = "string(id) crime_ref", "2014 year", "1 month", "string(id div 9) file_name"
+        return materialize(spark.range(*ids).selectExpr(*columns, "id line_no"))
+
+    stored, batch = rows(50_000), rows(49_998, 50_001)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for new in (unknown_records(batch, stored), unknown_lines(batch, batch, stored)):
+            assert rows_of(new, "line_no") == [(50_000,)]
+            assert 0 < rows_shuffled(new) < 20

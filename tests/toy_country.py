@@ -79,6 +79,22 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def small_country(folder, incidents, readings, **more_tables):
+    """Areas 1, 2 (no population), 3 and 327 (excluded) in a row, and the toy calendar."""
+    ids = (1, 2, 3, 327)
+    tables = {
+        "street_crimes": incidents,
+        "station_readings": readings,
+        "station_feeds": [feed(name) for name in {row["feed"] for row in readings}],
+        "la_boundaries": [
+            boundary(key, f"Area {key}", [[box(x - 1, 51, x, 52)]]) for x, key in enumerate(ids)
+        ],
+        "area_population": [{"area_name": f"Area {n}", "persons": 100_000} for n in (1, 3, 327)],
+        "calendar_months": _lookups()["calendar_months"],
+    }
+    return write_tables(folder, tables | more_tables)
+
+
 def toy_tables():
     chance = random.Random(7)
     return {
