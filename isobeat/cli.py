@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from isobeat.incremental.deliveries import Delivery, split_at
+from isobeat.incremental.refresh import Change
 from isobeat.jobs import Job, all_jobs
 from isobeat.session import build_session
 
@@ -46,6 +47,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.name == "deliveries":
             about = "the UTC instants, separated by commas, at which each delivery so far ends"
             command.add_argument(flag, type=_deliveries, default=default, help=about)
+        elif parameter.name == "changes":
+            about = "each as EDITION=PART+PART; a part is START/END in UTC, files or boundaries"
+            command.add_argument(flag, type=_change, nargs="+", default=default, help=about)
         elif default is parameter.empty:
             command.add_argument(flag, required=True)
         elif isinstance(default, tuple):
@@ -57,5 +61,21 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 def _deliveries(text: str) -> Sequence[Delivery]:
     """The deliveries up to the last instant. What has come since is left for a later run."""
-    instants = map(datetime.fromisoformat, text.split(","))
-    return split_at(*(instant.replace(tzinfo=instant.tzinfo or UTC) for instant in instants))[:-1]
+    return split_at(*map(_instant, text.split(",")))[:-1]
+
+
+def _change(text: str) -> Change:
+    """A change such as ``2=2016-01-01/2016-02-01+files``. A span may leave either side empty."""
+    edition, listed = text.split("=")
+    parts = listed.split("+")
+    spans = [part for part in parts if part not in ("files", "boundaries")]
+    delivery = None
+    if spans:
+        start, end = (_instant(side) if side else None for side in "+".join(spans).split("/"))
+        delivery = Delivery(int(edition), start, end)
+    return Change(int(edition), delivery, "files" in parts, "boundaries" in parts)
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant.replace(tzinfo=instant.tzinfo or UTC)
