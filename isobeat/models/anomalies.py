@@ -1,12 +1,16 @@
 """Crime beyond expectation: around floods, and wherever else it flares up."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import square
 from isobeat.functions.sphere import POSITION
-from isobeat.models.expectation import expected_counts
-from isobeat.operators.proximity import join_within
+from isobeat.kernels.spans import SPAN_SCHEMA, strongest_spans
+from isobeat.models.expectation import delivered_months, expected_counts
+from isobeat.operators.proximity import join_within, mark_maybe_within
 from isobeat.reports.floods import FLOOD_RADIUS_M, dated_floods
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.fact import AREA_MONTH
@@ -30,8 +34,10 @@ def flood_effect_estimate(
     A flood without a centre, a month or facts around it has nulls.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    counts = warehouse.fact_counts(*POSITION)
-    effects = estimate_effects(counts, warehouse.study_weather, dated_floods(warehouse), radius_m)
+    dated = dated_floods(warehouse)
+    counts = materialize(count_around(warehouse.facts("reported_by"), dated, radius_m))
+    delivered = delivered_months(counts, warehouse.study_weather)
+    effects = estimate_effects(counts, delivered, dated, radius_m)
     floods = warehouse.read("flood_events").select("flood_id", "location", "year", "month")
     return floods.join(effects, "flood_id", "left")
 
@@ -41,22 +47,30 @@ def emerging_hotspots(
     data_dir: str,
     output_dir: str | None = None,
     cells_per_degree: int = 16,
-    max_months: int = 6,
     false_alarm_rate: float = 0.05,
 ) -> DataFrame:
     """The places and spans of months with more crime than place, season and weather explain.
 
     A place is the part of a grid cell in one authority, and is given by the cell's centre. Every
-    span of up to ``max_months`` is tested, and of spans that overlap the strongest is reported.
+    span of months is tested. The strongest is reported, then the strongest beside it, and so on.
+    ``expected_count`` is what the place's other months lead one to expect in the span.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     centre = {
         axis: (F.floor(F.col(axis) * cells_per_degree) + 0.5) / cells_per_degree
         for axis in POSITION
     }
-    counts = warehouse.fact_counts(**centre)
-    expected = expected_counts(counts, warehouse.study_weather)
-    return scan_spans(counts, expected, max_months, false_alarm_rate)
+    counts = warehouse.fact_counts("reported_by", **centre)
+    expected = expected_counts(counts, delivered_months(counts, warehouse.study_weather))
+    return scan_spans(counts, expected, false_alarm_rate)
+
+
+def count_around(facts: DataFrame, floods: DataFrame, radius_m: float) -> DataFrame:
+    """The facts per area, month and force. Only those near a flood keep their position."""
+    position = (F.when(F.col("is_near"), F.col(axis)).alias(axis) for axis in POSITION)
+    marked = mark_maybe_within(facts, floods, radius_m, "is_near")
+    groups = marked.groupBy(*AREA_MONTH, "reported_by", *position)
+    return groups.agg(F.count("*").alias("crime_count"))
 
 
 def estimate_effects(
@@ -108,9 +122,7 @@ def estimate_effects(
     )
 
 
-def scan_spans(
-    counts: DataFrame, expected: DataFrame, max_months: int, false_alarm_rate: float
-) -> DataFrame:
+def scan_spans(counts: DataFrame, expected: DataFrame, false_alarm_rate: float) -> DataFrame:
     """The spans in which a place has a significantly large part of all its incidents.
 
     The ``score`` is the log likelihood ratio of a scan statistic (Kulldorff, 1997). For Poisson
@@ -119,56 +131,31 @@ def scan_spans(
     counts vary more than that, and the threshold rises by the same factor.
     """
     place = Window.partitionBy(*_PLACE)
-    places = counts.select(*_PLACE).distinct()
-    tests = places.agg(F.count("*")).scalar() * expected.agg(F.count_distinct("date_id")).scalar()
-    threshold = F.log(tests * (max_months / false_alarm_rate))
-
-    total = F.sum("crime_count").over(place)
+    counts = counts.groupBy(*_PLACE, "date_id").agg(F.sum("crime_count").alias("observed"))
     month_share = F.col("expected") / F.sum("expected").over(place)
-    months = (
-        places.join(expected, "boundary_id")
+    month = F.struct("date_id", "observed", "expected")
+    series = materialize(
+        counts.select(*_PLACE)
+        .distinct()
+        .join(expected, "boundary_id")
         .join(counts, [*AREA_MONTH, *POSITION], "left")
-        .withColumns({"total": total, "expected": total * month_share})
-    )
-
-    squares = F.sum(square(F.zeroifnull("crime_count") - F.col("expected")))
-    dispersion = months.agg(F.greatest(squares / F.sum("expected"), F.lit(1.0))).scalar()
-
-    def span(length: int) -> Column:
-        frame = place.orderBy("date_id").rangeBetween(1 - length, 0)
-        return F.struct(
-            (F.col("date_id") + (1 - length)).alias("first_date_id"),
-            F.col("date_id").alias("last_date_id"),
-            F.sum("crime_count").over(frame).alias("observed_count"),
-            F.sum("expected").over(frame).alias("expected_count"),
+        .fillna(0, "observed")
+        .withColumn("expected", F.sum("observed").over(place) * month_share)
+        .groupBy(*_PLACE)
+        .agg(
+            F.sort_array(F.collect_list(month)).alias("months"),
+            F.sum(square(F.col("observed") - F.col("expected"))).alias("squares"),
+            F.sum("expected").alias("total"),
         )
-
-    inside, usual = F.col("observed_count"), F.col("expected_count")
-    score = _deviance(inside, usual) + _deviance(F.col("total") - inside, F.col("total") - usual)
-    alarms = (
-        months.withColumn("spans", F.array(*map(span, range(1, max_months + 1))))
-        .where(F.isnotnull("crime_count"))
-        .select(*_PLACE, "total", F.inline("spans"))
-        .where(inside > usual)
-        .withColumns({"rate_ratio": inside / usual, "score": score})
-        .where(F.col("score") >= threshold * dispersion)
-        .drop("total")
     )
-    return _strongest_of_overlapping(alarms)
-
-
-def _deviance(observed: Column, expected: Column) -> Column:
-    return F.zeroifnull(observed * F.log(F.try_divide(observed, expected)))
+    span_count = F.size("months").cast("long") * (F.size("months") + 1) / 2
+    tests, dispersion = series.agg(F.sum(span_count), F.sum("squares") / F.sum("total")).first()
+    threshold = math.log((tests or 1) / false_alarm_rate) * max(dispersion or 1, 1)
 
+    @F.arrow_udf(SPAN_SCHEMA)
+    def alarms(months: pa.Array) -> pa.Array:
+        return strongest_spans(months, threshold)
 
-def _strongest_of_overlapping(alarms: DataFrame) -> DataFrame:
-    own = F.struct("score", "first_date_id", "last_date_id")
-
-    def outdoes(other: Column) -> Column:
-        overlaps = (other["first_date_id"] <= F.col("last_date_id")) & (
-            other["last_date_id"] >= F.col("first_date_id")
-        )
-        return overlaps & (other > own)
-
-    rivalled = alarms.withColumn("rivals", F.collect_list(own).over(Window.partitionBy(*_PLACE)))
-    return rivalled.where(~F.exists("rivals", outdoes)).drop("rivals")
+    spans = series.withColumn("alarms", alarms("months")).select(*_PLACE, F.inline_outer("alarms"))
+    ratio = F.try_divide("observed_count", "expected_count")
+    return spans.where(F.isnotnull("score")).withColumn("rate_ratio", ratio)

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isobeat.operators.ranking import most_frequent
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.fact import AREA_MONTH
 
-# A month counts as undelivered if it has under a quarter of the area's mean, and the shortfall
-# is also three standard deviations of a Poisson count.
-SILENT_SHARE = 0.25
-SILENT_DEVIATIONS = 3
+# A force that usually has this many facts a month has none by chance once in 8,000 months.
+SILENT_IF_USUALLY = 9
 
 # Areas are compared with those whose usual count lies within the same power of this.
 PEER_RATIO = 10.0
@@ -18,10 +17,31 @@ PEER_RATIO = 10.0
 PRIOR_INCIDENTS = 100.0
 
 
+def delivered_months(counts: DataFrame, weather: DataFrame) -> DataFrame:
+    """The rows of ``weather`` but those in which the area's main force delivered nothing at all.
+
+    ``counts`` has the facts per area, month and ``reported_by``. How few facts an area itself has
+    in a month plays no part, because that may be the very effect that is being measured.
+    """
+    force, total = "reported_by", F.sum("crime_count").alias("crime_count")
+    counts = materialize(counts.groupBy(*AREA_MONTH, force).agg(total))
+    months = counts.groupBy(force, "date_id").agg(total)
+    busy = months.groupBy(force).agg(F.avg("crime_count").alias("usual"))
+    main_forces = (
+        counts.groupBy("boundary_id", force)
+        .agg(total)
+        .groupBy("boundary_id")
+        .agg(most_frequent(force, "crime_count").alias(force))
+        .join(busy.where(F.col("usual") >= SILENT_IF_USUALLY), force, "left_semi")
+    )
+    silent = weather.join(main_forces, "boundary_id").join(months, [force, "date_id"], "left_anti")
+    return weather.join(silent.select(*AREA_MONTH), AREA_MONTH, "left_anti")
+
+
 def expected_counts(
     counts: DataFrame, weather: DataFrame, held_out: DataFrame | None = None
 ) -> DataFrame:
-    """The ``expected`` facts of each area and month that has weather and was delivered.
+    """The ``expected`` facts of each area and month in ``weather``.
 
     The expectation is a product: the area's own mean; the month's factor among areas of similar
     size, which absorbs season, trend and the country's weather; and the effect of the area being
@@ -36,7 +56,7 @@ def expected_counts(
         marks = held_out.select(*AREA_MONTH).distinct().withColumn("is_held_out", F.lit(True))
         panel = panel.join(marks, AREA_MONTH, "left")
     panel = panel.fillna({"count": 0, "is_held_out": False})
-    panel = materialize(_with_usual_count(_delivered(panel)))
+    panel = materialize(_with_usual_count(panel))
 
     # One Newton step of a Poisson regression on the remaining warmth, whose effect is small.
     usual, warmth = F.col("usual"), F.col("warmth")
@@ -50,13 +70,6 @@ def _in_fit(column: str) -> Column:
     return F.when(~F.col("is_held_out"), F.col(column))
 
 
-def _delivered(panel: DataFrame) -> DataFrame:
-    count, mean = F.col("count"), F.col("mean")
-    is_silent = (count < SILENT_SHARE * mean) & (count < mean - SILENT_DEVIATIONS * F.sqrt(mean))
-    with_mean = panel.withColumn("mean", F.avg(count).over(Window.partitionBy("boundary_id")))
-    return with_mean.where(~is_silent)
-
-
 def _with_usual_count(panel: DataFrame) -> DataFrame:
     """Add the ``usual`` count, and the ``warmth`` beyond what the area and the month explain."""
     area, month = Window.partitionBy("boundary_id"), Window.partitionBy("date_id")

@@ -2,11 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import square
-from isobeat.operators.joins import listed_values
+from isobeat.operators.joins import broadcast_if_small
+from isobeat.operators.labels import key_members
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.model import Warehouse
 
@@ -30,40 +31,45 @@ def area_profile_clusters(
     profile to its cluster's centre; the centres replace ``model/profile_centres``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    profiles = materialize(crime_profiles(warehouse.monthly_counts))
+    types = number_types(warehouse.monthly_counts)
+    profiles = materialize(crime_profiles(warehouse.monthly_counts, types))
     shares = materialize(assign_clusters(profiles, clusters, seed)).select(
         "boundary_id", "crime_count", "cluster_no", F.inline("profile")
     )
-    centres = warehouse.table("model", "profile_centres").replace(
-        shares.groupBy("cluster_no", "crime_type").agg(F.avg("share").alias("mean_share"))
-    )
+    means = shares.groupBy("cluster_no", "crime_type_id").agg(F.avg("share").alias("mean_share"))
+    named = means.join(broadcast_if_small(types), "crime_type_id")
+    centres = warehouse.table("model", "profile_centres").replace(named)
     return (
-        shares.join(centres, ["cluster_no", "crime_type"])
+        shares.join(broadcast_if_small(centres), ["cluster_no", "crime_type_id"])
         .groupBy("boundary_id", "crime_count", "cluster_no")
         .agg(F.sqrt(F.sum(square(F.col("share") - F.col("mean_share")))).alias("distance"))
     )
 
 
-def crime_profiles(counts: DataFrame) -> DataFrame:
-    """Per area, its ``crime_count`` and its ``profile``: every type, in order, with its share."""
-    types = listed_values(counts, "crime_type")
+def number_types(counts: DataFrame) -> DataFrame:
+    """The crime types that occur, each with its place in a profile as ``crime_type_id``."""
+    return materialize(key_members(counts.select("crime_type").distinct(), "crime_type"))
+
+
+def crime_profiles(counts: DataFrame, types: DataFrame) -> DataFrame:
+    """Per area, its ``crime_count`` and its ``profile``: every type's number with its share."""
     areas = (
-        counts.groupBy("boundary_id", "crime_type")
+        counts.join(broadcast_if_small(types), "crime_type")
+        .groupBy("boundary_id", "crime_type_id")
         .agg(F.sum("crime_count").alias("count"))
         .groupBy("boundary_id")
         .agg(
             F.sum("count").alias("crime_count"),
-            F.map_from_entries(F.collect_list(F.struct("crime_type", "count"))).alias("by_type"),
+            F.map_from_entries(F.collect_list(F.struct("crime_type_id", "count"))).alias("by_type"),
         )
     )
-    profile = F.transform(
-        "types",
-        lambda kind: F.struct(
-            kind.alias("crime_type"),
-            (F.zeroifnull(F.try_element_at("by_type", kind)) / F.col("crime_count")).alias("share"),
-        ),
-    )
-    return areas.withColumn("types", types).withColumn("profile", profile).drop("by_type", "types")
+
+    def entry(number: Column) -> Column:
+        share = F.zeroifnull(F.try_element_at("by_type", number)) / F.col("crime_count")
+        return F.struct(number.alias("crime_type_id"), share.alias("share"))
+
+    profile = F.transform(F.sequence(F.lit(1), F.lit(types.count())), entry)
+    return areas.withColumn("profile", profile).drop("by_type")
 
 
 def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ from isobeat.functions.months import MAX_DAYS
 from isobeat.functions.numbers import clamp
 from isobeat.functions.sphere import POSITION
 from isobeat.models.scores import report_scores, rmse
-from isobeat.operators.joins import with_totals
+from isobeat.operators.joins import broadcast_if_small, with_totals
 from isobeat.storage.scratch import materialize
 from isobeat.warehouse.model import Warehouse
 
@@ -102,7 +102,10 @@ def _narrow(
     """
     total = _total(F.sum("_seconds"), F.count("_seconds")).alias("_group")
     groups = readings.groupBy(*keys).agg(total)
-    rows = rows.join(groups, keys) if keys else rows.withColumn("_group", groups.scalar())
+    if keys:
+        rows = rows.join(broadcast_if_small(materialize(groups)), keys)
+    else:
+        rows = rows.withColumn("_group", groups.scalar())
     seconds, count = (F.col("_group")[part] - F.col(own)[part] for part in ("sum", "count"))
     narrowed = F.when(count > 0, (seconds + prior * F.zeroifnull("_estimate")) / (count + prior))
     return rows.withColumn("_estimate", F.coalesce(narrowed, "_estimate")).drop("_group")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobeat.storage.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-MAX_LISTED_VALUES = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,22 +50,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, *keys: str, how: str = "in
 def with_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never puts a group in one task."""
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return join_null_safe(rows, groups, *keys)
+    return join_null_safe(rows, broadcast_if_small(materialize(groups)), *keys)
 
 
 def listed_values(rows: DataFrame, column: str) -> Column:
     """The sorted distinct values of a dimension's column, as an array that every row can see.
 
-    This is for months, areas or labels. The query fails if there are too many to hand out.
+    This is only for what does not grow with the incidents: months, areas and hand-made sheets.
     """
-    values = F.sort_array(F.collect_set(column))
-    refusal = F.raise_error(f"{column} has more than {MAX_LISTED_VALUES} values")
-    checked = F.when(F.array_size(values) <= MAX_LISTED_VALUES, values).otherwise(refusal)
-    return rows.agg(checked).scalar()
+    return rows.agg(F.sort_array(F.collect_set(column))).scalar()
 
 
 def repeat_for_each(rows: DataFrame, axis: DataFrame, column: str) -> DataFrame:
-    """Repeat each row for every distinct value on a report's axis, such as months or types.
+    """Repeat each row for every distinct value on a report's axis, which must not grow.
 
     This lays out the frame of a report that has to show zeros.
     """

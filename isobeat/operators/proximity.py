@@ -35,6 +35,18 @@ def with_cubes_in_reach(
     return rows
 
 
+def mark_maybe_within(
+    points: DataFrame, centres: DataFrame, radius_m: float, name: str
+) -> DataFrame:
+    """Every point once, with a flag that is set within ``radius_m`` of a centre and not far out."""
+    reach_m = radius_m + TIE_M
+    around = with_cubes_in_reach(centres, point(), reach_m, side_m=2 * reach_m)
+    cubes = around.select(*CUBE, F.lit(True).alias(name)).distinct()
+    filed = with_cube(points, point(), side_m=2 * reach_m)
+    marked = filed.join(broadcast_if_small(cubes, sized_like=centres), list(CUBE), "left")
+    return marked.drop(*CUBE).fillna(False, name)
+
+
 def join_within(
     points: DataFrame, centres: DataFrame, radius_m: float, on: Sequence[str] = ()
 ) -> DataFrame:

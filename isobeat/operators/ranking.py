@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import uniform_hash
-from isobeat.operators.joins import task_count
 
-MAX_QUANTILE_SHARDS = 1024
+QUANTILE_SHARDS = 256
 QUANTILE_STEPS = 1000
 
 
@@ -38,8 +37,7 @@ def weighted_percentiles(
     Each distinct row stands for ``weight`` rows. A group is dealt into shards, each shard is
     thinned to a thousand steps of equal weight, and only those steps are brought together.
     """
-    shards = min(task_count(rows.sparkSession), MAX_QUANTILE_SHARDS)
-    shard = F.pmod(F.xxhash64(*rows.columns), F.lit(shards)).alias("shard")
+    shard = F.pmod(F.xxhash64(*rows.columns), F.lit(QUANTILE_SHARDS)).alias("shard")
     through = _weight_share([key, "shard"], value)
     before = through - F.col("weight") / F.sum("weight").over(Window.partitionBy(key, "shard"))
     # A value that reaches into the next step, as a hot one does, is merged with no other.
@@ -80,7 +78,7 @@ def draw_per_group(
 
 def _weight_share(keys: Sequence[str], value: str) -> Column:
     """The share of a group's weight up to and including each row."""
-    group = Window.partitionBy(*keys).orderBy(value)
+    group = Window.partitionBy(*keys).orderBy(value, "weight")
     so_far = F.sum("weight").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return so_far / F.sum("weight").over(whole)

@@ -6,7 +6,7 @@ that to the closest edge. Bounds rule out most sites and edges, but never one th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import square
@@ -26,6 +26,7 @@ from isobeat.functions.sphere import (
 from isobeat.operators.edges import RING, explode_rings, with_edges
 from isobeat.operators.joins import broadcast_if_small, repeat_for_each, spread
 from isobeat.operators.proximity import CUBE, with_cube, with_cubes_in_reach
+from isobeat.storage.scratch import materialize
 
 EDGES_PER_STRETCH = 16
 
@@ -42,7 +43,8 @@ def candidate_sites(
 
     Sites are filed in cubes of several sizes. One site from each cube around a vertex of the
     shape shows how far away the closest can be at most, and the cubes within that reach then
-    give the candidates. So the work follows the local density of sites, not their total.
+    give the candidates. So the work follows the local density of sites, not their total. Both
+    joins are lookups in the shapes' cubes, so the filed sites are not shuffled.
     """
     sides, side = F.explode(F.lit(_CUBE_SIDES_M)), F.col("_side")
     cube = ["_side", *CUBE]
@@ -50,22 +52,26 @@ def candidate_sites(
     outlines = _enclose(shapes.select(key, vertices(F.col("shape")).alias("line")))
     filed = with_cube(sites.select(*by, *POSITION, sides.alias("_side")), point(), side)
 
-    samples = filed.groupBy(*cube, *by).agg(F.min(F.struct(*POSITION)).alias("sample"))
     probes = with_cubes_in_reach(outlines.withColumn("_side", sides), anchor, side / 2, side)
+    probes = broadcast_if_small(probes, sized_like=shapes)
+    samples = (
+        filed.join(probes, cube, "left_semi")
+        .groupBy(*cube, *by)
+        .agg(F.min(F.struct(*POSITION)).alias("sample"))
+    )
     to_sample = distance_m(anchor, point("sample.longitude", "sample.latitude"))
     beyond_centre = to_sample + F.col("slack_m") + F.col("radius_m")
-    reaches = (
-        samples.join(broadcast_if_small(probes, sized_like=shapes), cube)
-        .groupBy(key, *centre, *by)
-        .agg(F.min(beyond_centre).alias("reach_m"))
-    )
+    reaches = samples.join(probes, cube).groupBy(key, *centre, *by)
+    reaches = reaches.agg(F.min(beyond_centre).alias("reach_m"))
 
     reach = F.col("reach_m")
     fitting_side = F.array_min(F.filter(F.lit(_CUBE_SIDES_M), lambda size: size >= reach))
     sized = reaches.withColumn("_side", F.coalesce(fitting_side, F.lit(_CUBE_SIDES_M[-1])))
     searched = with_cubes_in_reach(sized, centre, reach, side)
-    # Without groups there are at most 27 cubes per shape; with them the size is not known.
-    if not by:
+    # Without groups there are at most 27 cubes per shape; with them the size has to be measured.
+    if by:
+        searched = broadcast_if_small(materialize(searched))
+    else:
         searched = broadcast_if_small(searched, sized_like=shapes)
     pairs = filed.join(searched, [*cube, *by]).where(distance_m(centre, point()) <= reach)
     return pairs.select(key, *POSITION).distinct() if by else pairs.select(key, *POSITION)
@@ -105,19 +111,24 @@ def _measure(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """
     pair, stretch = ["_shard", key, *POSITION], [key, *RING, "first_vertex"]
     site, stretches = point(), _stretches(shapes, key)
-    ends = _vector("centre", point("centre_lon", "centre_lat"))
-    ends |= _vector("anchor", point("anchor_lon", "anchor_lat"))
-    enclosed = broadcast_if_small(_enclose(stretches).withColumns(ends), sized_like=shapes)
+    centre, anchor = (_vector(point(f"{end}_lon", f"{end}_lat")) for end in ("centre", "anchor"))
+    reach = ["radius_m", "slack_m", "min_lat", "max_lat"]
+    bound = F.struct(*stretch[1:], centre.alias("centre"), anchor.alias("anchor"), *reach)
+    enclosed = _enclose(stretches).groupBy(key).agg(F.collect_list(bound).alias("bounds"))
+
+    def at_most(bound: Column) -> Column:
+        return _chord_m(F.col("site"), bound["anchor"]) + bound["slack_m"]
+
+    def is_needed(bound: Column) -> Column:
+        at_least = _chord_m(F.col("site"), bound["centre"]) - bound["radius_m"]
+        return site.lat.between(bound["min_lat"], bound["max_lat"]) | (at_least <= F.col("best"))
 
-    at_least = _chord_m("site", "centre") - F.col("radius_m")
-    at_most = _chord_m("site", "anchor") + F.col("slack_m")
-    meets_ray = site.lat.between(F.col("min_lat"), F.col("max_lat"))
+    # Generators keep Spark from computing the site and the best bound again for every stretch.
     needed = (
-        pairs.withColumns(_vector("site", site))
-        .join(enclosed, key)
-        .withColumn("at_least", F.when(meets_ray, 0.0).otherwise(at_least))
-        .withColumn("best", F.min(at_most).over(Window.partitionBy(*pair)))
-        .where("at_least <= best")
+        pairs.withColumn("site", F.explode(F.array(_vector(site))))
+        .join(broadcast_if_small(enclosed, sized_like=shapes), key)
+        .withColumn("best", F.explode(F.array(F.array_min(F.transform("bounds", at_most)))))
+        .select(*pair, F.inline(F.filter("bounds", is_needed)))
         .join(broadcast_if_small(stretches, sized_like=shapes), stretch)
     )
 
@@ -144,14 +155,13 @@ def _measure(pairs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     return measured.drop("_shard")
 
 
-def _vector(name: str, position: Point) -> dict[str, Column]:
-    return {f"{name}_{axis}": value for axis, value in zip("xyz", unit_vector(position))}
+def _vector(position: Point) -> Column:
+    return F.struct(*(value.alias(axis) for axis, value in zip("xyz", unit_vector(position))))
 
 
-def _chord_m(a: str, b: str) -> Column:
+def _chord_m(a: Column, b: Column) -> Column:
     """The straight distance between two unit vectors, which orders places as the arc does."""
-    squares = (square(F.col(f"{a}_{axis}") - F.col(f"{b}_{axis}")) for axis in "xyz")
-    return F.sqrt(sum(squares)) * EARTH_RADIUS_M
+    return F.sqrt(sum(square(a[axis] - b[axis]) for axis in "xyz")) * EARTH_RADIUS_M
 
 
 def _stretches(shapes: DataFrame, key: str) -> DataFrame:

@@ -11,19 +11,16 @@ from isobeat.kernels.graphs import blend_until_settled
 from isobeat.storage.scratch import materialize
 
 MAX_ERROR = 1e-11
-LINKS_PER_TASK = 2_000_000
 
 
-def smooth_over_links(
-    values: DataFrame, links: DataFrame, own_weight: float, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def smooth_over_links(values: DataFrame, links: DataFrame, own_weight: float) -> DataFrame:
     """Add ``neighbour_count`` and ``smoothed`` to rows of ``layer``, ``node`` and ``value``.
 
     ``links`` pairs each ``node`` with a ``neighbour``. Every layer is smoothed by itself, over the
     nodes that have a value in it. A node without neighbours keeps its value.
 
-    Each sweep shrinks the error by a known factor, so their number is fixed in advance. Layers of
-    checked size are swept within one task each; larger ones take a join per sweep.
+    Each sweep shrinks the error by a known factor, so their number is fixed in advance. A layer is
+    swept within one task, which suits a graph of fixed size such as that of neighbouring areas.
     """
     if not 0 < own_weight < 1:
         raise ValueError("own_weight must lie between 0 and 1")
@@ -33,34 +30,11 @@ def smooth_over_links(
         .groupBy("layer", "node", "value")
         .agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
     )
-    layers = nodes.groupBy("layer").agg(
-        F.sum(F.array_size("neighbours") + 1).alias("size"),
-        (F.max("value") - F.min("value")).alias("span"),
-    )
-    size, span = (figure or 0 for figure in layers.agg(F.max("size"), F.max("span")).first())
+    span = nodes.agg(F.max("value") - F.min("value")).first()[0] or 0
     sweeps = math.ceil(math.log(MAX_ERROR / max(span, MAX_ERROR), 1 - own_weight))
-
-    if size <= links_per_task:
-        settled = nodes.groupBy("layer").applyInArrow(
-            lambda layer: blend_until_settled(layer, own_weight, sweeps),
-            StructType(list(nodes.schema)).add("smoothed", DoubleType()),
-        )
-    else:
-        settled = nodes.withColumn("smoothed", F.col("value"))
-        for _ in range(sweeps):
-            settled = materialize(_sweep(settled, own_weight))
+    settled = nodes.groupBy("layer").applyInArrow(
+        lambda layer: blend_until_settled(layer, own_weight, sweeps),
+        StructType(list(nodes.schema)).add("smoothed", DoubleType()),
+    )
     neighbour_count = F.array_size("neighbours").cast("long").alias("neighbour_count")
     return settled.select("layer", "node", "value", neighbour_count, "smoothed")
-
-
-def _sweep(nodes: DataFrame, own_weight: float) -> DataFrame:
-    offered = nodes.select("layer", F.col("node").alias("neighbour"), "smoothed")
-    around = (
-        nodes.select("layer", "node", F.explode("neighbours").alias("neighbour"))
-        .join(offered, ["layer", "neighbour"])
-        .groupBy("layer", "node")
-        .agg(F.avg("smoothed").alias("around"))
-    )
-    blend = own_weight * F.col("value") + (1 - own_weight) * F.col("around")
-    blended = nodes.join(around, ["layer", "node"], "left")
-    return blended.withColumn("smoothed", F.coalesce(blend, "value")).drop("around")

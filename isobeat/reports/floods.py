@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.functions.sphere import POSITION
+from isobeat.operators.joins import keep_matching
 from isobeat.operators.proximity import join_within
 from isobeat.warehouse.cleanse import located, with_date_id
 from isobeat.warehouse.model import Warehouse
@@ -26,7 +27,11 @@ def incidents_near_floods(
     """The facts within a radius of each flood, in the month of the flood's typed ``date_id``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     floods = located(warehouse.read("flood_events"), "flood_id", "date_id")
-    near = join_within(warehouse.facts("crime_type"), floods, radius_m, on=["date_id"])
+    months = keep_matching(warehouse.read("dim_date"), floods, "date_id")
+    years, dates = months.agg(F.collect_set("year"), F.collect_set("date_id")).first()
+    period = F.col("year").isin(years) & F.col("date_id").isin(dates)
+    facts = warehouse.facts("crime_type", period=period)
+    near = join_within(facts, floods, radius_m, on=["date_id"])
     return near.select("flood_id", "boundary_id", *POSITION, "crime_type", "distance_m")
 
 

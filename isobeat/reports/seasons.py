@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobeat.functions.statistics import correlation, weighted_mean
-from isobeat.operators.joins import repeat_for_each
+from isobeat.operators.joins import broadcast_if_small, repeat_for_each
 from isobeat.operators.sequences import months_away
+from isobeat.storage.scratch import materialize
 from isobeat.warehouse.cleanse import with_date_id
 from isobeat.warehouse.dimensions import describe_crime_types
 from isobeat.warehouse.fact import AREA_MONTH
@@ -99,14 +100,14 @@ def temperature_band_rates(
     months = warehouse.study_weather.join(inhabited, "boundary_id").select(
         *AREA_MONTH, "population", band_start.cast("int").alias("band_start")
     )
-    exposure = months.groupBy("band_start").agg(
-        F.count("*").alias("area_months"), F.sum("population").alias("person_months")
-    )
+    sizes = F.count("*").alias("area_months"), F.sum("population").alias("person_months")
+    exposure = materialize(months.groupBy("band_start").agg(*sizes))
     band_type = ["band_start", "crime_type"]
     total = F.sum("crime_count").alias("crime_count")
     crimes = counts.join(months, AREA_MONTH).groupBy(*band_type).agg(total)
     return (
-        repeat_for_each(exposure, counts, "crime_type")
+        repeat_for_each(counts.select("crime_type").distinct(), exposure, "band_start")
+        .join(broadcast_if_small(exposure), "band_start")
         .join(crimes, band_type, "left")
         .fillna(0, "crime_count")
         .withColumn("rate_per_100k", 1e5 * F.col("crime_count") / F.col("person_months"))

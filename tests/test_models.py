@@ -5,10 +5,12 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from isobeat.kernels.spans import strongest_spans
 from isobeat.models import anomalies, forecast, outcomes, profiles, sunshine, weather_effects
-from isobeat.models.expectation import expected_counts
+from isobeat.models.expectation import delivered_months, expected_counts
 from isobeat.reports.floods import dated_floods
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.weather import FACTORS
@@ -17,6 +19,7 @@ from tests.support import rows_of, table_of
 
 AREA_TYPE = ["boundary_id", "crime_type"]
 COUNTS = "boundary_id long, longitude double, latitude double, date_id int, crime_count long"
+FLOODS = "flood_id long, date_id int, longitude double, latitude double"
 
 
 def stored_scores(built, model):
@@ -157,7 +160,8 @@ def test_every_area_is_in_the_cluster_with_the_nearest_centre(built, sample):
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     rows = [(1, "a", 1), (2, "b", 2), (3, "a", 7), (4, "b", 1)]
     counts = table_of(spark, rows, "boundary_id long, crime_type string, crime_count long")
-    assigned = profiles.assign_clusters(profiles.crime_profiles(counts), clusters=4, seed=0)
+    shares = profiles.crime_profiles(counts, profiles.number_types(counts))
+    assigned = profiles.assign_clusters(shares, clusters=4, seed=0)
     assert rows_of(assigned, "boundary_id", "cluster_no") == [(1, 1), (2, 2), (3, 1), (4, 2)]
 
 
@@ -173,6 +177,8 @@ def test_imputed_sunshine_beats_the_mean_of_the_calendar_month(built, sample):
     errors = [rmse(guess - found.observed_sun) for guess in (found.predicted_sun, usual)]
     assert errors[0] < 0.8 * errors[1] and (found.predicted_sun >= 0).all()
     assert stored_scores(built, "filled_sunshine") == pytest.approx(errors)
+    estimates = Warehouse(*built).table("model", "filled_sunshine").read().where("is_estimate")
+    assert rows_of(estimates, *key) == observed.index[observed.isna()].tolist()
 
 
 @pytest.mark.parametrize("own_sun", [100.0, -5.0, 1e300])
@@ -192,10 +198,9 @@ def usual_count(area, month, temperature):
     return (10 + area) * math.exp(0.04 * temperature) * (1.5 if month == 20 else 1)
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
-    """Seasonal counts at two places in each of 30 areas, with a national surge in month 20, an
-    area that delivers nothing for a year, and one place where crime triples in months 20 to 22."""
+def plant(spark, area_hit, months, factor, latitudes=(50.0,)):
+    """Seasonal counts at two places in each of 30 areas, with a national surge in month 20, a
+    force that delivers nothing for a year, and an area where crime changes by ``factor``."""
     chance = np.random.default_rng(1)
     counts, weather = [], []
     for area, month in product(range(30), range(1, 49)):
@@ -203,22 +208,66 @@ def planted(spark):
         weather.append((area, month, temperature))
         for lat in (50.0, 50.5):
             mean = usual_count(area, month, temperature)
-            mean *= 3 if (area, lat) == (7, 50.0) and 20 <= month <= 22 else 1
+            mean *= factor if area == area_hit and lat in latitudes and month in months else 1
             if (count := chance.poisson(mean)) and not (area == 9 and month <= 12):
-                counts.append((area, float(area), lat, month, count))
-    weather_columns = "boundary_id long, date_id int, average_temp double"
-    return table_of(spark, counts, COUNTS), table_of(spark, weather, weather_columns)
+                counts.append((area, float(area), lat, month, count, "Lax" if area == 9 else "A"))
+    counts = table_of(spark, counts, f"{COUNTS}, reported_by string")
+    weather = table_of(spark, weather, "boundary_id long, date_id int, average_temp double")
+    return counts, delivered_months(counts, weather)
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    return plant(spark, 7, range(20, 23), 3)
+
+
+def test_only_a_silent_forces_months_count_as_undelivered(planted):
+    missing = set(product(range(30), range(1, 49))) - {row[:2] for row in rows_of(planted[1])}
+    assert missing == {(9, month) for month in range(1, 13)}
 
 
 def test_the_scan_finds_the_planted_rise_and_nothing_else(planted):
     counts, weather = planted
-    (alarm,) = anomalies.scan_spans(counts, expected_counts(counts, weather), 6, 0.05).collect()
+    (alarm,) = anomalies.scan_spans(counts, expected_counts(counts, weather), 0.05).collect()
     assert alarm[:5] == (7, 7.0, 50.0, 20, 22)
 
 
+def test_a_long_rise_comes_back_whole(spark):
+    counts, weather = plant(spark, 7, range(20, 34), 3)
+    (alarm,) = anomalies.scan_spans(counts, expected_counts(counts, weather), 0.05).collect()
+    assert alarm[:5] == (7, 7.0, 50.0, 20, 33)
+    assert alarm.rate_ratio == pytest.approx(3, rel=0.1)
+
+
+def test_a_span_over_two_rises_hides_neither():
+    observed = [10] * 20 + [90] + [10] * 4 + [45] + [10] * 20
+    months = [
+        {"date_id": date, "observed": count, "expected": np.mean(observed)}
+        for date, count in enumerate(observed)
+    ]
+    (spans,) = strongest_spans(pa.array([months]), threshold=10).to_pylist()
+    assert [(span["first_date_id"], span["last_date_id"]) for span in spans] == [(20, 20), (25, 25)]
+
+
+def test_a_flood_that_nearly_stops_crime_gets_its_estimate(spark):
+    counts, weather = plant(spark, 29, [27], 0.15, latitudes=(50.0, 50.5))
+    floods = table_of(spark, [(1, 27, 29.0, 50.25)], FLOODS)
+    (effect,) = anomalies.estimate_effects(counts, weather, floods, 30_000.0).collect()
+    assert effect.rate_ratio == pytest.approx(0.15, abs=0.05)
+    assert effect.ratio_lower < 0.15 < effect.ratio_upper
+
+
+def test_only_facts_near_a_flood_are_counted_by_position(spark):
+    rows = [(1, 0.0, 50 + step / 100, 1, 1, "A") for step in [0, 4, *range(50, 90)]]
+    facts = table_of(spark, rows, f"{COUNTS}, reported_by string")
+    floods = table_of(spark, [(1, 1, 0.0, 50.0), (2, 1, 0.0, 50.001)], FLOODS)
+    counts = anomalies.count_around(facts, floods, 5000.0)
+    assert rows_of(counts, "latitude", "crime_count") == [(None, 40), (50.0, 1), (50.04, 1)]
+
+
 def test_a_floods_effect_is_told_apart_from_a_national_surge(spark, planted):
     rows = [(1, 20, 7.0, 50.0), (2, 20, 15.0, 50.0), (3, 20, 99.0, 0.0)]
-    floods = table_of(spark, rows, "flood_id long, date_id int, longitude double, latitude double")
+    floods = table_of(spark, rows, FLOODS)
     tripled, unmoved = sorted(anomalies.estimate_effects(*planted, floods, 5000.0).collect())
     temperatures = dict(rows_of(planted[1].where("date_id = 20"), "boundary_id", "average_temp"))
     for effect, area, ratio in [(tripled, 7, 3), (unmoved, 15, 1)]:

@@ -7,7 +7,6 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from isobeat.operators import keys, labels
@@ -74,6 +73,7 @@ def test_orphans_are_found_and_null_keys_are_none(spark):
     assert rows_of(keys.orphans(matches)) == [("a", 9, 2)]
     summary = keys.summarise_foreign_keys(matches, "key_column")
     assert rows_of(summary) == [("a", 4, 0, 2, 2), ("b", 4, 1, 0, 1)]
+    assert rows_of(keys.find_orphans(child, parents, ["b"])) == [("a", 9, 2), ("b", None, 1)]
     with pytest.raises(keys.KeyViolation, match="values of a point"):
         keys.require_foreign_keys(child, parents)
 
@@ -85,12 +85,6 @@ def test_totals_and_frames(spark):
     assert rows_of(repeat_for_each(spark.range(2), rows, "n")) == [(0, 1), (0, 2), (1, 1), (1, 2)]
 
 
-def test_an_axis_with_too_many_values_is_refused(spark, monkeypatch):
-    monkeypatch.setattr("isobeat.operators.joins.MAX_LISTED_VALUES", 2)
-    with pytest.raises(Py4JJavaError, match="n has more than 2 values"):
-        repeat_for_each(spark.range(2), spark.range(3).toDF("n"), "n").collect()
-
-
 def test_patches_follow_long_chains_across_all_tiles(spark):
     chance = random.Random(1)
     cells = {(step, step) for step in range(-4200, 300)} | {(23040, 11520), (-23040, 11520)}
@@ -101,8 +95,7 @@ def test_patches_follow_long_chains_across_all_tiles(spark):
     assert patches == brute_force.patches(cells)
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 0], ids=["within tasks", "by joins"])
-def test_smoothing_solves_its_equations(spark, links_per_task):
+def test_smoothing_solves_its_equations(spark):
     values = {1: {1: 10.0, 2: 0.0, 3: 4.0, 4: 7.0}, 2: {1: 1.0, 3: 2.0}}
     links = [(1, 2), (2, 1), (2, 3), (3, 2), (4, 5), (5, 4)]
     rows = [(layer, *item) for layer, own in values.items() for item in own.items()]
@@ -110,7 +103,6 @@ def test_smoothing_solves_its_equations(spark, links_per_task):
         table_of(spark, rows, "layer int, node long, value double"),
         table_of(spark, links, "node long, neighbour long"),
         own_weight=0.9,
-        links_per_task=links_per_task,
     )
     wanted = [brute_force.smoothed(values[layer], links, 0.9)[node] for layer, node, _ in rows]
     *_, neighbour_counts, smoothed = zip(*rows_of(found))
@@ -135,6 +127,9 @@ def test_weighted_percentiles_stay_within_their_rank_error(spark):
     for _, percentile, _, value in found:
         assert np.mean(values < value) <= percentile / 100 + 0.001
         assert np.mean(values <= value) >= percentile / 100 - 0.001
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        again = weighted_percentiles(table.repartition(3), "k", "value", "n", [1, 25, 50, 99, 100])
+        assert rows_of(again) == found
 
 
 def test_draws_follow_the_hypergeometric_distribution(spark):

@@ -121,6 +121,11 @@ def test_shape_distances(spark):
         assert distance == pytest.approx(brute_force.shape_distance_m(shapes[key], site), abs=1e-6)
 
 
+def test_stretches_are_pruned_without_a_window(spark):
+    measured = measure_all(table_of(spark, LATTICE, POINT), shape_table(spark, SHAPES), "id")
+    assert "Window" not in plan_of(measured)
+
+
 def closest_sites(spark, shapes, sites):
     table = shape_table(spark, shapes)
     candidates = candidate_sites(table, table_of(spark, sites, POINT), "id")

@@ -4,46 +4,25 @@ import json
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from isobeat import cli
 from isobeat.operators import joins
 from isobeat.operators.keys import KeyViolation
 from isobeat.plans.cleanse_stage import clean_incidents, cleanse_stage, flood_events
-from isobeat.plans.dimension_stage import dim_boundary
-from isobeat.plans.mart_stage import catalog_name, monthly_exploration, publish_marts
+from isobeat.plans.dimension_stage import dim_boundary, dimension_stage
+from isobeat.plans.fact_stage import fact_incident
+from isobeat.plans.mart_stage import monthly_exploration, publish_marts
 from isobeat.plans.rebuild import warehouse_rebuild
 from isobeat.quality.reconciliation import fact_loss_reasons
+from isobeat.reports.floods import incidents_near_floods
 from isobeat.sources.raw import InputError
 from isobeat.storage.files import Location
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.tables import TABLES
-from tests.support import Stop, assert_same_rows, plan_of, rows_of, stop_before
-from tests.toy_country import (
-    boundary,
-    box,
-    feed,
-    incident,
-    reading,
-    toy_tables,
-    write_file,
-    write_tables,
-)
-
-
-def small_country(folder, incidents, readings):
-    """Areas 1, 2 (no population), 3 and 327 (excluded) in a row, and the toy calendar."""
-    ids = (1, 2, 3, 327)
-    tables = {
-        "street_crimes": incidents,
-        "station_readings": readings,
-        "station_feeds": [feed(name) for name in {row["feed"] for row in readings}],
-        "la_boundaries": [
-            boundary(key, f"Area {key}", [[box(x - 1, 51, x, 52)]]) for x, key in enumerate(ids)
-        ],
-        "area_population": [{"area_name": f"Area {n}", "persons": 100_000} for n in (1, 3, 327)],
-        "calendar_months": toy_tables()["calendar_months"],
-    }
-    return write_tables(folder, tables)
+from tests.support import Stop, assert_same_rows, plan_of, rows_of, setting, stop_before
+from tests.toy_country import incident, reading, small_country, write_file, write_tables
 
 
 def test_from_incidents_to_a_gradient_by_hand(spark, tmp_path):
@@ -110,17 +89,62 @@ def test_tables_older_than_their_sources_are_not_used(spark, tmp_path):
     assert rows_of(spark.table("outdated_mart.monthly_exploration"), "crime_type") == both
 
 
+def test_facts_and_dimensions_stay_in_step_when_raw_rows_arrive(spark, tmp_path):
+    data_dir = small_country(tmp_path, [incident()], [reading("a", -0.5, 51.5)])
+    job, labels = (spark, data_dir, str(tmp_path / "in_step")), ("reported_by", "crime_type")
+    fact_incident(*job)
+    arson = incident(reported_by="New", crime_type="Arson")
+    write_file(data_dir, "street_crimes", [arson], "later")
+    assert rows_of(fact_incident(*job), *labels) == [("North Force", "Burglary")]
+    cleanse_stage(*job)
+    assert rows_of(fact_incident(*job), *labels) == [("New", "Arson"), ("North Force", "Burglary")]
+
+    warehouse = Warehouse(*job)
+    untyped = warehouse.read("fact_incident").withColumn("crime_type_id", F.lit(None).cast("int"))
+    with pytest.raises(KeyViolation, match="values of crime_type_id point"):
+        warehouse.enforce_keys("fact_incident", untyped)
+
+
+def test_catalog_names_follow_every_stage_of_their_own_warehouse(spark, tmp_path):
+    data_dir = small_country(tmp_path, [incident()], [reading("a", -0.5, 51.5)])
+    job = (spark, data_dir, str(tmp_path / "it's followed"))
+    warehouse_rebuild(*job)
+    write_file(data_dir, "street_crimes", [incident(crime_type="Arson")], "later")
+    clean_incidents(spark, data_dir, str(tmp_path / "namesake" / "it's followed"))
+
+    stages = {"clean_incidents": cleanse_stage, "dim_crime_type": dimension_stage}
+    for name, stage in (stages | {"fact_incident": fact_incident}).items():
+        assert spark.table(f"it_s_followed_core.{name}").count() == 1
+        stage(*job)
+        assert spark.table(f"it_s_followed_core.{name}").count() == 2
+    assert spark.table("it_s_followed_mart.monthly_exploration").count() == 2
+
+
+def test_the_fact_stage_scans_the_raw_incidents_twice(spark, toy_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "999"):
+        fact_incident(spark, toy_dir)
+    assert sum(plan.count("street_crimes.parquet") for plan in plans) == 2
+    assert sum(plan.count("core/clean_incidents/") for plan in plans) == 2
+
+
 @pytest.mark.parametrize("name", [name for name in TABLES if name != "fact_incident"])
 def test_a_rebuild_publishes_each_table_under_its_name(name, built, sample):
     warehouse, wanted = Warehouse(*built), sample.table(name)
-    published = warehouse.spark.table(catalog_name(warehouse, name))
+    published = warehouse.spark.table(warehouse.catalog_name(name))
     assert_same_rows(published.select(wanted.column_names), wanted)
 
 
 def test_shapes_are_published_with_the_tables_about_areas(built):
     warehouse = Warehouse(*built)
     for name in ("monthly_series", "weather_gradients", "gradients_with_density"):
-        mapped = warehouse.spark.table(f"{catalog_name(warehouse, name)}_map")
+        mapped = warehouse.spark.table(f"{warehouse.catalog_name(name)}_map")
         assert mapped.where("size(shape) > 0").count() == warehouse.read(name).count() > 0
 
 
@@ -129,6 +153,14 @@ def test_a_month_of_stored_facts_reads_one_partition(built):
     assert re.search(r"PartitionFilters: \[isnotnull\(year#\d+\), \(year#\d+ = 2014\)", plan)
 
 
+def test_only_the_flood_months_are_read_and_placed(built):
+    with setting(built[0], "spark.sql.maxMetadataStringLength", "999"):
+        stored, derived = (plan_of(incidents_near_floods(*job)) for job in (built, built[:2]))
+    assert re.search(r"PartitionFilters: \[year#\d+ IN .*PushedFilters: \[In\(date_id", stored)
+    below_the_grid_join = derived.split("[_cell_x", 1)[1]
+    assert re.search(r"Filter .*crime_month.* IN", below_the_grid_join)
+
+
 def test_many_incidents_become_facts_without_a_shuffle_or_python(built, monkeypatch):
     warehouse = Warehouse(*built)
     incident_bytes = joins.estimated_bytes(warehouse.read("clean_incidents"))
@@ -178,3 +210,10 @@ def test_the_command_line_loads_only_deliveries_that_have_ended():
     first, second = cli.build_parser().parse_args(arguments).deliveries
     assert (first.start, first.end, second.number) == (None, second.start, 2)
     assert second.end.isoformat() == "2016-02-01T00:00:00+00:00"
+
+
+def test_the_command_line_takes_changes():
+    arguments = ["warehouse_refresh", "raw", "--changes", "4=2018-01-01/+files", "5=boundaries"]
+    fourth, fifth = cli.build_parser().parse_args(arguments).changes
+    assert (fourth.delivery.start.year, fourth.delivery.end) == (2018, None)
+    assert fourth.incident_files and fifth.boundary_revisions and not fifth.delivery
