@@ -6,6 +6,7 @@ linear, so the layer is applied to the vectors first: scores and gradients are t
 one number per subword has to be averaged.
 """
 
+import json
 import string
 from collections.abc import Iterator
 
@@ -91,6 +92,18 @@ def fit(
     return {"subwords": subwords, "vectors": vectors * VECTOR_UNIT, "output": output, "bias": bias}
 
 
+def weights_to_json(weights: dict[str, np.ndarray]) -> str:
+    """Trained weights as text."""
+    return json.dumps({name: values.tolist() for name, values in weights.items()})
+
+
+def weights_from_json(text: str) -> dict[str, np.ndarray]:
+    """The inverse of ``weights_to_json``."""
+    weights = {name: np.array(values) for name, values in json.loads(text).items()}
+    vectors = weights["vectors"].reshape(-1, len(weights["output"]))
+    return weights | {"subwords": weights["subwords"].astype(np.int64), "vectors": vectors}
+
+
 class Scorer:
     """Gives texts their probability of class 1 under trained weights."""
 

@@ -1,6 +1,6 @@
 """Scores texts for toxicity with a subword-bag classifier that is trained from labelled rows."""
 
-import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import uniform_hash
 from isobeat.llm.distributed import per_worker
-from isobeat.llm.kernels.subwords import Scorer, fit
+from isobeat.llm.kernels.memory import small_pages
+from isobeat.llm.kernels.subwords import Scorer, fit, weights_from_json, weights_to_json
 from isobeat.llm.text import shingle_hashes, text_of
 from isobeat.operators.frames import stack
 from isobeat.operators.joins import spread_if_small
@@ -26,7 +27,7 @@ class Training:
     """How the classifier is fitted.
 
     ``max_rows_per_class`` and ``max_bytes`` bound the sample of whole texts that is brought to one
-    machine. ``max_subwords`` and ``dimensions`` bound the model, which is broadcast.
+    task. ``max_subwords`` and ``dimensions`` bound the model, which is broadcast.
     """
 
     max_rows_per_class: int = 5000
@@ -55,17 +56,12 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new JSON file."""
-        weights = {name: values.tolist() for name, values in self.weights.items()}
-        Location(spark, path).create_text(json.dumps(weights))
+        Location(spark, path).create_text(weights_to_json(self.weights))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         """Read a saved model."""
-        saved = json.loads(Location(spark, path).read_text())
-        weights = {name: np.array(values) for name, values in saved.items()}
-        weights["subwords"] = weights["subwords"].astype(np.int64)
-        weights["vectors"] = weights["vectors"].reshape(-1, len(weights["output"]))
-        return cls(weights)
+        return cls(weights_from_json(Location(spark, path).read_text()))
 
 
 def train_toxicity(
@@ -80,20 +76,24 @@ def train_toxicity(
     known = labels.where(label.isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
     known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     class_sizes = np.array(known.agg(*(F.count_if(F.col("label") == c) for c in (0, 1))).first())
-    sample = _draw_sample(docs, known, class_sizes, training)
-    sample_labels = sample["label"].to_numpy()
-    weights = fit(
-        sample["text"].combine_chunks(),
-        sample_labels,
-        training.dimensions,
-        training.max_subwords,
-        training.steps,
-        training.penalty,
-        training.seed,
-    )
-    # The classes were sampled at different rates, which moves nothing but the bias.
-    weights["bias"] += np.log((class_sizes + 1) / (np.bincount(sample_labels, minlength=2) + 1))
-    return ToxicityModel(weights)
+    settings = (training.dimensions, training.max_subwords, training.steps, training.penalty)
+    seed = training.seed
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        texts = pa.chunked_array([batch["text"].cast("string") for batch in batches], "string")
+        classes = pa.chunked_array([batch["label"] for batch in batches], "int32").to_numpy()
+        with small_pages():
+            weights = fit(texts, classes, *settings, seed)
+        # The classes were sampled at different rates, which moves nothing but the bias.
+        weights["bias"] += np.log((class_sizes + 1) / (np.bincount(classes, minlength=2) + 1))
+        yield pa.record_batch({"weights": [weights_to_json(weights)]})
+
+    sample = draw_sample(docs, known, class_sizes, training).repartition(1)
+    fitted = sample.sortWithinPartitions("place").mapInArrow(fit_sample, "weights string").collect()
+    # Spark may run no task for an empty sample.
+    (row,) = fitted or next(fit_sample(iter(()))).to_pylist()
+    return ToxicityModel(weights_from_json(row["weights"]))
 
 
 def score_toxicity(
@@ -110,10 +110,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.probability(docs.sparkSession) < threshold)
 
 
-def _draw_sample(
+def draw_sample(
     docs: DataFrame, known: DataFrame, class_sizes: np.ndarray, training: Training
-) -> pa.Table:
-    """A seeded sample of each class. Only the drawn ids' texts leave the scan."""
+) -> DataFrame:
+    """A seeded sample of each ``label`` in ``known``. Only the drawn ids' texts leave the scan."""
     most = training.max_rows_per_class
     draw = uniform_hash(F.lit(training.seed), "doc_id")
     drawn = stack(
@@ -140,4 +140,4 @@ def _draw_sample(
     )
     so_far = F.sum("bytes").over(Window.orderBy("place"))
     fitting = sizes.withColumn("bytes", so_far).where(F.col("bytes") <= training.max_bytes)
-    return examples.join(F.broadcast(fitting), "place", "left_semi").toArrow().sort_by("place")
+    return examples.join(F.broadcast(fitting), "place", "left_semi")
