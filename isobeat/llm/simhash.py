@@ -48,13 +48,16 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     groups = grouped.groupBy("group").agg(
         F.min(standing).alias("first"), F.count("*").alias("group_size")
     )
-    return look_up(grouped, materialize(groups), "group").select(
+    # Most rows are alone in their group, and need nothing looked up.
+    shared = materialize(groups.where(F.col("group_size") > 1))
+    first = F.coalesce("first", standing)
+    return look_up(grouped, shared, "group", how="left").select(
         "key",
         "doc_id",
         "fingerprint",
-        "group_size",
-        F.col("first.doc_id").alias("component_id"),
-        standing.eqNullSafe(F.col("first")).alias("kept"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        first["doc_id"].alias("component_id"),
+        standing.eqNullSafe(first).alias("kept"),
     )
 
 
