@@ -37,7 +37,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return restore_rows(docs, cut.select("key", F.col("shard").cast("int"), slot.alias("slot")))
 
 
-def in_shard_order(sharded: DataFrame, rows_per_run: int = 100_000) -> DataFrame:
+def in_shard_order(sharded: DataFrame, rows_per_run: int = 1000) -> DataFrame:
     """Lay out assigned rows in sorted runs of consecutive slots; a large shard spans tasks."""
     run = F.expr(f"slot div {rows_per_run}")
     return sharded.repartition("shard", run).sortWithinPartitions("shard", "slot")
