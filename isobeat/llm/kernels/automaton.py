@@ -12,7 +12,7 @@ import numpy as np
 
 END = 0
 ROOT = 0
-LANE_TOKENS = 256
+LANE_TOKENS = 32
 
 
 class Grams(NamedTuple):
@@ -82,6 +82,9 @@ class Automaton:
         waiting = np.arange(len(states))
         while len(waiting):
             wanted = states[waiting] * self.size + tokens[waiting]
+            # In sorted order, one search finds in the cache most of what the next one needs.
+            order = np.argsort(wanted)
+            waiting, wanted = waiting[order], wanted[order]
             arcs = np.searchsorted(self.arcs, wanted, "right") - 1
             found = self.arcs[arcs] == wanted
             moved, waiting = waiting[found], waiting[~found]

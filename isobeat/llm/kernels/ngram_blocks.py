@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from isobeat.llm.kernels.automaton import END, Automaton, Grams, Smoothing, count_grams
+from isobeat.llm.kernels.automaton import END, Automaton, Smoothing, count_grams
 from isobeat.llm.kernels.ragged import bounds_of, from_bytes, list_sums, to_bytes, to_lists
 from isobeat.llm.kernels.varints import pack, unpack
 from isobeat.llm.kernels.words import split_words, text_portions
@@ -129,7 +129,7 @@ def score_block(
     for length, grams in enumerate(block.levels, 1):
         totals = unpack(replies["counts"].filter(pc.equal(replies["length"], length)))
         grams.count[block.deal(length, shards[length - 1])[2]] = totals
-    unigrams: Grams = block.levels[0]
+    unigrams = block.levels[0]
     automaton = Automaton(block.levels, unigram_total, smoothing)
     bounds = bounds_of(block.lengths)
     base_weights = np.log10((unigrams.count + 1) / unigram_total)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobeat.llm.kernels.automaton import Smoothing
+from isobeat.llm.kernels.memory import small_pages
 from isobeat.llm.kernels.ngram_blocks import (
     BLOCK_SCHEMA,
     REPLY_SCHEMA,
@@ -62,7 +63,8 @@ def score_documents(
         replies = replies.unionByName(_corpus_counts(blocks, range(2, order + 1), shards[1]))
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return score_block(block, counts, shards, unigram_total, smoothing)
+        with small_pages():
+            return score_block(block, counts, shards, unigram_total, smoothing)
 
     paired = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     return paired.applyInArrow(score, SCORE_SCHEMA).withColumns(
@@ -77,9 +79,10 @@ def _store_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFr
     """Stored once, so that a retried task asks and is answered about the very same block."""
 
     def make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in text_portions(batch["text"], block_bytes):
-                yield make_block(batch[portion])
+        with small_pages():
+            for batch in batches:
+                for portion in text_portions(batch["text"], block_bytes):
+                    yield make_block(batch[portion])
 
     texts = spread_if_small(docs).select(
         F.col("doc_id").cast("long"),
@@ -92,7 +95,12 @@ def _store_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFr
 
 def _corpus_counts(blocks: DataFrame, lengths: Sequence[int], shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return request_counts(batches, lengths, shards)
+        with small_pages():
+            yield from request_counts(batches, lengths, shards)
+
+    def answer(requests: pa.Table) -> pa.Table:
+        with small_pages():
+            return answer_requests(requests)
 
     requests = blocks.mapInArrow(ask, REQUEST_SCHEMA)
-    return requests.groupBy("length", "shard").applyInArrow(answer_requests, REPLY_SCHEMA)
+    return requests.groupBy("length", "shard").applyInArrow(answer, REPLY_SCHEMA)
