@@ -8,17 +8,19 @@ exactly the ids of the whole text. Any other kind of tokenizer gets whole texts.
 import json
 import os
 import zlib
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from isobeat.llm.kernels.ragged import bounds_of, from_bytes, from_lists, ranges, to_bytes
+from isobeat.llm.kernels.ragged import bounds_of, from_bytes, from_lists, to_bytes, to_lists
+from isobeat.llm.kernels.words import text_portions
 
-CACHE_BYTES = 24 * 2**20
-PIECES_PER_CALL = 2000
+CACHE_BYTES = 48 * 2**20
+BYTES_PER_CALL = 2**14
+ID_LISTS = pa.list_(pa.int32())
 # Each byte's part in the rule for cuts. No white space of any script starts with a SOLID byte.
 SOLID, ALPHANUMERIC, PUNCTUATION = 1, 2, 4
 BYTE_KINDS = bytes(
@@ -38,58 +40,72 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
-        settings = json.loads(definition)
+        settings, vocabulary = json.loads(definition), self.tokenizer.get_vocab()
         self.may_cut = _splits_by_pattern(settings)
         self.added_tokens = [token["content"] for token in settings["added_tokens"]]
+        self.token_bytes = np.ones(max(vocabulary.values()) + 1, np.int32)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and each text's bounds in them."""
-        data, bounds = from_bytes(texts)
-        cut = _safe_cuts(data) if self.may_cut else np.zeros(len(data) + 1, bool)
-        # An added token is taken out before the pattern applies, so a text with one stays whole.
-        for token in self.added_tokens:
-            holds_token = pc.match_substring(texts, token).fill_null(False)
-            for text in np.flatnonzero(holds_token):
-                cut[bounds[text] : bounds[text + 1]] = False
+        data, bounds, cut = self._find_cuts(texts)
         # A cut before a text's last byte would rest on the first byte of the next text.
         cut[bounds - 1] = False
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         pieces = to_bytes(data, cuts).dictionary_encode()
-        entries = self._entries(pieces.dictionary)[pieces.indices.to_numpy()]
-        starts = self.bounds[entries]
-        lengths = self.bounds[entries + 1] - starts
-        return self.ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, bounds)]
-
-    def _entries(self, pieces: pa.Array) -> np.ndarray:
-        """The place of each distinct piece in the memory, once the new ones are added."""
-        if self.pieces.nbytes > CACHE_BYTES:
+        lists = self._ids_of(pieces.dictionary).take(pieces.indices)
+        text_bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return lists.flatten().to_numpy(), text_bounds.astype(np.int64)
+
+    def _find_cuts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' bytes and bounds, and the safe cuts in those bytes taken as a single text."""
+        data, bounds = from_bytes(texts)
+        cut = _safe_cuts(data) if self.may_cut else np.zeros(len(data) + 1, bool)
+        # An added token is taken out before the pattern applies, so a text with one stays whole.
+        for token in self.added_tokens:
+            if token.encode() in data.tobytes():
+                for text in np.flatnonzero(pc.match_substring(texts, token).fill_null(False)):
+                    cut[bounds[text] : bounds[text + 1] + 1] = False
+        return data, bounds, cut
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each distinct piece, from memory where possible."""
+        if self.pieces.nbytes + self.ids.nbytes > CACHE_BYTES:
             self._forget()
-        wanted = pc.index_in(self.pieces, pieces).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted >= 0)
+        wanted = pc.index_in(self.pieces, pieces)
         entries = np.full(len(pieces), -1)
-        entries[wanted[known]] = known
+        entries[wanted.drop_null()] = pc.indices_nonzero(wanted.is_valid())
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self.pieces) + np.arange(len(new))
-        self._learn(pieces.take(new))
-        return entries
-
-    def _learn(self, pieces: pa.Array) -> None:
-        ids, bounds = [self.ids], [self.bounds]
-        for start in range(0, len(pieces), PIECES_PER_CALL):
-            spelled = pieces[start : start + PIECES_PER_CALL].to_pylist()
-            texts = [piece.decode(errors="replace") for piece in spelled]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-            bounds.append(bounds[-1][-1] + np.cumsum(list(map(len, lists))))
-        self.pieces = pa.concat_arrays([self.pieces, pieces])
-        self.ids, self.bounds = np.concatenate(ids), np.concatenate(bounds)
+        pieces = pieces.take(new)
+        learnt = (self._tokenize(pieces[part]) for part in text_portions(pieces, BYTES_PER_CALL))
+        self.pieces, self.ids = (
+            pa.concat_arrays([self.pieces, pieces]),
+            pa.concat_arrays([self.ids, *learnt]),
+        )
+        return self.ids.take(entries)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        """Each text costs the library a fixed time, so words that open with a space go as one.
+
+        A token stands for as many bytes as it has characters, which shows where each piece starts.
+        """
+        data, bounds, cut = self._find_cuts(pieces)
+        is_spaced = (data[bounds[:-1]] == ord(" ")) & (np.diff(bounds) > 1)
+        opens = ~(cut[bounds] & np.append(is_spaced, False))
+        opens[0] = True
+        runs = to_bytes(data, bounds[opens]).to_pylist()
+        texts = [run.decode(errors="replace") for run in runs]
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids, run_bounds = from_lists(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
+        run_of, bytes_before = np.cumsum(opens) - 1, bounds_of(self.token_bytes[ids])
+        starts = bytes_before[run_bounds][run_of] + bounds - bounds[opens][run_of]
+        return to_lists(ids, np.searchsorted(bytes_before, starts))
 
     def _forget(self) -> None:
-        self.pieces = pa.array([], pa.binary())
-        self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.pieces, self.ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
 
 
 def checksums(lists: pa.Array) -> pa.Array:
@@ -116,13 +132,16 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
-def _splits_by_pattern(definition: dict) -> bool:
-    """Whether the tokenizer splits by the byte-level pattern, and always encodes a piece alike."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _splits_by_pattern(settings: dict) -> bool:
+    """Whether the tokenizer splits by the byte-level pattern, and spells out every byte."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    added = (token["content"].encode() for token in settings["added_tokens"])
     return (
-        definition.get("normalizer") is None
+        settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(_safe_cuts(np.frombuffer(token, np.uint8)).any() for token in added)
     )

@@ -23,7 +23,7 @@ from isobeat.llm.text import text_of
 from isobeat.llm.tokenizer import shared_encoder
 from isobeat.operators.joins import broadcast_if_small
 
-ENCODING_PORTION_BYTES = 3 * 2**20
+ENCODING_PORTION_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
