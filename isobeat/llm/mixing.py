@@ -1,6 +1,7 @@
 """Repeats and thins out sources so that each gives its weight's share of the words."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,20 @@ from isobeat.storage.scratch import materialize
 FAN_IN = 64
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """The mix's words as a ``share`` of the corpus's, and the most copies of any document.
+
+    One document of each source is left over when all others are rounded. It goes to the nearer
+    whole number of copies; with ``unbiased`` it too is rounded at random.
+    """
+
+    share: float = 1.0
+    max_epochs: int = 3
+    seed: int = 0
+    unbiased: bool = False
+
+
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Deal the weights of ``pattern`` in turn to the sources, by code point and with null last."""
     sources = docs.select("source").distinct()
@@ -24,16 +39,14 @@ def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     return numbered.select("source", weight.alias("weight"))
 
 
-def plan_mix(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
-) -> DataFrame:
+def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Decide how many ``copies`` of each row the mix takes.
 
-    The sources split ``share`` of all words by the ``weight`` that ``weights`` gives them. No
+    The sources split the mix's words by the ``weight`` that ``weights`` gives them. No
     source gives more than ``max_epochs`` times its words; the others make up for it, by weight.
     Every row of a source has the same expected number of copies, and gets that number rounded up
-    or down. The roundings depend on each other so that a source misses its target by less than
-    its longest document.
+    or down. The roundings depend on each other so that a source misses its target by at most
+    half of its longest document, or a whole one if the recipe is ``unbiased``.
 
     Null is a source like any other. A source without a positive weight and a text without words
     get no copies. Repeated rows are rounded separately. The same rows and seed give the same plan.
@@ -42,35 +55,31 @@ def plan_mix(
     """
     words = count_words("text")
     rows = index_rows(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=words)
-    sources = _source_targets(rows, weights, share, max_epochs)
-    epochs = F.least(F.col("target") / F.col("source_size"), F.lit(max_epochs))
+    sources = _source_targets(rows, weights, recipe)
+    epochs = F.least(F.col("target") / F.col("source_size"), F.lit(recipe.max_epochs))
     rows = look_up(rows, sources, "source").withColumns(
         {"id": F.struct("key", "repeat"), "epochs": F.when(F.col("size") > 0, epochs).otherwise(0)}
     )
     leaves = F.ceil(F.col("documents") / FAN_IN)
     fractions = rows.where(F.col("epochs") % 1 > 0).select(
         "source",
-        F.pmod(F.xxhash64(F.lit(seed), "id"), leaves).alias("node"),
+        F.pmod(F.xxhash64(F.lit(recipe.seed), "id"), leaves).alias("node"),
         F.struct("id", "size", (F.col("epochs") % 1 * F.col("size")).alias("mass")).alias("unit"),
     )
-    rounded_up = _round_pivotally(fractions, sources.agg(F.max(leaves)).first()[0] or 1, seed)
+    rounded_up = _round_pivotally(fractions, sources.agg(F.max(leaves)).first()[0] or 1, recipe)
     copies = F.floor("epochs") + F.zeroifnull("extra")
     return rows.join(rounded_up.withColumn("extra", F.lit(1)), "id", "left").select(
         "key", "doc_id", "source", "size", "source_size", "target", copies.alias("copies")
     )
 
 
-def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
-) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Each row, unchanged, as often as ``plan_mix`` takes it."""
-    plan = plan_mix(docs, weights, share, max_epochs, seed)
+    plan = plan_mix(docs, weights, recipe)
     return restore_rows(docs, repeat_rows(plan, F.col("copies"), "copy").select("key"))
 
 
-def _source_targets(
-    rows: DataFrame, weights: DataFrame, share: float, max_epochs: int
-) -> DataFrame:
+def _source_targets(rows: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its ``documents``, its words as ``source_size``, and its ``target`` in words.
 
     A target is the lesser of the source's cap and its weight times one common level. Sources reach
@@ -80,7 +89,7 @@ def _source_targets(
     sizes = rows.groupBy("source").agg(
         F.count("*").alias("documents"), F.sum("size").alias("source_size")
     )
-    weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
+    weight, cap = F.col("weight"), F.col("source_size") * float(recipe.max_epochs)
     given = weights.where(weight > 0).groupBy("source")
     given = given.agg(F.max(weight.cast("double")).alias("weight"))
     sources = materialize(join_null_safe(sizes, given, "source", how="left").fillna(0, "weight"))
@@ -90,21 +99,22 @@ def _source_targets(
         sources.where(weight > 0), [], [cap / weight, "source"], capped=cap, capped_weight=weight
     )
     open_weight = F.greatest(all_weight - F.col("capped_weight"), weight)
-    level = filling.agg(F.max((share * words - F.col("capped")) / open_weight)).first()[0] or 0.0
+    open_words = recipe.share * words - F.col("capped")
+    level = filling.agg(F.max(open_words / open_weight)).first()[0] or 0.0
     return sources.withColumn("target", F.least(cap, weight * level)).drop("weight")
 
 
-def _round_pivotally(fractions: DataFrame, leaves: int, seed: int) -> DataFrame:
+def _round_pivotally(fractions: DataFrame, leaves: int, recipe: Recipe) -> DataFrame:
     """The ``id`` of each unit that is rounded up, by the method of Deville and Tillé (1998).
 
     A unit holds a ``mass`` of words between zero and its ``size``. Each node of a source's tree
     lets its units duel until one is left undecided, and passes that one to its parent. A node has
-    about ``FAN_IN`` units however large its source is. A last coin decides the unit at the root.
+    about ``FAN_IN`` units however large its source is.
     """
-    winners = []
+    winners, seed = [], F.lit(recipe.seed)
     while True:
         level = len(winners)
-        unit = F.col("unit").withField("coin", uniform_hash(F.lit(seed), F.lit(level), "unit.id"))
+        unit = F.col("unit").withField("coin", uniform_hash(seed, F.lit(level), "unit.id"))
         nodes = fractions.groupBy("source", "node")
         nodes = nodes.agg(F.sort_array(F.collect_list(unit)).alias("units"))
         units = F.col("units")
@@ -116,7 +126,7 @@ def _round_pivotally(fractions: DataFrame, leaves: int, seed: int) -> DataFrame:
         parent = F.expr(f"node div {FAN_IN}").alias("node")
         fractions = nodes.select("source", parent, F.col("outcome.held").alias("unit"))
         if leaves <= FAN_IN**level:
-            coin = uniform_hash(F.lit(seed), F.lit(-1), "unit.id")
+            coin = uniform_hash(seed, F.lit(-1), "unit.id") if recipe.unbiased else 0.5
             last = fractions.where(coin * F.col("unit.size") < F.col("unit.mass"))
             return stack([*winners, last.select("unit.id")])
 

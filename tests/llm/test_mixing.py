@@ -7,7 +7,7 @@ from itertools import cycle
 
 import pytest
 
-from isobeat.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from isobeat.llm.mixing import Recipe, cyclic_weights, mix_sources, plan_mix
 from isobeat.llm.queries import source_mix
 from tests.llm.odd_corpus import ODD_ROWS, assert_extras_survive, documents
 from tests.support import rows_of, table_of
@@ -32,7 +32,7 @@ def assert_targets_are_met(plan, weights):
             (sizes[source], round(target, 4))
         }
         taken = sum(row.copies * row.size for row in rows)
-        assert abs(taken - target) <= max(row.size for row in rows)
+        assert abs(taken - target) <= max(row.size for row in rows) / 2
         for row in rows:
             epochs = target / sizes[source] if row.size else 0
             assert math.floor(epochs) <= row.copies <= min(math.ceil(epochs), 3)
@@ -60,7 +60,7 @@ def test_short_and_long_documents_have_the_same_chance(spark):
     # Many small sources stand in for many runs.
     rows = [(n, "w " * (1, 4, 40)[n % 3], str(n // 6)) for n in range(12_000)]
     docs = documents(spark, rows)
-    plan = plan_mix(docs, cyclic_weights(docs, [1]), share=0.3)
+    plan = plan_mix(docs, cyclic_weights(docs, [1]), Recipe(share=0.3, unbiased=True))
     chances = dict(rows_of(plan.groupBy("size").avg("copies")))
     assert chances == pytest.approx({1: 0.3, 4: 0.3, 40: 0.3}, abs=0.025)
 
