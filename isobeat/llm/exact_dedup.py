@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.llm.distributed import look_up
-from isobeat.llm.kernels.perfect_hash import build_shard, probe_shard
+from isobeat.llm.kernels.perfect_hash import build_shard, list_entries, probe_shard
 from isobeat.llm.rows import index_rows, restore_rows, row_key
 from isobeat.llm.text import fold_case, text_of
 from isobeat.operators.joins import spread_if_small
@@ -19,6 +19,7 @@ from isobeat.storage.scratch import materialize
 
 DIGESTS_PER_SHARD = 50_000
 PROBES_PER_TASK = 500_000
+ENTRY_SCHEMA = "digest binary, winner long"
 SHARD_SCHEMA = "shard long, levels array<binary>, digests binary, winners array<long>"
 
 
@@ -50,12 +51,25 @@ class DigestIndex:
         """Index all rows of ``history`` in a new folder."""
         texts = spread_if_small(history.select("doc_id", "text"))
         digests = texts.select(F.col("doc_id").cast("long"), text_digest("text").alias("digest"))
-        entries = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("winner")))
+        entries = digests.groupBy("digest").agg(F.max("doc_id").alias("winner"))
+        return cls._store(entries, path, digests_per_shard)
+
+    def extended(
+        self, decisions: DataFrame, path: str, digests_per_shard: int = DIGESTS_PER_SHARD
+    ) -> "DigestIndex":
+        """A new index that also has the new texts that ``find_repeats`` kept. No text is read."""
+        new = decisions.where("kept AND NOT in_history").selectExpr("digest", "doc_id AS winner")
+        old = self.shards.mapInArrow(list_entries, ENTRY_SCHEMA).join(new, "digest", "left_anti")
+        return self._store(old.unionByName(new), path, digests_per_shard)
+
+    @classmethod
+    def _store(cls, entries: DataFrame, path: str, digests_per_shard: int) -> "DigestIndex":
+        entries = materialize(entries)
         count = entries.count() // digests_per_shard + 1
         shards = entries.withColumn("shard", _shard_of(count)).groupBy("shard")
         built = shards.applyInArrow(build_shard, SHARD_SCHEMA)
         built.withColumn("shard_count", F.lit(count)).write.parquet(path)
-        return cls.load(history.sparkSession, path)
+        return cls.load(entries.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DigestIndex":
@@ -75,7 +89,7 @@ class DigestIndex:
         probes = digests.select("digest", _shard_of(self.shard_count).alias("shard"), copy)
         shards = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         paired = probes.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-        return paired.applyInArrow(probe_shard, "digest binary, winner long")
+        return paired.applyInArrow(probe_shard, ENTRY_SCHEMA)
 
 
 def find_repeats(docs: DataFrame, index: DigestIndex, history: DataFrame) -> DataFrame:

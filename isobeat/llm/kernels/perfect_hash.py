@@ -6,10 +6,12 @@ and those that collide try again on the next level. A digest's slot is the numbe
 before its own, so n digests get exactly the slots 0 to n - 1, for about 3.3 bits each.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from isobeat.llm.kernels.ragged import bounds_of, from_bytes
+from isobeat.llm.kernels.ragged import bounds_of, from_bytes, to_bytes
 
 WORDS_PER_DIGEST = 4
 BITS_PER_DIGEST = 2
@@ -77,6 +79,14 @@ def probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
     return pa.table({"digest": probes["digest"].take(members), "winner": winners})
 
 
+def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``digest`` and ``winner`` in every slot of stored shards."""
+    for shards in batches:
+        data, _ = from_bytes(shards["digests"])
+        digests = to_bytes(data, np.arange(0, len(data) + 1, 8 * WORDS_PER_DIGEST))
+        yield pa.record_batch({"digest": digests, "winner": shards["winners"].flatten()})
+
+
 def _positions(digests: np.ndarray, level: int, size: int) -> np.ndarray:
     mixed = np.full(len(digests), level, np.uint64)
     for word in digests.T:

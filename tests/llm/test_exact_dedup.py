@@ -51,6 +51,14 @@ def test_history_wins_and_new_texts_group_among_themselves(
     assert rows_of(found, *DECISIONS) == [*wanted, (298, 298, True, False, 1)]
 
 
+def test_an_extended_index_knows_both_old_and_new_texts(spark, tmp_path):
+    history, arrivals = texts(spark, {1: "old"}), texts(spark, {2: "old", 3: "new", 4: "new"})
+    index = DigestIndex.build(history, str(tmp_path / "first"))
+    index = index.extended(find_repeats(arrivals, index, history), str(tmp_path / "second"))
+    found = find_repeats(texts(spark, {5: "old", 6: "new", 7: ""}), index, history.union(arrivals))
+    assert rows_of(found, "doc_id", "keep_id") == [(5, 1), (6, 4), (7, 7)]
+
+
 def test_an_equal_digest_is_not_enough(spark, tmp_path, monkeypatch):
     # Texts of one length collide under this digest.
     by_length = F.unhex(F.sha2(F.length("text").cast("string"), 256))
