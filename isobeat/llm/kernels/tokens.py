@@ -8,6 +8,8 @@ exactly the ids of the whole text. Any other kind of tokenizer gets whole texts.
 import json
 import os
 import zlib
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,15 +51,26 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and each text's bounds in them."""
+        return next(self.encode_portions([texts]))
+
+    def encode_portions(self, portions: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like ``encode`` for each portion, but the memory is searched only once for all."""
+        split = [self._split(texts) for texts in portions]
+        coded = pa.concat_arrays([pieces for pieces, _ in split]).dictionary_encode()
+        known, start = self._ids_of(coded.dictionary), 0
+        for pieces, bounds in split:
+            lists = known.take(coded.indices[start : start + len(pieces)])
+            yield lists.flatten().to_numpy(), lists.offsets.to_numpy()[bounds].astype(np.int64)
+            start += len(pieces)
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, and each text's bounds in them."""
         data, bounds, cut = self._find_cuts(texts)
         # A cut before a text's last byte would rest on the first byte of the next text.
         cut[bounds - 1] = False
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
-        pieces = to_bytes(data, cuts).dictionary_encode()
-        lists = self._ids_of(pieces.dictionary).take(pieces.indices)
-        text_bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-        return lists.flatten().to_numpy(), text_bounds.astype(np.int64)
+        return to_bytes(data, cuts), np.searchsorted(cuts, bounds)
 
     def _find_cuts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' bytes and bounds, and the safe cuts in those bytes taken as a single text."""
@@ -108,12 +121,13 @@ class Encoder:
         self.pieces, self.ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
 
 
-def checksums(lists: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    ids, bounds = from_lists(lists)
-    ids = ids.astype("<i4", copy=False)
-    sums = [zlib.crc32(ids[start:end]) for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
-    return pa.array(sums, pa.int64())
+def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``token_ids`` by their CRC-32 as little-endian unsigned 32-bit integers."""
+    for batch in batches:
+        ids, bounds = from_lists(batch["token_ids"])
+        ids = ids.astype("<i4", copy=False)
+        sums = pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], "int64")
+        yield batch.drop_columns("token_ids").append_column("ids_crc32", sums)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from isobeat.llm.mixing import cyclic_weights, plan_mix
 from isobeat.llm.sharding import assign_shards
 from isobeat.llm.simhash import find_near_copies
 from isobeat.llm.text import text_of
-from isobeat.llm.token_files import ids_checksum, read_token_files, write_token_files
+from isobeat.llm.token_files import checksum_documents, read_token_files, write_token_files
 from isobeat.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from isobeat.llm.url_filter import judge_pages
 from isobeat.operators.frames import literal_table
@@ -76,8 +76,7 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report from those each one's place and checksum."""
     path = scratch_path(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), path, END_ID)
-    checksum = ids_checksum("token_ids").alias("ids_crc32")
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+    return checksum_documents(read_token_files(spark, path))
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

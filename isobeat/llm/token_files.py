@@ -11,7 +11,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
@@ -23,7 +23,9 @@ from isobeat.llm.text import text_of
 from isobeat.llm.tokenizer import shared_encoder
 from isobeat.operators.joins import broadcast_if_small
 
-ENCODING_PORTION_BYTES = 2 * 2**20
+# A group of texts is looked up in the encoder's memory at once, and handed on in portions.
+GROUP_BYTES = 6 * 2**20
+PORTION_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -70,21 +72,21 @@ def write_token_files(
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_file, special_as_text)
 
+    def encode_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for group in text_portions(batch["text"], GROUP_BYTES):
+                rows, texts = batch["row"][group], batch["text"][group]
+                portions = list(text_portions(texts, PORTION_BYTES))
+                encoded = encoder().encode_portions([texts[portion] for portion in portions])
+                yield from zip((rows[portion] for portion in portions), encoded, strict=True)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in batches:
-            for portion in text_portions(batch["text"], ENCODING_PORTION_BYTES):
-                ids, bounds = encoder().encode(batch["text"][portion])
-                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-                yield pa.record_batch(
-                    {
-                        "row": batch["row"][portion],
-                        "part_start": written + bounds[:-1],
-                        "part_end": written + bounds[1:],
-                        "token_ids": to_lists(ids, bounds),
-                    }
-                )
-                written += len(ids)
+        for rows, (ids, bounds) in encode_portions(batches):
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            places = {"part_start": written + bounds[:-1], "part_end": written + bounds[1:]}
+            yield pa.record_batch({"row": rows, **places, "token_ids": to_lists(ids, bounds)})
+            written += len(ids)
 
     order = F.col("doc_id"), F.xxhash64("text")
     texts = pack(docs.repartitionByRange(*order).sortWithinPartitions(*order), text=text_of())
@@ -130,6 +132,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return documents.select("doc_id", low.alias("start"), ids.alias("token_ids"))
 
 
-def ids_checksum(token_ids: Column | str) -> Column:
-    """The unsigned CRC-32 of a list of ids as little-endian 32-bit integers."""
-    return F.arrow_udf(checksums, "long")(token_ids)
+def checksum_documents(stored: DataFrame) -> DataFrame:
+    """Each read document's place, and as ``ids_crc32`` the CRC-32 of its little-endian ids."""
+    placed = stored.select("doc_id", "start", "n_tokens", "token_ids")
+    return placed.mapInArrow(checksums, placed.schema[:-1].add("ids_crc32", LongType()))
