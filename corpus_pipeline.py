@@ -13,7 +13,7 @@ from isobeat.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table, toxicity_mod
 from isobeat.llm.sharding import assign_shards, in_shard_order
 from isobeat.llm.simhash import drop_near_copies
 from isobeat.llm.toxicity import drop_toxic
-from isobeat.storage.scratch import materialize
+from isobeat.storage.scratch import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +53,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
