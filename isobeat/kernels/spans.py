@@ -25,13 +25,12 @@ def strongest_spans(series: pa.Array, threshold: float) -> pa.Array:
 
     The strongest span is taken first, and then the strongest that overlaps none taken so far.
     """
-    columns = ([field.to_numpy() for field in months.values.flatten()] for months in series)
-    return pa.array([list(_rises(*months, threshold)) for months in columns], pa.list_(_SPAN))
+    return pa.array([list(_rises(months.values, threshold)) for months in series], pa.list_(_SPAN))
 
 
-def _rises(
-    dates: np.ndarray, observed: np.ndarray, expected: np.ndarray, threshold: float
-) -> Iterator[tuple]:
+def _rises(months: pa.StructArray, threshold: float) -> Iterator[tuple]:
+    fields = ("date_id", "observed", "expected")
+    dates, observed, expected = (months.field(name).to_numpy() for name in fields)
     observed_to, expected_to = np.cumsum(observed), np.cumsum(expected)
     inside = observed_to - (observed_to - observed)[:, None]
     usual = expected_to - (expected_to - expected)[:, None]

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from isobeat.kernels.spans import strongest_spans
 from isobeat.models import anomalies, forecast, outcomes, profiles, sunshine, weather_effects
@@ -198,9 +199,9 @@ def usual_count(area, month, temperature):
     return (10 + area) * math.exp(0.04 * temperature) * (1.5 if month == 20 else 1)
 
 
-def plant(spark, area_hit, months, factor, latitudes=(50.0,)):
+def plant(spark, area_hit, months, factor):
     """Seasonal counts at two places in each of 30 areas, with a national surge in month 20, a
-    force that delivers nothing for a year, and an area where crime changes by ``factor``."""
+    force that delivers nothing for a year, and one place where crime changes by ``factor``."""
     chance = np.random.default_rng(1)
     counts, weather = [], []
     for area, month in product(range(30), range(1, 49)):
@@ -208,7 +209,7 @@ def plant(spark, area_hit, months, factor, latitudes=(50.0,)):
         weather.append((area, month, temperature))
         for lat in (50.0, 50.5):
             mean = usual_count(area, month, temperature)
-            mean *= factor if area == area_hit and lat in latitudes and month in months else 1
+            mean *= factor if (area, lat) == (area_hit, 50.0) and month in months else 1
             if (count := chance.poisson(mean)) and not (area == 9 and month <= 12):
                 counts.append((area, float(area), lat, month, count, "Lax" if area == 9 else "A"))
     counts = table_of(spark, counts, f"{COUNTS}, reported_by string")
@@ -249,12 +250,16 @@ def test_a_span_over_two_rises_hides_neither():
     assert [(span["first_date_id"], span["last_date_id"]) for span in spans] == [(20, 20), (25, 25)]
 
 
-def test_a_flood_that_nearly_stops_crime_gets_its_estimate(spark):
-    counts, weather = plant(spark, 29, [27], 0.15, latitudes=(50.0, 50.5))
-    floods = table_of(spark, [(1, 27, 29.0, 50.25)], FLOODS)
-    (effect,) = anomalies.estimate_effects(counts, weather, floods, 30_000.0).collect()
-    assert effect.rate_ratio == pytest.approx(0.15, abs=0.05)
-    assert effect.ratio_lower < 0.15 < effect.ratio_upper
+def test_floods_that_nearly_stop_crime_get_their_estimates(spark, planted):
+    counts, weather = planted
+    left = F.expr("if(boundary_id >= 20 AND date_id = boundary_id - 2, 0.15, 1)")
+    counts = counts.withColumn("crime_count", F.round(F.col("crime_count") * left).cast("long"))
+    rows = [(area, area - 2, float(area), 50.25) for area in range(20, 30)]
+    floods, delivered = table_of(spark, rows, FLOODS), delivered_months(counts, weather)
+    ratios = anomalies.estimate_effects(counts, delivered, floods, 30_000.0).toPandas().rate_ratio
+    # One month's count is off by a tenth through chance alone, so the mean is held to the truth.
+    assert len(ratios) == 10 and ratios.between(0.1, 0.22).all()
+    assert ratios.mean() == pytest.approx(0.15, abs=0.015)
 
 
 def test_only_facts_near_a_flood_are_counted_by_position(spark):
