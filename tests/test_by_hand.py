@@ -1,18 +1,23 @@
 """Results and stored side outputs on a few rows, worked out by hand instead of by SQL."""
 
 import csv
-from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from isobeat.jobs import all_jobs
 from isobeat.plans.rebuild import warehouse_rebuild
 from isobeat.warehouse.model import Warehouse
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_ahead
 from tests.toy_country import feature, incident, reading, small_country
+from tests.worked_examples import APRIL, FIVE_MONTHS, TWO_YEARS
 
-APRIL = datetime(2014, 4, 20, tzinfo=UTC)
+WORKED = FIVE_MONTHS | TWO_YEARS
+
+
+def populated(*names):
+    return [{"area_name": name, "persons": 100_000} for name in names]
 
 
 @pytest.fixture(scope="module")
@@ -20,14 +25,15 @@ def job(spark, tmp_path_factory):
     """Area 1 has 2, 4, 6 and 20 burglaries from January 2014, as it warms from 1 to 4 degrees.
 
     Its sunshine is 1, 2 and 3 hours and then missing. One more burglary comes in May, without
-    weather. Area 3 has weather only in February, and one theft on its border with area 2.
+    weather. Area 3 has weather only in February, and one theft on its border with area 2, whose
+    name the population sheet misspells.
     """
     months = {1: (2, "1"), 2: (4, "2"), 3: (6, "3"), 4: (20, "---")}
     dates = [f"2014-{month}" for month, (count, _) in months.items() for _ in range(count)]
     incidents = [incident(crime_month=date) for date in [*dates, "2014-05"]]
     incidents[0] |= {"crime_ref": "r", "last_outcome_category": "Open"}
     incidents[1] |= {"crime_ref": " r", "last_outcome_category": "Closed", "received_at": APRIL}
-    incidents.append(incident("1", "51.5", crime_type="Bicycle theft"))
+    incidents.append(incident("1", "51.5", crime_type="Bicycle theft", lsoa_code="l1"))
     readings = [
         reading("a", -0.5, 51.5, mm=m, tmax=str(m), tmin=str(m), sun=sun)
         for m, (_, sun) in months.items()
@@ -37,12 +43,49 @@ def job(spark, tmp_path_factory):
     flood = {"flood_id": 1, "flood_year": 2014, "flood_month": 2, "date_key": 38}
     lines = [{"line_no": 1, "feature_text": feature(3, None)}, {"line_no": 2, "feature_text": "{"}]
     folder = tmp_path_factory.mktemp("by_hand")
-    floods = [flood | {"longitude": -0.9, "latitude": 51.12}]
-    data_dir = small_country(folder, incidents, readings, floods=floods, boundary_revisions=lines)
+    data_dir = small_country(
+        folder,
+        incidents,
+        readings,
+        floods=[flood | {"longitude": -0.9, "latitude": 51.12}],
+        boundary_revisions=lines,
+        lsoa_bridge=[{"lsoacode": "L1", "la_name": "area 3"}],
+        area_population=populated("Area 1", "Aera 2", "Area 3", "Area 327"),
+    )
     warehouse_rebuild(spark, data_dir, str(folder / "by_hand"))
     return spark, data_dir, str(folder / "by_hand")
 
 
+@pytest.fixture(scope="module")
+def two_years(tmp_path_factory):
+    """Area 1 warms from 1 to 12 degrees in 2013 and cools again, with two burglaries per degree.
+
+    Another force reports three of them, and keeps one.
+    """
+    degrees = {(2013, m): m for m in range(1, 13)} | {(2014, m): 13 - m for m in range(1, 13)}
+    incidents, readings = [], []
+    for (year, month), warmth in degrees.items():
+        incidents += [incident(crime_month=f"{year}-{month}") for _ in range(2 * warmth)]
+        readings.append(reading("a", -0.5, 51.5, year, month, tmax=str(warmth), tmin=str(warmth)))
+    for row in incidents[:3]:
+        row["reported_by"] = "South Force"
+    incidents[0]["falls_within"] = "SOUTH FORCE"
+    folder, people = tmp_path_factory.mktemp("two_years"), populated("Area 1", "Area 2", "Area 3")
+    return small_country(folder, incidents, readings, area_population=people)
+
+
+@pytest.fixture(scope="module")
+def results(request, job, two_years):
+    def result(name):
+        if name in TWO_YEARS:
+            return run(name, (job[0], two_years)).toArrow()
+        # Jobs that write the star schema get a warehouse of their own.
+        writes_star = all_jobs()[name].__module__.startswith("isobeat.plans")
+        return run(name, job[:2] if writes_star else job).toArrow()
+
+    yield from run_ahead(request, result)
+
+
 def run(name, job):
     return all_jobs()[name](*job)
 
@@ -51,6 +94,13 @@ def stored(job, layer, name):
     return Warehouse(*job).table(layer, name).read()
 
 
+@pytest.mark.parametrize("name", WORKED)
+def test_the_whole_result_is_as_worked_out(name, results):
+    found = results[name].result()
+    wanted = [dict(zip(found.column_names, row, strict=True)) for row in WORKED[name]]
+    assert_same_rows(found, pa.Table.from_pylist(wanted, found.schema))
+
+
 def test_weather_gaps(job):
     # The calendar runs from December 2010 to February 2018, and lacks June 2012.
     first_area = [(1, 0, 17, 18, 0), (1, 19, 36, 18, 0), (1, 41, 86, 46, 1)]

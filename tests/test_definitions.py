@@ -1,24 +1,14 @@
 """Every job that has a SQL definition must return exactly what that definition does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from isobeat.definitions import definitions, standalone_sql
 from isobeat.jobs import all_jobs
-from tests.support import Expected, assert_same_rows, plan_of
+from tests.support import Expected, assert_same_rows, plan_of, run_ahead
 
 DEFINED = [name for name in all_jobs() if name in definitions()]
 
 
-def run_ahead(request, run):
-    """Start the selected tests' jobs a few at a time; each is too small to keep Spark busy."""
-    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.fixture(scope="module")
 def toy_results(request, spark, toy_dir):
     def run(name):
