@@ -1,16 +1,21 @@
 """Formats conversations as training windows within a token budget, with a loss mask."""
 
 from collections.abc import Iterator
-from hashlib import sha256
-from itertools import batched, groupby
-from operator import itemgetter
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobeat.llm.distributed import look_up, running_totals
-from isobeat.llm.kernels.chat_windows import SYSTEM, ChatTemplate, WindowRules, format_sections
+from isobeat.llm.kernels.chat_digests import digest_adjacent, digest_sorted
+from isobeat.llm.kernels.chat_windows import (
+    SYSTEM,
+    WINDOW_FIELDS,
+    ChatTemplate,
+    WindowRules,
+    format_sections,
+)
 from isobeat.llm.kernels.ragged import bounds_of, portions
 from isobeat.llm.kernels.words import PORTION_BYTES
 from isobeat.llm.rows import repeat_rows
@@ -19,15 +24,14 @@ from isobeat.llm.tokenizer import shared_encoder
 from isobeat.storage.scratch import materialize
 
 SECTION_TURNS = 256
-DIGESTS_PER_BATCH = 1000
-WINDOW_SCHEMA = (
-    "conv_id long, first_turn long, repeated_turns int, new_turns int, text string, "
-    "loss_spans array<struct<start: long, end: long>>, token_ids array<int>, "
-    "loss_mask array<boolean>"
+TEXT_SCHEMA = (
+    "conv_id long, conversation_turns long, first_turn long, repeated_turns int, new_turns int, "
+    "text string, loss_spans array<struct<start: long, end: long>>"
 )
+WINDOW_SCHEMA = f"{TEXT_SCHEMA}, token_ids array<int>, loss_mask array<boolean>"
 DIGEST_SCHEMA = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long, n_windows long"
+    f"{TEXT_SCHEMA}, digest struct<n_turns: long, turns_sha256: string, loss_chars: long, "
+    "loss_sha256: string, formatted_chars: long, n_windows: long>"
 )
 
 
@@ -42,10 +46,10 @@ def format_conversations(
 
     A window starts with ``repeated_turns``: the conversation's opening system turn, if it has one,
     and the last few turns before the window. Then come as many ``new_turns`` as the budget allows,
-    from the conversation's turn ``first_turn``, counted from 0. Every turn is new exactly once, and
-    only new assistant texts are targets: ``loss_spans`` gives them as code points of ``text``, and
-    ``loss_mask`` marks them among the ``token_ids``. No turn is ever cut; one that does not fit
-    even without history gets a window that is marked ``over_budget``.
+    from turn ``first_turn`` of the ``conversation_turns``, counted from 0. Every turn is new
+    exactly once, and only new assistant texts are targets: ``loss_spans`` gives them as code points
+    of ``text``, and ``loss_mask`` marks them among the ``token_ids``. No turn is ever cut; one that
+    does not fit even without history gets a window that is marked ``over_budget``.
 
     A null role or text is empty. Rows follow ``turn``, null last, then role and text; repeated rows
     are separate turns. Rows without an id form one conversation. Other columns are ignored.
@@ -70,6 +74,7 @@ def format_conversations(
         .groupBy("conv_id", (F.col("section") * section_turns).alias("first_turn"))
         .agg(
             F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.coalesce(F.max("count"), F.count("*")).alias("conversation_turns"),
             F.count_if("is_context").alias("context"),
             F.bool_or("may_open").alias("opens"),
             F.sum(F.octet_length("turn.text") + F.octet_length("turn.role") + 1).alias("bytes"),
@@ -85,57 +90,32 @@ def read_back(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
 
     ``turns_sha256`` covers role, line break, text and line break of each new turn. ``loss_sha256``
     and ``loss_chars`` cover the unescaped text under the loss spans. They equal the digests of the
-    input if nothing was lost or doubled. SHA-256 cannot be computed in parts, so a conversation's
-    windows stream through one task, which holds only the running digests.
-    """
+    input, in one row per conversation, if nothing was lost or doubled.
 
-    def digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
-        all_turns, targets = sha256(), sha256()
-        n_turns = loss_chars = formatted_chars = n_windows = 0
-        for window in windows:
-            formatted = window["text"]
-            for role, text in template.parse(formatted)[window["repeated_turns"] :]:
-                all_turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for span in window["loss_spans"]:
-                target = template.unescape(formatted[span["start"] : span["end"]])
-                targets.update(target.encode())
-                loss_chars += len(target)
-            formatted_chars += len(formatted)
-            n_windows += 1
-        return {
-            "conv_id": pa.scalar(conv_id, pa.int64()),
-            "n_turns": n_turns,
-            "turns_sha256": all_turns.hexdigest(),
-            "loss_chars": loss_chars,
-            "loss_sha256": targets.hexdigest(),
-            "formatted_chars": formatted_chars,
-            "n_windows": n_windows,
-        }
-
-    def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        digests = (digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
-        for some in batched(digests, DIGESTS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some)
-
-    needed = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
-    ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.mapInArrow(digest_batches, DIGEST_SCHEMA)
+    The windows may come in any order. A conversation whose windows still lie side by side is
+    digested there, so its text is not shuffled. SHA-256 cannot be computed in parts, so the windows
+    of any other stream through one task, which holds only the running digests.
+    """
+    texts = windows.select(WINDOW_FIELDS.names)
+    reduced = texts.mapInArrow(partial(digest_adjacent, template=template), DIGEST_SCHEMA)
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    digests = ordered.mapInArrow(partial(digest_sorted, template=template), DIGEST_SCHEMA)
+    return digests.select("conv_id", "digest.*")
 
 
 def _deal_into_sections(rows: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
     """Give each turn its ``section``, and copy to later sections what they need as context.
 
-    ``may_open`` is set where the section's first turn is the first of the conversation.
+    ``may_open`` is set where the section's first turn is the first of the conversation, and
+    ``count`` is the conversation's number of turns if it has several sections.
     """
     sizes = materialize(rows.groupBy("conv_id").count().where(F.col("count") > section_turns))
-    sized = look_up(rows, sizes, "conv_id", how="left")
     whole = {"section": F.lit(0).cast("long"), "is_context": F.lit(False), "may_open": F.lit(True)}
-    short = sized.where(F.isnull("count")).drop("count").withColumns(whole)
     if sizes.isEmpty():
-        return short
+        return rows.withColumns(whole | {"count": F.lit(None).cast("long")})
 
+    sized = look_up(rows, sizes, "conv_id", how="left")
+    short = sized.where(F.isnull("count")).withColumns(whole)
     long = sized.where(F.isnotnull("count"))
     placed = running_totals(long, ["conv_id"], ["turn"], place=F.lit(1))
     place, own = F.col("place"), F.expr(f"place div {section_turns}")

@@ -18,6 +18,7 @@ PIECES_PER_TURN = 3
 WINDOW_FIELDS = pa.schema(
     {
         "conv_id": pa.int64(),
+        "conversation_turns": pa.int64(),
         "first_turn": pa.int64(),
         "repeated_turns": pa.int32(),
         "new_turns": pa.int32(),
@@ -127,6 +128,7 @@ def format_sections(
             windows.append(
                 {
                     "conv_id": section["conv_id"],
+                    "conversation_turns": section["conversation_turns"],
                     "first_turn": section["first_turn"] + new.start - section["context"],
                     "repeated_turns": len(repeated),
                     "new_turns": len(new),

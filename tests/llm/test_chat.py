@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 from isobeat.llm.chat import format_conversations, read_back
 from isobeat.llm.kernels.chat_windows import ChatTemplate, WindowRules
 from isobeat.llm.queries import read_table
+from isobeat.storage.scratch import materialize
 from tests.llm.odd_corpus import LONG_TEXT, prose
-from tests.support import rows_of, table_of
+from tests.support import rows_of, rows_shuffled, table_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -108,5 +109,14 @@ def test_odd_turns_read_back_whole(spark, section_turns):
     assert digests(windows) == digests_by_hand(rows)
 
 
+def test_only_scattered_windows_are_shuffled_to_be_read_back(spark):
+    rows = [(conv_id, n, "assistant", prose(n, 8)) for conv_id in range(5) for n in range(12)]
+    windows = materialize(format_conversations(table_of(spark, rows, TURNS), WindowRules(1)))
+    assert windows.count() == 60 and rows_shuffled(read_back(windows)) == 5
+    scattered = windows.repartition(3, "first_turn").sortWithinPartitions(F.desc("first_turn"))
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", F.desc("first_turn"))
+    assert digests(scattered) == digests(backwards) == digests_by_hand(rows)
+
+
 def test_no_turns_give_no_windows(spark):
     assert digests(format_conversations(table_of(spark, [], TURNS))) == {}
