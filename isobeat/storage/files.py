@@ -43,10 +43,14 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
