@@ -37,6 +37,26 @@ def runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:]) + 1
 
 
+def common_lengths(
+    values: np.ndarray, one: np.ndarray, other: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """For how many places, up to a limit, the values from ``one`` and from ``other`` on agree.
+
+    Blocks of doubling size are compared, so the work is in proportion to the answers.
+    """
+    lengths, agreeing, block = np.zeros(len(one), np.int64), np.flatnonzero(limits > 0), 2
+    while len(agreeing):
+        done = lengths[agreeing]
+        sizes = np.minimum(limits[agreeing] - done, block)
+        offsets, pairs = ranges(done, sizes), np.repeat(agreeing, sizes)
+        differs = values[one[pairs] + offsets] != values[other[pairs] + offsets]
+        lengths[agreeing] += sizes
+        np.minimum.at(lengths, pairs[differs], offsets[differs])
+        agreeing = agreeing[(lengths[agreeing] == done + block) & (limits[agreeing] > done + block)]
+        block *= 2
+    return lengths
+
+
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

@@ -19,11 +19,14 @@ def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]
     return portions(bounds_of(pc.binary_length(texts).fill_null(0).to_numpy()), size)
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[pa.Array, np.ndarray]:
-    """All words, with A-Z lower-cased, and the bounds of each text's words among them."""
+def split_words(
+    texts: pa.Array, separators: bytes = WHITESPACE, fold: bool = True
+) -> tuple[pa.Array, np.ndarray]:
+    """All words, with A-Z lower-cased if ``fold``, and the bounds of each text's among them."""
     data, bounds = from_bytes(texts)
     raw = data.tobytes()
     inside = np.frombuffer(raw.translate(bytes(b not in separators for b in range(256))), bool)
     starts, ends = runs(inside, bounds)
-    letters = np.frombuffer(raw.translate(bytes(range(256)).lower(), separators), np.uint8)
+    table = bytes(range(256)).lower() if fold else None
+    letters = np.frombuffer(raw.translate(table, separators), np.uint8)
     return to_bytes(letters, bounds_of(ends - starts)), np.searchsorted(starts, bounds)

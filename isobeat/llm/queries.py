@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobeat.llm.bpe import Lexicon, decode_tokens, encode_texts
 from isobeat.llm.decontamination import find_overlap
 from isobeat.llm.exact_dedup import DigestIndex, find_repeats
 from isobeat.llm.language_model import score_documents
 from isobeat.llm.mixing import cyclic_weights, plan_mix
+from isobeat.llm.periodic_runs import find_periodic_runs, most_repeated
 from isobeat.llm.sharding import assign_shards
 from isobeat.llm.simhash import find_near_copies
 from isobeat.llm.text import text_of
@@ -142,3 +144,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its most repeated run, and digests of all runs and of the collapsed text."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = find_periodic_runs(docs.select("doc_id", "text")).withColumn("top", most_repeated())
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a lexicon of the corpus, decode it again, and digest both."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = Lexicon.compile(docs, scratch_path(spark, "lexicon"))
+    return decode_tokens(encode_texts(docs, lexicon), lexicon).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

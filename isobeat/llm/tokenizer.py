@@ -12,14 +12,19 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 
-def shared_encoder(
-    spark: SparkSession, tokenizer_file: str | None, special_as_text: bool
-) -> Callable[[], Encoder]:
-    """An encoder for use inside tasks, from a file of the tokenizers library.
+def read_definition(tokenizer_file: str | None) -> str:
+    """The content of a file of the tokenizers library.
 
     The file has to exist only on the machine that submits the job. It defaults to the byte-level
     vocabulary in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_file or os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)
     with open(path, encoding="utf-8") as file:
-        return per_worker(spark, Encoder, file.read(), special_as_text)
+        return file.read()
+
+
+def shared_encoder(
+    spark: SparkSession, tokenizer_file: str | None, special_as_text: bool
+) -> Callable[[], Encoder]:
+    """An encoder for use inside tasks."""
+    return per_worker(spark, Encoder, read_definition(tokenizer_file), special_as_text)

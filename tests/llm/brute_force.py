@@ -3,8 +3,11 @@
 import math
 import re
 from collections import Counter
+from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
 from tests.llm.odd_corpus import fold, words_of
@@ -83,3 +86,64 @@ class NgramModel:
             math.fsum(math.log10(self.probability(gram[-1:])) for gram in grams),
             math.fsum(math.log10(self.probability(gram)) for gram in grams),
         )
+
+
+def periodic_runs(words, min_words=6, min_repeats=4):
+    """Start, length and period of every run, from a comparison of all words at every distance."""
+    numbers = {}
+    ids = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int32)
+    smallest = {}
+    for period in range(1, len(ids) // min_repeats + 1):
+        equal = np.concatenate([[False], ids[period:] == ids[:-period], [False]])
+        starts, stops = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2).T
+        lengths = stops - starts + period
+        for index in np.flatnonzero(lengths >= max(min_words, min_repeats * period)):
+            smallest.setdefault((int(starts[index]), int(lengths[index])), period)
+    runs = [(*stretch, period) for stretch, period in smallest.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapse(words, runs):
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def run_report(words):
+    """The number of runs, the most repeated one with its exponent, and the two digests."""
+    runs = periodic_runs(words)
+    top = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    return (
+        len(runs),
+        *((*top, 1000 * top[1] // top[2]) if top else [None] * 4),
+        *(sha256(text.encode()).hexdigest() for text in (listed, collapse(words, runs))),
+    )
+
+
+def near_words(words):
+    """Each word's near words, from trying every edit with every letter."""
+    words, letters = set(words), set("".join(words))
+
+    def edits(word):
+        for place in range(len(word) + 1):
+            for letter in ("", *letters):
+                yield word[:place] + letter + word[place:]
+                yield word[:place] + letter + word[place + 1 :]
+
+    return {word: words.intersection(edits(word)) - {word} for word in words}
+
+
+def spelling_variants(counts, dominance=10):
+    """Word, form, root, count, number of near words and the form's count, in order of words."""
+    near, forms = near_words(counts), {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= dominance * counts[word] else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [
+        (word, form, root(word), counts[word], len(near[word]), counts.get(form))
+        for word, form in sorted(forms.items())
+    ]
