@@ -17,7 +17,7 @@ from isobeat.llm.tokenizer import read_definition
 from isobeat.operators.joins import spread_if_small
 from isobeat.storage.files import Location
 
-MAX_WORDS = 200_000
+MAX_WORDS = 400_000
 MAX_WORD_BYTES = 32
 SUFFIX = ".lexicon"
 

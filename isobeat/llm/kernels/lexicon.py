@@ -13,7 +13,7 @@ from isobeat.llm.kernels.ragged import bounds_of, from_bytes, portions, to_bytes
 from isobeat.llm.kernels.transducer import Transducer
 from isobeat.llm.kernels.words import text_portions
 
-ENCODING_PORTION_BYTES = 2**22
+ENCODING_PORTION_BYTES = 2**21
 DECODING_PORTION_IDS = 2**19
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -50,11 +50,12 @@ def parse_tokenizer(definition: str) -> tuple[Tokens, Merges]:
 
     added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
     plain = ((number, token) for token, number in vocabulary.items() if number not in added)
-    spelled = added | {number: token.translate(byte_of).encode("latin-1") for number, token in plain}
+    spelled = {number: token.translate(byte_of).encode("latin-1") for number, token in plain}
+    spelled |= added
     in_order = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)])
 
     halves = (merge.split(" ") if isinstance(merge, str) else merge for merge in listed)
-    triples = [(vocabulary[one], vocabulary[other], vocabulary[one + other]) for one, other in halves]
+    triples = [[vocabulary[token] for token in (*pair, "".join(pair))] for pair in halves]
     left, right, merged = np.array(triples, np.int32).T
     # Of a pair that is listed twice, the last entry counts.
     pairs, from_end = np.unique(pair_keys(left, right)[::-1], return_index=True)

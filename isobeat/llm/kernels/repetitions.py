@@ -61,9 +61,9 @@ def _describe(texts: pa.Array, rules: RunRules) -> pa.StructArray:
     runs = pa.StructArray.from_arrays(
         [start - bounds[owners[start]], end - start, period], ["start", "length", "period"]
     )
+    listed = to_lists(runs, np.searchsorted(start, bounds))
     return pa.StructArray.from_arrays(
-        [np.diff(bounds), to_lists(runs, np.searchsorted(start, bounds)), pc.binary_join(kept, " ")],
-        ["n_words", "runs", "collapsed"],
+        [np.diff(bounds), listed, pc.binary_join(kept, " ")], ["n_words", "runs", "collapsed"]
     )
 
 

@@ -24,7 +24,7 @@ from tests.support import plan_of, rows_of, table_of
 
 ID_LISTS = pa.list_(pa.int32())
 TRICKY = st.sampled_from(
-    [*" \n\t\r\x1c\x85  　'sStdm1½!é😀中́\x00", "re", "ll", " the", "  "]
+    [*" \n\t\r\x1c\x85\xa0\u2028\u3000'sStdm1½!é😀中\u0301\x00", "re", "ll", " the", "  "]
     + ["<|endoftext|>", "<|endof", "text|>", "aaaaa" * 11]
 )
 TEXTS = st.lists(TRICKY | st.characters(codec="utf-8"), max_size=25).map("".join)
@@ -51,7 +51,7 @@ def least_states(entries):
     """How many different things the prefixes of the words leave to be read and given."""
     entries, futures = {word.encode(): ids for word, ids in entries.items()}, set()
     for prefix in {word[:size] for word in entries for size in range(len(word) + 1)}:
-        rest = {word[len(prefix) :]: ids for word, ids in entries.items() if word.startswith(prefix)}
+        rest = {key[len(prefix) :]: ids for key, ids in entries.items() if key.startswith(prefix)}
         given_already = len(commonprefix(list(rest.values())))
         futures.add(frozenset((word, tuple(ids[given_already:])) for word, ids in rest.items()))
     return len(futures) + 1
@@ -74,14 +74,14 @@ def test_any_ids_are_decoded_as_by_the_library(codec, library, ids):
 
 def test_unseen_words_of_every_length_are_merged_exactly(codec, library):
     chance = random.Random(0)
-    sizes = [*range(1, 100), 5000]
-    texts = ["".join(chance.choices(kit, k=n)) for kit in ("etaoinsh", "=-", "0", "éя") for n in sizes]
+    sizes, alphabets = [*range(1, 100), 5000], ("etaoinsh", "=-", "0", "éя")
+    texts = ["".join(chance.choices(letters, k=size)) for letters in alphabets for size in sizes]
     assert codec.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 
 @settings(max_examples=200, deadline=None)
 @given(
-    st.dictionaries(st.text("a é", max_size=4), st.lists(st.integers(0, 2), max_size=3), min_size=1),
+    st.dictionaries(st.text("aé", max_size=4), st.lists(st.integers(0, 2), max_size=3), min_size=1),
     st.lists(st.text("a é", max_size=5)),
 )
 def test_the_transducer_is_minimal_and_knows_just_its_words(entries, others):
@@ -129,7 +129,8 @@ def test_odd_rows_get_the_same_ids_from_any_lexicon(odd_docs, no_docs, library,
     assert_extras_survive(coded, replaced=["token_ids"])
     assert decode_tokens(encode_texts(no_docs, lexicon), lexicon).count() == 0
 
-    lists = table_of(odd_docs.sparkSession, [(None,), ([64, None, -3, 2**40],)], "token_ids array<long>")
+    odd_ids = [(None,), ([64, None, -3, 2**40],)]
+    lists = table_of(odd_docs.sparkSession, odd_ids, "token_ids array<long>")
     assert rows_of(decode_tokens(lists, lexicon), "decoded") == [("",), ("a",)]
 
 

@@ -87,7 +87,8 @@ def test_a_crowded_half_is_split_without_losing_or_doubling_a_pair(spark, nothin
 
 def test_odd_vocabulary_rows(spark):
     long = "ab" * 1500
-    rows = [(None, 5), ("", 5), ("a", None), ("b", 1), ("b", 2), ("bb", 30), (long, 1), (long[1:], 1)]
+    rows = [(None, 5), ("", 5), ("a", None), ("b", 1), ("b", 2), ("bb", 30)]
+    rows += [(long, 1), (long[1:], 1)]
     table = vocabulary(spark, rows).selectExpr("*", "1 AS key", "2 AS form", "3 AS length")
     assert rows_of(group_variants(table)) == spelling_variants(
         {"b": 3, "bb": 30, long: 1, long[1:]: 1}
