@@ -23,7 +23,8 @@ def apply_boundary_revisions(
     whose areas change. The clean boundaries stay until ``warehouse_refresh`` moves the facts along.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    versions = materialize(boundary_versions(warehouse))
+    accept_revisions(warehouse)
+    versions = materialize(boundary_versions(warehouse, warehouse.read("clean_boundaries")))
     counts, _ = run_together(
         spark,
         lambda: _count_moves(warehouse, versions),
@@ -42,20 +43,20 @@ def apply_boundary_revisions(
     return areas.join(counts, "boundary_id", "left").fillna(0)
 
 
-def boundary_versions(warehouse: Warehouse) -> DataFrame:
-    """The clean and the revised areas, each marked as in force ``before``, ``after`` or both.
-
-    The last accepted line for an area counts, and is kept in ``core/accepted_revisions``.
-    """
+def accept_revisions(warehouse: Warehouse) -> None:
+    """Add each area's last valid line of the revision file to ``core/accepted_revisions``."""
     features = materialize(parse_features(warehouse.raw("boundary_revisions")))
     accepted = features.where("status != 'rejected'")
     table = warehouse.table("core", "accepted_revisions")
     last_lines = top_per_group(accepted, ["objectid"], 1, F.desc("line_no"))
     upsert(table, last_lines, ["objectid"], f"file-{table.edition().number + 1}")
 
-    latest = table.read()
+
+def boundary_versions(warehouse: Warehouse, boundaries: DataFrame) -> DataFrame:
+    """Clean areas and all accepted revisions, each marked as in force ``before`` or ``after``."""
+    latest = warehouse.table("core", "accepted_revisions").read()
     superseded = latest.selectExpr("objectid AS boundary_id", "false AS after")
-    old = warehouse.read("clean_boundaries").join(superseded, "boundary_id", "left")
+    old = boundaries.join(superseded, "boundary_id", "left")
     old = old.fillna(True, "after").withColumn("before", F.lit(True))
     new = cleanse_boundaries(latest.where("status = 'ok'"), warehouse.rules)
     return old.unionByName(new.withColumns({"after": F.lit(True), "before": F.lit(False)}))

@@ -2,30 +2,33 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.concurrency import run_together
-from isobeat.incremental.boundaries import boundary_versions, in_force
+from isobeat.incremental.boundaries import accept_revisions, boundary_versions, in_force
 from isobeat.incremental.deliveries import DELIVERIES, Delivery, due_deliveries, split_at
-from isobeat.incremental.facts import IDS_PER_DELIVERY, extend_dimensions, number_incidents
+from isobeat.incremental.facts import IDS_PER_DELIVERY, number_incidents
+from isobeat.incremental.propagation import refresh_labels, refresh_outputs, refresh_places
 from isobeat.operators.frames import stack
-from isobeat.operators.joins import broadcast_if_small, keep_matching
+from isobeat.operators.joins import broadcast_if_small
 from isobeat.plans.cleanse_stage import CLEANSE_INPUTS
 from isobeat.plans.dimension_stage import DIMENSION_INPUTS
 from isobeat.plans.imports import store_incident_lines
-from isobeat.plans.mart_stage import create_namespaces, publish_all, register
-from isobeat.storage.scratch import materialize
-from isobeat.warehouse.cleanse import cleanse_weather, with_date_id
-from isobeat.warehouse.dimensions import LABELS
-from isobeat.warehouse.fact import AREA_MONTH, key_facts, spell_out
+from isobeat.plans.mart_stage import create_namespaces
+from isobeat.warehouse.cleanse import cleanse_weather
+from isobeat.warehouse.counts import COUNTS
+from isobeat.warehouse.fact import spell_out
 from isobeat.warehouse.marts import AREA_TYPE
 from isobeat.warehouse.model import Warehouse
-from isobeat.warehouse.tables import TABLES, tables_of
+from isobeat.warehouse.tables import TABLES
 
-_LABEL_DIMENSIONS = [f"dim_{label}" for label in LABELS]
+# The span of arrivals that the clean readings hold is recorded in microseconds, under these names.
+_FROM, _UNTIL = "received_from", "received_until"
+_EPOCH, _FOREVER = datetime(1970, 1, 1, tzinfo=UTC), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -66,8 +69,13 @@ def warehouse_refresh(
     """Apply changes to the stored warehouse, and report its facts per area and type after each.
 
     After a change, every table and its catalog name have the rows of a fresh build, but incidents
-    and remaining dimension members keep their ids. Only new incidents are cleaned, and old ones
-    are placed again only in the area-months that gained weather or changed shape.
+    and remaining dimension members keep their ids. Edits to the small raw tables (calendar,
+    population, deprivation, floods, feeds and boundaries) are noticed and taken in with the first
+    change that is due, or by themselves if none is.
+
+    Only new incidents are cleaned. Old ones are read again only in and around the area-months that
+    a change gains, only fact folders with lost area-months are rewritten, and the reporting tables
+    are made from stored counts.
 
     A change counts as applied once its report is in ``audit/editions``. One that was stopped is
     finished by the next run, and one that was applied is skipped.
@@ -82,16 +90,20 @@ def warehouse_refresh(
     reading_sizes = dict(due_deliveries(warehouse.stored("clean_weather"), readings, deliveries))
 
     reports = warehouse.table("audit", "editions")
-    for change in changes:
-        if not reports.has_load(change.load):
-            arrived, _ = run_together(
-                spark,
-                partial(_refresh_incidents, warehouse.reopened(), change, crimes, crime_sizes),
-                partial(_refresh_places, warehouse.reopened(), change, readings, reading_sizes),
-            )
-            _refresh_facts(warehouse.reopened(), arrived)
-            reports.append(_publish(warehouse.reopened(), change.edition), change.load)
-    return reports.read()
+    due = [change for change in changes if not reports.has_load(change.load)]
+    for change in due:
+        run_together(
+            spark,
+            partial(_take_incidents, warehouse.reopened(), change, crime_sizes),
+            partial(_take_places, warehouse.reopened(), change, reading_sizes),
+        )
+        refresh_outputs(warehouse)
+        reports.append(_report(warehouse, change.edition), change.load)
+    if not due:
+        refresh_labels(warehouse.reopened())
+        _take_places(warehouse.reopened(), Change(0), {})
+        refresh_outputs(warehouse)
+    return reports.read() if reports.exists() else _report(warehouse, 0).limit(0)
 
 
 def _refuse_overlap(warehouse: Warehouse, crimes: DataFrame, deliveries: list[Delivery]) -> None:
@@ -103,26 +115,21 @@ def _refuse_overlap(warehouse: Warehouse, crimes: DataFrame, deliveries: list[De
             raise ValueError("the deliveries must start where the full build's incidents end")
 
 
-def _refresh_incidents(
-    warehouse: Warehouse, change: Change, crimes: DataFrame, sizes: dict
-) -> DataFrame | None:
-    """Add the change's clean incidents and their labels, and return those incidents, if any."""
-    clean, first_id = warehouse.stored("clean_incidents"), change.edition * IDS_PER_DELIVERY
-    additions = []
+def _take_incidents(warehouse: Warehouse, change: Change, sizes: dict) -> None:
+    """Add the change's clean incidents and their labels."""
+    first_id, additions = change.edition * IDS_PER_DELIVERY, []
     if change.delivery:
-        additions.append(number_incidents(warehouse, change.delivery.of(crimes), first_id))
+        crimes = change.delivery.of(warehouse.raw("street_crimes"))
+        additions.append(number_incidents(warehouse, crimes, first_id))
     if change.incident_files:
         records = _new_records(warehouse, change.load)
         additions.append(number_incidents(warehouse, records, first_id + IDS_PER_DELIVERY // 2))
+    clean = warehouse.stored("clean_incidents")
     if additions:
         clean.append(stack(additions), change.load, inputs=sizes.get(change.delivery))
-    arrived = clean.read(change.load) if additions else None
-
-    if not all(map(warehouse.is_current, _LABEL_DIMENSIONS)):
-        is_step = additions and all(_editions_behind(warehouse, n) <= 1 for n in _LABEL_DIMENSIONS)
-        load = f"incidents-{clean.edition().number}"
-        extend_dimensions(warehouse, arrived if is_step else clean.read(), load)
-    return arrived
+    elif not clean.exists():
+        raise ValueError("the first change of a warehouse must bring incidents")
+    refresh_labels(warehouse)
 
 
 def _new_records(warehouse: Warehouse, load: str) -> DataFrame:
@@ -132,119 +139,74 @@ def _new_records(warehouse: Warehouse, load: str) -> DataFrame:
     return taken.read(load)
 
 
-def _refresh_places(warehouse: Warehouse, change: Change, readings: DataFrame, sizes: dict) -> None:
-    """Bring the readings, the boundaries and the dimensions made of them up to date."""
-    if change.delivery:
-        feeds = warehouse.raw("station_feeds")
-        arrived = cleanse_weather(change.delivery.of(readings), feeds, warehouse.rules)
-        inputs = sizes.get(change.delivery)
-        warehouse.stored("clean_weather").append(arrived, change.load, inputs=inputs)
-    warehouse.build(["clean_boundaries", "flood_events", "dim_date"], enforce_keys=False)
-    if change.boundary_revisions:
-        revised = in_force(boundary_versions(warehouse))
-        warehouse.stored("clean_boundaries").replace(revised, change.load)
-
-    warehouse = warehouse.reopened()
+def _take_places(warehouse: Warehouse, change: Change, sizes: dict) -> None:
+    """Take in the change's readings and boundaries and all edited sheets, up to the dimensions."""
+    sheets = warehouse.changed_sheets()
     run_together(
         warehouse.spark,
-        partial(_refresh_weather, warehouse),
-        partial(warehouse.build, ["dim_boundary"]),
+        partial(_take_readings, warehouse, change.delivery, sizes, "station_feeds" in sheets),
+        partial(_take_boundaries, warehouse, change, "la_boundaries" in sheets),
     )
+    refresh_places(warehouse.reopened(), sheets)
 
 
-def _refresh_weather(warehouse: Warehouse) -> None:
-    """Make the weather dimension anew, but let the area-months that remain keep their keys."""
-    name, definition = "dim_weather", TABLES["dim_weather"]
+def _take_readings(
+    warehouse: Warehouse, delivery: Delivery | None, sizes: dict, feeds_changed: bool
+) -> None:
+    """Add a delivery's readings. If the feeds' settings have changed, clean the others again."""
+    table, inputs = warehouse.stored("clean_weather"), warehouse.fingerprints(["station_feeds"])
+    readings, edition = warehouse.raw("station_readings"), table.edition()
+    cleanse = partial(cleanse_weather, feeds=warehouse.raw("station_feeds"), rules=warehouse.rules)
+    # A full build records no span, and holds all that came before the deliveries still due.
+    starts = [_micros(due.start, -_FOREVER) for due in sizes if due.load not in edition.loads]
+    first = edition.inputs.get(_FROM, -_FOREVER if edition.number else _FOREVER)
+    until = min([edition.inputs.get(_UNTIL, _FOREVER), *starts])
+    if feeds_changed:
+        held = readings.where(F.unix_micros("received_at").between(first, until - 1))
+        table.replace(cleanse(held), f"feeds-{edition.number}", inputs=inputs)
+    if delivery:
+        start, end = _micros(delivery.start, -_FOREVER), _micros(delivery.end, _FOREVER)
+        inputs |= sizes.get(delivery, {}) | {_FROM: min(first, start), _UNTIL: max(until, end)}
+        table.append(cleanse(delivery.of(readings)), delivery.load, inputs=inputs)
+
+
+def _micros(instant: datetime | None, if_open: int) -> int:
+    return (instant.astimezone(UTC) - _EPOCH) // timedelta(microseconds=1) if instant else if_open
+
+
+def _take_boundaries(warehouse: Warehouse, change: Change, base_changed: bool) -> None:
+    """Take in a corrected boundary table, under any revisions so far, and then new revisions."""
+    name = "clean_boundaries"
     table = warehouse.stored(name)
-    if not table.exists():
+    if base_changed and table.edition().loads:
+        inputs = warehouse.fingerprints(TABLES[name].sheets)
+        revised = in_force(boundary_versions(warehouse, TABLES[name].derive(warehouse)))
+        table.replace(revised, f"base-{table.edition().number}", inputs=inputs)
+    elif base_changed or not table.exists():
         warehouse.rebuild(name)
-    elif not warehouse.is_current(name):
-        known = table.read().select(*AREA_MONTH, "weather_id")
-        months = materialize(definition.derive(warehouse).join(known, AREA_MONTH, "left"))
-        last_key = known.agg(F.zeroifnull(F.max("weather_id"))).scalar()
-        added = definition.add_key(months.where(F.isnull("weather_id")).drop("weather_id"))
-        added = added.withColumn("weather_id", F.col("weather_id") + last_key)
-        rows = added.unionByName(months.where(F.isnotnull("weather_id")))
-        load, check = f"refresh-{table.edition().number}", partial(warehouse.enforce_keys, name)
-        table.replace(rows, load, check, warehouse.source_editions(name))
-
-
-def _refresh_facts(warehouse: Warehouse, arrived: DataFrame | None) -> None:
-    """Bring the facts up to date by comparing the area-months that they cover with today's.
-
-    ``core/fact_coverage`` has each covered area-month with its weather key and a hash of its shape.
-    If it does not describe the stored facts, or their labels have new keys, all are made anew.
-    """
-    name = "fact_incident"
-    facts, covered = warehouse.stored(name), warehouse.table("core", "fact_coverage")
-    shape = F.xxhash64("shape").alias("shape_hash")
-    shapes = warehouse.read("dim_boundary").select("boundary_id", shape)
-    weather = warehouse.read("dim_weather").select(*AREA_MONTH, "weather_id")
-    coverage = materialize(weather.join(shapes, "boundary_id"))
-
-    if not warehouse.is_current(name):
-        behind = _editions_behind(warehouse, name)
-        is_described = covered.edition().inputs.get(name) == facts.edition().number
-        is_step = behind <= (arrived is not None) and warehouse.keys_hold(name, _LABEL_DIMENSIONS)
-        if is_described and is_step:
-            _amend_facts(warehouse, covered.read(), coverage, arrived if behind else None)
-        else:
-            warehouse.rebuild(name)
-    covered.replace(coverage, inputs={name: facts.edition().number})
-
-
-def _amend_facts(
-    warehouse: Warehouse, before: DataFrame, after: DataFrame, arrived: DataFrame | None
-) -> None:
-    """Drop the facts of lost area-months, and add those of gained ones and of new incidents."""
-    name, facts = "fact_incident", warehouse.stored("fact_incident")
-    lost, gained, kept, grid = run_together(
-        warehouse.spark,
-        lambda: materialize(before.join(after, after.columns, "left_anti")),
-        lambda: materialize(after.join(before, after.columns, "left_anti")),
-        lambda: materialize(after.join(before, after.columns, "left_semi")),
-        lambda: warehouse.grid,
-    )
-    labels = {label: warehouse.read(f"dim_{label}") for label in LABELS}
-    in_months = keep_matching(with_date_id(warehouse.read("clean_incidents")), gained, "date_id")
-    rows = key_facts(in_months, grid, gained, labels)
-    if arrived is not None:
-        rows = rows.unionByName(key_facts(arrived, grid, kept, labels))
-    write = facts.append
-    if not lost.isEmpty():
-        write = facts.replace
-        rows = rows.unionByName(keep_matching(facts.read(), kept, *AREA_MONTH))
-    load, check = f"refresh-{facts.edition().number}", partial(warehouse.enforce_keys, name)
-    write(rows, load, check, warehouse.source_editions(name))
-
-
-def _editions_behind(warehouse: Warehouse, name: str) -> int:
-    """How often the clean incidents were written since a table was made from them."""
-    used = warehouse.stored(name).edition().inputs.get("clean_incidents", 0)
-    return warehouse.stored("clean_incidents").edition().number - used
-
-
-def _publish(warehouse: Warehouse, edition: int) -> DataFrame:
-    """Publish all tables, and report what a reader finds under their names."""
-    for name in tables_of("cleanse", "dimension", "fact"):
-        register(warehouse, name)
-    publish_all(warehouse)
+    if change.boundary_revisions and not table.has_load(change.load):
+        accept_revisions(warehouse)
+        table.replace(in_force(boundary_versions(warehouse, table.read())), change.load)
+
+
+def _report(warehouse: Warehouse, edition: int) -> DataFrame:
+    """What a reader finds under the published names, per area and crime type."""
 
     def published(name: str) -> DataFrame:
         return warehouse.spark.table(warehouse.catalog_name(name))
 
-    keys = ["boundary_id", "crime_type_id", "reported_by_id", "weather_id"]
+    counts, count = f"{warehouse.namespace('core')}.{COUNTS}", F.col("crime_count")
     labels = {label: published(f"dim_{label}") for label in ("crime_type", "reported_by")}
     temperatures = broadcast_if_small(published("dim_weather").select("weather_id", "average_temp"))
     slopes = published("weather_gradients").select(*AREA_TYPE, "slope_temp")
     return (
-        spell_out(published("fact_incident").groupBy(*keys).count(), labels)
+        spell_out(warehouse.spark.table(counts), labels)
         .join(temperatures, "weather_id")
         .groupBy(*AREA_TYPE)
         .agg(
-            F.sum("count").alias("crime_count"),
+            F.sum(count).alias("crime_count"),
             F.count_distinct("reported_by").alias("force_count"),
-            (F.sum(F.col("average_temp") * F.col("count")) / F.sum("count")).alias("average_temp"),
+            (F.sum(F.col("average_temp") * count) / F.sum(count)).alias("average_temp"),
         )
         .join(slopes, AREA_TYPE, "left")
         .withColumn("crime_type", F.lower("crime_type"))

@@ -13,6 +13,15 @@ from isobeat.warehouse.model import Warehouse
 
 _READING_KEY = ["feed", "year", "month"]
 
+# Combines versions of a reference, or any part of them. It is SQL so that a catalog can keep it.
+_LATEST_OUTCOME = """
+    SELECT crime_ref, max(struct(last_received_at, outcome)).outcome AS outcome,
+        min(first_received_at) AS first_received_at, max(last_received_at) AS last_received_at,
+        sum(row_count) AS row_count
+    FROM {versions}
+    GROUP BY crime_ref
+"""
+
 
 def merge_latest_outcomes(
     spark: SparkSession,
@@ -24,12 +33,13 @@ def merge_latest_outcomes(
 
     The latest arrival wins and ties go to the greatest outcome, so the order of the deliveries
     does not matter. References are spread over the whole table, so a delivery only adds a version
-    of those that it has. Versions are combined when they are read, and now and then for good.
+    of those that it has. The table's catalog name and ``Table.read`` both combine the versions,
+    and now and then they are combined for good.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     crimes = warehouse.raw("street_crimes")
     incidents = cleanse_incidents(crimes, warehouse.rules, clean_ref(), "received_at")
-    table = warehouse.table("core", "latest_outcomes")
+    table = warehouse.table("core", "latest_outcomes", resolve=_LATEST_OUTCOME)
     for delivery, inputs in due_deliveries(table, crimes, deliveries):
         records = delivery.of(incidents.where(F.isnotnull("crime_ref"))).select(
             "crime_ref",
@@ -40,7 +50,8 @@ def merge_latest_outcomes(
         )
         table.append(_latest_outcome(records), delivery.load, inputs=inputs)
         table.compact(_latest_outcome)
-    return _latest_outcome(table.read())
+    warehouse.create_namespace("core")
+    return spark.table(warehouse.publish(table))
 
 
 def merge_weather_revisions(
@@ -64,12 +75,7 @@ def merge_weather_revisions(
 
 
 def _latest_outcome(records: DataFrame) -> DataFrame:
-    return records.groupBy("crime_ref").agg(
-        F.max(F.struct("last_received_at", "outcome"))["outcome"].alias("outcome"),
-        F.min("first_received_at").alias("first_received_at"),
-        F.max("last_received_at").alias("last_received_at"),
-        F.sum("row_count").alias("row_count"),
-    )
+    return records.sparkSession.sql(_LATEST_OUTCOME, versions=records)
 
 
 def _latest_reading(readings: DataFrame) -> DataFrame:

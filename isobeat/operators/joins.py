@@ -1,5 +1,6 @@
 """Join helpers that keep large tables from being shuffled, copied or evaluated twice."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +16,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     assumes the worst of joins, so their results must be materialized to be recognised as small.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
+    return max(_bytes_read(plan), int(plan.stats().sizeInBytes()))
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the files that a table is made from are together within the broadcast limit."""
+    return _bytes_read(rows._jdf.queryExecution().analyzed()) <= BROADCAST_LIMIT_BYTES
+
+
+def _bytes_read(plan: JavaObject) -> int:
     scans = plan.collectLeaves()
-    read = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
-    return max(read, int(plan.stats().sizeInBytes()))
+    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -13,11 +13,11 @@ from isobeat.storage.table import Table
 def touched_partitions(table: Table, changes: DataFrame) -> DataFrame:
     """The stored rows of the partitions that ``changes`` fall into; others are not even listed.
 
-    Tables are partitioned by a calendar year, a ``filing_year`` or a hash bucket, which are few.
+    Tables are partitioned by a calendar year or a ``filing_year``, which are few.
     """
-    if table.partition_by is None:
+    if not table.partition_by:
         return table.read()
-    column = F.col(table.partition_by)
+    column = F.col(table.partition_by[0])
     values = [row[0] for row in changes.select(column).distinct().collect()]
     return table.read().where(column.isin(values) | (column.isNull() & F.lit(None in values)))
 

@@ -37,7 +37,8 @@ def clean_incidents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Most incidents come without an id of their own, so ``crime_id`` numbers them afresh.
     """
-    return Warehouse(spark, data_dir, output_dir).rebuild("clean_incidents").drop("point")
+    stored = Warehouse(spark, data_dir, output_dir).rebuild("clean_incidents")
+    return stored.drop("point", "date_id", "filing_year")
 
 
 def clean_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

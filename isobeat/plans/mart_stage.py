@@ -4,18 +4,23 @@ Shapes are published once, in ``area_shapes``, instead of on each of an area's t
 every per-area table, a view ``<table>_map`` joins them on.
 """
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.concurrency import run_together
 from isobeat.operators.frames import stack_named
 from isobeat.plans.star import build_star
-from isobeat.storage.catalog import create_namespace, register_table, replace_view
+from isobeat.storage.catalog import replace_view
+from isobeat.storage.history import turnover
+from isobeat.storage.table import partition_of
 from isobeat.warehouse.marts import COUNTS_QUERY, EXPLORATION_QUERY
 from isobeat.warehouse.model import Warehouse
-from isobeat.warehouse.tables import sources_of, tables_of
+from isobeat.warehouse.tables import TABLES, sources_of, tables_of
 
 VIEW = "monthly_exploration"
+FLOOD_MAP = "flood_month_incidents"
 STAR = {"fact_incident", *sources_of("fact_incident")}
 
 # In order of dependency.
@@ -87,54 +92,87 @@ def flood_month_incidents(
     """Publish the position and type of every fact of the flood map's month, near a flood or not."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     create_namespaces(warehouse)
-    return _publish_table(warehouse, "flood_month_incidents")
+    return _publish_table(warehouse, FLOOD_MAP)
 
 
 def create_namespaces(warehouse: Warehouse) -> None:
     """Create the working and the reporting database unless they exist."""
     for layer in ("core", "mart"):
-        location = f"{warehouse.output_dir}/{layer}"
-        create_namespace(warehouse.spark, warehouse.namespace(layer), location)
+        warehouse.create_namespace(layer)
 
 
 def register(warehouse: Warehouse, name: str) -> str:
     """Enter a stored table in the catalog, and return its name there."""
-    register_table(warehouse.stored(name), warehouse.catalog_name(name))
-    return warehouse.catalog_name(name)
+    return warehouse.publish(warehouse.stored(name), as_view=TABLES[name].grows)
 
 
 def publish_all(warehouse: Warehouse) -> None:
     """Replace everything in the reporting namespace from the stored star schema."""
+    _publish(warehouse, tables_of("mart"))
+
+
+def publish_outdated(warehouse: Warehouse) -> None:
+    """Replace only the reporting tables that the stored star schema has left behind."""
+    if not warehouse.is_current(FLOOD_MAP) and _flood_map_holds(warehouse):
+        warehouse.stored(FLOOD_MAP).confirm(warehouse.source_editions(FLOOD_MAP))
+    _publish(warehouse, [name for name in tables_of("mart") if not warehouse.is_current(name)])
+
+
+def _publish(warehouse: Warehouse, due: Collection[str]) -> None:
+    """Make the ``due`` tables anew, and point all names. Only the flood map reads single facts."""
+
+    def from_counts() -> None:
+        warehouse.update_counts()
+        warehouse.publish(warehouse.stored_counts(), as_view=False)
+        _publish_area_tables(warehouse, AREA_TABLES, due)
+
     create_namespaces(warehouse)
     run_together(
         warehouse.spark,
+        from_counts,
         lambda: _publish_view(warehouse),
-        lambda: _publish_area_tables(warehouse, *AREA_TABLES),
-        lambda: _publish_table(warehouse, "flood_month_incidents"),
+        lambda: _publish_table(warehouse, FLOOD_MAP, FLOOD_MAP in due),
     )
 
 
+def _flood_map_holds(warehouse: Warehouse) -> bool:
+    """Whether the crime types and the flood year's facts are those that the map was made from."""
+    used, year = warehouse.stored(FLOOD_MAP).edition().inputs, str(warehouse.rules.flood_month[0])
+    if used.get("dim_crime_type") != warehouse.stored("dim_crime_type").edition().number:
+        return False
+    removed, _, added = turnover(warehouse.stored("fact_incident"), used["fact_incident"])
+    years = {partition_of(folder)["year"] for folder in removed + added}
+    return used["fact_incident"] > 0 and year not in years
+
+
 def _publish_alone(warehouse: Warehouse, name: str) -> DataFrame:
     create_namespaces(warehouse)
-    _publish_area_tables(warehouse, name)
+    _publish_area_tables(warehouse, [name], due=[name])
     return warehouse.read(name)
 
 
-def _publish_table(warehouse: Warehouse, name: str) -> DataFrame:
-    rows = warehouse.rebuild(name)
+def _publish_table(warehouse: Warehouse, name: str, anew: bool = True) -> DataFrame:
+    rows = warehouse.rebuild(name) if anew else warehouse.stored(name).read()
     register(warehouse, name)
     return rows
 
 
-def _publish_area_tables(warehouse: Warehouse, *names: str) -> None:
-    shapes = warehouse.table("mart", "area_shapes")
-    run_together(
+def _publish_shapes(warehouse: Warehouse) -> str:
+    shapes, areas = warehouse.table("mart", "area_shapes"), "dim_boundary"
+    # Shapes that were derived on the way count as edition 0, and are never kept.
+    edition = warehouse.stored(areas).edition().number if warehouse.is_current(areas) else 0
+    if not edition or shapes.edition().inputs.get(areas) != edition:
+        rows = warehouse.read(areas).select("boundary_id", "shape")
+        shapes.replace(rows, inputs={areas: edition})
+    return warehouse.publish(shapes, as_view=False)
+
+
+def _publish_area_tables(warehouse: Warehouse, names: Sequence[str], due: Collection[str]) -> None:
+    _, shapes_name = run_together(
         warehouse.spark,
-        lambda: [_publish_table(warehouse, name) for name in names],
-        lambda: shapes.replace(warehouse.read("dim_boundary").select("boundary_id", "shape")),
+        lambda: [_publish_table(warehouse, name, name in due) for name in names],
+        lambda: _publish_shapes(warehouse),
     )
-    shapes_name = f"{warehouse.namespace('mart')}.area_shapes"
-    register_table(shapes, shapes_name)
     for name in names:
         table = warehouse.catalog_name(name)
         query = f"SELECT * FROM {table} JOIN {shapes_name} USING (boundary_id)"

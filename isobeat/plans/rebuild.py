@@ -1,11 +1,12 @@
 """The full rebuild, from raw tables to the dashboard's tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobeat.concurrency import run_together
+from isobeat.concurrency import for_each, run_together
 from isobeat.operators.frames import stack_named
 from isobeat.plans.cleanse_stage import CLEANSE_INPUTS
 from isobeat.plans.dimension_stage import DIMENSION_INPUTS
@@ -26,13 +27,17 @@ def warehouse_rebuild(
     Key violations are logged and stored under ``audit``, but do not stop the build. Each table is
     replaced in one step, so after a stop it is enough to run the job again.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
+    return rebuild_all(Warehouse(spark, data_dir, output_dir))
+
+
+def rebuild_all(warehouse: Warehouse) -> DataFrame:
+    """Run all four stages and the key audits, and count each table's rows under its name."""
+    spark = warehouse.spark
     warehouse.check_inputs([*CLEANSE_INPUTS, *DIMENSION_INPUTS])
     create_namespaces(warehouse)
     star = tables_of("cleanse", "dimension", "fact")
     build_star(warehouse, star, replace=star, enforce_keys=False)
-    for name in star:
-        register(warehouse, name)
+    for_each(spark, partial(register, warehouse), star)
     run_together(
         spark,
         lambda: publish_all(warehouse),

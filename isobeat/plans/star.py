@@ -3,13 +3,13 @@
 from collections.abc import Collection, Iterable
 
 from isobeat.concurrency import for_each
-from isobeat.warehouse.dimensions import LABELS
+from isobeat.warehouse.dimensions import LABEL_DIMENSIONS
 from isobeat.warehouse.model import Warehouse
 
 # The branches do not depend on each other, so they are built side by side. Within a branch, each
 # step needs the tables of the step before. The facts need all dimensions, and come last.
 BRANCHES = (
-    (["clean_incidents"], [f"dim_{label}" for label in LABELS]),
+    (["clean_incidents"], LABEL_DIMENSIONS),
     (["clean_weather", "clean_boundaries", "dim_date"], ["dim_weather", "dim_boundary"]),
     (["flood_events"],),
 )

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Monthly counts are small in bytes but still worth several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # Listing the folders of one write of the facts is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of each expression is slower than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,10 +1,19 @@
-"""Catalog names for stored tables, so that SQL clients and dashboards can find them."""
+"""Catalog names for stored tables, so that SQL clients and dashboards can find them.
+
+A name is never dropped in order to be moved. One ``ALTER`` takes it from an edition to the next,
+so wherever a job stops, readers find the old rows or the new ones.
+"""
+
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from isobeat.storage.files import Location
-from isobeat.storage.table import PART, Table
+from isobeat.storage.table import PART, Edition, Table, partition_of
+
+MARK = "Published by isobeat"
+_STAND_IN = "__next"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
@@ -12,51 +21,130 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
-def register_table(table: Table, name: str) -> None:
+def register_table(table: Table, name: str, as_view: bool = True) -> None:
     """Point a catalog name at the edition in force.
 
-    The catalog table is external, so dropping its earlier definition deletes no data.
+    The name is a view of the edition's folders, which shows only the current version of each row.
+    A table that is always one folder can do without ``as_view``, and is then an external table.
     """
-    spark, edition = table.spark, table.edition()
-    schema = StructType.fromJson(edition.schema).toNullable()
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by something that this warehouse did not publish")
-        spark.sql(f"DROP TABLE {name}")
-
-    if table.partition_by is None and len(edition.folders) == 1:
-        location = _literal(f"{table.location}/{edition.folders[0]}")
-        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
+    entry = _describe(table.spark, name)
+    if entry and entry.get("Comment") != MARK and not _points_at(table, name, entry):
+        raise ValueError(f"{name} is taken by something that this warehouse did not publish")
+    point = _point_view if as_view else _point_table
+    point(table, table.edition(), name, entry)
+
+
+def follow_table(table: Table, name: str) -> None:
+    """Point a catalog name at the edition in force, if it is a name of this table already."""
+    entry = _describe(table.spark, name) or _describe(table.spark, name + _STAND_IN)
+    if _points_at(table, name, entry):
+        is_one_folder = not table.partition_by and len(table.edition().folders) == 1
+        register_table(table, name, as_view=entry["Type"] == "VIEW" or not is_one_folder)
+
+
+def replace_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view or give it a new definition. ``OR REPLACE`` would drop it for a moment."""
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS {query}")
+
+
+def _point_table(table: Table, edition: Edition, name: str, entry: dict) -> None:
+    spark, (folder,) = table.spark, edition.folders
+    schema, location = _schema(edition), f"{table.location}/{folder}"
+    columns = {field.name: field.dataType.simpleString() for field in schema}
+    if entry.get("Type") != "EXTERNAL" or entry["columns"] != columns:
+        files = f"({schema.toDDL()}) USING parquet COMMENT '{MARK}' LOCATION {_literal(location)}"
+        _create(spark, "TABLE", name, files, entry)
+    elif entry["Location"] != location:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+
+
+def _point_view(table: Table, edition: Edition, name: str, entry: dict) -> None:
+    """List the folders in an external table of their own, then turn the view to that table."""
+    spark = table.spark
+    listing = _listing_prefix(table, name) + _digest(edition.folders, edition.schema)
+    query = f"SELECT * EXCEPT ({PART}) FROM {listing}"
+    if edition.resolve:
+        query = edition.resolve.format(versions=f"({query})").strip()
+    if entry.get("View Text") == query:
         return
 
-    partition_columns = ", ".join(filter(None, [PART, table.partition_by]))
     spark.sql(
-        f"CREATE TABLE {name} ({schema.add(PART, StringType()).toDDL()}) USING parquet "
-        f"PARTITIONED BY ({partition_columns}) LOCATION {_literal(table.location)}"
+        f"CREATE TABLE IF NOT EXISTS {listing} ({_schema(edition).add(PART, StringType()).toDDL()})"
+        f" USING parquet PARTITIONED BY ({', '.join([PART, *table.partition_by])})"
+        f" LOCATION {_literal(table.location)}"
     )
     if edition.folders:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition, edition.folders))}")
+        partitions = " ".join(_partition(table, folder) for folder in edition.folders)
+        spark.sql(f"ALTER TABLE {listing} ADD IF NOT EXISTS {partitions}")
+    if entry.get("Type") == "VIEW":
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        _create(spark, "VIEW", name, f"COMMENT '{MARK}' AS {query}", entry)
 
+    namespace, prefix = _listing_prefix(table, name).rsplit(".", 1)
+    for row in spark.sql(f"SHOW TABLES IN {namespace} LIKE '{prefix}*'").collect():
+        if not listing.lower().endswith(row.tableName):
+            spark.sql(f"DROP TABLE {namespace}.{row.tableName}")
 
-def follow_table(table: Table, name: str) -> None:
-    """Point a catalog name at the edition in force, if it is a name of this table already."""
-    spark = table.spark
-    if spark.catalog.tableExists(name):
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-        location = next((row.data_type for row in details if row.col_name == "Location"), "")
-        folder = location and Location(spark, location).qualified()
-        if f"{folder}/".startswith(f"{table.location}/"):
-            register_table(table, name)
 
+def _create(spark: SparkSession, kind: str, name: str, body: str, entry: dict) -> None:
+    """Create a name, in place of any ``entry`` that no ``ALTER`` can give new columns or kind.
+
+    That takes an upgrade of the library. A stand-in is entered first, so that if the job stops
+    while the name is gone, the next write to the table knows to bring it back.
+    """
+    stand_in = name + _STAND_IN
+    if entry:
+        spark.sql(f"CREATE {kind} IF NOT EXISTS {stand_in} {body}")
+        _drop(spark, name, entry)
+    spark.sql(f"CREATE {kind} {name} {body}")
+    _drop(spark, stand_in, _describe(spark, stand_in))
+
+
+def _drop(spark: SparkSession, name: str, entry: dict) -> None:
+    """Drop a view or an external table, and so no data."""
+    kind = {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(entry.get("Type"))
+    if kind:
+        spark.sql(f"DROP {kind} {name}")
+
+
+def _describe(spark: SparkSession, name: str) -> dict:
+    """What the catalog says about a name, with its ``columns``; nothing if the name is free."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    lines = [row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
+    gap = lines.index(("", ""))
+    entry = dict(lines[gap:], columns=dict(lines[:gap]))
+    if "Location" in entry:
+        entry["Location"] = Location(spark, entry["Location"]).qualified()
+    return entry
 
-def replace_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create a view, or give an existing one a new definition."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
+def _points_at(table: Table, name: str, entry: dict) -> bool:
+    if entry.get("Type") == "EXTERNAL":
+        return f"{entry['Location']}/".startswith(f"{table.location}/")
+    return _listing_prefix(table, name) in entry.get("View Text", "")
 
-def _partition(folder: str) -> str:
-    levels = (level.split("=") for level in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in levels)})"
+
+def _listing_prefix(table: Table, name: str) -> str:
+    return f"{name}__{_digest(table.location)}_"
+
+
+def _digest(*values: object) -> str:
+    return sha256(repr(values).encode()).hexdigest()[:12]
+
+
+def _schema(edition: Edition) -> StructType:
+    return StructType.fromJson(edition.schema).toNullable()
+
+
+def _partition(table: Table, folder: str) -> str:
+    values = (
+        f"{column} = {'NULL' if value is None else _literal(value)}"
+        for column, value in partition_of(folder).items()
+    )
+    return f"PARTITION ({', '.join(values)}) LOCATION {_literal(f'{table.location}/{folder}')}"
 
 
 def _literal(text: str) -> str:

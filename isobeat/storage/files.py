@@ -3,17 +3,33 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+class _Hadoop:
+    """Handles into the JVM. Finding one takes several calls there, more than most uses of it."""
+
+    def __init__(self, context: SparkContext):
+        apache = context._jvm.org.apache
+        self.settings = context._jsc.hadoopConfiguration()
+        self.path = apache.hadoop.fs.Path
+        self.paths_of = apache.hadoop.fs.FileUtil.stat2Paths
+        self.array_text = apache.commons.lang3.ArrayUtils.toString
+
+
+_hadoop = lru_cache(maxsize=1)(_Hadoop)
+
+
 class Location:
     """A file or folder, given as a path or URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._hadoop = spark, _hadoop(spark.sparkContext)
+        self._path = self._hadoop.path(str(path))
+        self._fs = self._path.getFileSystem(self._hadoop.settings)
 
     def qualified(self) -> str:
         """The absolute form, scheme included."""
@@ -27,7 +43,9 @@ class Location:
         """The sorted names in a folder; none if there is no such folder."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # The listing comes over as one text, "{folder/a,folder/b}", instead of entry by entry.
+        listing = self._hadoop.array_text(self._hadoop.paths_of(self._fs.listStatus(self._path)))
+        return sorted(f",{listing[1:-1]}".split(f",{self.qualified().rstrip('/')}/")[1:])
 
     def size(self) -> int:
         """The bytes of a file, or of all files in a folder."""

@@ -4,7 +4,7 @@ Spark's overwrite mode deletes a table before it writes the next one, and its ap
 rows when a job is rerun. So each write goes to a new folder, and a small numbered file then
 names the folders that make up the table::
 
-    fact_incident/part=3f9c.../year=2014/*.parquet
+    fact_incident/part=3f9c.../year=2014/area_bucket=3/*.parquet
     fact_incident/_editions/00000002.json
 
 A stop before that file exists leaves the earlier edition in force. Nothing is ever deleted here;
@@ -13,8 +13,8 @@ A stop before that file exists leaves the earlier edition in force. Nothing is e
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field, fields
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructType
 from isobeat.storage.files import Location
 
 PART = "part"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PARTS_PER_COMPACTION = 8
 
 # Loads named like this are micro-batches. Spark replays only the last, so only that is recorded.
@@ -35,7 +36,8 @@ class Edition:
     """One state of a table: its schema, its folders, and the part that holds each load.
 
     ``origin`` is the edition in which the table last started afresh, and so may have changed its
-    keys. ``inputs`` says what it was made from, such as the edition of each source table.
+    keys. ``inputs`` says what it was made from, such as the edition of each source table and the
+    fingerprint of each sheet. ``resolve`` is the query that picks the current versions of its rows.
     """
 
     number: int = 0
@@ -44,34 +46,41 @@ class Edition:
     folders: list[str] = field(default_factory=list)
     loads: dict[str, str] = field(default_factory=dict)
     inputs: dict[str, int] = field(default_factory=dict)
+    resolve: str | None = None
 
 
+@dataclass
 class Table:
-    """A stored Parquet table, optionally partitioned by one column.
+    """A stored Parquet table, optionally partitioned.
 
     A *load* names a delivery or a micro-batch. It is recorded together with the rows that it
     brought, and a load that is already recorded is not written again. A ``check`` gets the written
-    rows before any reader does, and can refuse them by raising. ``after_write`` follows each write.
+    rows before any reader does, and can refuse them by raising. All rows pass through ``lay_out``
+    on their way to the files, and ``after_write`` follows each write.
+
+    A writer that adds versions of rows instead of replacing them gives ``resolve``, a query over
+    ``{versions}``. It is stored with the table, so every reader gets the current rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        partition_by: str | None = None,
-        after_write: Callable[["Table"], object] = lambda table: None,
-    ):
-        self.spark = spark
-        self.location = location
-        self.partition_by = partition_by
-        self.after_write = after_write
-
-    def edition(self) -> Edition:
-        """The edition in force; number 0 if the table was never written."""
-        names = [name for name in self._at("_editions").names() if name.endswith(".json")]
-        if not names:
+    spark: SparkSession
+    location: str
+    partition_by: str | Sequence[str] | None = None
+    after_write: Callable[["Table"], object] = lambda table: None
+    lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    resolve: str | None = None
+
+    def __post_init__(self):
+        columns = self.partition_by or ()
+        self.partition_by = [columns] if isinstance(columns, str) else list(columns)
+
+    def edition(self, number: int | None = None) -> Edition:
+        """An edition, by default the one in force; number 0 if the table was never written."""
+        if number is None:
+            names = [name for name in self._at("_editions").names() if name.endswith(".json")]
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        if number == 0:
             return Edition()
-        saved = json.loads(self._at(f"_editions/{names[-1]}").read_text())
+        saved = json.loads(self._at(f"_editions/{number:08d}.json").read_text())
         known = {entry.name for entry in fields(Edition)}
         return Edition(**{name: value for name, value in saved.items() if name in known})
 
@@ -84,13 +93,22 @@ class Table:
         return load in self.edition().loads
 
     def read(self, load: str | None = None) -> DataFrame:
-        """The table's rows, or only those of the part that holds one load."""
+        """The table's current rows, or all that was written in the part that holds one load."""
         edition = self.edition()
         if edition.number == 0:
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        part = edition.loads[load] if load else ""
-        folders = [folder for folder in edition.folders if folder.startswith(part)]
-        return self._scan(folders, StructType.fromJson(edition.schema))
+        if load is None:
+            return self._current_rows(edition)
+        folders = [folder for folder in edition.folders if part_of(folder) == edition.loads[load]]
+        return self.scan(folders, edition.schema)
+
+    def scan(self, folders: Sequence[str], schema: dict | None = None) -> DataFrame:
+        """All that lies in some folders, by default with the schema of the edition in force."""
+        columns = StructType.fromJson(schema or self.edition().schema)
+        reader = self.spark.read.schema(StructType(list(columns)).add(PART, StringType()))
+        paths = [f"{self.location}/{folder}" for folder in folders]
+        rows = reader.load(paths, "parquet", basePath=self.location).drop(PART)
+        return rows if rows.columns == columns.names else rows.select(*columns.names)
 
     def replace(
         self,
@@ -112,20 +130,32 @@ class Table:
         load: str | None = None,
         check: Check | None = None,
         inputs: Mapping[str, int] | None = None,
+        instead_of: Collection[str] = (),
     ) -> DataFrame:
-        """Add rows, and return the whole table."""
-        return self._write(self.edition(), rows, load, lambda old, new: old + new, check, inputs)
+        """Add rows, in place of some folders if any are named, and return the whole table."""
+        unwanted = set(instead_of)
+
+        def add(old: list[str], new: list[str]) -> list[str]:
+            return [folder for folder in old if folder not in unwanted] + new
+
+        return self._write(self.edition(), rows, load, add, check, inputs)
+
+    def confirm(self, inputs: Mapping[str, int]) -> DataFrame:
+        """Record that newer inputs give the rows that the table has, and return these."""
+        earlier = self.edition()
+        edition = replace(earlier, number=earlier.number + 1, inputs={**earlier.inputs, **inputs})
+        return self._commit(edition)
 
     def replace_partitions(
         self, rows: DataFrame, load: str | None = None, inputs: Mapping[str, int] | None = None
     ) -> DataFrame:
         """Replace the partitions that ``rows`` have values for, and return the whole table."""
-        if self.partition_by is None:
+        if not self.partition_by:
             raise ValueError(f"{self.location} is not partitioned")
 
         def swap(old: list[str], new: list[str]) -> list[str]:
-            replaced = {folder.split("/")[1] for folder in new}
-            return [folder for folder in old if folder.split("/")[1] not in replaced] + new
+            replaced = {folder.split("/", 1)[1] for folder in new}
+            return [folder for folder in old if folder.split("/", 1)[1] not in replaced] + new
 
         return self._write(self.edition(), rows, load, swap, inputs=inputs)
 
@@ -136,18 +166,17 @@ class Table:
         rewrite a large table, and the parts and a row's rewrites stay logarithmic in its size.
         """
         edition = self.edition()
-        parts = list(dict.fromkeys(map(_part_of, edition.folders)))
+        parts = list(dict.fromkeys(map(part_of, edition.folders)))
         sizes = [self._at(part).size() for part in parts]
         for first in range(len(parts) - PARTS_PER_COMPACTION + 1):
             if sizes[first] <= sum(sizes[first + 1 :]):
-                kept = [folder for folder in edition.folders if _part_of(folder) in parts[:first]]
-                rows = self._scan(edition.folders[len(kept) :], StructType.fromJson(edition.schema))
-                self._write(edition, reduce(rows), None, lambda old, new: kept + new)
+                merged = [folder for folder in edition.folders if part_of(folder) in parts[first:]]
+                self.append(reduce(self.scan(merged)), instead_of=merged)
                 return
 
     def unused_folders(self) -> list[str]:
         """The folders left by earlier editions and by writes that were stopped or refused."""
-        used = set(map(_part_of, self.edition().folders))
+        used = set(map(part_of, self.edition().folders))
         parts = [name for name in self._at("").names() if name.startswith(f"{PART}=")]
         return [f"{self.location}/{part}" for part in parts if part not in used]
 
@@ -164,14 +193,18 @@ class Table:
             self.after_write(self)
             return self.read()
         part = f"{PART}={uuid.uuid4().hex}"
+        rows = self.lay_out(rows)
         rows.write.parquet(f"{self.location}/{part}", partitionBy=self.partition_by)
         written = [part]
-        if self.partition_by:
-            written = [f"{part}/{name}" for name in self._at(part).names() if "=" in name]
+        for _ in self.partition_by:
+            listed = ((folder, name) for folder in written for name in self._at(folder).names())
+            written = [f"{folder}/{name}" for folder, name in listed if "=" in name]
         if check:
-            check(self._scan(written, rows.schema))
+            check(self.scan(written, rows.schema.jsonValue()))
         folders = choose_folders(earlier.folders, written)
-        absorbed = set(map(_part_of, earlier.folders)) - set(map(_part_of, folders))
+        if folders != written and set(rows.columns) != set(self.scan([]).columns):
+            raise ValueError(f"{self.location} has other columns, and must be built anew")
+        absorbed = set(map(part_of, earlier.folders)) - set(map(part_of, folders))
         loads = {
             name: part if holder in absorbed else holder
             for name, holder in earlier.loads.items()
@@ -184,19 +217,29 @@ class Table:
             folders=folders,
             loads=loads | ({load: part} if load else {}),
             inputs=earlier.inputs | dict(inputs or {}),
+            resolve=self.resolve or earlier.resolve,
         )
+        return self._commit(edition)
+
+    def _commit(self, edition: Edition) -> DataFrame:
         self._at(f"_editions/{edition.number:08d}.json").create_text(json.dumps(asdict(edition)))
         self.after_write(self)
-        return self._scan(edition.folders, rows.schema)
+        return self._current_rows(edition)
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add(PART, StringType()))
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        return reader.load(paths, "parquet", basePath=self.location).select(*schema.names)
+    def _current_rows(self, edition: Edition) -> DataFrame:
+        rows = self.scan(edition.folders, edition.schema)
+        return self.spark.sql(edition.resolve, versions=rows) if edition.resolve else rows
 
     def _at(self, relative_path: str) -> Location:
         return Location(self.spark, f"{self.location}/{relative_path}")
 
 
-def _part_of(folder: str) -> str:
+def part_of(folder: str) -> str:
+    """The folder of the write that made a table's folder."""
     return folder.split("/")[0]
+
+
+def partition_of(folder: str) -> dict[str, str | None]:
+    """The value, as text, that each partition column has in a folder."""
+    levels = (level.split("=") for level in folder.split("/"))
+    return {column: None if value == NULL_PARTITION else value for column, value in levels}

@@ -1,10 +1,13 @@
 """Streams about single incidents, whose state is too large for executors and lives in tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.functions.months import filing_year
 from isobeat.functions.sphere import POSITION
+from isobeat.operators.filing import BUCKET, file_by_key, look_up_filed
 from isobeat.operators.joins import broadcast_if_small, join_null_safe, keep_matching
 from isobeat.operators.labels import folded
 from isobeat.operators.sequences import changes_over_time
@@ -13,13 +16,19 @@ from isobeat.storage.scratch import materialize
 from isobeat.streaming.runner import drain, incident_stream, read_or_empty
 from isobeat.warehouse.model import Warehouse
 
-REFERENCE_BUCKETS = 16
-
 _HISTORY = (
-    "crime_ref string, change_no int, changed_at timestamp, old_outcome string, "
-    "new_outcome string, version int"
+    "crime_ref string, change_no int, changed_at timestamp, old_outcome string, new_outcome string"
 )
 
+# A reference's latest version counts. A row without a change marks a version that may have none.
+_CURRENT_HISTORY = """
+    SELECT crime_ref, change_no, changed_at, old_outcome, new_outcome
+    FROM {versions}
+    SEMI JOIN (SELECT crime_ref, max(version) AS version FROM {versions} GROUP BY crime_ref)
+    USING (crime_ref, version)
+    WHERE change_no IS NOT NULL
+"""
+
 
 def stream_new_incidents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -62,50 +71,54 @@ def stream_outcome_changes(
 
     All arrivals are kept. A record read out of order can add, renumber or cancel changes, so each
     batch traces the incidents that it touches again, and adds a new version of just their history.
+    It reads only the folders of arrivals that can hold them, and none of the history. The catalog
+    name and ``Table.read`` of ``stream/outcome_changes`` show the current versions.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    arrivals = warehouse.table("stream", "outcome_arrivals", partition_by="bucket")
-    history = warehouse.table("stream", "outcome_changes")
-    bucket = F.pmod(F.hash("crime_ref"), F.lit(REFERENCE_BUCKETS)).alias("bucket")
-    incidents = incident_stream(warehouse)
-    records = incidents.select("crime_ref", "received_at", folded("outcome"), bucket)
+    by_reference = partial(file_by_key, key="crime_ref")
+    arrivals = warehouse.table(
+        "stream", "outcome_arrivals", partition_by=BUCKET, lay_out=by_reference
+    )
+    history = warehouse.table("stream", "outcome_changes", resolve=_CURRENT_HISTORY)
+    records = incident_stream(warehouse).select("crime_ref", "received_at", folded("outcome"))
 
     def update_history(batch: DataFrame, load: str) -> None:
         if history.has_load(load):
             return
-        so_far = arrivals.append(batch.hint("rebalance", "bucket"), load)
+        own = arrivals.append(batch, load)
         if history.exists():
-            added = arrivals.read(load)
-            touched = materialize(added.select("crime_ref").distinct())
-            own = keep_matching(touched_partitions(arrivals, added), touched, "crime_ref")
-            # A row without a change stands for a version in which all changes are cancelled.
-            outdated = keep_matching(history.read().select("crime_ref"), touched, "crime_ref")
-            traced = trace_changes(materialize(own))
-            traced = traced.unionByName(outdated.distinct(), allowMissingColumns=True)
-        else:
-            traced = trace_changes(so_far)
+            touched = materialize(arrivals.read(load).select("crime_ref").distinct())
+            own = materialize(look_up_filed(arrivals, touched, "crime_ref"))
+        resent = _resent_references(own)
+        traced = _trace_changes(own, resent)
+        if history.exists():
+            traced = traced.unionByName(resent, allowMissingColumns=True)
         history.append(traced.withColumn("version", F.lit(history.edition().number)), load)
         history.compact(_latest_versions)
-        arrivals.compact(lambda rows: rows.hint("rebalance", "bucket"))
+        arrivals.compact()
 
     drain(records.dropna(), history, update_history)
-    current = _latest_versions(read_or_empty(history, _HISTORY))
-    return current.where(F.isnotnull("change_no")).drop("version")
+    if history.exists():
+        warehouse.create_namespace("stream")
+        warehouse.publish(history)
+    return read_or_empty(history, _HISTORY)
 
 
 def _latest_versions(history: DataFrame) -> DataFrame:
+    """Unlike a reader, this keeps the marks, which may still cancel versions in older parts."""
     latest = history.groupBy("crime_ref").agg(F.max("version").alias("version"))
     return history.join(latest, ["crime_ref", "version"], "left_semi").select(*history.columns)
 
 
-def trace_changes(arrivals: DataFrame) -> DataFrame:
+def _resent_references(arrivals: DataFrame) -> DataFrame:
+    """The few references that can have a change. Finding them takes a hash aggregate, no sort."""
+    is_resent = (F.min("received_at") < F.max("received_at")).alias("is_resent")
+    resent = arrivals.groupBy("crime_ref").agg(is_resent).where("is_resent")
+    return materialize(resent.select("crime_ref"))
+
+
+def _trace_changes(arrivals: DataFrame, resent: DataFrame) -> DataFrame:
     """The arrivals that change an outcome. Of those at one instant only the greatest counts."""
-    # Most incidents arrive once. Setting them aside takes a hash aggregate instead of sorts.
-    resent = materialize(
-        arrivals.groupBy("crime_ref")
-        .agg((F.min("received_at") < F.max("received_at")).alias("is_resent"))
-        .where("is_resent")
-    )
     # Ending the join in a write leaves Spark free to split the partition of a hot id.
     repeats = materialize(keep_matching(arrivals, resent, "crime_ref"))
     instants = repeats.groupBy("crime_ref", "received_at").agg(F.max("outcome").alias("outcome"))

@@ -10,6 +10,7 @@ from isobeat.rules import Rules
 
 # The columns of an incident that each have a dimension of labels, named dim_<column>.
 LABELS = ("outcome", "reported_by", "falls_within", "crime_type")
+LABEL_DIMENSIONS = [f"dim_{label}" for label in LABELS]
 
 
 def describe_dates(calendar: DataFrame) -> DataFrame:
@@ -58,14 +59,20 @@ def describe_areas(
     residents = population.groupBy(match_key("area_name").alias("name_key")).agg(
         F.max("persons").alias("population")
     )
+    studied = boundaries.where(~is_excluded(F.col("boundary_id"), rules))
+    peopled = studied.join(residents, F.lower("la_name") == F.col("name_key"))
+    return rate_areas(peopled, deprivation, rules)
+
+
+def rate_areas(areas: DataFrame, deprivation: DataFrame, rules: Rules) -> DataFrame:
+    """Areas that have their population, with the sheet's rating in place of any earlier one."""
     ratings = (
         rating_rows(deprivation, rules)
         .groupBy(match_key("feature_code").alias("code_key"))
         .agg(F.max(parse_decimal(F.col("measure_value"))).alias("deprivation_rating"))
     )
     return (
-        boundaries.where(~is_excluded(F.col("boundary_id"), rules))
-        .join(residents, F.lower("la_name") == F.col("name_key"))
+        areas.drop("deprivation_rating")
         .join(ratings, F.lower("la_code") == F.col("code_key"), "left")
         .select("boundary_id", "la_code", "la_name", "population", "deprivation_rating", "shape")
     )

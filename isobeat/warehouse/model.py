@@ -7,7 +7,7 @@ built warehouse, and still runs where there is none.
 
 import logging
 import re
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,16 +20,18 @@ from isobeat.operators.joins import estimated_bytes, is_small, keep_matching
 from isobeat.operators.keys import require_foreign_keys, require_primary_key
 from isobeat.operators.labels import folded, look_up_member
 from isobeat.rules import Rules
+from isobeat.sources.fingerprints import fingerprint_tables
 from isobeat.sources.raw import check_inputs, raw_path, read_raw
 from isobeat.sources.schemas import RAW_SCHEMAS
-from isobeat.storage.catalog import follow_table
+from isobeat.storage.catalog import create_namespace, follow_table, register_table
 from isobeat.storage.files import Location
 from isobeat.storage.scratch import materialize, scratch_path
 from isobeat.storage.table import Table
 from isobeat.warehouse import cleanse, fact, marts, weather
+from isobeat.warehouse.counts import COUNTS, GRAIN, counts_follow, update_counts
 from isobeat.warehouse.dimensions import LABELS
 from isobeat.warehouse.fact import AREA_MONTH, FOREIGN_KEYS, MANDATORY_KEYS
-from isobeat.warehouse.tables import TABLES, sources_of
+from isobeat.warehouse.tables import SHEET_READERS, TABLES, sources_of
 
 logger = logging.getLogger(__name__)
 
@@ -39,44 +41,88 @@ class Warehouse:
 
     Without ``output_dir``, outputs go to a new scratch folder that lasts until Spark exits. An
     instance serves one job: it remembers what it has read, so build tables in their stages' order.
+    Any ``stand_ins`` are read in place of the raw tables of their names.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        stand_ins: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir)
         self.output_dir = Location(spark, output_dir or scratch_path(spark, "isobeat")).qualified()
         self.rules = Rules.for_inputs(spark, self.data_dir)
+        self._pinned = dict(stand_ins or {})
+        self._fingerprints: dict[str, int] = {}
         self._rows: dict[str, DataFrame] = {}
         self._label_values: dict[str, DataFrame] = {}
 
     def reopened(self) -> "Warehouse":
-        """The same warehouse, with no memory of what was read before."""
-        return Warehouse(self.spark, self.data_dir, self.output_dir)
+        """The same warehouse and the same sheets, with no memory of the tables read before."""
+        other = Warehouse(self.spark, self.data_dir, self.output_dir)
+        other._pinned, other._fingerprints = self._pinned, self._fingerprints
+        return other
 
     def raw(self, name: str) -> DataFrame:
         """A raw table of the data folder or, if it is not there, as imported from files."""
+        if name in self._pinned:
+            return self._pinned[name].select(*RAW_SCHEMAS[name].names)
         if self._is_imported(name):
             return self.table("raw", name).read().select(*RAW_SCHEMAS[name].names)
         return read_raw(self.spark, self.data_dir, name)
 
     def check_inputs(self, names: Iterable[str]) -> None:
         """Raise ``InputError`` unless these raw tables fit their schemas, as imports always do."""
-        given = [name for name in names if not self._is_imported(name)]
+        given = [name for name in names if not (name in self._pinned or self._is_imported(name))]
         check_inputs(self.spark, self.data_dir, given)
 
     def _is_imported(self, name: str) -> bool:
         given = Location(self.spark, raw_path(self.data_dir, name))
         return not given.exists() and self.table("raw", name).exists()
 
-    def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
-        """The place of any output table."""
-        return Table(self.spark, f"{self.output_dir}/{layer}/{name}", partition_by)
+    def fingerprints(self, sheets: Collection[str]) -> dict[str, int]:
+        """The fingerprints of small raw tables. The job reads just those files from then on."""
+        unknown = {sheet: self.raw(sheet) for sheet in sheets if sheet not in self._fingerprints}
+        self._pinned.update(unknown)
+        self._fingerprints.update(fingerprint_tables(unknown))
+        return {sheet: self._fingerprints[sheet] for sheet in sheets}
+
+    def changed_sheets(self, sheets: Iterable[str] = SHEET_READERS) -> list[str]:
+        """The small raw tables that are no longer what a stored table was made from."""
+        editions = {sheet: self.stored(SHEET_READERS[sheet]).edition() for sheet in sheets}
+        today = self.fingerprints([sheet for sheet in editions if editions[sheet].number])
+        return [sheet for sheet in today if editions[sheet].inputs.get(sheet) != today[sheet]]
+
+    def table(self, layer: str, name: str, **options) -> Table:
+        """The place of any output table. If it has a catalog name, that follows each write."""
+        follow = partial(follow_table, name=f"{self.namespace(layer)}.{name}")
+        return Table(self.spark, f"{self.output_dir}/{layer}/{name}", after_write=follow, **options)
 
     def stored(self, name: str) -> Table:
-        """The place of one of the ``TABLES``. If it has a catalog name, that follows each write."""
-        location = f"{self.output_dir}/{TABLES[name].layer}/{name}"
-        follow = partial(follow_table, name=self.catalog_name(name))
-        return Table(self.spark, location, TABLES[name].partition_by, follow)
+        """The place of one of the ``TABLES``."""
+        made = TABLES[name]
+        return self.table(made.layer, name, partition_by=made.partition_by, lay_out=made.lay_out)
+
+    def stored_counts(self) -> Table:
+        """The place of the counts of the facts."""
+        return self.table("core", COUNTS)
+
+    def update_counts(self) -> DataFrame:
+        """Let the stored counts catch up with the stored facts, and return them."""
+        return update_counts(self.stored_counts(), self.stored("fact_incident"))
+
+    def create_namespace(self, layer: str) -> None:
+        """Create a layer's database unless it exists."""
+        create_namespace(self.spark, self.namespace(layer), f"{self.output_dir}/{layer}")
+
+    def publish(self, table: Table, as_view: bool = True) -> str:
+        """Enter a stored table in its layer's database, and return its name there."""
+        layer, name = table.location.rsplit("/", 2)[1:]
+        register_table(table, f"{self.namespace(layer)}.{name}", as_view)
+        return f"{self.namespace(layer)}.{name}"
 
     def source_editions(self, name: str) -> dict[str, int]:
         """The edition in force of each table that one is made from; 0 for one not stored."""
@@ -118,7 +164,8 @@ class Warehouse:
 
         With ``enforce_keys``, a violation raises and leaves the earlier table in force.
         """
-        definition, inputs = TABLES[name], self.source_editions(name)
+        definition = TABLES[name]
+        inputs = self.source_editions(name) | self.fingerprints(definition.sheets)
         rows = definition.add_key(definition.derive(self))
         check = partial(self.enforce_keys, name) if enforce_keys else None
         self._rows[name] = self.stored(name).replace(rows, check=check, inputs=inputs)
@@ -255,15 +302,20 @@ class Warehouse:
     def fact_counts(self, *columns: str, **computed: Column) -> DataFrame:
         """The facts' ``crime_count`` per area, month and ``columns`` (labels or the position).
 
-        ``computed`` names further keys, made from the position. The incidents are read once, and
-        the result is cheap to use several times.
+        ``computed`` names further keys, made from the position. The stored counts answer where they
+        can; otherwise the incidents are read once. The result is cheap to use several times.
         """
         grain = [*AREA_MONTH, *(key.alias(name) for name, key in computed.items())]
         labels = [column for column in columns if column in LABELS]
         count = F.count("*").alias("crime_count")
         if self.is_current("fact_incident"):
             keys = [f"{column}_id" if column in labels else column for column in columns]
-            counts = self.read("fact_incident").groupBy(*grain, *keys).agg(count)
+            stored, is_coarse = self.stored_counts(), not computed and set(keys) <= set(GRAIN)
+            if is_coarse and counts_follow(stored, self.stored("fact_incident")):
+                rows, count = stored.read(), F.sum("crime_count").alias("crime_count")
+            else:
+                rows = self.read("fact_incident")
+            counts = rows.groupBy(*grain, *keys).agg(count)
             return materialize(fact.spell_out(counts, self._label_dimensions(labels)))
 
         def candidates() -> DataFrame:

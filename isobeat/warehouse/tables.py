@@ -15,7 +15,7 @@ from isobeat.functions.months import date_id
 from isobeat.operators.joins import keep_matching
 from isobeat.operators.labels import distinct_members, key_members
 from isobeat.operators.numbering import number_rows, number_stored_rows
-from isobeat.warehouse import cleanse, dimensions, fact, marts, weather
+from isobeat.warehouse import cleanse, dimensions, fact, layout, marts, weather
 from isobeat.warehouse.dimensions import LABELS
 
 if TYPE_CHECKING:
@@ -24,9 +24,10 @@ if TYPE_CHECKING:
 
 @dataclass(frozen=True)
 class Definition:
-    """How one table is made, and which others it ``needs``.
+    """How one table is made, which others it ``needs``, and which small raw ``sheets`` it reads.
 
-    ``add_key`` stands apart from ``derive`` because reports have no use for surrogate keys.
+    ``add_key`` and ``lay_out`` stand apart from ``derive`` because reports have no use for
+    surrogate keys or an order. A table that ``grows`` is added to; the others are replaced whole.
     """
 
     stage: str
@@ -34,7 +35,10 @@ class Definition:
     needs: tuple[str, ...] = ()
     key: str | None = None
     add_key: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    partition_by: str | None = None
+    sheets: tuple[str, ...] = ()
+    grows: bool = False
+    partition_by: tuple[str, ...] = ()
+    lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def layer(self) -> str:
@@ -134,10 +138,13 @@ TABLES = {
         _clean_incidents,
         key="crime_id",
         add_key=partial(number_stored_rows, name="crime_id"),
+        grows=True,
+        partition_by=layout.INCIDENT_PARTITIONS,
+        lay_out=layout.lay_out_incidents,
     ),
-    "clean_weather": Definition("cleanse", _clean_weather),
-    "clean_boundaries": Definition("cleanse", _clean_boundaries),
-    "flood_events": Definition("cleanse", _flood_events, key="flood_id"),
+    "clean_weather": Definition("cleanse", _clean_weather, sheets=("station_feeds",), grows=True),
+    "clean_boundaries": Definition("cleanse", _clean_boundaries, sheets=("la_boundaries",)),
+    "flood_events": Definition("cleanse", _flood_events, key="flood_id", sheets=("floods",)),
     **{f"dim_{label}": _label_dimension(label) for label in LABELS},
     "dim_weather": Definition(
         "dimension",
@@ -147,11 +154,20 @@ TABLES = {
         add_key=_key_weather,
     ),
     "dim_boundary": Definition(
-        "dimension", _dim_boundary, needs=("clean_boundaries",), key="boundary_id"
+        "dimension",
+        _dim_boundary,
+        needs=("clean_boundaries",),
+        key="boundary_id",
+        sheets=("area_population", "area_deprivation"),
     ),
-    "dim_date": Definition("dimension", _dim_date, key="date_id"),
+    "dim_date": Definition("dimension", _dim_date, key="date_id", sheets=("calendar_months",)),
     "fact_incident": Definition(
-        "fact", _fact_incident, needs=tuple(fact.FOREIGN_KEYS.values()), partition_by="year"
+        "fact",
+        _fact_incident,
+        needs=tuple(fact.FOREIGN_KEYS.values()),
+        grows=True,
+        partition_by=layout.FACT_PARTITIONS,
+        lay_out=layout.lay_out_facts,
     ),
     "monthly_exploration": Definition("mart", _monthly_exploration, needs=("fact_incident",)),
     "monthly_series": Definition("mart", _monthly_series, needs=("fact_incident",)),
@@ -162,6 +178,9 @@ TABLES = {
     "flood_month_incidents": Definition("mart", _flood_month_incidents, needs=("fact_incident",)),
 }
 
+# Each small raw table and the one that is made from it.
+SHEET_READERS = {sheet: name for name, definition in TABLES.items() for sheet in definition.sheets}
+
 
 def sources_of(name: str) -> set[str]:
     """The tables that one is made from, directly or not."""

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pandas as pd
@@ -92,6 +93,21 @@ def stop_before(owner: type, method: str, when: Callable = lambda *_: True) -> I
         yield
 
 
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Blank out some Parquet files for a block, on purpose, so that a job that opens one fails."""
+    paths = [Path(unquote(urlparse(file).path)) for file in files]
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows in any order, with numbers equal but for floating-point error."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -19,5 +19,7 @@ def test_every_job_runs_on_empty_tables(spark, tmp_path):
         for name, rows in zip(names, results):
             if name in definitions():
                 assert_same_rows(rows, expected.table(name))
+            elif name == "apply_sheet_revisions":
+                assert rows["row_count"].to_pylist() == [0] * 32
             else:
                 assert rows.num_rows == 0, name

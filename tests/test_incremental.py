@@ -132,3 +132,7 @@ def test_rows_that_arrive_after_an_open_delivery_are_not_skipped(spark, tmp_path
     assert rows_of(merged.where("row_count > 1"), "crime_ref", "outcome") == [("r7", "Closed")]
     written = Warehouse(*job).table("core", "latest_outcomes").read(deliveries[-1].load)
     assert written.count() == 1
+    name = "out_core.latest_outcomes"
+    for current in (Warehouse(*job).table("core", "latest_outcomes").read(), spark.table(name)):
+        assert_same_rows(current, merged)
+        assert current.count() == 2000

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from isobeat.incremental import amendment
 from isobeat.incremental.deliveries import Delivery
 from isobeat.incremental.refresh import CHANGES, Change, warehouse_refresh
 from isobeat.plans.dimension_stage import dim_crime_type
@@ -14,8 +15,18 @@ from isobeat.sources.schemas import RAW_SCHEMAS
 from isobeat.storage.files import Location
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.tables import TABLES
-from tests.support import Expected, Stop, assert_same_rows, rows_of, stop_before
-from tests.toy_country import incident, reading, small_country, write_file
+from tests.published import assert_published
+from tests.support import Expected, Stop, assert_same_rows, rows_of, stop_before, unreadable
+from tests.toy_country import (
+    boundary,
+    box,
+    feature,
+    feed,
+    incident,
+    reading,
+    small_country,
+    write_file,
+)
 
 BEFORE_2016 = "FROM {} WHERE epoch(received_at) < epoch(DATE '2016-01-01')"
 WITH_FILES = "FROM street_crimes UNION ALL BY NAME FROM import_incident_files WHERE status = 'ok'"
@@ -41,13 +52,6 @@ REPORT = """
     FROM fact_incident LEFT JOIN weather_gradients USING (boundary_id, crime_type)
     GROUP BY ALL
 """
-# What identifies a row of each table that has generated ids.
-IDENTITIES = {
-    "clean_incidents": "concat_ws('|', year, month, longitude, crime_type, outcome)",
-    "dim_weather": "concat_ws('|', boundary_id, date_id)",
-    **{f"dim_{label}": f"lower({label})" for label in ("outcome", "reported_by", "falls_within")},
-    "dim_crime_type": "lower(crime_type)",
-}
 
 
 def fresh_build(all_inputs, edition, folder):
@@ -66,7 +70,7 @@ def fresh_build(all_inputs, edition, folder):
 
 def test_every_name_follows_each_edition_through_stops(spark, toy_dir, toy, tmp_path):
     job, ids, reports = (spark, toy_dir, str(tmp_path / "refreshed")), {}, []
-    for edition, victim in enumerate(["dim_outcome", "fact_coverage", "fact_incident"], start=1):
+    for edition, victim in enumerate(["dim_outcome", "fact_counts", "fact_incident"], start=1):
         with stop_before(Location, "create_text", lambda file, _: victim in file.qualified()):
             with pytest.raises(Stop):
                 warehouse_refresh(*job, changes=CHANGES[:edition])
@@ -74,17 +78,7 @@ def test_every_name_follows_each_edition_through_stops(spark, toy_dir, toy, tmp_
 
         expected, report = fresh_build(toy, edition, tmp_path / str(edition))
         reports.append(report)
-        for name in TABLES.keys() - {"fact_incident"}:
-            published = spark.table(Warehouse(*job).catalog_name(name))
-            wanted = expected.table(name)
-            if name in IDENTITIES:
-                wanted = wanted.drop_columns(TABLES[name].key)
-                now = dict(published.selectExpr(TABLES[name].key, IDENTITIES[name]).collect())
-                remaining = set(now.values())
-                earlier = ids.get(name, {}).items()
-                assert all(now[key] == member for key, member in earlier if member in remaining)
-                ids[name] = now
-            assert_same_rows(published.select(wanted.column_names), wanted)
+        assert_published(job, expected, ids)
 
     editions = [Warehouse(*job).stored(name).edition() for name in TABLES]
     assert_same_rows(warehouse_refresh(*job), pa.concat_tables(reports))
@@ -117,3 +111,83 @@ def test_late_weather_brings_old_incidents_into_a_fully_built_warehouse(spark, t
     assert files < set(Warehouse(*job).read("fact_incident").inputFiles())
     dim_crime_type(*job)
     assert deliver(3, "street_crimes", incident()) == [("arson", 1), ("burglary", 3)]
+
+
+def two_areas(folder, **tables):
+    """Incidents in areas 1 and 3 in three Februaries, and a station in each of the two."""
+    years, places = (2013, 2014, 2015), {"a": -0.4, "b": 1.4}
+    incidents = [
+        incident(str(longitude + shift), crime_month=f"{year}-02")
+        for year in years
+        for longitude in places.values()
+        for shift in (0, 0.25)
+    ]
+    readings = [reading(name, at, 51.5, year) for name, at in places.items() for year in years]
+    return small_country(folder, incidents, readings, **tables)
+
+
+def stored_files(job, name):
+    return set(Warehouse(*job).stored(name).read().inputFiles())
+
+
+def months(*years):
+    return [{"cal_year": year, "cal_month": 2} for year in years]
+
+
+def test_edited_sheets_give_the_tables_of_a_fresh_build(spark, tmp_path):
+    data_dir = two_areas(tmp_path, calendar_months=months(2013, 2014))
+    job, ids = (spark, data_dir, str(tmp_path / "edited")), {}
+    warehouse_refresh(*job, changes=CHANGES[:1])
+    assert_published(job, Expected(data_dir), ids)
+
+    # One month of old incidents and one of new ones enter. No other year's files are opened.
+    arrival = {"received_at": CHANGES[1].delivery.start}
+    write_file(data_dir, "calendar_months", months(2013, 2014, 2015, 2016))
+    write_file(data_dir, "street_crimes", [incident(crime_month="2016-02", **arrival)], "new")
+    write_file(data_dir, "station_readings", [reading("a", -0.4, 51.5, 2016, **arrival)], "new")
+    large = stored_files(job, "clean_incidents") | stored_files(job, "fact_incident")
+    with unreadable(file for file in large if "year=2013" in file):
+        warehouse_refresh(*job, changes=CHANGES[:2])
+    assert_published(job, Expected(data_dir), ids)
+    assert spark.table("edited_core.fact_incident").count() == 13
+
+    # A figure and a flood reach the reporting tables with no change due, and no incident read.
+    figures = [{"area_name": f"Area {n}", "persons": 7 * n} for n in (1, 3)]
+    write_file(data_dir, "area_population", figures)
+    write_file(data_dir, "floods", [{"flood_id": 1, "place": "Area 1", "date_key": 38}])
+    with unreadable(stored_files(job, "clean_incidents") | stored_files(job, "fact_incident")):
+        warehouse_refresh(*job, changes=CHANGES[:2])
+    assert_published(job, Expected(data_dir), ids)
+
+    write_file(data_dir, "station_feeds", [feed("a", in_use=False), feed("b", fixed_label="B")])
+    warehouse_refresh(*job, changes=[])
+    assert_published(job, Expected(data_dir), ids)
+    assert spark.table("edited_core.fact_incident").count() == 12
+
+
+def test_a_revised_area_costs_only_its_own_files_and_incidents(spark, tmp_path, monkeypatch):
+    halved, placed, place = [[box(1, 51, 1.5, 52)]], [], amendment.key_facts
+
+    def record(incidents, *arguments):
+        placed.extend(rows_of(incidents, "longitude"))
+        return place(incidents, *arguments)
+
+    revision = {"line_no": 1, "feature_text": feature(3, halved, "Area 3")}
+    data_dir = two_areas(tmp_path, boundary_revisions=[revision])
+    job = (spark, data_dir, str(tmp_path / "one_area"))
+    warehouse_rebuild(*job)
+    others = {file for file in stored_files(job, "fact_incident") if "area_bucket=3" not in file}
+    monkeypatch.setattr(amendment, "key_facts", record)
+    # The flood map is made anew from the facts of 2014.
+    with unreadable(file for file in others if "year=2014" not in file):
+        report = warehouse_refresh(*job, changes=[Change(1, boundary_revisions=True)])
+    assert rows_of(report, "boundary_id", "crime_count") == [(1, 6), (3, 3)]
+    assert placed == [(1.4,)] * 3
+    assert others < stored_files(job, "fact_incident")
+
+    # A corrected boundary table goes under the revision. Here the earlier editions count as gone.
+    first, third = ([[box(west, 51, east, 52)]] for west, east in ((-1, -0.3), (1, 2)))
+    write_file(data_dir, "la_boundaries", [boundary(1, "Area 1", first), boundary(3, "x", third)])
+    monkeypatch.setattr(amendment, "is_retained", lambda *_: False)
+    report = warehouse_refresh(*job, changes=[Change(2)]).where("edition = 2")
+    assert rows_of(report, "boundary_id", "crime_count") == [(1, 3), (3, 3)]

@@ -1,19 +1,23 @@
 """Stored tables, their catalog names, and the shared scratch folder."""
 
+from functools import partial
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.operators.keys import KeyViolation, require_primary_key
 from isobeat.operators.upsert import upsert
-from isobeat.storage.catalog import create_namespace, register_table
+from isobeat.storage.catalog import create_namespace, follow_table, register_table
 from isobeat.storage.files import Location
+from isobeat.storage.history import is_retained, rows_as_of, turnover
 from isobeat.storage.scratch import materialize, scratch_scope, shared_folder
 from isobeat.storage.table import Table
-from tests.support import plan_of, rows_of, table_of
+from tests.support import Stop, plan_of, rows_of, stop_before, table_of
 
 
 @pytest.fixture
@@ -88,6 +92,66 @@ def test_a_catalog_name_shows_the_edition_registered_last(spark, table, rows, tm
         assert rows_of(spark.table("storage_test.counts"), *stored.columns) == rows_of(stored)
 
 
+def stop_at_statement(number):
+    """Stop a job before it changes the catalog for the time with this number, from 0."""
+    changes = count()
+
+    def is_due(session, statement):
+        return statement.startswith(("CREATE", "ALTER", "DROP")) and next(changes) == number
+
+    return stop_before(SparkSession, "sql", is_due)
+
+
+@pytest.mark.parametrize("as_view", [True, False])
+def test_no_stop_while_a_name_moves_can_lose_it(as_view, spark, rows, tmp_path):
+    namespace = f"moving_{as_view}"
+    name = f"{namespace}.counts"
+    create_namespace(spark, namespace, str(tmp_path))
+    table = Table(spark, Location(spark, tmp_path / "a, b").qualified(), ["year", "id"] * as_view)
+    table.replace(rows((None, 0, -1)))
+    register_table(table, name, as_view)
+    for step in count():
+        table.replace(rows((None, 0, step), (2014, 1, step)))
+        try:
+            with stop_at_statement(step):
+                follow_table(table, name)
+            break
+        except Stop:
+            assert {row.n for row in spark.table(name).collect()} in ({step - 1}, {step})
+            follow_table(table, name)
+    assert step > 3 if as_view else step == 1
+    assert rows_of(spark.table(name), "year", "id", "n") == rows_of(table.read())
+    assert len(spark.sql(f"SHOW TABLES IN {namespace} LIKE 'counts*'").collect()) == 1 + as_view
+
+
+def test_a_name_that_gets_new_columns_comes_back_after_a_stop(spark, rows, tmp_path):
+    create_namespace(spark, "upgraded", str(tmp_path))
+    follow = partial(follow_table, name="upgraded.counts")
+    table = Table(spark, Location(spark, tmp_path / "counts").qualified(), after_write=follow)
+    table.replace(rows((2014, 1, 1)))
+    register_table(table, "upgraded.counts", as_view=False)
+    with stop_at_statement(2), pytest.raises(Stop):
+        table.replace(spark.range(1))
+    table.replace(spark.range(2))
+    assert rows_of(spark.table("upgraded.counts")) == [(0,), (1,)]
+    assert not spark.catalog.tableExists("upgraded.counts__next")
+
+
+def test_earlier_editions_can_be_read_and_compared(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), partition_by="year")
+    table.replace(rows((2013, 1, 1), (2014, 1, 1)))
+    kept, replaced = table.edition().folders
+    table.append(rows((2015, 1, 2)), instead_of=[replaced])
+    table.confirm({"source": 7})
+    assert turnover(table, 1)[:2] == ([replaced], [kept]) and not turnover(table, 2).added
+    assert rows_of(table.scan(turnover(table, 1).added)) == [(2015, 1, 2)]
+    assert rows_of(rows_as_of(table, 1), "year") == [(2013,), (2014,)]
+    assert is_retained(table, 1) and not is_retained(table, 0)
+    assert table.edition().inputs == {"source": 7}
+    with pytest.raises(ValueError, match="other columns"):
+        table.append(rows((2015, 1, 2)).drop("n"))
+
+
 def test_small_appends_are_compacted_without_rewriting_a_large_part(spark, table, rows):
     large = spark.range(100_000).selectExpr("2014 AS year", "int(id) AS id", "xxhash64(id) AS n")
     first_files = set(table.append(large, "batch-0").inputFiles())

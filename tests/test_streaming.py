@@ -13,7 +13,15 @@ from isobeat.storage.scratch import materialize
 from isobeat.streaming.records import stream_outcome_changes, unknown_records
 from isobeat.streaming.runner import BATCH_SETTING
 from isobeat.warehouse.model import Warehouse
-from tests.support import Stop, assert_same_rows, rows_of, rows_shuffled, setting, stop_before
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    rows_of,
+    rows_shuffled,
+    setting,
+    stop_before,
+    unreadable,
+)
 from tests.toy_country import incident, toy_tables, write_file, write_tables
 
 STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
@@ -61,7 +69,13 @@ def test_a_late_record_cancels_a_change_and_writes_nothing_else(spark, tmp_path)
     job = (spark, write_tables(tmp_path, {"street_crimes": records}), str(tmp_path / "out"))
     assert stream_outcome_changes(*job).count() == 500
     write_file(tmp_path, "street_crimes", [record(7, 1, "b"), record(8, 3, "c")], "late")
-    changes = stream_outcome_changes(*job)
+    arrivals = Warehouse(*job).table("stream", "outcome_arrivals").read()
+    needed = rows_of(arrivals.where("crime_ref IN ('r7', 'r8')"), "key_bucket")
+    others = [f for f in arrivals.inputFiles() if not any(f"bucket={b}/" in f for (b,) in needed)]
+    with unreadable([*others, *spark.table("out_stream.outcome_changes").inputFiles()]):
+        changes = stream_outcome_changes(*job)
+    assert_same_rows(spark.table("out_stream.outcome_changes"), changes)
+    assert_same_rows(Warehouse(*job).table("stream", "outcome_changes").read(), changes)
 
     touched = changes.where("crime_ref IN ('r7', 'r8')").drop("changed_at")
     assert rows_of(touched) == [("r8", 1, "a", "b"), ("r8", 2, "b", "c")] and changes.count() == 500
