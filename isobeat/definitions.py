@@ -6,6 +6,7 @@ tables and other definitions by name.
 """
 
 import re
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
@@ -18,16 +19,34 @@ def definitions() -> dict[str, str]:
 
 
 def prerequisites(name: str) -> list[str]:
-    """The definitions that one builds on, directly or not, each after its own prerequisites."""
+    """The definitions that one builds on, each after its own prerequisites."""
+    return _read_by(definitions()[name])
+
+
+def standalone_sql(name: str, stand_ins: Mapping[str, str] | None = None) -> str:
+    """A definition as a single statement that reads only the raw tables."""
+    return over_raw_tables(f"SELECT * FROM {name}", stand_ins or {})
+
+
+def over_raw_tables(query: str, stand_ins: Mapping[str, str]) -> str:
+    """A query of any definitions, together with them.
+
+    ``stand_ins`` are queries of the raw tables, which are read in place of those of their names.
+    """
+    swaps = {table: f"FROM other_{table}" for table in stand_ins}
+    statement = _with(swaps | {step: definitions()[step] for step in _read_by(query)}, query)
+    others = {f"other_{table}": rows for table, rows in stand_ins.items()}
+    return _with(others, f"FROM ({statement})") if others else statement
+
+
+def _read_by(query: str) -> list[str]:
     ordered = []
-    for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[name]):
+    for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", query):
         if source in definitions():
             ordered += [*prerequisites(source), source]
     return list(dict.fromkeys(ordered))
 
 
-def standalone_sql(name: str) -> str:
-    """A definition as a single statement that reads only the raw tables."""
-    steps = [*prerequisites(name), name]
-    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{definitions()[step]})" for step in steps)
-    return f"WITH {tables}\nSELECT * FROM {name}"
+def _with(steps: Mapping[str, str], query: str) -> str:
+    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{step})" for name, step in steps.items())
+    return f"WITH {tables}\n{query}"

@@ -87,7 +87,7 @@ def extend_dimensions(warehouse: Warehouse, incidents: DataFrame, load: str) ->
             keyed = key_members(members, label)
         if label == "crime_type":
             keyed = describe_crime_types(keyed, warehouse.rules)
-        table.replace(keyed, load, inputs=warehouse.source_editions(name))
+        table.replace(keyed, load, inputs=warehouse.provenance(name))
 
     for_each(warehouse.spark, extend, LABELS)
 

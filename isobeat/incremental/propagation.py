@@ -1,4 +1,4 @@
-"""The steps that carry a change of the clean tables or the sheets through a stored warehouse.
+"""The steps that carry changed clean tables, sheets and rules through a stored warehouse.
 
 Each step compares a table with the editions and fingerprints that it records, and does nothing if
 they still hold. So the steps can be run at any time, and again after a stop.
@@ -7,17 +7,15 @@ they still hold. So the steps can be run at any time, and again after a stop.
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from isobeat.concurrency import for_each, run_together
 from isobeat.incremental.amendment import INCIDENTS, refresh_facts
 from isobeat.incremental.facts import extend_dimensions
+from isobeat.incremental.weather import refresh_weather
 from isobeat.operators.keys import require_foreign_keys
 from isobeat.plans.mart_stage import publish_outdated, register
 from isobeat.storage.history import turnover
-from isobeat.storage.scratch import materialize
 from isobeat.warehouse.dimensions import LABEL_DIMENSIONS, rate_areas
-from isobeat.warehouse.fact import AREA_MONTH, MANDATORY_KEYS
+from isobeat.warehouse.fact import MANDATORY_KEYS
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.tables import TABLES, tables_of
 
@@ -33,14 +31,16 @@ def propagate(warehouse: Warehouse, sheets: Collection[str] = ()) -> None:
 
 
 def refresh_labels(warehouse: Warehouse) -> None:
-    """Add to the label dimensions what the incidents that they have not seen yet bring."""
-    if all(map(warehouse.is_current, LABEL_DIMENSIONS)):
+    """Add the labels of the incidents that their dimensions have not seen, and rescore types."""
+    types = "dim_crime_type"
+    if all(map(warehouse.is_current, LABEL_DIMENSIONS)) and not warehouse.rules_changed(types):
         return
     if all(warehouse.keys_hold(name, [INCIDENTS]) for name in LABEL_DIMENSIONS):
         clean = warehouse.stored(INCIDENTS)
         seen = min(warehouse.stored(n).edition().inputs.get(INCIDENTS, 0) for n in LABEL_DIMENSIONS)
         unseen = clean.scan(turnover(clean, seen).added)
-        extend_dimensions(warehouse, unseen, f"incidents-{clean.edition().number}")
+        load = f"incidents-{clean.edition().number}-{warehouse.stored(types).edition().number}"
+        extend_dimensions(warehouse, unseen, load)
     else:
         warehouse.build(LABEL_DIMENSIONS)
 
@@ -53,7 +53,7 @@ def refresh_places(warehouse: Warehouse, sheets: Collection[str]) -> None:
     warehouse = warehouse.reopened()
     run_together(
         warehouse.spark,
-        partial(_refresh_weather, warehouse),
+        partial(refresh_weather, warehouse),
         partial(_refresh_areas, warehouse, sheets),
     )
 
@@ -78,27 +78,11 @@ def refresh_outputs(warehouse: Warehouse) -> None:
 def _refresh_areas(warehouse: Warehouse, sheets: Collection[str]) -> None:
     """New ratings alone are put on the stored areas, so that they bring no other sheet along."""
     name, sheet = "dim_boundary", "area_deprivation"
-    if "area_population" in sheets or not warehouse.is_current(name):
+    is_outdated = warehouse.rules_changed(name) or not warehouse.is_current(name)
+    if is_outdated or "area_population" in sheets:
         warehouse.rebuild(name)
     elif sheet in sheets:
         table = warehouse.stored(name)
         rated = rate_areas(table.read(), warehouse.raw(sheet), warehouse.rules)
         load, check = f"ratings-{table.edition().number}", partial(warehouse.enforce_keys, name)
         table.replace(rated, load, check, warehouse.fingerprints([sheet]))
-
-
-def _refresh_weather(warehouse: Warehouse) -> None:
-    """Make the weather dimension anew, but let the area-months that remain keep their keys."""
-    name, definition = "dim_weather", TABLES["dim_weather"]
-    table = warehouse.stored(name)
-    if not table.exists():
-        warehouse.rebuild(name)
-    elif not warehouse.is_current(name):
-        known = table.read().select(*AREA_MONTH, "weather_id")
-        months = materialize(definition.derive(warehouse).join(known, AREA_MONTH, "left"))
-        last_key = known.agg(F.zeroifnull(F.max("weather_id"))).scalar()
-        added = definition.add_key(months.where(F.isnull("weather_id")).drop("weather_id"))
-        added = added.withColumn("weather_id", F.col("weather_id") + last_key)
-        rows = added.unionByName(months.where(F.isnotnull("weather_id")))
-        load, check = f"refresh-{table.edition().number}", partial(warehouse.enforce_keys, name)
-        table.replace(rows, load, check, warehouse.source_editions(name))

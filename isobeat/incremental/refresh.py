@@ -70,8 +70,9 @@ def warehouse_refresh(
 
     After a change, every table and its catalog name have the rows of a fresh build, but incidents
     and remaining dimension members keep their ids. Edits to the small raw tables (calendar,
-    population, deprivation, floods, feeds and boundaries) are noticed and taken in with the first
-    change that is due, or by themselves if none is.
+    population, deprivation, floods, feeds and boundaries) and to the rules are noticed, and taken
+    in with the first change that is due, or by themselves if none is. Only new aliases of crime
+    types are refused: they alter every clean incident, which takes a rebuild.
 
     Only new incidents are cleaned. Old ones are read again only in and around the area-months that
     a change gains, only fact folders with lost area-months are rewritten, and the reporting tables
@@ -86,6 +87,8 @@ def warehouse_refresh(
     deliveries = [change.delivery for change in changes if change.delivery]
     crimes, readings = warehouse.raw("street_crimes"), warehouse.raw("station_readings")
     _refuse_overlap(warehouse, crimes, deliveries)
+    if warehouse.rules_changed("clean_incidents"):
+        raise ValueError("the aliases of crime types have changed; rebuild the warehouse")
     crime_sizes = dict(due_deliveries(warehouse.stored("clean_incidents"), crimes, deliveries))
     reading_sizes = dict(due_deliveries(warehouse.stored("clean_weather"), readings, deliveries))
 
@@ -98,7 +101,12 @@ def warehouse_refresh(
             partial(_take_places, warehouse.reopened(), change, reading_sizes),
         )
         refresh_outputs(warehouse)
-        reports.append(_report(warehouse, change.edition), change.load)
+        published = {
+            "edition": change.edition,
+            COUNTS: warehouse.stored_counts().edition().number,
+            "dim_crime_type": warehouse.stored("dim_crime_type").edition().number,
+        }
+        reports.append(_report(warehouse, change.edition), change.load, inputs=published)
     if not due:
         refresh_labels(warehouse.reopened())
         _take_places(warehouse.reopened(), Change(0), {})
@@ -126,7 +134,8 @@ def _take_incidents(warehouse: Warehouse, change: Change, sizes: dict) -> None:
         additions.append(number_incidents(warehouse, records, first_id + IDS_PER_DELIVERY // 2))
     clean = warehouse.stored("clean_incidents")
     if additions:
-        clean.append(stack(additions), change.load, inputs=sizes.get(change.delivery))
+        inputs = warehouse.provenance("clean_incidents") | sizes.get(change.delivery, {})
+        clean.append(stack(additions), change.load, inputs=inputs)
     elif not clean.exists():
         raise ValueError("the first change of a warehouse must bring incidents")
     refresh_labels(warehouse)
@@ -142,26 +151,30 @@ def _new_records(warehouse: Warehouse, load: str) -> DataFrame:
 def _take_places(warehouse: Warehouse, change: Change, sizes: dict) -> None:
     """Take in the change's readings and boundaries and all edited sheets, up to the dimensions."""
     sheets = warehouse.changed_sheets()
+
+    def is_stale(name: str) -> bool:
+        return warehouse.rules_changed(name) or not set(TABLES[name].sheets).isdisjoint(sheets)
+
     run_together(
         warehouse.spark,
-        partial(_take_readings, warehouse, change.delivery, sizes, "station_feeds" in sheets),
-        partial(_take_boundaries, warehouse, change, "la_boundaries" in sheets),
+        partial(_take_readings, warehouse, change.delivery, sizes, is_stale("clean_weather")),
+        partial(_take_boundaries, warehouse, change, is_stale("clean_boundaries")),
     )
     refresh_places(warehouse.reopened(), sheets)
 
 
 def _take_readings(
-    warehouse: Warehouse, delivery: Delivery | None, sizes: dict, feeds_changed: bool
+    warehouse: Warehouse, delivery: Delivery | None, sizes: dict, is_stale: bool
 ) -> None:
-    """Add a delivery's readings. If the feeds' settings have changed, clean the others again."""
-    table, inputs = warehouse.stored("clean_weather"), warehouse.fingerprints(["station_feeds"])
+    """Add a delivery's readings. If the feeds or rules have changed, clean the others again."""
+    table, inputs = warehouse.stored("clean_weather"), warehouse.provenance("clean_weather")
     readings, edition = warehouse.raw("station_readings"), table.edition()
     cleanse = partial(cleanse_weather, feeds=warehouse.raw("station_feeds"), rules=warehouse.rules)
     # A full build records no span, and holds all that came before the deliveries still due.
     starts = [_micros(due.start, -_FOREVER) for due in sizes if due.load not in edition.loads]
     first = edition.inputs.get(_FROM, -_FOREVER if edition.number else _FOREVER)
     until = min([edition.inputs.get(_UNTIL, _FOREVER), *starts])
-    if feeds_changed:
+    if is_stale:
         held = readings.where(F.unix_micros("received_at").between(first, until - 1))
         table.replace(cleanse(held), f"feeds-{edition.number}", inputs=inputs)
     if delivery:
@@ -174,15 +187,14 @@ def _micros(instant: datetime | None, if_open: int) -> int:
     return (instant.astimezone(UTC) - _EPOCH) // timedelta(microseconds=1) if instant else if_open
 
 
-def _take_boundaries(warehouse: Warehouse, change: Change, base_changed: bool) -> None:
+def _take_boundaries(warehouse: Warehouse, change: Change, is_stale: bool) -> None:
     """Take in a corrected boundary table, under any revisions so far, and then new revisions."""
     name = "clean_boundaries"
     table = warehouse.stored(name)
-    if base_changed and table.edition().loads:
-        inputs = warehouse.fingerprints(TABLES[name].sheets)
+    if is_stale and table.edition().loads:
         revised = in_force(boundary_versions(warehouse, TABLES[name].derive(warehouse)))
-        table.replace(revised, f"base-{table.edition().number}", inputs=inputs)
-    elif base_changed or not table.exists():
+        table.replace(revised, f"base-{table.edition().number}", inputs=warehouse.provenance(name))
+    elif is_stale or not table.exists():
         warehouse.rebuild(name)
     if change.boundary_revisions and not table.has_load(change.load):
         accept_revisions(warehouse)

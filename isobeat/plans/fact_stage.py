@@ -1,11 +1,11 @@
-"""Third stage: the fact table."""
+"""Third stage: the fact table and its counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isobeat.functions.sphere import POSITION
 from isobeat.operators.joins import broadcast_if_small
 from isobeat.plans.star import build_star
-from isobeat.warehouse.fact import spell_out
+from isobeat.warehouse.fact import AREA_MONTH, spell_out
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.tables import sources_of
 
@@ -27,3 +27,19 @@ def fact_incident(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .join(broadcast_if_small(temperatures), "weather_id")
         .select("crime_id", "date_id", "boundary_id", *POSITION, *labels, "average_temp")
     )
+
+
+def fact_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored counts up to the facts, and show them per area, month, type and forces.
+
+    A dashboard can add these up in any way, and need never scan the facts. Only the fact folders
+    written or replaced since the last count are read. Missing or outdated facts are built first.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    build_star(warehouse, {"fact_incident", *sources_of("fact_incident")})
+    counts = warehouse.update_counts()
+    warehouse.create_namespace("core")
+    warehouse.publish(warehouse.stored_counts(), as_view=False)
+    labels = ("crime_type", "reported_by", "falls_within")
+    labelled = spell_out(counts, {label: warehouse.read(f"dim_{label}") for label in labels})
+    return labelled.select(*AREA_MONTH, *labels, "crime_count")

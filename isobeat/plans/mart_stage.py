@@ -112,10 +112,15 @@ def publish_all(warehouse: Warehouse) -> None:
 
 
 def publish_outdated(warehouse: Warehouse) -> None:
-    """Replace only the reporting tables that the stored star schema has left behind."""
+    """Replace only the reporting tables that the star schema or the rules have left behind."""
+
+    def is_due(name: str) -> bool:
+        made_from = {name, *sources_of(name)}.intersection(tables_of("mart"))
+        return not warehouse.is_current(name) or any(map(warehouse.rules_changed, made_from))
+
     if not warehouse.is_current(FLOOD_MAP) and _flood_map_holds(warehouse):
         warehouse.stored(FLOOD_MAP).confirm(warehouse.source_editions(FLOOD_MAP))
-    _publish(warehouse, [name for name in tables_of("mart") if not warehouse.is_current(name)])
+    _publish(warehouse, list(filter(is_due, tables_of("mart"))))
 
 
 def _publish(warehouse: Warehouse, due: Collection[str]) -> None:

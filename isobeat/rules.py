@@ -4,8 +4,9 @@ A file ``rules.json`` beside the raw tables overrides any of them for every job
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -85,3 +86,8 @@ class Rules:
         """The default rules, with any overrides found beside the raw tables."""
         overrides = Location(spark, f"{data_dir}/{RULES_FILE}")
         return cls(**json.loads(overrides.read_text())) if overrides.exists() else cls()
+
+    def fingerprint(self, names: Iterable[str]) -> int:
+        """A number that changes when one of the named rules does."""
+        text = json.dumps([getattr(self, name) for name in names], sort_keys=True)
+        return int.from_bytes(sha256(text.encode()).digest()[:8])

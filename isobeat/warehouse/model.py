@@ -35,6 +35,8 @@ from isobeat.warehouse.tables import SHEET_READERS, TABLES, sources_of
 
 logger = logging.getLogger(__name__)
 
+RULES = "rules"
+
 
 class Warehouse:
     """The raw tables in ``data_dir`` and all that is built from them in ``output_dir``.
@@ -128,6 +130,16 @@ class Warehouse:
         """The edition in force of each table that one is made from; 0 for one not stored."""
         return {source: self.stored(source).edition().number for source in sources_of(name)}
 
+    def provenance(self, name: str) -> dict[str, int]:
+        """What a table records when it is made whole: its sources' editions, sheets and rules."""
+        rules = {RULES: self.rules.fingerprint(TABLES[name].rules)}
+        return self.source_editions(name) | self.fingerprints(TABLES[name].sheets) | rules
+
+    def rules_changed(self, name: str) -> bool:
+        """Whether a table records other rules than today's."""
+        today = self.rules.fingerprint(TABLES[name].rules)
+        return self.stored(name).edition().inputs.get(RULES, today) != today
+
     def is_current(self, name: str) -> bool:
         """Whether a table is stored, and was made from the editions that are still in force."""
         edition = self.stored(name).edition()
@@ -164,8 +176,7 @@ class Warehouse:
 
         With ``enforce_keys``, a violation raises and leaves the earlier table in force.
         """
-        definition = TABLES[name]
-        inputs = self.source_editions(name) | self.fingerprints(definition.sheets)
+        definition, inputs = TABLES[name], self.provenance(name)
         rows = definition.add_key(definition.derive(self))
         check = partial(self.enforce_keys, name) if enforce_keys else None
         self._rows[name] = self.stored(name).replace(rows, check=check, inputs=inputs)
@@ -234,7 +245,8 @@ class Warehouse:
     @cached_property
     def area_sites(self) -> DataFrame:
         """The sites that supply each area's weather."""
-        return weather.choose_sites(self.read("clean_boundaries"), self.read("clean_weather"))
+        sites = weather.distinct_sites(self.read("clean_weather"))
+        return weather.choose_sites(self.read("clean_boundaries"), sites)
 
     @cached_property
     def study_weather(self) -> DataFrame:

@@ -24,7 +24,7 @@ if TYPE_CHECKING:
 
 @dataclass(frozen=True)
 class Definition:
-    """How one table is made, which others it ``needs``, and which small raw ``sheets`` it reads.
+    """How one table is made, and the tables it ``needs``, its raw ``sheets`` and its ``rules``.
 
     ``add_key`` and ``lay_out`` stand apart from ``derive`` because reports have no use for
     surrogate keys or an order. A table that ``grows`` is added to; the others are replaced whole.
@@ -36,6 +36,7 @@ class Definition:
     key: str | None = None
     add_key: Callable[[DataFrame], DataFrame] = lambda rows: rows
     sheets: tuple[str, ...] = ()
+    rules: tuple[str, ...] = ()
     grows: bool = False
     partition_by: tuple[str, ...] = ()
     lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -71,7 +72,9 @@ def _label_dimension(label: str) -> Definition:
         return members
 
     add_key = partial(key_members, column=label)
-    return Definition("dimension", derive, ("clean_incidents",), f"{label}_id", add_key)
+    needs, key = ("clean_incidents",), f"{label}_id"
+    rules = ("severities", "stealing_types", "correlated_types") if label == "crime_type" else ()
+    return Definition("dimension", derive, needs, key, add_key, rules=rules)
 
 
 def _dim_weather(warehouse: Warehouse) -> DataFrame:
@@ -138,12 +141,21 @@ TABLES = {
         _clean_incidents,
         key="crime_id",
         add_key=partial(number_stored_rows, name="crime_id"),
+        rules=("crime_type_aliases",),
         grows=True,
         partition_by=layout.INCIDENT_PARTITIONS,
         lay_out=layout.lay_out_incidents,
     ),
-    "clean_weather": Definition("cleanse", _clean_weather, sheets=("station_feeds",), grows=True),
-    "clean_boundaries": Definition("cleanse", _clean_boundaries, sheets=("la_boundaries",)),
+    "clean_weather": Definition(
+        "cleanse",
+        _clean_weather,
+        sheets=("station_feeds",),
+        rules=("first_weather_year",),
+        grows=True,
+    ),
+    "clean_boundaries": Definition(
+        "cleanse", _clean_boundaries, sheets=("la_boundaries",), rules=("area_name_aliases",)
+    ),
     "flood_events": Definition("cleanse", _flood_events, key="flood_id", sheets=("floods",)),
     **{f"dim_{label}": _label_dimension(label) for label in LABELS},
     "dim_weather": Definition(
@@ -159,6 +171,7 @@ TABLES = {
         needs=("clean_boundaries",),
         key="boundary_id",
         sheets=("area_population", "area_deprivation"),
+        rules=("excluded_boundary_ids", "deprivation_measurement", "deprivation_domain"),
     ),
     "dim_date": Definition("dimension", _dim_date, key="date_id", sheets=("calendar_months",)),
     "fact_incident": Definition(
@@ -170,12 +183,19 @@ TABLES = {
         lay_out=layout.lay_out_facts,
     ),
     "monthly_exploration": Definition("mart", _monthly_exploration, needs=("fact_incident",)),
-    "monthly_series": Definition("mart", _monthly_series, needs=("fact_incident",)),
+    "monthly_series": Definition(
+        "mart",
+        _monthly_series,
+        needs=("fact_incident",),
+        rules=("first_trend_year", "types_without_trend"),
+    ),
     "weather_gradients": Definition("mart", _weather_gradients, needs=("monthly_series",)),
     "gradients_with_density": Definition(
         "mart", _gradients_with_density, needs=("weather_gradients",)
     ),
-    "flood_month_incidents": Definition("mart", _flood_month_incidents, needs=("fact_incident",)),
+    "flood_month_incidents": Definition(
+        "mart", _flood_month_incidents, needs=("fact_incident",), rules=("flood_month",)
+    ),
 }
 
 # Each small raw table and the one that is made from it.

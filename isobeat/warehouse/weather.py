@@ -38,6 +38,13 @@ def total_by_site_month(weather: DataFrame) -> DataFrame:
     )
 
 
+def add_totals(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The totals per site and month of two sets of readings together."""
+    keys = [*POSITION, "date_id"]
+    sums = (F.sum(name).alias(name) for name in one.columns if name not in keys)
+    return one.unionByName(other).groupBy(keys).agg(*sums)
+
+
 def mean_weather() -> list[Column]:
     """Aggregates over site-month totals: the mean of each measure, and ``average_temp``."""
     means = {
@@ -61,12 +68,12 @@ def distinct_sites(weather: DataFrame) -> DataFrame:
     return weather.where("has_point").select(*POSITION).distinct()
 
 
-def choose_sites(boundaries: DataFrame, weather: DataFrame) -> DataFrame:
+def choose_sites(boundaries: DataFrame, sites: DataFrame) -> DataFrame:
     """For each area, all the sites that it covers, or else the nearest with any ties.
 
     The choice is made once for all months, whether or not a site reported in them.
     """
-    candidates = candidate_sites(boundaries, distinct_sites(weather), "boundary_id")
+    candidates = candidate_sites(boundaries, sites, "boundary_id")
     measured = materialize(measure_pairs(candidates, boundaries, "boundary_id"))
     return keep_closest(measured, "boundary_id").drop("closest_m")
 

@@ -1,18 +1,25 @@
 """After every change, a refreshed warehouse must equal a fresh build from the same inputs."""
 
+import json
 from datetime import UTC, datetime
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from isobeat.incremental import amendment
+from isobeat.incremental.definitions import (
+    COUNT_RESTATEMENTS_SQL,
+    EDITION_INPUTS,
+    EDITION_REPORTS_SQL,
+)
 from isobeat.incremental.deliveries import Delivery
 from isobeat.incremental.refresh import CHANGES, Change, warehouse_refresh
+from isobeat.incremental.restatements import count_restatements
 from isobeat.plans.dimension_stage import dim_crime_type
 from isobeat.plans.rebuild import warehouse_rebuild
 from isobeat.sources.schemas import RAW_SCHEMAS
 from isobeat.storage.files import Location
+from isobeat.warehouse import weather
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.tables import TABLES
 from tests.published import assert_published
@@ -28,60 +35,35 @@ from tests.toy_country import (
     write_file,
 )
 
-BEFORE_2016 = "FROM {} WHERE epoch(received_at) < epoch(DATE '2016-01-01')"
-WITH_FILES = "FROM street_crimes UNION ALL BY NAME FROM import_incident_files WHERE status = 'ok'"
-REVISED = """
-    WITH latest AS (
-        FROM parsed_features WHERE status != 'rejected'
-        QUALIFY row_number() OVER (PARTITION BY objectid ORDER BY line_no DESC) = 1
-    )
-    FROM la_boundaries ANTI JOIN latest USING (objectid)
-    UNION ALL
-    SELECT objectid, code, name,
-        [[[{lon: v[1], lat: v[2]} FOR v IN r] FOR r IN p] FOR p IN polygons]
-    FROM latest WHERE status = 'ok'
-"""
-INPUTS = {
-    1: {name: BEFORE_2016.format(name) for name in ("street_crimes", "station_readings")},
-    2: {"street_crimes": WITH_FILES},
-    3: {"street_crimes": WITH_FILES, "la_boundaries": REVISED},
-}
-REPORT = """
-    SELECT {} AS edition, boundary_id, lower(crime_type) AS crime_type, count(*) AS crime_count,
-        count(DISTINCT reported_by) AS force_count, avg(average_temp) AS average_temp, slope_temp
-    FROM fact_incident LEFT JOIN weather_gradients USING (boundary_id, crime_type)
-    GROUP BY ALL
-"""
-
 
 def fresh_build(all_inputs, edition, folder):
-    """The definitions' results on one edition's inputs, and the report that follows from them."""
-    all_inputs.table("import_incident_files")
-    all_inputs.table("parsed_features")
+    """The definitions' results on one edition's inputs."""
     folder.mkdir()
     for name in RAW_SCHEMAS:
-        rows = all_inputs.query(INPUTS[edition].get(name, f"FROM {name}"))
+        rows = all_inputs.query(EDITION_INPUTS[edition].get(name, f"FROM {name}"))
         pq.write_table(rows, folder / f"{name}.parquet")
-    expected = Expected(str(folder))
-    expected.table("fact_incident")
-    expected.table("weather_gradients")
-    return expected, expected.query(REPORT.format(edition))
+    return Expected(str(folder))
 
 
-def test_every_name_follows_each_edition_through_stops(spark, toy_dir, toy, tmp_path):
-    job, ids, reports = (spark, toy_dir, str(tmp_path / "refreshed")), {}, []
+def test_every_name_follows_each_edition_through_stops(spark, toy_dir, tmp_path):
+    job, ids, toy = (spark, toy_dir, str(tmp_path / "refreshed")), {}, Expected(toy_dir)
     for edition, victim in enumerate(["dim_outcome", "fact_counts", "fact_incident"], start=1):
         with stop_before(Location, "create_text", lambda file, _: victim in file.qualified()):
             with pytest.raises(Stop):
                 warehouse_refresh(*job, changes=CHANGES[:edition])
         warehouse_refresh(*job, changes=CHANGES[:edition])
-
-        expected, report = fresh_build(toy, edition, tmp_path / str(edition))
-        reports.append(report)
-        assert_published(job, expected, ids)
+        assert_published(job, fresh_build(toy, edition, tmp_path / str(edition)), ids)
 
     editions = [Warehouse(*job).stored(name).edition() for name in TABLES]
-    assert_same_rows(warehouse_refresh(*job), pa.concat_tables(reports))
+    assert_same_rows(warehouse_refresh(*job), toy.query(EDITION_REPORTS_SQL))
+    with unreadable(stored_files(job, "fact_incident")):
+        count_restatements(*job)
+    restated = count_restatements(*job)
+    assert_same_rows(restated, toy.query(COUNT_RESTATEMENTS_SQL))
+    assert {(row.edition, row.count_after == 0) for row in restated.collect()} >= {
+        (2, False),
+        (3, True),
+    }
     assert [Warehouse(*job).stored(name).edition() for name in TABLES] == editions
 
 
@@ -140,13 +122,15 @@ def test_edited_sheets_give_the_tables_of_a_fresh_build(spark, tmp_path):
     warehouse_refresh(*job, changes=CHANGES[:1])
     assert_published(job, Expected(data_dir), ids)
 
-    # One month of old incidents and one of new ones enter. No other year's files are opened.
+    # One month of old incidents and one of new ones enter. No other year's files or earlier
+    # readings are opened, and the stations are not searched again.
     arrival = {"received_at": CHANGES[1].delivery.start}
     write_file(data_dir, "calendar_months", months(2013, 2014, 2015, 2016))
     write_file(data_dir, "street_crimes", [incident(crime_month="2016-02", **arrival)], "new")
     write_file(data_dir, "station_readings", [reading("a", -0.4, 51.5, 2016, **arrival)], "new")
     large = stored_files(job, "clean_incidents") | stored_files(job, "fact_incident")
-    with unreadable(file for file in large if "year=2013" in file):
+    old = stored_files(job, "clean_weather") | {file for file in large if "year=2013" in file}
+    with unreadable(old), stop_before(weather, "choose_sites"):
         warehouse_refresh(*job, changes=CHANGES[:2])
     assert_published(job, Expected(data_dir), ids)
     assert spark.table("edited_core.fact_incident").count() == 13
@@ -191,3 +175,26 @@ def test_a_revised_area_costs_only_its_own_files_and_incidents(spark, tmp_path,
     monkeypatch.setattr(amendment, "is_retained", lambda *_: False)
     report = warehouse_refresh(*job, changes=[Change(2)]).where("edition = 2")
     assert rows_of(report, "boundary_id", "crime_count") == [(1, 3), (3, 3)]
+
+
+def test_edited_rules_are_taken_in_unless_they_alter_the_clean_incidents(spark, tmp_path):
+    job = (spark, two_areas(tmp_path), str(tmp_path / "ruled"))
+    warehouse_refresh(*job, changes=CHANGES[:1])
+
+    def refresh(**rules):
+        (tmp_path / "rules.json").write_text(json.dumps(rules))
+        warehouse_refresh(*job, changes=CHANGES[:1])
+
+    facts = Warehouse(*job).stored("fact_incident").edition()
+    refresh(first_trend_year=2015, flood_month=[2014, 3])
+    assert Warehouse(*job).stored("fact_incident").edition() == facts
+    assert rows_of(spark.table("ruled_mart.monthly_series"), "year") == [(2015,)] * 2
+    assert Warehouse(*job).is_current("gradients_with_density")
+    assert spark.table("ruled_mart.flood_month_incidents").count() == 0
+
+    refresh(severities={"Burglary": 1}, first_weather_year=2014, excluded_boundary_ids=[3, 400])
+    assert rows_of(spark.table("ruled_core.dim_crime_type"), "severity") == [(1,)]
+    series = rows_of(spark.table("ruled_mart.monthly_series"), "boundary_id", "year")
+    assert series == [(1, 2014), (1, 2015)]
+    with pytest.raises(ValueError, match="rebuild"):
+        refresh(crime_type_aliases={})
