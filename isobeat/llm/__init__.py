@@ -2,5 +2,6 @@
 
 Each operator takes and returns DataFrames. Documents have a ``doc_id`` and a ``text``; neither
 has to be filled or unique. Where an operator adds columns, they replace input columns of the same
-name, and all other columns pass through whatever they are called.
+name, and all other columns pass through whatever they are called. Where a docstring lists the
+columns that are returned, there are no others.
 """

@@ -44,7 +44,8 @@ def score_documents(
 
     Tokens are the words, with A-Z lower-cased, and then one end. A null or empty text is just the
     end. Repeated rows are each counted and scored, and an id may be null. Words and n-grams are
-    told apart by 64-bit hashes. Without training rows every token has probability one.
+    told apart by 64-bit hashes. Without training rows every token has probability one. Texts of any
+    length are scored whole, other columns are not returned, and an empty table gives an empty one.
 
     Returns per row ``doc_id``, ``in_training``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, the add-one unigram model's log10 probability as ``base_score``,

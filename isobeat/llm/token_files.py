@@ -66,7 +66,11 @@ def write_token_files(
     """Encode every whole text, close it with ``end_id``, and store the ids in a new folder.
 
     A null or empty text is just the end id. Null ids come first, rows with one id follow a hash of
-    their text, and repeated rows are all written. All columns but ``text`` are kept as metadata.
+    their text, and repeated rows are all written. Texts of any length are encoded whole, and an
+    empty table gives files without rows. All columns but ``text`` are kept as metadata, unless the
+    files need their name: ``part``, ``part_start``, ``part_end``, ``start``, ``n_tokens`` and
+    ``token_ids``.
+
     With ``special_as_text``, the spelling of a special token in a text is ordinary text.
     """
     spark = docs.sparkSession

@@ -65,7 +65,9 @@ def judge_pages(
     A page that a rule fits gets the rule's action, so an explicit allow is never overruled. Any
     other page is blocked if a rule blocks one of its aliases, crawled or not, and is else allowed.
     ``blocked_alias`` names the smallest such alias. A null address has no host, rule or alias, and
-    pages with one address are judged alike.
+    pages with one address are judged alike. Null or empty ``html`` has no links, and a long one is
+    searched whole. Input columns with a result's name are replaced, the others pass through, and an
+    empty table gives an empty one.
     """
     links = page_links(pages)
     if redirects is not None:
