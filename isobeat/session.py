@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Listing the folders of one write of the facts is quicker than starting a job to do so.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Kernels make and drop large arrays, and on virtual machines fresh huge pages are slow to get.
+    "spark.executorEnv.NUMPY_MADVISE_HUGEPAGE": "0",
     # Recording the Python call site of each expression is slower than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
