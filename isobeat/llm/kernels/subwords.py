@@ -26,6 +26,8 @@ PADDING = 256
 VECTOR_UNIT = 1000.0
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
 SIGNIFICANT = 10.83
+SHINGLE_WORDS = 5
+COPY_SIMILARITY = 0.8
 TRAINING_PORTION_BYTES = 2**17
 SCORING_PORTION_BYTES = 2**19
 
@@ -54,33 +56,57 @@ class Bags:
         return texts, cells & (2**BUCKET_BITS - 1), counts / (self.sizes[texts] + PADDING)
 
 
+def copy_weights(texts: pa.Array, likeness: np.ndarray) -> np.ndarray:
+    """Weights by which a text and its near copies count as one together; 1 for any other text.
+
+    Texts of equal ``likeness`` are compared with the first of them. Without this, a text that was
+    copied a thousand times would teach the model all its words.
+    """
+
+    def shingles(row: int) -> set[tuple]:
+        words = texts[row].as_py().lower().split()
+        starts = range(max(len(words) - SHINGLE_WORDS + 1, 1))
+        return {tuple(words[start : start + SHINGLE_WORDS]) for start in starts}
+
+    def is_copy(one: set, other: set) -> bool:
+        return len(one & other) >= COPY_SIMILARITY * len(one | other)
+
+    weights, order = np.ones(len(likeness)), np.argsort(likeness, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(likeness[order])) + 1):
+        if len(rows) > 1:
+            first = shingles(rows[0])
+            copies = [row for row in rows if is_copy(first, shingles(row))]
+            weights[copies] = 1 / len(copies)
+    return weights
+
+
 def fit(
     texts: pa.Array,
     labels: np.ndarray,
+    row_weights: np.ndarray,
     dimensions: int,
-    max_subwords: int,
     steps: int,
     penalty: float,
     seed: int,
 ) -> dict[str, np.ndarray]:
-    """Train vectors and output layer together, by Adam on the cross-entropy of the whole sample.
+    """Train vectors and output layer together, by Adam on the sample's weighted cross-entropy.
 
-    Only n-grams that go with the label get a vector; the others keep the zero vector. A penalty
+    Every n-gram that goes with the label gets a vector; the others keep the zero vector. A penalty
     on each vector's length prunes those that add nothing. Without these two, the model would
     remember the sample's rare words instead of learning the offensive ones.
     """
-    subwords = _informative_subwords(texts, labels, max_subwords)
+    subwords = _informative_subwords(texts, labels, row_weights)
     rows, columns, shares = _share_matrix(texts, subwords)
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.01, (len(subwords), dimensions))
     output = random.normal(0, dimensions**-0.5, (dimensions, 2))
-    bias = np.log(np.bincount(labels, minlength=2) + [1, 0.1])
+    bias = np.log(np.bincount(labels, row_weights, 2) + [1, 0.1])
     optimizer = _Adam(vectors, output, bias)
     signs = np.array([-1.0, 1.0])
     for step in range(steps):
         direction = output @ signs
         margins = np.bincount(rows, shares * (vectors @ direction)[columns], len(labels))
-        errors = _softmax_of_margin(margins + bias @ signs) - labels
+        errors = row_weights * (_softmax_of_margin(margins + bias @ signs) - labels)
         pulls = np.bincount(columns, shares * errors[rows], len(subwords))
         lengths = np.sqrt(np.square(vectors).sum(axis=1, keepdims=True) + 1e-6)
         optimizer.step(
@@ -146,21 +172,20 @@ def _portion_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, n
         yield rows + portion.start, buckets, shares
 
 
-def _informative_subwords(texts: pa.Array, labels: np.ndarray, most: int) -> np.ndarray:
+def _informative_subwords(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The buckets whose presence in a text depends most clearly on its label, by a G test."""
-    present = np.zeros(2 * 2**BUCKET_BITS, np.int32)
+    present = np.zeros(2 * 2**BUCKET_BITS, np.float32)
     for rows, buckets, _ in _portion_shares(texts):
-        np.add.at(present, 2 * buckets + labels[rows], np.int32(1))
+        np.add.at(present, 2 * buckets + labels[rows], weights[rows].astype(np.float32))
     present = present.reshape(-1, 2)
     seen = np.flatnonzero(present.any(axis=1))
-    class_sizes = np.bincount(labels, minlength=2)
+    class_sizes = np.bincount(labels, weights, 2)
     statistic = np.zeros(len(seen))
-    for observed in (present[seen], class_sizes - present[seen]):
-        expected = np.outer(observed.sum(axis=1), class_sizes / max(len(labels), 1))
+    for observed in (present[seen], np.maximum(class_sizes - present[seen], 0)):
+        expected = np.outer(observed.sum(axis=1), class_sizes / max(weights.sum(), 1))
         ratio = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
         statistic += 2 * (observed * np.log(ratio)).sum(axis=1)
-    best = np.argsort(-statistic, kind="stable")[:most]
-    return np.sort(seen[best[statistic[best] > SIGNIFICANT]])
+    return seen[statistic > SIGNIFICANT]
 
 
 def _share_matrix(texts: pa.Array, subwords: np.ndarray) -> list[np.ndarray]:

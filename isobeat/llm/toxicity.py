@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from isobeat.functions.numbers import uniform_hash
 from isobeat.llm.distributed import per_worker
 from isobeat.llm.kernels.memory import small_pages
-from isobeat.llm.kernels.subwords import Scorer, fit, weights_from_json, weights_to_json
+from isobeat.llm.kernels.subwords import (
+    SHINGLE_WORDS,
+    Scorer,
+    copy_weights,
+    fit,
+    weights_from_json,
+    weights_to_json,
+)
+from isobeat.llm.rows import number_repeats
 from isobeat.llm.text import shingle_hashes, text_of
 from isobeat.operators.frames import stack
 from isobeat.operators.joins import spread_if_small
@@ -19,7 +27,6 @@ from isobeat.storage.files import Location
 from isobeat.storage.scratch import materialize
 
 THRESHOLD = 0.3
-SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -27,12 +34,11 @@ class Training:
     """How the classifier is fitted.
 
     ``max_rows_per_class`` and ``max_bytes`` bound the sample of whole texts that is brought to one
-    task. ``max_subwords`` and ``dimensions`` bound the model, which is broadcast.
+    task. The model, which is broadcast, has at most one vector for each of the hash buckets.
     """
 
     max_rows_per_class: int = 5000
     max_bytes: int = 40 * 2**20
-    max_subwords: int = 4096
     dimensions: int = 8
     steps: int = 150
     penalty: float = 0.5
@@ -50,7 +56,8 @@ class ToxicityModel:
         scorer = per_worker(spark, Scorer, self.weights)
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            return scorer()(texts)
+            with small_pages():
+                return scorer()(texts)
 
         return F.arrow_udf(toxicity, "double")(text_of(text))
 
@@ -70,23 +77,26 @@ def train_toxicity(
     """Fit a model on a bounded sample of the documents that ``labels`` marks ``toxic`` or not.
 
     A label with a null id or value is ignored, and an id that is labelled both ways is toxic.
-    Without toxic examples, or without any, the model finds nothing toxic.
+    Without toxic examples, or without any, the model finds nothing toxic. Every sampled row is
+    learnt from, but repeated rows and verified near copies share the weight of one.
     """
     label = (F.col("toxic").cast("int") != 0).cast("int")
     known = labels.where(label.isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
     known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     class_sizes = np.array(known.agg(*(F.count_if(F.col("label") == c) for c in (0, 1))).first())
-    settings = (training.dimensions, training.max_subwords, training.steps, training.penalty)
+    settings = (training.dimensions, training.steps, training.penalty)
     seed = training.seed
 
     def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         texts = pa.chunked_array([batch["text"].cast("string") for batch in batches], "string")
         classes = pa.chunked_array([batch["label"] for batch in batches], "int32").to_numpy()
+        likeness = pa.chunked_array([batch["likeness"] for batch in batches], "int64").to_numpy()
+        row_weights = copy_weights(texts, likeness)
         with small_pages():
-            weights = fit(texts, classes, *settings, seed)
+            weights = fit(texts, classes, row_weights, *settings, seed)
         # The classes were sampled at different rates, which moves nothing but the bias.
-        weights["bias"] += np.log((class_sizes + 1) / (np.bincount(classes, minlength=2) + 1))
+        weights["bias"] += np.log((class_sizes + 1) / (np.bincount(classes, row_weights, 2) + 1))
         yield pa.record_batch({"weights": [weights_to_json(weights)]})
 
     sample = draw_sample(docs, known, class_sizes, training).repartition(1)
@@ -99,7 +109,11 @@ def train_toxicity(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add to every row its ``score``, and ``predicted``: 1 from the threshold up, else 0."""
+    """Add to every row its ``score``, and ``predicted``: 1 from the threshold up, else 0.
+
+    Texts of any length are scored whole, and a null one as if empty. Repeated rows get equal
+    scores, other columns pass through, and an empty table gives an empty one.
+    """
     score = model.probability(docs.sparkSession)
     results = {"score": score, "predicted": (score >= threshold).cast("int")}
     return spread_if_small(docs).withColumns(results)
@@ -121,16 +135,9 @@ def draw_sample(
         for label, size in enumerate(class_sizes.tolist())
     )
     texts = spread_if_small(docs.select("doc_id", text_of().alias("text")))
-    # Near copies mostly share their smallest shingle hash. Keeping one of them stops a text that
-    # was copied a thousand times from teaching the model all its words.
-    likeness = F.array_min(shingle_hashes("text", SHINGLE_WORDS)).alias("likeness")
-    examples = materialize(
-        texts.join(F.broadcast(drawn), "doc_id")
-        .where(F.octet_length("text") <= training.max_bytes)
-        .groupBy("label", likeness)
-        .agg(F.min("text").alias("text"))
-        .withColumn("place", F.xxhash64(F.lit(training.seed), "label", "text"))
-    )
+    texts = texts.join(F.broadcast(drawn), "doc_id")
+    examples = number_repeats(texts.where(F.octet_length("text") <= training.max_bytes))
+    examples = examples.withColumn("place", F.xxhash64(F.lit(training.seed), *examples.columns))
     sizes = stack(
         examples.where(F.col("label") == label)
         .select("place", F.octet_length("text").alias("bytes"))
@@ -140,4 +147,7 @@ def draw_sample(
     )
     so_far = F.sum("bytes").over(Window.orderBy("place"))
     fitting = sizes.withColumn("bytes", so_far).where(F.col("bytes") <= training.max_bytes)
-    return examples.join(F.broadcast(fitting), "place", "left_semi")
+    sample = examples.join(F.broadcast(fitting), "place", "left_semi")
+    # Near copies mostly share their smallest shingle hash.
+    likeness = F.xxhash64("label", F.array_min(shingle_hashes("text", SHINGLE_WORDS)))
+    return sample.withColumn("likeness", likeness)

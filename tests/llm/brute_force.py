@@ -2,6 +2,7 @@
 
 import math
 import re
+import string
 from collections import Counter
 from fractions import Fraction
 from hashlib import sha256
@@ -147,3 +148,59 @@ def spelling_variants(counts, dominance=10):
         (word, form, root(word), counts[word], len(near[word]), counts.get(form))
         for word, form in sorted(forms.items())
     ]
+
+
+def subword_buckets(text, bits):
+    """The bucket of every character n-gram of every word."""
+
+    def bucket(gram):
+        value = 0
+        for character in gram:
+            value = (value + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+        return value >> (64 - bits)
+
+    padded = [f" {word.strip(string.punctuation).lower()} " for word in words_of(text)]
+    grams = (w[i : i + n] for w in padded for n in range(3, 7) for i in range(len(w) - n + 1))
+    return list(map(bucket, grams))
+
+
+def pivotal_outcomes(units, full=frozenset()):
+    """Every set of sizes that duels between (size, mass) units can fill, with its chance."""
+    (size, mass), *others = units
+    if not others:
+        return [(full | {size}, mass / size), (full, 1 - mass / size)]
+    (rival, rival_mass), *others = others
+    total, outcomes = mass + rival_mass, []
+    most, least = min(size, total), max(0, total - rival)
+    gain = (mass - least) / (most - least) if most > least else 0
+    for winner, loser, chance in ((size, rival, gain), (rival, size, 1 - gain)):
+        if total >= winner:
+            later = pivotal_outcomes([(loser, total - winner), *others], full | {winner})
+        else:
+            later = pivotal_outcomes([(winner, total), *others], full)
+        outcomes += [(outcome, chance * share) for outcome, share in later]
+    return outcomes
+
+
+def chat_windows(roles, sizes, budget, history):
+    """The turns of each window, from adding a turn or an exchange at a time while they fit."""
+    pinned, units, windows = [0] * (roles[0] == "system"), [], []
+    for turn in range(len(pinned), len(roles)):
+        if units and roles[turn] == "assistant" != roles[turn - 1]:
+            units[-1].append(turn)
+        else:
+            units.append([turn])
+
+    def tokens(turns):
+        return sum(sizes[turn] for turn in turns)
+
+    room = budget - tokens(pinned)
+    for unit in units:
+        if windows and tokens(windows[-1] + unit) <= room:
+            windows[-1] += unit
+            continue
+        earlier = list(range(max(len(pinned), unit[0] - history), unit[0]))
+        while earlier and (tokens(earlier) > room // 2 or tokens(earlier + unit) > room):
+            earlier.pop(0)
+        windows.append(earlier + unit)
+    return [pinned + window for window in windows]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from isobeat.llm.kernels.subwords import BUCKET_BITS, Bags, Scorer
+from isobeat.llm.kernels.subwords import BUCKET_BITS, PADDING, Scorer, copy_weights
 from isobeat.llm.queries import is_held_out, read_table, toxicity_scores
 from isobeat.llm.toxicity import (
     ToxicityModel,
@@ -18,6 +18,7 @@ from isobeat.llm.toxicity import (
     score_toxicity,
     train_toxicity,
 )
+from tests.llm.brute_force import subword_buckets
 from tests.llm.odd_corpus import ODD_ROWS, assert_extras_survive, documents, prose, tally
 from tests.support import plan_of, rows_of, table_of
 
@@ -69,9 +70,9 @@ def test_a_score_is_the_softmax_of_the_averaged_vectors(model):
     weights = model.weights
     vectors = dict(zip(weights["subwords"], weights["vectors"]))
     means = np.zeros((len(texts), Training().dimensions))
-    for text, bucket, share in zip(*Bags(texts).shares()):
-        assert bucket < 2**BUCKET_BITS
-        means[text] += share * vectors.get(bucket, 0)
+    for row, text in enumerate(texts.to_pylist()):
+        buckets = subword_buckets(text, BUCKET_BITS)
+        means[row] = sum(vectors.get(bucket, 0) for bucket in buckets) / (len(buckets) + PADDING)
     odds = np.exp(means @ weights["output"] + weights["bias"])
     wanted = odds[:, 1] / odds.sum(axis=1)
     assert Scorer(weights)(texts).to_pylist() == pytest.approx(wanted, rel=1e-4)
@@ -93,6 +94,18 @@ def test_the_sample_keeps_its_bounds(labelled):
     assert 4500 < sum(len(row.text) for row in short.collect()) <= 5000
 
 
+def test_texts_with_one_footer_all_count_and_copies_count_once(spark):
+    footer, original = prose(1, 300, 10**6), prose(2, 300, 10**6)
+    texts = [f"{prose(n, 50, 10**6)} {footer}" for n in range(3, 403)]
+    texts += [original, original.upper(), f"{original} again"]
+    rows = [(n, text, None) for n, text in enumerate(texts)]
+    docs = documents(spark, [*rows, rows[-1]])
+    known = docs.selectExpr("doc_id", "0 AS label").distinct()
+    sample = draw_sample(docs, known, np.array([403, 0]), Training()).orderBy("doc_id").toArrow()
+    weights = copy_weights(sample["text"], sample["likeness"].to_numpy())
+    assert weights.tolist() == [1] * 400 + [0.25] * 4
+
+
 def test_odd_rows_are_each_scored_once(odd_docs, model):
     scored = score_toxicity(odd_docs, model)
     assert tally(scored) == tally(odd_docs)
