@@ -7,7 +7,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobeat.llm.kernels.byte_words import count_words
@@ -16,6 +16,7 @@ from isobeat.llm.text import text_of
 from isobeat.llm.tokenizer import read_definition
 from isobeat.operators.joins import spread_if_small
 from isobeat.storage.files import Location
+from isobeat.storage.scratch import materialize
 
 MAX_WORDS = 400_000
 MAX_WORD_BYTES = 32
@@ -42,8 +43,9 @@ class Lexicon:
     ) -> "Lexicon":
         """Count the words of all texts, and store the most frequent in a new folder.
 
-        Ties go to the smaller word. ``max_words`` of at most ``MAX_WORD_BYTES`` bound the file,
-        and the memory of the one task that compiles it. An empty table gives a usable lexicon.
+        ``max_words`` of at most ``MAX_WORD_BYTES`` bound the file, and the memory of the one task
+        that compiles it. Equally frequent words go in together or not at all, and those seen once
+        never do. An empty table gives a usable lexicon.
         """
         spark = docs.sparkSession
         if Location(spark, path).exists():
@@ -55,16 +57,15 @@ class Lexicon:
             content = compile_lexicon(words.combine_chunks(), tokens, merges)
             yield pa.record_batch({"file": [content]})
 
-        frequent = (
+        counts = (
             spread_if_small(docs.select(_valid_text().alias("text")))
             .mapInArrow(partial(count_words, added=tokens.added.to_pylist()), "word binary, n long")
             .where(F.length("word") <= MAX_WORD_BYTES)
             .groupBy("word")
             .agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word")
-            .limit(max_words)
         )
-        compiled = frequent.mapInArrow(compile_words, "file binary").collect()
+        frequent = _most_frequent(materialize(counts.where("n > 1")), max_words)
+        compiled = frequent.repartition(1).mapInArrow(compile_words, "file binary").collect()
         # Spark may run no task where there are no words.
         (row,) = compiled or next(compile_words(iter(()))).to_pylist()
         # Executors know a file by its name alone, so no two lexicons may share one.
@@ -113,5 +114,16 @@ def decode_tokens(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Cuts by a histogram of the counts. A top-k would send k words of every partition to a task.
+
+    Different counts add up quickly: a corpus of N words has fewer than the root of 2N of them.
+    """
+    as_frequent = F.sum("count").over(Window.orderBy(F.desc("n")))
+    levels = counts.groupBy("n").count().withColumn("words", as_frequent)
+    (least,) = levels.where(F.col("words") <= most).agg(F.min("n")).first()
+    return counts.where(F.col("n") >= F.lit(least))
+
+
 def _valid_text() -> Column:
     return F.make_valid_utf8(text_of())

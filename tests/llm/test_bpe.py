@@ -105,7 +105,7 @@ def test_counts_add_up_when_they_are_released_early(monkeypatch):
 
 def test_a_stored_lexicon_maps_the_most_frequent_words(spark, tmp_path):
     docs = documents(spark, [(1, "x often often often tie2 tie2 tie1 tie1 rare", None)])
-    lexicon = Lexicon.compile(docs, str(tmp_path / "two"), max_words=2)
+    lexicon = Lexicon.compile(docs, str(tmp_path / "two"), max_words=3)
     assert Lexicon.load(spark, str(tmp_path / "two")) == lexicon
     transducer = Codec(str(tmp_path / "two" / lexicon.file_name)).transducer
     is_known, _ = transducer.look_up(pa.array([b" tie", b" often", b"1", b" rare", b" ofte"]))
