@@ -1,29 +1,35 @@
 """Formats conversations as training windows within a token budget, with a loss mask."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobeat.llm.distributed import look_up, running_totals
 from isobeat.llm.kernels.chat_digests import digest_adjacent, digest_sorted
 from isobeat.llm.kernels.chat_windows import (
+    ASSISTANT,
+    PIECES_PER_TURN,
     SYSTEM,
     WINDOW_FIELDS,
     ChatTemplate,
     WindowRules,
+    encode_turns,
     format_sections,
+    plan_sections,
 )
 from isobeat.llm.kernels.ragged import bounds_of, portions
-from isobeat.llm.kernels.words import PORTION_BYTES
-from isobeat.llm.rows import repeat_rows
+from isobeat.llm.kernels.words import PORTION_BYTES, text_portions
 from isobeat.llm.text import text_of
 from isobeat.llm.tokenizer import shared_encoder
+from isobeat.operators.joins import join_null_safe
 from isobeat.storage.scratch import materialize
 
 SECTION_TURNS = 256
+SECTION_SCHEMA = "conv_id long, since long, first_turn long, stop long"
 TEXT_SCHEMA = (
     "conv_id long, conversation_turns long, first_turn long, repeated_turns int, new_turns int, "
     "text string, loss_spans array<struct<start: long, end: long>>"
@@ -48,17 +54,18 @@ def format_conversations(
     and the last few turns before the window. Then come as many ``new_turns`` as the budget allows,
     from turn ``first_turn`` of the ``conversation_turns``, counted from 0. Every turn is new
     exactly once, and only new assistant texts are targets: ``loss_spans`` gives them as code points
-    of ``text``, and ``loss_mask`` marks them among the ``token_ids``. No turn is ever cut; one that
-    does not fit even without history gets a window that is marked ``over_budget``.
+    of ``text``, and ``loss_mask`` marks them among the ``token_ids``. No turn is ever cut, however
+    long, and no answer is parted from its prompt. If these do not fit even without history, their
+    window is marked ``over_budget``. A system turn that leaves less than a quarter of the budget
+    gets as many tokens beside it as it has itself, so its copies do not swamp the conversation.
 
     A null role or text is empty. Rows follow ``turn``, null last, then role and text; repeated rows
-    are separate turns. Rows without an id form one conversation. Other columns are ignored.
+    are separate turns. Rows without an id form one conversation. Other columns are ignored, and an
+    empty table gives no windows.
 
-    A conversation of more than ``section_turns`` is formatted in sections of that many, by several
-    tasks. Each section starts a new window, which still has the system turn and its history.
+    A conversation of more than ``section_turns`` is planned from its turns' token counts alone, and
+    then formatted by several tasks, about that many turns at a time. Its windows are the same.
     """
-    if not 0 <= rules.history_turns < section_turns:
-        raise ValueError("the history must be shorter than a section")
     encoder = shared_encoder(turns.sparkSession, tokenizer_file, special_as_text=True)
 
     def format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,12 +73,17 @@ def format_conversations(
             for portion in portions(bounds_of(batch["bytes"].to_numpy()), PORTION_BYTES):
                 yield format_sections(batch[portion].to_pylist(), encoder(), template, rules)
 
+    def count_tokens(turns: pa.Array) -> pa.Array:
+        some = text_portions(turns.field("text"))
+        encoded = (encode_turns(turns[each].to_pylist(), encoder(), template) for each in some)
+        return pa.array(np.hstack([np.diff(bounds[::PIECES_PER_TURN]) for *_, bounds in encoded]))
+
     order = F.isnull("turn").alias("unnumbered"), "turn"
     turn = F.struct(*order, text_of("role").alias("role"), text_of().alias("text"))
     rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn"))
     sections = (
-        _deal_into_sections(rows, section_turns, rules.history_turns)
-        .groupBy("conv_id", (F.col("section") * section_turns).alias("first_turn"))
+        _deal_into_sections(rows, F.arrow_udf(count_tokens, "long"), rules, section_turns)
+        .groupBy("conv_id", "first_turn")
         .agg(
             F.sort_array(F.collect_list("turn")).alias("turns"),
             F.coalesce(F.max("count"), F.count("*")).alias("conversation_turns"),
@@ -103,14 +115,17 @@ def read_back(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     return digests.select("conv_id", "digest.*")
 
 
-def _deal_into_sections(rows: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """Give each turn its ``section``, and copy to later sections what they need as context.
+def _deal_into_sections(
+    rows: DataFrame, count_tokens: Callable[[str], Column], rules: WindowRules, section_turns: int
+) -> DataFrame:
+    """Give each turn the ``first_turn`` of its section, and copy context to later sections.
 
     ``may_open`` is set where the section's first turn is the first of the conversation, and
-    ``count`` is the conversation's number of turns if it has several sections.
+    ``count`` is the conversation's number of turns if it is a long one.
     """
     sizes = materialize(rows.groupBy("conv_id").count().where(F.col("count") > section_turns))
-    whole = {"section": F.lit(0).cast("long"), "is_context": F.lit(False), "may_open": F.lit(True)}
+    zero, place = F.lit(0).cast("long"), F.col("place")
+    whole = {"first_turn": zero, "is_context": F.lit(False), "may_open": F.lit(True)}
     if sizes.isEmpty():
         return rows.withColumns(whole | {"count": F.lit(None).cast("long")})
 
@@ -118,14 +133,30 @@ def _deal_into_sections(rows: DataFrame, section_turns: int, history_turns: int)
     short = sized.where(F.isnull("count")).withColumns(whole)
     long = sized.where(F.isnotnull("count"))
     placed = running_totals(long, ["conv_id"], ["turn"], place=F.lit(1))
-    place, own = F.col("place"), F.expr(f"place div {section_turns}")
-    remaining = F.ceil(F.col("count") / section_turns) - own
-    reach = (
-        F.when((place == 0) & (F.col("turn.role") == SYSTEM), remaining)
-        .when(place % section_turns >= section_turns - history_turns, F.least(remaining, F.lit(2)))
-        .otherwise(1)
-    )
-    dealt = repeat_rows(placed, reach, "ahead").withColumns(
-        {"section": own + F.col("ahead"), "is_context": F.col("ahead") > 0, "may_open": place == 0}
-    )
+    placed = materialize(placed.withColumn("chunk", F.expr(f"place div {section_turns}")))
+    sections = materialize(_plan_sections(placed, count_tokens, rules))
+
+    chunks = F.expr(f"explode(sequence(since div {section_turns}, (stop - 1) div {section_turns}))")
+    reaching = sections.withColumn("chunk", chunks).hint("merge")
+    own = join_null_safe(placed, reaching, "conv_id", "chunk")
+    system_turns = placed.where((place == 0) & (F.col("turn.role") == SYSTEM))
+    pinned = look_up(sections.where("first_turn > 0"), system_turns, "conv_id", has_text=True)
+    dealt = own.where("since <= place AND place < stop").unionByName(pinned)
+    dealt = dealt.withColumns({"is_context": place < F.col("first_turn"), "may_open": place == 0})
     return short.unionByName(dealt.select(short.columns))
+
+
+def _plan_sections(
+    placed: DataFrame, count_tokens: Callable[[str], Column], rules: WindowRules
+) -> DataFrame:
+    """Each window starts where the last one ended, so a conversation's counts stream in order."""
+    role = F.col("turn.role")
+    kinds = (role == SYSTEM).alias("is_system"), (role == ASSISTANT).alias("is_answer")
+    return (
+        placed.withColumn("size", F.struct("place", count_tokens("turn").alias("tokens"), *kinds))
+        .groupBy("conv_id", "chunk")
+        .agg(F.sort_array(F.collect_list("size")).alias("sizes"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "chunk")
+        .mapInArrow(partial(plan_sections, rules=rules), SECTION_SCHEMA)
+    )

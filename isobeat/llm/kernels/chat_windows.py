@@ -5,7 +5,8 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import product
+from itertools import accumulate, batched, groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from isobeat.llm.kernels.tokens import Encoder
 
 SYSTEM, ASSISTANT = "system", "assistant"
 PIECES_PER_TURN = 3
+SECTIONS_PER_BATCH = 10_000
+SECTION_FIELDS = pa.schema(dict.fromkeys(("conv_id", "since", "first_turn", "stop"), pa.int64()))
 WINDOW_FIELDS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -84,33 +87,89 @@ class WindowRules:
 
 
 def plan_windows(
-    sums: Sequence[int], start: int, pinned: int, rules: WindowRules
+    sums: Sequence[int], answers: Sequence[bool], start: int, pinned: int, rules: WindowRules
 ) -> Iterator[tuple[int, int, int]]:
     """For each window: its first turn of history, its first new turn, and the turn after its last.
 
-    ``sums`` are the prefix sums of the turns' tokens, ``start`` is the first turn still to be
-    placed, and the first ``pinned`` turns are in every window. History takes at most half of the
-    room that those leave, and gives way to the first new turn.
+    ``sums`` are the prefix sums of the turns' tokens, ``answers`` marks the assistant's turns,
+    ``start`` is the first turn still to be placed, and the first ``pinned`` turns are in every
+    window. No window ends between a prompt and its answer. History takes at most half of the room,
+    and gives way to the first new turn and its answer.
     """
     count, room = len(sums) - 1, rules.budget - sums[pinned]
+    if 4 * room < rules.budget:
+        room = sums[pinned]
+
+    def parts_a_pair(turn: int) -> bool:
+        return turn < count and answers[turn] and not answers[turn - 1]
+
     while True:
         stop = min(start + 1, count)
+        stop += parts_a_pair(stop)
         earliest = bisect_left(sums, max(sums[start] - room // 2, sums[stop] - room))
         since = min(start, max(pinned, start - rules.history_turns, earliest))
-        stop = max(stop, bisect_right(sums, sums[since] + room) - 1)
+        fitting = bisect_right(sums, sums[since] + room) - 1
+        stop = max(stop, fitting - parts_a_pair(fitting))
         yield since, start, stop
         if stop == count:
             return
         start = stop
 
 
+def plan_sections(
+    batches: Iterator[pa.RecordBatch], rules: WindowRules
+) -> Iterator[pa.RecordBatch]:
+    """Cut long conversations, where their windows end, into sections that can be formatted apart.
+
+    The rows come in order, each with the ``sizes`` of some turns. Only those of the window that is
+    still open are held. A section's turns run from its history, ``since``, until before ``stop``.
+    """
+    chunks = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    conversations = groupby(chunks, itemgetter("conv_id"))
+    sections = (
+        {"conv_id": conv_id, **section}
+        for conv_id, own in conversations
+        for section in _cut_conversation((chunk["sizes"] for chunk in own), rules)
+    )
+    for some in batched(sections, SECTIONS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, SECTION_FIELDS)
+
+
+def _cut_conversation(chunks: Iterator[list[dict]], rules: WindowRules) -> Iterator[dict]:
+    held = next(chunks)
+    pinned = int(held[0]["is_system"])
+    start, first_turn = pinned, 0
+
+    def section(stop: int) -> dict:
+        since = max(pinned, first_turn - rules.history_turns) if first_turn else 0
+        return {"since": since, "first_turn": first_turn, "stop": stop}
+
+    for chunk in chunks:
+        held += chunk
+        sums = list(accumulate((turn["tokens"] for turn in held), initial=0))
+        *closed, _ = plan_windows(sums, [turn["is_answer"] for turn in held], start, pinned, rules)
+        if closed:
+            stop = closed[-1][2]
+            yield section(held[stop]["place"])
+            first_turn, kept = held[stop]["place"], max(pinned, stop - rules.history_turns)
+            held, start = held[:pinned] + held[kept:], pinned + stop - kept
+    yield section(held[-1]["place"] + 1)
+
+
+def encode_turns(
+    turns: list[dict], encoder: Encoder, template: ChatTemplate
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The formatted pieces of some turns, all their token ids, and each piece's bounds in those."""
+    pieces = [piece for turn in turns for piece in template.pieces(turn["role"], turn["text"])]
+    return pieces, *encoder.encode(pa.array(pieces, pa.large_string()))
+
+
 def format_sections(
     sections: list[dict], encoder: Encoder, template: ChatTemplate, rules: WindowRules
 ) -> pa.RecordBatch:
     """The windows of sections, whose ``turns`` start with ``context`` turns of earlier sections."""
     turns = [turn for section in sections for turn in section["turns"]]
-    pieces = [piece for turn in turns for piece in template.pieces(turn["role"], turn["text"])]
-    ids, piece_bounds = encoder.encode(pa.array(pieces, pa.large_string()))
+    pieces, ids, piece_bounds = encode_turns(turns, encoder, template)
     turn_bounds = piece_bounds[::PIECES_PER_TURN].tolist()
 
     windows, shown_pieces, targets, sizes = [], [], [], []
@@ -156,8 +215,9 @@ def _section_windows(
 ) -> Iterator[tuple[list[int], range]]:
     """The repeated and the new turns of each window. The system turn is new only in the first."""
     pinned = int(section["has_system"])
-    opens = section["first_turn"] == 0
-    for since, start, stop in plan_windows(sums, max(section["context"], pinned), pinned, rules):
+    opens, first_new = section["first_turn"] == 0, max(section["context"], pinned)
+    answers = [turn["role"] == ASSISTANT for turn in section["turns"]]
+    for since, start, stop in plan_windows(sums, answers, first_new, pinned, rules):
         if opens:
             yield [], range(stop)
         else:

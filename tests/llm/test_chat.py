@@ -15,6 +15,7 @@ from isobeat.llm.chat import format_conversations, read_back
 from isobeat.llm.kernels.chat_windows import ChatTemplate, WindowRules
 from isobeat.llm.queries import read_table
 from isobeat.storage.scratch import materialize
+from tests.llm.brute_force import chat_windows
 from tests.llm.odd_corpus import LONG_TEXT, prose
 from tests.support import rows_of, rows_shuffled, table_of
 
@@ -87,6 +88,36 @@ def test_windows_keep_budget_system_turn_and_history(spark, section_turns):
     assert digests(windows) == digests_by_hand(rows)
 
 
+@pytest.mark.parametrize(("budget", "history", "section_turns"), [(90, 5, 4), (8192, 2, 256)])
+def test_long_conversations_get_the_windows_of_a_plain_planner(
+    spark, budget, history, section_turns
+):
+    chance, roles = random.Random(budget), ["user", "assistant", "assistant", "user", "system"]
+    talk = [(chance.choice(roles), prose(n, chance.choice([0, 2, 5, 30]))) for n in range(1000)]
+    conversations = {1: [("system", "be brief"), *talk], None: [("user", "hi"), *talk[:256]]}
+    rows = [(key, n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)]
+    rules = WindowRules(budget, history)
+    windows = format_conversations(table_of(spark, rows, TURNS), rules, section_turns=section_turns)
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+
+    wanted = []
+    for key in (None, 1):
+        pieces = [TEMPLATE.pieces(*turn) for turn in conversations[key]]
+        sizes = [sum(len(tokenizer.encode(piece)) for piece in turn) for turn in pieces]
+        for shown in chat_windows([role for role, _ in conversations[key]], sizes, budget, history):
+            wanted.append("".join(piece for turn in shown for piece in pieces[turn]))
+    windows = materialize(windows)
+    assert [row[2] for row in rows_of(windows, "conv_id", "first_turn", "text")] == wanted
+    assert sum(row.formatted_chars for row in read_back(windows).collect()) == len("".join(wanted))
+
+
+def test_a_system_turn_beyond_the_budget_is_not_copied_for_every_turn(spark):
+    turns = [("system", prose(0, 2500)), *[("user", "and then?"), ("assistant", "more")] * 100]
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
+    (window,) = format_conversations(table_of(spark, rows, TURNS)).collect()
+    assert window.over_budget and TEMPLATE.parse(window.text) == turns
+
+
 def test_history_gives_way_and_no_turn_is_cut(spark):
     texts = ["a " * 30, "b " * 70, "c " * 500, "d"]
     rows = [(1, n, "assistant", text) for n, text in enumerate(texts)]
