@@ -17,7 +17,8 @@ from isobeat.storage.scratch import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-PASS_BYTES = 4 * 2**20
+# A worker keeps about five bytes of tables for each byte of benchmark.
+PASS_BYTES = 48 * 2**20
 SPANS = "array<struct<start: long, end: long>>"
 FINDINGS = ("n_words", "n_hit", "hit_spans", "item_ids")
 
@@ -38,7 +39,8 @@ def find_overlap(
     strings) and ``contaminated``: at least one word and ``percent`` of all words are hit.
 
     A null or empty text has no words, in a document or an item. An item without an id hits words
-    but is not listed. Repeated rows are each judged.
+    but is not listed. Repeated rows are each judged, texts of any length are searched whole, other
+    columns pass through, and an empty table gives an empty one.
 
     The patterns of ``pass_bytes`` of items, plus one item, are broadcast at a time. A benchmark
     within that takes one scan and no shuffle; a larger one takes a scan for each such part.
@@ -78,10 +80,9 @@ def _benchmark_parts(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
     if total <= pass_bytes:
         return [items]
     placed = materialize(running_totals(items, [], ["item_id", F.xxhash64("text")], before=size))
-    return [
-        placed.where(F.col("before").between(start, start + pass_bytes - 1)).drop("before")
-        for start in range(0, total, pass_bytes)
-    ]
+    part = F.expr(f"before div {pass_bytes}")
+    numbers = [row[0] for row in placed.select(part).distinct().collect()]
+    return [placed.where(part == number).drop("before") for number in numbers]
 
 
 def _searcher(items: DataFrame, window: int) -> Callable[[str], Column]:

@@ -4,43 +4,48 @@ The search is that of Wu and Manber, "A Fast Algorithm for Multi-Pattern Searchi
 texts are cut into lanes that all shift at once, each by its own distance.
 """
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from isobeat.llm.kernels.ragged import (
-    bounds_of,
-    from_bytes,
-    list_sums,
-    portions,
-    ranges,
-    runs,
-    to_bytes,
-    to_lists,
-)
-from isobeat.llm.kernels.words import NON_ALPHANUMERIC, split_words, text_portions
+from isobeat.llm.kernels.ragged import bounds_of, list_sums, portions, ranges, runs, to_lists
+from isobeat.llm.kernels.words import NON_ALPHANUMERIC, PORTION_BYTES, split_words, text_portions
 
 LANE_WORDS = 128
 LONGEST_BLOCK = 3
 PAIRS_PER_PORTION = 2**20
+WINDOWS_AT_ONCE = 2**17
 
 
 class PatternTable:
-    """The shift table and suffix buckets of distinct patterns that are equally long."""
+    """The shift table and suffix buckets of the ``windows`` at some ``starts``.
+
+    The windows may be a view of the items' words, and are not copied: a pattern is known by where
+    it starts. Equal windows make one pattern, whose starts lie between two of the ``bounds``.
+    """
 
-    def __init__(self, patterns: np.ndarray):
-        self.patterns = patterns
-        self.width = patterns.shape[1]
+    def __init__(self, windows: np.ndarray, starts: np.ndarray):
+        self.windows, self.width = windows, windows.shape[1]
         self.block = min(LONGEST_BLOCK, (self.width + 1) // 2)
-        self.slot_bits = min(24, (8 * patterns.size).bit_length())
+        self.slot_bits = min(26, (8 * len(starts) * self.width).bit_length())
         longest = self.width - self.block + 1
         self.shifts = np.full(2**self.slot_bits, longest, np.min_scalar_type(longest))
-        for end in range(self.block, self.width + 1):
-            self.shifts[self._slots(patterns[:, end - self.block : end])] = self.width - end
-        keys = self._bucket_keys(patterns)
-        self.by_key = np.argsort(keys)
-        self.keys = keys[self.by_key]
+        pieces = np.array_split(starts, len(starts) // WINDOWS_AT_ONCE + 1)
+        for end, some in product(range(self.block, self.width + 1), pieces):
+            self.shifts[self._slots(windows[some, end - self.block : end])] = self.width - end
+
+        keys = np.concatenate([self._bucket_keys(windows[some]) for some in pieces])
+        self.starts = starts[np.argsort(keys)]
+        keys.sort()
+        is_new = np.append(True, keys[1:] != keys[:-1])
+        for alike in np.array_split(np.flatnonzero(~is_new), len(pieces)):
+            own, previous = windows[self.starts[alike]], windows[self.starts[alike - 1]]
+            is_new[alike] = (own != previous).any(axis=1)
+        self.keys = keys[is_new]
+        self.bounds = np.flatnonzero(np.append(is_new, True)).astype(starts.dtype)
 
     def search(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the pattern of every occurrence."""
@@ -51,8 +56,8 @@ class PatternTable:
         keys = self._bucket_keys(windows[starts])
         first = np.searchsorted(self.keys, keys)
         sizes = np.searchsorted(self.keys, keys, "right") - first
-        starts, patterns = np.repeat(starts, sizes), self.by_key[ranges(first, sizes)]
-        equal = (windows[starts] == self.patterns[patterns]).all(axis=1)
+        starts, patterns = np.repeat(starts, sizes), ranges(first, sizes)
+        equal = (windows[starts] == self.windows[self.starts[self.bounds[patterns]]]).all(axis=1)
         return starts[equal], patterns[equal]
 
     def candidates(self, windows: np.ndarray) -> np.ndarray:
@@ -82,43 +87,47 @@ class Matcher:
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, window: int):
         self.item_ids = item_ids.drop_null().unique().sort()
-        ranks = pc.index_in(item_ids, self.item_ids).fill_null(-1).to_numpy()
-        words, bounds = split_words(texts, NON_ALPHANUMERIC)
-        coded = words.dictionary_encode()
-        self.vocabulary = coded.dictionary
-        lengths = np.diff(bounds)
+        self.ranks = pc.index_in(item_ids, self.item_ids).fill_null(-1).to_numpy()
+        parts = [split_words(texts[some], NON_ALPHANUMERIC) for some in text_portions(texts)]
+        coded = pa.chunked_array([words for words, _ in parts], "binary").combine_chunks()
+        coded = coded.dictionary_encode()
+        lengths = np.concatenate([np.zeros(0, np.int64), *(np.diff(each) for _, each in parts)])
+        self.vocabulary, self.bounds = coded.dictionary, bounds_of(lengths)
         widths = np.minimum(lengths, window)
         # Each width has its own table, so that short items do not shorten the others' shifts.
         self.tables = []
         for width in np.unique(widths[widths > 0]).tolist():
             items = np.flatnonzero(widths == width)
-            counts = lengths[items] - width + 1
+            starts = ranges(self.bounds[items], lengths[items] - width + 1).astype(np.int32)
             windows = sliding_window_view(coded.indices.to_numpy(), width)
-            patterns, pattern_of = _distinct_rows(windows[ranges(bounds[items], counts)])
-            owners = _group(pattern_of, np.repeat(ranks[items], counts), len(patterns))
-            self.tables.append((PatternTable(patterns), *owners))
+            self.tables.append(PatternTable(windows, starts))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Per text: ``n_words``, ``n_hit``, the ``hit_spans`` and the sorted ``item_ids``."""
-        return pa.concat_arrays([self._search(texts[part]) for part in text_portions(texts)])
+        # Each portion hashes the vocabulary again, so it should not be the smaller of the two.
+        parts = text_portions(texts, max(PORTION_BYTES, self.vocabulary.nbytes))
+        return pa.concat_arrays([self._search(texts[part]) for part in parts])
 
     def _search(self, texts: pa.Array) -> pa.Array:
         words, bounds = split_words(texts, NON_ALPHANUMERIC)
         symbols = pc.index_in(words, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
         hit = np.zeros(len(symbols), bool)
         pairs = [np.zeros(0, np.int64)]
-        for table, owners, owner_bounds in self.tables:
+        for table in self.tables:
             starts, patterns = table.search(symbols)
             rows = np.searchsorted(bounds, starts, "right") - 1
             within = starts + table.width <= bounds[rows + 1]
             for offset in range(table.width):
                 hit[starts[within] + offset] = True
             rows, patterns = np.divmod(np.unique(rows[within] << 32 | patterns[within]), 2**32)
-            counts = owner_bounds[patterns + 1] - owner_bounds[patterns]
+            counts = table.bounds[patterns + 1] - table.bounds[patterns]
             for part in portions(bounds_of(counts), PAIRS_PER_PORTION):
-                items = owners[ranges(owner_bounds[patterns[part]], counts[part])]
-                pairs.append(np.unique(np.repeat(rows[part], counts[part]) << 32 | items))
-        items, item_bounds = _group(*np.divmod(np.concatenate(pairs), 2**32), len(texts))
+                places = table.starts[ranges(table.bounds[patterns[part]], counts[part])]
+                items = self.ranks[np.searchsorted(self.bounds, places, "right") - 1]
+                owned = np.repeat(rows[part], counts[part]) << 32 | items
+                pairs.append(np.unique(owned[items >= 0]))
+        rows, items = np.divmod(np.unique(np.concatenate(pairs)), 2**32)
+        item_bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         found = {
             "n_words": np.diff(bounds),
             "n_hit": list_sums(hit, bounds, np.int64),
@@ -136,20 +145,6 @@ def _hash_rows(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix, and which of them each row is."""
-    row_bounds = np.arange(len(rows) + 1) * rows[0].nbytes
-    coded = to_bytes(np.ascontiguousarray(rows), row_bounds).dictionary_encode()
-    distinct = from_bytes(coded.dictionary)[0].view(rows.dtype).reshape(-1, rows.shape[1])
-    return distinct, coded.indices.to_numpy().astype(np.int64)
-
-
-def _group(groups: np.ndarray, items: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct items of each group, and their bounds. A negative item has no id."""
-    groups, items = np.divmod(np.unique((groups << 32 | items)[items >= 0]), 2**32)
-    return items, np.searchsorted(groups, np.arange(count + 1))
-
-
 def _spans(hit: np.ndarray, bounds: np.ndarray) -> pa.Array:
     starts, ends = runs(hit, bounds)
     span_bounds = np.searchsorted(starts, bounds)

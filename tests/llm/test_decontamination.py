@@ -28,6 +28,7 @@ def findings(row):
 
 def test_the_matcher_finds_every_occurrence(monkeypatch):
     monkeypatch.setattr("isobeat.llm.kernels.wu_manber.LANE_WORDS", 7)
+    monkeypatch.setattr("isobeat.llm.kernels.wu_manber.WINDOWS_AT_ONCE", 9)
     item = st.tuples(st.none() | st.sampled_from(["9", "10", "11"]), TEXTS)
 
     @settings(max_examples=300, deadline=None)
@@ -43,7 +44,7 @@ def test_the_matcher_finds_every_occurrence(monkeypatch):
 def test_shifts_skip_most_places(monkeypatch):
     symbols = np.random.default_rng(1).integers(0, 1000, 100_000)
     windows = sliding_window_view(symbols, 13)
-    table, looked_at = PatternTable(windows[500:520]), []
+    table, looked_at = PatternTable(windows, np.arange(500, 520)), []
     slots = table._slots
     monkeypatch.setattr(table, "_slots", lambda rows: looked_at.append(len(rows)) or slots(rows))
     assert sorted(table.search(symbols)[0]) == list(range(500, 520))
@@ -79,6 +80,16 @@ def test_odd_rows_in_one_scan_or_several(spark, odd_docs, pass_bytes):
     assert_extras_survive(judged, ["n_hit", "contaminated"])
 
 
+def test_forty_megabytes_of_items_take_one_scan(spark):
+    words = "transform(sequence(1, 120), n -> concat('w', pmod(hash(id, n), 300000)))"
+    items = spark.range(46_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    assert items.selectExpr("sum(length(text))").first()[0] > 40 * 2**20
+    quoted = items.where("item_id IN (0, 45999)").selectExpr("item_id", "right(text, 200)", "''")
+    judged = find_overlap(documents(spark, quoted.collect()).coalesce(1), items)
+    assert plan_of(judged).count("ArrowEvalPython") == 1 and "Join" not in plan_of(judged)
+    assert rows_of(judged, "doc_id", "item_ids") == [(0, ["0"]), (45999, ["45999"])]
+
+
 def test_no_documents_or_no_items(spark, odd_docs, no_docs):
     benchmark = table_of(spark, [(1, "the same text")], BENCHMARK)
     assert drop_contaminated(no_docs, benchmark).count() == 0
