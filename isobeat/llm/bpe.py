@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from isobeat.llm.kernels.byte_words import count_words
 from isobeat.llm.kernels.lexicon import Codec, compile_lexicon, parse_tokenizer
+from isobeat.llm.kernels.memory import lean_memory
 from isobeat.llm.text import text_of
 from isobeat.llm.tokenizer import read_definition
 from isobeat.operators.joins import spread_if_small
@@ -52,14 +52,19 @@ class Lexicon:
             raise FileExistsError(f"{path} exists already")
         tokens, merges = parse_tokenizer(read_definition(tokenizer_file))
 
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with lean_memory():
+                yield from count_words(batches, tokens.added.to_pylist())
+
         def compile_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = pa.chunked_array([batch["word"].cast("binary") for batch in batches], "binary")
-            content = compile_lexicon(words.combine_chunks(), tokens, merges)
+            with lean_memory():
+                content = compile_lexicon(words.combine_chunks(), tokens, merges)
             yield pa.record_batch({"file": [content]})
 
         counts = (
             spread_if_small(docs.select(_valid_text().alias("text")))
-            .mapInArrow(partial(count_words, added=tokens.added.to_pylist()), "word binary, n long")
+            .mapInArrow(count, "word binary, n long")
             .where(F.length("word") <= MAX_WORD_BYTES)
             .groupBy("word")
             .agg(F.sum("n").alias("n"))
@@ -93,7 +98,8 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     file_name = lexicon.file_name
 
     def encode(texts: pa.Array) -> pa.Array:
-        return Codec(SparkFiles.get(file_name)).encode(texts)
+        with lean_memory():
+            return Codec(SparkFiles.get(file_name)).encode(texts)
 
     # The mark keeps Spark from copying the call into a later function and so encoding twice.
     ids = F.arrow_udf(encode, "array<int>").asNondeterministic()(_valid_text())
@@ -109,7 +115,8 @@ def decode_tokens(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     file_name = lexicon.file_name
 
     def decode(ids: pa.Array) -> pa.Array:
-        return Codec(SparkFiles.get(file_name)).decode(ids)
+        with lean_memory():
+            return Codec(SparkFiles.get(file_name)).decode(ids)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 

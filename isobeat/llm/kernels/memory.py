@@ -1,9 +1,11 @@
-"""How NumPy asks the system for memory."""
+"""How NumPy and Arrow ask the system for memory."""
 
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+
 
 @contextmanager
 def small_pages() -> Iterator[None]:
@@ -20,3 +22,11 @@ def small_pages() -> Iterator[None]:
         yield
     finally:
         switch(earlier)
+
+
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """Work in ``small_pages``, and then give back what Arrow's allocator would keep for later."""
+    with small_pages():
+        yield
+    pa.default_memory_pool().release_unused()
