@@ -11,19 +11,28 @@ from isobeat.operators.joins import broadcast_if_small, is_small, join_null_safe
 from isobeat.storage.scratch import materialize
 
 ROWS_PER_SALT = 100_000
+MAX_FILTER_WORDS = 2**22
+KEYS_PER_FILTER_WORD = 4
+BITS_PER_KEY = 4
 
 Tool = TypeVar("Tool")
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", salt: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "inner",
+    salt: Column | None = None,
+    has_text: bool = False,
 ) -> DataFrame:
     """Join a stored table that has few rows per key; null is a key like any other.
 
     A small table is broadcast. Otherwise the rows of each hot key are dealt out by a hash of
-    ``salt``, or of all their columns, and the table's rows for that key go to every part.
+    ``salt``, or of all their columns, and the table's rows for that key go to every part. A table
+    that ``has_text`` is never broadcast, because its files say little about its size in memory.
     """
-    if is_small(table):
+    if not has_text and is_small(table):
         return join_null_safe(rows, F.broadcast(table), *keys, how=how)
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
     hot = broadcast_if_small(materialize(sizes.where(F.col("_parts") > 1)))
@@ -34,9 +43,26 @@ def look_up(
         join_null_safe(side, hot, *keys, how="left").withColumn("_part", value).drop("_parts")
         for side, value in ((rows, part), (table, every_part))
     )
+    right = right.hint("merge") if has_text else right
     return join_null_safe(left, right, *keys, "_part", how=how).drop("_part")
 
 
+def screen(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Flag the rows whose ``key`` may be among stored ``keys``, without shuffling the rows.
+
+    This is a Bloom filter whose bits for a key share one 64-bit word (Putze et al., 2007). At most
+    ``MAX_FILTER_WORDS`` are broadcast. With more keys than those can tell apart it flags more
+    rows than it must, but it never misses one.
+    """
+    words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64("key"), F.lit(words)).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(key, {seed}))" for seed in range(BITS_PER_KEY)))
+    filled = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.withColumn("_word", word).join(filled, "_word", "left")
+    is_set = bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
+    return probed.withColumn(flag, is_set).drop("_word", "_bits")
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:

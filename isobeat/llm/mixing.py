@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import uniform_hash
 from isobeat.llm.distributed import look_up, running_totals
-from isobeat.llm.rows import index_rows, repeat_rows, restore_rows
+from isobeat.llm.rows import index_rows, take_rows
 from isobeat.llm.text import count_words
 from isobeat.operators.frames import stack
 from isobeat.operators.joins import join_null_safe
@@ -19,16 +19,11 @@ FAN_IN = 64
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix's words as a ``share`` of the corpus's, and the most copies of any document.
-
-    One document of each source is left over when all others are rounded. It goes to the nearer
-    whole number of copies; with ``unbiased`` it too is rounded at random.
-    """
+    """The mix's words as a ``share`` of the corpus's, and the most copies of any document."""
 
     share: float = 1.0
     max_epochs: int = 3
     seed: int = 0
-    unbiased: bool = False
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -45,11 +40,13 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     The sources split the mix's words by the ``weight`` that ``weights`` gives them. No
     source gives more than ``max_epochs`` times its words; the others make up for it, by weight.
     Every row of a source has the same expected number of copies, and gets that number rounded up
-    or down. The roundings depend on each other so that a source misses its target by at most
-    half of its longest document, or a whole one if the recipe is ``unbiased``.
+    or down. The roundings depend on each other so that a source misses its target by less than
+    one of its documents.
 
     Null is a source like any other. A source without a positive weight and a text without words
     get no copies. Repeated rows are rounded separately. The same rows and seed give the same plan.
+    Texts of any length are counted whole, other columns play no part but to tell rows apart, and an
+    empty table gives an empty plan.
 
     Returns ``key``, ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
     """
@@ -75,8 +72,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Each row, unchanged, as often as ``plan_mix`` takes it."""
-    plan = plan_mix(docs, weights, recipe)
-    return restore_rows(docs, repeat_rows(plan, F.col("copies"), "copy").select("key"))
+    return take_rows(docs, plan_mix(docs, weights, recipe), F.col("copies"))
 
 
 def _source_targets(rows: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
@@ -126,7 +122,7 @@ def _round_pivotally(fractions: DataFrame, leaves: int, recipe: Recipe) -> DataF
         parent = F.expr(f"node div {FAN_IN}").alias("node")
         fractions = nodes.select("source", parent, F.col("outcome.held").alias("unit"))
         if leaves <= FAN_IN**level:
-            coin = uniform_hash(seed, F.lit(-1), "unit.id") if recipe.unbiased else 0.5
+            coin = uniform_hash(seed, F.lit(-1), "unit.id")
             last = fractions.where(coin * F.col("unit.size") < F.col("unit.mass"))
             return stack([*winners, last.select("unit.id")])
 

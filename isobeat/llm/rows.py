@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobeat.operators.joins import spread_if_small
+from isobeat.llm.distributed import screen
+from isobeat.operators.joins import is_small, spread_if_small
 from isobeat.storage.scratch import materialize
 
 COPIES_PER_ARRAY = 100_000
@@ -48,15 +49,36 @@ def number_repeats(narrow: DataFrame) -> DataFrame:
     return materialize(repeat_rows(counted, F.col("count"), "repeat").drop("count"))
 
 
-def restore_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+def restore_rows(docs: DataFrame, index: DataFrame, decisions: DataFrame) -> DataFrame:
     """For each decision, the document that its ``key`` names, with the decision's other columns.
 
     The documents are read again, so they must not have changed since ``index_rows``. Each distinct
-    row is shuffled once, under a key that no other row has.
+    row is shuffled once, under a key that no other row has. If the decisions are few enough to be
+    broadcast, only the rows that the ``index`` shows to be repeated are.
     """
-    distinct = pack(docs, key=row_key(docs)).dropDuplicates(["key"])
+    decisions, rows = materialize(decisions), pack(docs, key=row_key(docs))
     results = [name for name in decisions.columns if name != "key"]
-    return unpack(distinct.join(decisions.hint("merge"), "key"), *results)
+    if not is_small(decisions):
+        return unpack(rows.dropDuplicates(["key"]).join(decisions.hint("merge"), "key"), *results)
+    rows = screen(rows, index.where("repeat = 1"), "may_repeat")
+    distinct = rows.where("may_repeat").dropDuplicates(["key"]).union(rows.where("NOT may_repeat"))
+    return unpack(distinct.join(F.broadcast(decisions), "key"), *results)
+
+
+def take_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
+    """Each document as many times as the ``copies`` of its decision say.
+
+    There must be a decision with the ``key`` of every row. Rows that are taken just once stay where
+    they are; only those that a filter of the other keys flags are shuffled to meet their decision.
+    """
+    totals = decisions.groupBy("key").agg(F.sum(copies - 1).alias("extra"))
+    changed = materialize(totals.where("extra != 0"))
+    rows = screen(pack(docs, key=row_key(docs)), changed, "may_change")
+    distinct = rows.where("may_change").groupBy("key")
+    distinct = distinct.agg(F.first("row").alias("row"), F.count("*").alias("present"))
+    judged = distinct.join(changed.hint("merge"), "key", "left")
+    taken = repeat_rows(judged, F.col("present") + F.zeroifnull("extra"), "copy")
+    return unpack(taken.select("row").union(rows.where("NOT may_change").select("row")))
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:

@@ -17,24 +17,32 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     order has their mixture. The order is cut into stretches whose row counts are at most one apart.
 
     Null is a source like any other, texts play no part beyond the shuffle, and repeated rows are
-    shuffled apart. The result depends on the rows and the seed, not on their partitioning.
+    shuffled apart. The result depends on the rows and the seed, not on their partitioning. Equal
+    fractions are ordered by a hash of the row. Other columns pass through, texts of any length
+    among them, and an empty table gives an empty one.
     """
+    index = index_rows(docs, source=F.col("source"))
+    places = place_rows(index, shards, seed).select("key", "shard", "slot")
+    return restore_rows(docs, index, places)
+
+
+def place_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """Do what ``assign_shards`` does to the narrow rows of ``index_rows``, given a ``source``."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = index_rows(docs, source=F.col("source"))
-    sizes = materialize(rows.groupBy("source").agg(F.count("*").alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 1
+    sizes = materialize(rows.groupBy("source").agg(F.count("*").alias("source_rows")))
+    total = sizes.agg(F.sum("source_rows")).first()[0] or 1
 
     shuffled = [F.xxhash64(F.lit(seed), "key", "repeat"), "key", "repeat"]
     ranked = running_totals(look_up(rows, sizes, "source"), ["source"], shuffled, rank=F.lit(1))
     # Each source has its own phase, or all sources of one row would meet in the middle shard.
-    fraction = (F.col("rank") + uniform_hash(F.lit(seed), "source")) / F.col("size")
-    interleaved = ranked.select("key", "repeat", fraction.alias("fraction"))
+    fraction = (F.col("rank") + uniform_hash(F.lit(seed), "source")) / F.col("source_rows")
+    interleaved = ranked.select(*rows.columns, fraction.alias("fraction"))
     placed = running_totals(interleaved, [], ["fraction", "key", "repeat"], position=F.lit(1))
 
     cut = placed.withColumn("shard", F.expr(f"position * {shards} div {total}"))
     slot = F.expr(f"position - (shard * {total} + {shards - 1}) div {shards}")
-    return restore_rows(docs, cut.select("key", F.col("shard").cast("int"), slot.alias("slot")))
+    return cut.select(*rows.columns, F.col("shard").cast("int"), slot.alias("slot"))
 
 
 def in_shard_order(sharded: DataFrame, rows_per_run: int = 1000) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from isobeat.llm.distributed import connected_components, look_up
 from isobeat.llm.kernels.fingerprints import majority_bits, spanning_links
-from isobeat.llm.rows import number_repeats, restore_rows, row_key
+from isobeat.llm.rows import number_repeats, row_key, take_rows
 from isobeat.llm.text import shingle_hashes
 from isobeat.operators.frames import stack
 from isobeat.operators.joins import spread_if_small
@@ -36,7 +36,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     Returns per row ``key``, ``doc_id``, ``fingerprint``, ``group_size``, the group's smallest id as
     ``component_id``, and ``kept``, which is true for exactly one row: one with that id. Null and
     empty texts have fingerprint zero and are linked like any other. A null id is the component's
-    only if all its ids are null.
+    only if all its ids are null. Texts of any length are hashed whole, repeated rows share a group,
+    other columns only tell rows apart, and an empty table gives an empty one.
     """
     rows = number_repeats(fingerprints(docs, shingle_words))
     links = near_links(materialize(rows.select("fingerprint").distinct()), max_distance)
@@ -64,7 +65,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The one row of each group that ``find_near_copies`` keeps, unchanged."""
     groups = find_near_copies(docs, shingle_words, max_distance)
-    return restore_rows(docs, groups.where("kept").select("key"))
+    return take_rows(docs, groups, F.col("kept").cast("int"))
 
 
 def near_links(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from isobeat.llm.distributed import connected_components, look_up, running_totals
-from isobeat.llm.rows import index_rows, repeat_rows, restore_rows
+from isobeat.llm.rows import index_rows, repeat_rows, restore_rows, take_rows
 from tests.llm.brute_force import components
 from tests.llm.odd_corpus import ODD_ROWS, assert_extras_survive, tally
-from tests.support import plan_of, rows_of, setting, table_of
+from tests.support import plan_of, rows_of, rows_shuffled, setting, table_of
 
 
 def test_a_lookup_in_a_large_table_salts_its_hot_keys(spark, nothing_is_small):
@@ -45,9 +46,21 @@ def test_rows_are_repeated_beyond_one_array(spark, monkeypatch):
     assert rows_of(repeated) == [(n, copy) for n in range(8) for copy in range(n)]
 
 
-def test_indexed_rows_are_told_apart_and_restored(odd_docs):
+@pytest.mark.parametrize("broadcast_limit", [-1, 2**20])
+def test_indexed_rows_are_told_apart_and_restored(odd_docs, broadcast_limit, monkeypatch):
+    monkeypatch.setattr("isobeat.operators.joins.BROADCAST_LIMIT_BYTES", broadcast_limit)
     index = index_rows(odd_docs)
     assert index.distinct().count() == len(ODD_ROWS)
-    restored = restore_rows(odd_docs, index.select("key"))
+    restored = restore_rows(odd_docs, index, index.select("key"))
     assert restored.columns == odd_docs.columns and tally(restored) == tally(odd_docs)
     assert_extras_survive(restored)
+
+
+@pytest.mark.parametrize(("filter_words", "most_shuffled"), [(2**22, 260), (1, 5200)])
+def test_only_flagged_rows_move_to_be_taken(spark, filter_words, most_shuffled, monkeypatch):
+    monkeypatch.setattr("isobeat.llm.distributed.MAX_FILTER_WORDS", filter_words)
+    docs = spark.range(5000).union(spark.range(3))
+    copies = F.expr("CASE WHEN n < 50 THEN 3 WHEN n < 100 THEN 0 ELSE 1 END")
+    taken = take_rows(docs, index_rows(docs, n=F.col("id")), copies)
+    wanted = [*range(50), *range(3)] * 3 + [*range(100, 5000)]
+    assert rows_of(taken) == sorted(zip(wanted)) and rows_shuffled(taken) <= most_shuffled

@@ -2,13 +2,15 @@
 
 import math
 import random
-from collections import Counter
-from itertools import cycle
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import cycle, permutations
 
 import pytest
 
 from isobeat.llm.mixing import Recipe, cyclic_weights, mix_sources, plan_mix
 from isobeat.llm.queries import source_mix
+from tests.llm.brute_force import pivotal_outcomes
 from tests.llm.odd_corpus import ODD_ROWS, assert_extras_survive, documents
 from tests.support import rows_of, table_of
 
@@ -32,7 +34,7 @@ def assert_targets_are_met(plan, weights):
             (sizes[source], round(target, 4))
         }
         taken = sum(row.copies * row.size for row in rows)
-        assert abs(taken - target) <= max(row.size for row in rows) / 2
+        assert abs(taken - target) < max(1, *(row.size for row in rows))
         for row in rows:
             epochs = target / sizes[source] if row.size else 0
             assert math.floor(epochs) <= row.copies <= min(math.ceil(epochs), 3)
@@ -60,11 +62,25 @@ def test_short_and_long_documents_have_the_same_chance(spark):
     # Many small sources stand in for many runs.
     rows = [(n, "w " * (1, 4, 40)[n % 3], str(n // 6)) for n in range(12_000)]
     docs = documents(spark, rows)
-    plan = plan_mix(docs, cyclic_weights(docs, [1]), Recipe(share=0.3, unbiased=True))
+    plan = plan_mix(docs, cyclic_weights(docs, [1]), Recipe(share=0.3))
     chances = dict(rows_of(plan.groupBy("size").avg("copies")))
     assert chances == pytest.approx({1: 0.3, 4: 0.3, 40: 0.3}, abs=0.025)
 
 
+def test_the_chance_of_every_outcome_is_that_of_the_pivotal_method(spark):
+    sizes, sources = (2, 3, 5), 6000
+    rows = [(n, "w " * sizes[n % 3], str(n // 3)) for n in range(3 * sources)]
+    docs, taken = documents(spark, rows), defaultdict(frozenset)
+    for row in plan_mix(docs, cyclic_weights(docs, [1]), Recipe(share=0.4)).collect():
+        taken[row.source] |= {row.size} if row.copies else set()
+    found = {outcome: count / sources for outcome, count in Counter(taken.values()).items()}
+    wanted = Counter()
+    for order in permutations(sizes):
+        for outcome, chance in pivotal_outcomes([(size, Fraction(2, 5) * size) for size in order]):
+            wanted[outcome] += float(chance) / 6
+    assert found == pytest.approx(dict(+wanted), abs=0.02)
+
+
 def test_odd_rows_are_taken_as_planned(odd_docs):
     weights = cyclic_weights(odd_docs, (5, 2, 1))
     wanted = {"B": 5, "a": 2, "b": 1, "é": 5, None: 2}
