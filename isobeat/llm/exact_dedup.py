@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobeat.llm.distributed import look_up
+from isobeat.llm.distributed import look_up, screen
 from isobeat.llm.kernels.perfect_hash import build_shard, list_entries, probe_shard
-from isobeat.llm.rows import index_rows, restore_rows, row_key
+from isobeat.llm.rows import index_rows, row_key, take_rows
 from isobeat.llm.text import fold_case, text_of
 from isobeat.operators.joins import spread_if_small
 from isobeat.storage.scratch import materialize
@@ -99,6 +99,8 @@ def find_repeats(docs: DataFrame, index: DigestIndex, history: DataFrame) -> Dat
     of the winner which the slot locates. It then goes, unless it is that winner itself; so
     ``docs`` may include the history. The other rows are grouped among themselves, and the one with
     the largest id stays. A null id loses to any other, and of repeated rows exactly one stays.
+    Texts of any length are compared whole, other columns only tell rows apart, and an empty table
+    gives no decisions.
 
     Returns ``key``, ``doc_id``, ``digest``, ``in_history``, ``keep_id``, ``kept``, and the
     ``group_size`` among ``docs``.
@@ -130,7 +132,7 @@ def find_repeats(docs: DataFrame, index: DigestIndex, history: DataFrame) -> Dat
 
 def drop_repeats(docs: DataFrame, index: DigestIndex, history: DataFrame) -> DataFrame:
     """The rows that ``find_repeats`` keeps, unchanged."""
-    return restore_rows(docs, find_repeats(docs, index, history).where("kept").select("key"))
+    return take_rows(docs, find_repeats(docs, index, history), F.col("kept").cast("int"))
 
 
 def _shard_of(count: int) -> Column:
@@ -138,16 +140,27 @@ def _shard_of(count: int) -> Column:
 
 
 def _refute(claims: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame:
-    """The keys of the rows whose located winner is gone from the history, or has other bytes."""
+    """The keys of the rows whose located winner is gone from the history, or has other bytes.
+
+    Filters of the claims keep most other texts from being shuffled, and no text is broadcast.
+    """
     claims = materialize(claims.select("key", "digest", "winner").distinct())
-    wanted = materialize(claims.select("winner").distinct())
-    stored = history.select(F.col("doc_id").cast("long").alias("winner"), "text")
+    stored = history.select(F.col("doc_id").cast("long").alias("key"), "text")
     originals = materialize(
-        look_up(stored, wanted, "winner")
-        .select("winner", text_digest("text").alias("digest"), fold_case("text").alias("original"))
+        screen(stored, claims.select(F.col("winner").alias("key")), "is_wanted")
+        .where("is_wanted")
+        .select(
+            F.col("key").alias("winner"),
+            text_digest("text").alias("digest"),
+            fold_case("text").alias("original"),
+        )
         .dropDuplicates(["winner", "digest"])
     )
-    claimed = look_up(docs.select(row_key(docs).alias("key"), "text"), claims, "key")
-    compared = look_up(claimed, originals, "winner", "digest", how="left", salt=F.col("key"))
+    keyed = screen(docs.select(row_key(docs).alias("key"), "text"), claims, "is_wanted")
+    texts = keyed.where("is_wanted").dropDuplicates(["key"])
+    claimed = materialize(texts.join(claims.hint("merge"), "key"))
+    compared = look_up(
+        claimed, originals, "winner", "digest", how="left", salt=F.col("key"), has_text=True
+    )
     differing = compared.where(~fold_case("text").eqNullSafe(F.col("original")))
     return materialize(differing.select("key", F.lit(True).alias("refuted")).distinct())

@@ -11,8 +11,9 @@ from isobeat.llm.definitions import EXACT_DUPLICATES_SQL
 from isobeat.llm.exact_dedup import DigestIndex, drop_repeats, find_repeats
 from isobeat.llm.kernels.perfect_hash import build_levels, slots_of
 from isobeat.llm.queries import exact_duplicates
+from isobeat.storage.scratch import materialize
 from tests.llm.odd_corpus import ODD_ROWS, assert_extras_survive, documents, fold
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, setting
 
 DECISIONS = ("doc_id", "keep_id", "kept", "in_history", "group_size")
 
@@ -70,6 +71,27 @@ def test_an_equal_digest_is_not_enough(spark, tmp_path, monkeypatch):
     assert rows_of(kept, "doc_id") == [(11,), (12,)]
 
 
+def test_texts_are_not_broadcast_however_well_they_compress(spark, tmp_path, monkeypatch):
+    docs = materialize(spark.range(40).selectExpr("id doc_id", "repeat(id % 20, 99999) text"))
+    history, broadcast = docs.where("doc_id >= 20"), []
+
+    def note_broadcasts(node):
+        if node.nodeName() == "BroadcastExchange":
+            broadcast.append(node.schema().simpleString())
+        for index in range(node.children().size()):
+            note_broadcasts(node.children().apply(index))
+
+    def record(rows):
+        note_broadcasts(rows._jdf.queryExecution().executedPlan())
+        return materialize(rows)
+
+    monkeypatch.setattr(exact_dedup, "materialize", record)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        index = DigestIndex.build(history, str(tmp_path / "index"))
+        assert record(drop_repeats(docs, index, history)).count() == 20
+    assert broadcast and not any("string" in schema for schema in broadcast)
+
+
 @pytest.mark.parametrize("known", ["false", "true"])
 def test_one_of_each_odd_text_stays(odd_docs, tmp_path, known):
     history = odd_docs.where(known)
