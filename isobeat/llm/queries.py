@@ -9,7 +9,8 @@ from isobeat.llm.exact_dedup import DigestIndex, find_repeats
 from isobeat.llm.language_model import score_documents
 from isobeat.llm.mixing import cyclic_weights, plan_mix
 from isobeat.llm.periodic_runs import find_periodic_runs, most_repeated
-from isobeat.llm.sharding import assign_shards
+from isobeat.llm.rows import index_rows
+from isobeat.llm.sharding import place_rows
 from isobeat.llm.simhash import find_near_copies
 from isobeat.llm.text import text_of
 from isobeat.llm.token_files import checksum_documents, read_token_files, write_token_files
@@ -83,10 +84,17 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with its size and checksum. Shards are balanced by rows."""
-    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
+    index = index_rows(
+        read_table(spark, data_dir, "documents"),
+        doc_id=F.col("doc_id"),
+        source=F.col("source"),
+        size=F.octet_length(text_of()).cast("long") + ROW_OVERHEAD_BYTES,
+        text_crc32=F.crc32(text_of()),
+    )
+    return place_rows(index, SHARDS).select(
         "doc_id",
-        (F.octet_length(text_of()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(text_of()).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -1,12 +1,16 @@
 """Shards must be balanced, gapless, well mixed and the same on every run."""
 
 from collections import Counter
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from isobeat.functions.numbers import uniform_hash
 from isobeat.llm.queries import shard_assignments
-from isobeat.llm.sharding import assign_shards, write_shards
+from isobeat.llm.rows import index_rows
+from isobeat.llm.sharding import assign_shards, place_rows, write_shards
 from tests.llm.odd_corpus import assert_extras_survive, documents, tally
 from tests.support import plan_of, rows_of, setting
 
@@ -70,5 +74,22 @@ def test_the_query_places_every_document_without_python(spark, sample_dir, sampl
     result = shard_assignments(spark, sample_dir)
     assert "Python" not in plan_of(result)
     assert_balanced(result, 40)
-    sizes = [(row["doc_id"], len(row["text"].encode()) + 16) for row in sample_rows("documents")]
-    assert rows_of(result, "doc_id", "size") == sorted(sizes)
+    texts = sorted((row["doc_id"], row["text"].encode()) for row in sample_rows("documents"))
+    wanted = [(doc_id, len(text) + 16, crc32(text)) for doc_id, text in texts]
+    assert rows_of(result, "doc_id", "size", "text_crc32") == wanted
+    assert "text#" not in plan_of(result)
+
+
+def test_places_equal_ranking_interleaving_and_cutting_by_hand(docs):
+    index, fractions = index_rows(docs, source=F.col("source")), []
+    draws = F.xxhash64(F.lit(0), "key", "repeat"), uniform_hash(F.lit(0), "source")
+    rows = index.select("source", "key", *draws).collect()
+    for source, size in SIZES.items():
+        shuffled = sorted((draw, key, phase) for own, key, draw, phase in rows if own == source)
+        fractions += [((rank + phase) / size, key) for rank, (_, key, phase) in enumerate(shuffled)]
+    filled, wanted = Counter(), []
+    for position, (_, key) in enumerate(sorted(fractions)):
+        shard = position * 7 // len(rows)
+        wanted.append((shard, filled[shard], key))
+        filled[shard] += 1
+    assert rows_of(place_rows(index, 7), "shard", "slot", "key") == wanted
