@@ -130,8 +130,9 @@ def test_the_fact_stage_scans_the_raw_incidents_twice(spark, toy_dir, monkeypatc
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     with setting(spark, "spark.sql.maxMetadataStringLength", "999"):
         fact_incident(spark, toy_dir)
-    assert sum(plan.count("street_crimes.parquet") for plan in plans) == 2
-    assert sum(plan.count("core/clean_incidents/") for plan in plans) == 2
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("street_crimes.parquet" in scan for scan in scans) == 2
+    assert sum("core/clean_incidents/" in scan for scan in scans) == 2
 
 
 @pytest.mark.parametrize("name", [name for name in TABLES if name != "fact_incident"])
