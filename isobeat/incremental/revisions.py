@@ -51,7 +51,8 @@ def merge_latest_outcomes(
         table.append(_latest_outcome(records), delivery.load, inputs=inputs)
         table.compact(_latest_outcome)
     warehouse.create_namespace("core")
-    return spark.table(warehouse.publish(table))
+    warehouse.publish(table)
+    return table.read()
 
 
 def merge_weather_revisions(

@@ -34,9 +34,10 @@ def new_year(year):
 @pytest.mark.parametrize("merge", [merge_latest_outcomes, merge_weather_revisions])
 def test_merges_do_not_depend_on_order_or_repetition(merge, spark, toy_dir, toy, tmp_path):
     first, second, third = DELIVERIES
-    merge(spark, toy_dir, str(tmp_path), deliveries=[third, first])
+    earlier = merge(spark, toy_dir, str(tmp_path), deliveries=[third, first])
     merged = merge(spark, toy_dir, str(tmp_path), deliveries=[first, second, third])
     assert_same_rows(merged, toy.table(merge.__name__))
+    assert 0 < earlier.count() <= merged.count()
 
 
 def test_a_fact_load_stopped_between_facts_and_counts_is_finished(spark, tmp_path):
