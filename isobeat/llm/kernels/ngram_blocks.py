@@ -2,6 +2,10 @@
 
 A block sends each of its distinct n-grams once, as a 64-bit hash with its count, to the shard that
 owns the hash. The shard answers with the totals in the same order, so replies need no keys.
+
+A shard is a range of hashes. One that is too wide to answer is served by relays: each merges the
+requests of some blocks, asks the narrower shards within the range as if it were a block itself,
+and hands their totals back.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -72,10 +76,15 @@ class Block:
         for grams in self.levels[1:length]:
             hashes = (hashes ^ hashes >> 32) * np.uint64(0x9E3779B97F4A7C15)
             hashes = hashes[grams.prefix] + self.vocabulary[grams.token]
-        owners = ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+        owners = _owners(hashes, shards)
         return hashes, owners, np.argsort(owners, kind="stable")
 
 
+def _owners(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """With k times as many shards, shard s is cut into those numbered from k * s."""
+    return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+
+
 def request_counts(
     batches: Iterable[pa.RecordBatch], lengths: Sequence[int], shards: int
 ) -> Iterator[pa.RecordBatch]:
@@ -88,30 +97,63 @@ def request_counts(
 def _requests(block: Block, lengths: Sequence[int], shards: int) -> Iterator[pa.RecordBatch]:
     for length in lengths:
         hashes, owners, order = block.deal(length, shards)
-        owners, sizes = np.unique(owners[order], return_counts=True)
-        bounds = bounds_of(sizes)
-        yield pa.record_batch(
-            {
-                "block": np.full(len(owners), block.id),
-                "length": np.full(len(owners), length),
-                "shard": owners.astype(np.int64),
-                "hashes": to_bytes(hashes[order], bounds * hashes.itemsize),
-                "counts": pack(block.levels[length - 1].count[order], bounds),
-            }
-        )
+        counts = block.levels[length - 1].count
+        yield _address(block.id, length, owners[order], hashes[order], counts[order])
+
+
+def _address(
+    sender: int, length: int, owners: np.ndarray, hashes: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One request per shard, from n-grams that are in order of their ``owners``."""
+    shards, sizes = np.unique(owners, return_counts=True)
+    bounds = bounds_of(sizes)
+    return pa.record_batch(
+        {
+            "block": np.full(len(shards), sender),
+            "length": np.full(len(shards), length),
+            "shard": shards.astype(np.int64),
+            "hashes": to_bytes(hashes, bounds * hashes.itemsize),
+            "counts": pack(counts, bounds),
+        }
+    )
 
 
 def answer_requests(requests: pa.Table) -> pa.Table:
     """Sum one shard's counts and answer each request. The first answer tells how many are seen."""
-    data, byte_bounds = from_bytes(requests["hashes"])
-    hashes = data.view("<u8")
+    hashes, bounds = _asked(requests)
     grams = pa.array(hashes).dictionary_encode().indices.to_numpy()
     totals = np.bincount(grams, unpack(requests["counts"])).astype(np.int64)
+    return _replies(requests, totals[grams], bounds, np.count_nonzero(totals))
+
+
+def forward_requests(requests: pa.Table, shards: int) -> pa.Table:
+    """What one ``relay`` asks of the next ``shards``: each n-gram once, with its summed count."""
+    hashes, grams = np.unique(_asked(requests)[0], return_inverse=True)
+    counts = np.bincount(grams, unpack(requests["counts"])).astype(np.int64)
+    relay, length = requests["relay"][0].as_py(), requests["length"][0].as_py()
+    return pa.table(_address(relay, length, _owners(hashes, shards), hashes, counts))
+
+
+def return_replies(requests: pa.Table, replies: pa.Table) -> pa.Table:
+    """Answer the requests to one relay from the replies to what it forwarded."""
+    hashes, bounds = _asked(requests)
+    grams = np.unique(hashes, return_inverse=True)[1]
+    totals = unpack(replies.sort_by("shard")["counts"])
+    return _replies(requests, totals[grams], bounds, pc.sum(replies["seen_types"]).as_py())
+
+
+def _asked(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    data, byte_bounds = from_bytes(requests["hashes"])
+    hashes = data.view("<u8")
+    return hashes, byte_bounds // hashes.itemsize
+
+
+def _replies(requests: pa.Table, totals: np.ndarray, bounds: np.ndarray, seen: int) -> pa.Table:
     seen_types = np.zeros(len(requests), np.int64)
-    seen_types[0] = np.count_nonzero(totals)
+    seen_types[0] = seen
     return (
         requests.select(["block", "length", "shard"])
-        .append_column("counts", pack(totals[grams], byte_bounds // hashes.itemsize))
+        .append_column("counts", pack(totals, bounds))
         .append_column("seen_types", pa.array(seen_types))
     )
 

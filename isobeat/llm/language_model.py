@@ -6,7 +6,7 @@ of its own n-grams, builds from them the part of the automaton that it can reach
 A frequent n-gram travels once per block, and hashes spread all n-grams evenly over the shards.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,23 +14,14 @@ from pyspark.sql import functions as F
 
 from isobeat.llm.kernels.automaton import Smoothing
 from isobeat.llm.kernels.memory import small_pages
-from isobeat.llm.kernels.ngram_blocks import (
-    BLOCK_SCHEMA,
-    REPLY_SCHEMA,
-    REQUEST_SCHEMA,
-    SCORE_SCHEMA,
-    answer_requests,
-    make_block,
-    request_counts,
-    score_block,
-)
+from isobeat.llm.kernels.ngram_blocks import BLOCK_SCHEMA, SCORE_SCHEMA, make_block, score_block
 from isobeat.llm.kernels.words import text_portions
+from isobeat.llm.ngram_routing import corpus_counts, plan_route
 from isobeat.llm.text import text_of
 from isobeat.operators.joins import spread_if_small
 from isobeat.storage.scratch import materialize
 
 BLOCK_BYTES = 14 * 2**20
-GRAMS_PER_SHARD = 500_000
 
 
 def score_documents(
@@ -54,14 +45,16 @@ def score_documents(
     if order < 1:
         raise ValueError("the order must be at least one")
     blocks = _store_blocks(docs, training, block_bytes)
-    sums = blocks.agg(F.sum("n_types"), F.sum("n_tokens"), F.sum("train_tokens")).first()
-    n_types, n_tokens, train_tokens = (total or 0 for total in sums)
-    shards = [size // GRAMS_PER_SHARD + 1 for size in [n_types] + [n_tokens] * (order - 1)]
+    sums = blocks.agg(F.count("*"), *map(F.sum, ["n_types", "n_tokens", "train_tokens"])).first()
+    n_blocks, n_types, n_tokens, train_tokens = (total or 0 for total in sums)
+    routes = [plan_route(size) for size in [n_types] + [n_tokens] * (order - 1)]
+    shards = [route[0] for route in routes]
 
-    replies = materialize(_corpus_counts(blocks, [1], shards[0]))
+    replies = materialize(corpus_counts(blocks, n_blocks, [1], routes[0]))
     unigram_total = train_tokens + (replies.agg(F.sum("seen_types")).first()[0] or 0) + 1
     if order > 1:
-        replies = replies.unionByName(_corpus_counts(blocks, range(2, order + 1), shards[1]))
+        longer = corpus_counts(blocks, n_blocks, range(2, order + 1), routes[1])
+        replies = replies.unionByName(longer)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         with small_pages():
@@ -92,16 +85,3 @@ def _store_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFr
     )
     blocks = texts.mapInArrow(make_blocks, BLOCK_SCHEMA)
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-
-def _corpus_counts(blocks: DataFrame, lengths: Sequence[int], shards: int) -> DataFrame:
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with small_pages():
-            yield from request_counts(batches, lengths, shards)
-
-    def answer(requests: pa.Table) -> pa.Table:
-        with small_pages():
-            return answer_requests(requests)
-
-    requests = blocks.mapInArrow(ask, REQUEST_SCHEMA)
-    return requests.groupBy("length", "shard").applyInArrow(answer, REPLY_SCHEMA)

@@ -8,10 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from isobeat.llm import ngram_routing
 from isobeat.llm.kernels.automaton import END, Automaton, Smoothing, count_grams
 from isobeat.llm.kernels.varints import pack, unpack
 from isobeat.llm.language_model import score_documents
 from isobeat.llm.queries import language_model_scores
+from isobeat.storage.scratch import materialize
 from tests.llm.brute_force import NgramModel
 from tests.llm.odd_corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
@@ -48,9 +50,10 @@ def test_the_query_equals_the_definition_and_beats_unigrams(spark, sample_dir, s
     assert score > base_score
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_blocks_and_shards_do_not_change_a_score(spark, order, monkeypatch):
-    monkeypatch.setattr("isobeat.llm.language_model.GRAMS_PER_SHARD", 500)
+@pytest.mark.parametrize("order, fan_out", [(1, 64), (2, 64), (3, 64), (5, 64), (1, 2), (3, 3)])
+def test_blocks_shards_and_relays_do_not_change_a_score(spark, order, fan_out, monkeypatch):
+    monkeypatch.setattr(ngram_routing, "GRAMS_PER_SHARD", 500 if fan_out > 2 else 50)
+    monkeypatch.setattr(ngram_routing, "FAN_OUT", fan_out)
     texts = [prose(n, n * n % 700, vocabulary=8 + n) for n in range(40)]
     docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
     model = NgramModel(texts[:30], order, Smoothing(2.0, 0.5))
@@ -59,6 +62,31 @@ def test_blocks_and_shards_do_not_change_a_score(spark, order, monkeypatch):
     np.testing.assert_allclose(rows_of(scored, "doc_id", *SCORES), wanted, rtol=1e-10)
 
 
+@given(st.integers(0, 10**14))
+def test_a_route_reaches_enough_shards_in_the_fewest_hops(n_grams):
+    route, shards = ngram_routing.plan_route(n_grams), n_grams // ngram_routing.GRAMS_PER_SHARD + 1
+    assert max(route) <= ngram_routing.FAN_OUT and shards <= np.prod(route) <= 1.1 * shards
+    assert len(route) == 1 or ngram_routing.FAN_OUT ** (len(route) - 1) < shards
+
+
+def test_no_hop_has_more_than_a_few_rows_per_block(spark, monkeypatch):
+    n_blocks, fan_out, sizes = 64, 4, []
+
+    def store_and_count(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(ngram_routing, "GRAMS_PER_SHARD", 310)
+    monkeypatch.setattr(ngram_routing, "FAN_OUT", fan_out)
+    monkeypatch.setattr(ngram_routing, "materialize", store_and_count)
+    texts = [" ".join(f"w{n}x{i}" for i in range(300)) for n in range(n_blocks)]
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    scored = score_documents(docs, F.lit(True), order=1, block_bytes=1)
+    assert set(rows_of(scored, "n_known")) == {(301,)}
+    assert len(sizes) == 4 and max(sizes) <= n_blocks * fan_out
+
+
 def test_odd_rows_are_each_counted_and_scored(odd_docs):
     model = NgramModel([text for n, text, _ in ODD_ROWS if n not in (None, 9)], 3, Smoothing())
     scored = score_documents(odd_docs, F.col("doc_id") != 9, order=3)
