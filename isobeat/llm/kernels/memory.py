@@ -1,27 +1,36 @@
 """How NumPy and Arrow ask the system for memory."""
 
+import ctypes
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
 
+# The options of Linux's prctl(2) that set and read a process's ban on transparent huge pages.
+_SET_BAN, _GET_BAN = 41, 42
+
+
+def _prctl(option: int, value: int = 0) -> int:
+    """The call's result, which is -1 where the system lacks or refuses it."""
+    if sys.platform != "linux":
+        return -1
+    return ctypes.CDLL(None).prctl(option, *map(ctypes.c_ulong, (value, 0, 0, 0)))
+
 
 @contextmanager
 def small_pages() -> Iterator[None]:
-    """Keep NumPy from asking for huge pages, as ``NUMPY_MADVISE_HUGEPAGE=0`` does for a process.
+    """Do without huge pages in this process for a while, where the system offers the choice.
 
     Some kernels make and drop large arrays quickly. On a virtual machine, faulting in fresh huge
-    pages for each of them can take longer than all the arithmetic. The library's own session sets
-    that variable; this serves any other. The switch is not public, so without it nothing is done.
+    pages for each of them can take longer than all the arithmetic.
     """
-    core = sys.modules.get("numpy._core.multiarray")
-    switch = getattr(core, "_set_madvise_hugepage", lambda wanted: wanted)
-    earlier = switch(False)
+    is_switched = _prctl(_GET_BAN) == 0 and _prctl(_SET_BAN, 1) == 0
     try:
         yield
     finally:
-        switch(earlier)
+        if is_switched:
+            _prctl(_SET_BAN, 0)
 
 
 @contextmanager

@@ -1,0 +1,30 @@
+"""The kernels' choice of page size must end with their work."""
+
+import sys
+from pathlib import Path
+
+import pytest
+
+from isobeat.llm.kernels.memory import small_pages
+
+
+def has_huge_pages():
+    return "THP_enabled:\t1" in Path("/proc/self/status").read_text()
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="only Linux has the setting")
+def test_huge_pages_come_back_after_nested_and_failed_work():
+    earlier = has_huge_pages()
+    with pytest.raises(KeyError), small_pages():
+        with small_pages():
+            assert not has_huge_pages()
+        assert not has_huge_pages()
+        raise KeyError
+    assert has_huge_pages() == earlier
+
+
+def test_other_systems_are_left_alone(monkeypatch):
+    monkeypatch.setattr(sys, "platform", "darwin")
+    monkeypatch.delattr("ctypes.CDLL")
+    with small_pages():
+        pass
