@@ -49,13 +49,18 @@ def replace_view(spark: SparkSession, name: str, query: str) -> None:
 
 
 def _point_table(table: Table, edition: Edition, name: str, entry: dict) -> None:
+    """Columns that an upgrade appends are added first, and are null until the location follows."""
     spark, (folder,) = table.spark, edition.folders
     schema, location = _schema(edition), f"{table.location}/{folder}"
-    columns = {field.name: field.dataType.simpleString() for field in schema}
-    if entry.get("Type") != "EXTERNAL" or entry["columns"] != columns:
+    known = entry.get("columns", {})
+    leading = {field.name: field.dataType.simpleString() for field in schema[: len(known)]}
+    if entry.get("Type") != "EXTERNAL" or leading != known:
         files = f"({schema.toDDL()}) USING parquet COMMENT '{MARK}' LOCATION {_literal(location)}"
         _create(spark, "TABLE", name, files, entry)
-    elif entry["Location"] != location:
+        return
+    if len(schema) > len(known):
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema[len(known) :].toDDL()})")
+    if entry["Location"] != location:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
 
 
@@ -89,7 +94,7 @@ def _point_view(table: Table, edition: Edition, name: str, entry: dict) -> None:
 
 
 def _create(spark: SparkSession, kind: str, name: str, body: str, entry: dict) -> None:
-    """Create a name, in place of any ``entry`` that no ``ALTER`` can give new columns or kind.
+    """Create a name, in place of any ``entry`` that no ``ALTER`` can give its columns or kind.
 
     That takes an upgrade of the library. A stand-in is entered first, so that if the job stops
     while the name is gone, the next write to the table knows to bring it back.

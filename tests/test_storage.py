@@ -137,6 +137,21 @@ def test_a_name_that_gets_new_columns_comes_back_after_a_stop(spark, rows, tmp_p
     assert not spark.catalog.tableExists("upgraded.counts__next")
 
 
+@pytest.mark.parametrize("step", [0, 1])
+def test_a_name_is_never_gone_while_a_column_is_appended(step, spark, rows, tmp_path):
+    name = f"widened_{step}.counts"
+    create_namespace(spark, f"widened_{step}", str(tmp_path))
+    follow = partial(follow_table, name=name)
+    table = Table(spark, Location(spark, tmp_path / "counts").qualified(), after_write=follow)
+    table.replace(rows((2014, 1, 1)))
+    register_table(table, name, as_view=False)
+    with stop_at_statement(step), pytest.raises(Stop):
+        table.replace(rows((2015, 1, 2)).selectExpr("*", "'late' AS remark"))
+    assert rows_of(spark.table(name), "year", "id", "n") == [(2014, 1, 1)]
+    follow(table)
+    assert rows_of(spark.table(name)) == [(2015, 1, 2, "late")]
+
+
 def test_earlier_editions_can_be_read_and_compared(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), partition_by="year")
     table.replace(rows((2013, 1, 1), (2014, 1, 1)))
