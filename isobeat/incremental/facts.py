@@ -38,33 +38,36 @@ def incremental_fact_load(
 
     Late incidents count in their own month. Every table records the deliveries that it holds, so
     a delivery that was stopped halfway is finished, and one that was loaded is not loaded again.
-    If a dimension was rebuilt in between, the stored facts get its new keys before any are added.
+
+    An edited calendar, population, deprivation, feed or boundary table, or a rule about them, is
+    noticed and its dimensions are built anew. Whenever a dimension was rebuilt, the stored
+    incidents are placed again before any are added; they keep their ids. New aliases of crime types
+    are refused. Later readings are not looked for: ``warehouse_refresh`` takes those in, and also
+    applies edits without placing every incident again.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     clean, facts = warehouse.stored("clean_incidents"), warehouse.stored("fact_incident")
     if clean.edition().folders and not _delivery_numbers(clean):
         raise ValueError("clean_incidents was built in full, and may hold these deliveries already")
+    if warehouse.rules_changed("clean_incidents"):
+        raise ValueError("the aliases of crime types have changed; load into a new warehouse")
     counts = warehouse.table("mart", "monthly_counts", partition_by="year")
     crimes = warehouse.raw("street_crimes")
     sizes = dict(due_deliveries(clean, crimes, deliveries))
-    pending = [delivery for delivery in deliveries if not counts.has_load(delivery.load)]
-    if pending:
-        weather_sources = sources_of("dim_weather")
-        grid, _ = run_together(
-            spark,
-            lambda: warehouse.grid.materialized(),
-            lambda: build_star(warehouse, {"dim_boundary", "dim_weather", *weather_sources}),
-        )
-        _rekey(warehouse, grid, counts)
-        for delivery in pending:
-            load, first_id = delivery.load, delivery.number * IDS_PER_DELIVERY
-            arrived = number_incidents(warehouse, delivery.of(crimes), first_id)
-            clean.append(arrived, load, inputs=sizes.get(delivery))
-            extend_dimensions(warehouse, clean.read(load), load)
-            keyed = _key(warehouse, grid, clean.read(load))
-            facts.append(keyed, load, inputs=warehouse.source_editions("fact_incident"))
-            added = _count_facts(warehouse, facts.read(load), [delivery.number])
-            upsert(counts, added, _COUNT_KEY, load, _add_counts)
+    grid = _prepare_places(warehouse)
+    _rekey(warehouse, grid, counts)
+    for delivery in deliveries:
+        load, first_id = delivery.load, delivery.number * IDS_PER_DELIVERY
+        if counts.has_load(load):
+            continue
+        arrived = number_incidents(warehouse, delivery.of(crimes), first_id)
+        inputs = warehouse.provenance("clean_incidents") | sizes.get(delivery, {})
+        clean.append(arrived, load, inputs=inputs)
+        extend_dimensions(warehouse, clean.read(load), load)
+        keyed = _key(warehouse, grid, clean.read(load))
+        facts.append(keyed, load, inputs=warehouse.source_editions("fact_incident"))
+        added = _count_facts(warehouse, facts.read(load), [delivery.number])
+        upsert(counts, added, _COUNT_KEY, load, _add_counts)
     return counts.read().select(*_COUNT_KEY, "crime_count", "first_delivery", "last_delivery")
 
 
@@ -92,6 +95,19 @@ def extend_dimensions(warehouse: Warehouse, incidents: DataFrame, load: str) ->
     for_each(warehouse.spark, extend, LABELS)
 
 
+def _prepare_places(warehouse: Warehouse) -> ShapeGrid:
+    """Bring months, areas and their weather in line with today's sheets, and cut the shapes."""
+    places = {"dim_boundary", "dim_weather", *sources_of("dim_weather")}
+    edited, shapes = warehouse.edited_tables(places), {"clean_boundaries"}
+    warehouse.build(edited & shapes, replace=edited)
+    grid, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.grid.materialized(),
+        lambda: build_star(warehouse, places, replace=edited - shapes),
+    )
+    return grid
+
+
 def _key(warehouse: Warehouse, grid: ShapeGrid, incidents: DataFrame) -> DataFrame:
     labels = {label: warehouse.stored(f"dim_{label}").read() for label in LABELS}
     weather = keep_matching(warehouse.read("dim_weather"), warehouse.areas, "boundary_id")

@@ -140,6 +140,11 @@ class Warehouse:
         today = self.rules.fingerprint(TABLES[name].rules)
         return self.stored(name).edition().inputs.get(RULES, today) != today
 
+    def edited_tables(self, names: Collection[str]) -> set[str]:
+        """Those of the stored tables whose own sheets or rules have been edited since."""
+        sheets = self.changed_sheets(sheet for name in names for sheet in TABLES[name].sheets)
+        return {*map(SHEET_READERS.get, sheets), *filter(self.rules_changed, names)}
+
     def is_current(self, name: str) -> bool:
         """Whether a table is stored, and was made from the editions that are still in force."""
         edition = self.stored(name).edition()

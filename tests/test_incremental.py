@@ -65,6 +65,39 @@ def test_a_fact_load_stopped_between_facts_and_counts_is_finished(spark, tmp_pat
     assert rows_of(orphaned, "child_table") == [("flood_events",)]
 
 
+def test_a_fact_load_takes_in_edited_sheets_through_a_stop(spark, toy, tmp_path):
+    real = toy_tables()
+    drafts = {
+        "calendar_months": [row for row in real["calendar_months"] if row["cal_year"] != 2014],
+        "la_boundaries": real["la_boundaries"][1:],
+        "area_population": [row for row in real["area_population"] if row["persons"] != 300],
+    }
+    job = (spark, write_tables(tmp_path, real | drafts), str(tmp_path / "out"))
+
+    def load_first_delivery():
+        counts = incremental_fact_load(*job, deliveries=DELIVERIES[:1])
+        return set(rows_of(counts, "boundary_id"))
+
+    assert load_first_delivery().isdisjoint({(1,), (7,)})
+    incident_files = set(Warehouse(*job).read("clean_incidents").inputFiles())
+
+    # The stop leaves no edit to notice and no delivery due, yet the facts must still follow.
+    write_file(tmp_path, "area_population", real["area_population"])
+    with stop_before(Location, "create_text", lambda file, _: "fact_incident" in file.qualified()):
+        with pytest.raises(Stop):
+            load_first_delivery()
+    assert (7,) in load_first_delivery()
+
+    for sheet in ("calendar_months", "la_boundaries"):
+        write_file(tmp_path, sheet, real[sheet])
+    assert_same_rows(incremental_fact_load(*job), toy.table("incremental_fact_load"))
+    assert incident_files < set(Warehouse(*job).read("clean_incidents").inputFiles())
+
+    (tmp_path / "rules.json").write_text('{"crime_type_aliases": {"Poaching": "Other theft"}}')
+    with pytest.raises(ValueError, match="aliases"):
+        incremental_fact_load(*job)
+
+
 def test_deliveries_are_not_loaded_on_top_of_a_full_build(spark, toy_dir, tmp_path):
     clean_incidents(spark, toy_dir, str(tmp_path))
     with pytest.raises(ValueError, match="built in full"):
