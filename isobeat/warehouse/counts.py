@@ -1,15 +1,17 @@
 """The stored counts of the facts, from which the reporting tables are made.
 
 There is a row per area, month, crime type and pair of forces, so the table's size is set by the
-dimensions. It follows the fact table by adding what was written and subtracting what was replaced.
+dimensions. It follows the fact table by adding what was written and taking out what was replaced.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobeat.operators.frames import stack
 from isobeat.operators.joins import keep_matching
-from isobeat.storage.history import is_retained, turnover
+from isobeat.storage.history import turnover
 from isobeat.storage.table import Table, partition_of
 from isobeat.warehouse.fact import AREA_MONTH, MANDATORY_KEYS
 from isobeat.warehouse.layout import FACT_PARTITIONS
@@ -27,8 +29,9 @@ def counts_follow(counts: Table, facts: Table) -> bool:
 def update_counts(counts: Table, facts: Table) -> DataFrame:
     """Bring the counts up to the facts in force, however many writes they are behind.
 
-    Fact folders that were counted before and are still there are not read. A count that falls to
-    zero loses its row, as a month without incidents has none in a fresh count.
+    Only the folders written since are read. The counts know each fact's partition, so those of a
+    replaced partition are dropped without its old files, which a retention job may have removed.
+    Where only some of a partition's folders were replaced, the others are counted again.
     """
     if counts_follow(counts, facts):
         return counts.read()
@@ -37,20 +40,33 @@ def update_counts(counts: Table, facts: Table) -> DataFrame:
     if counted and not folders.added and not folders.removed:
         return counts.confirm(inputs)
 
-    def each_counting(amount: int, rows: DataFrame) -> DataFrame:
-        return rows.select(*GRAIN, F.lit(amount).alias("crime_count"))
-
-    terms = [each_counting(1, facts.read())]
-    if folders.kept and is_retained(facts, counted):
-        added, removed = facts.scan(folders.added), facts.scan(folders.removed)
-        terms = [counts.read(), each_counting(1, added), each_counting(-1, removed)]
+    replaced = set(map(_partition, folders.removed))
+    remnants = [folder for folder in folders.kept if _partition(folder) in replaced]
+    terms = [facts.scan(folders.added + remnants).select(*GRAIN, F.lit(1).alias("crime_count"))]
+    if folders.kept:
+        terms.append(_outside(counts.read(), replaced))
     totals = stack(terms).groupBy(GRAIN).agg(F.sum("crime_count").alias("crime_count"))
-    return counts.replace(totals.where("crime_count != 0"), inputs=inputs)
+    return counts.replace(totals, inputs=inputs)
 
 
 def folders_holding(folders: list[str], counts: DataFrame, area_months: DataFrame) -> list[str]:
     """Those folders of the facts in which their ``counts`` show a row of some area-months."""
-    held = keep_matching(counts, area_months, *AREA_MONTH).select(*FACT_PARTITIONS).distinct()
-    wanted = {tuple(map(str, row)) for row in held.collect()}
-    partitions = {name: tuple(map(partition_of(name).get, FACT_PARTITIONS)) for name in folders}
-    return [folder for folder, partition in partitions.items() if partition in wanted]
+    held = keep_matching(counts, area_months, *AREA_MONTH).select(_row_partition()).distinct()
+    wanted = {partition for (partition,) in held.collect()}
+    return [folder for folder in folders if _partition(folder) in wanted]
+
+
+def _outside(counts: DataFrame, partitions: Collection[str]) -> DataFrame:
+    return counts.where(~_row_partition().isin(sorted(partitions)))
+
+
+def _partition(folder: str) -> str:
+    """A folder's partition values as one text, such as ``2014/3``. A null value is empty."""
+    values = partition_of(folder)
+    return "/".join(values.get(column) or "" for column in FACT_PARTITIONS)
+
+
+def _row_partition() -> Column:
+    """The ``_partition`` of the folders that hold the facts behind a row of counts."""
+    values = F.array(*(F.col(column).cast("string") for column in FACT_PARTITIONS))
+    return F.array_join(values, "/", null_replacement="")

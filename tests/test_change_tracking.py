@@ -67,29 +67,59 @@ def test_rows_are_matched_by_key_and_doubles_within_a_tolerance(spark):
     ]
 
 
-def test_counts_take_additions_and_removals_without_reading_other_facts(spark, tmp_path):
-    def facts_of(*rows):
-        others = {key: F.lit(1) for key in MANDATORY_KEYS if key != "boundary_id"}
-        return table_of(spark, rows, "year int, boundary_id long").withColumns(others)
+@pytest.fixture
+def facts(spark, tmp_path):
+    location = str(tmp_path / "facts")
+    return Table(spark, location, layout.FACT_PARTITIONS, lay_out=layout.lay_out_facts)
 
-    facts = Table(spark, str(tmp_path / "facts"), layout.FACT_PARTITIONS)
-    facts.lay_out, counts = layout.lay_out_facts, Table(spark, str(tmp_path / "counts"))
+
+@pytest.fixture
+def counts(spark, tmp_path):
+    return Table(spark, str(tmp_path / "counts"))
+
+
+@pytest.fixture
+def facts_of(spark):
+    """Makes facts from pairs of year and area."""
+    others = {key: F.lit(1) for key in MANDATORY_KEYS if key != "boundary_id"}
+    return lambda *rows: table_of(spark, rows, "year int, boundary_id long").withColumns(others)
+
+
+def test_counts_take_additions_and_removals_without_reading_earlier_facts(
+    spark, facts, counts, facts_of
+):
     facts.replace(facts_of((2013, 1), (2014, 1), (2014, 1), (2014, 9), (2014, 2)))
     ninth = table_of(spark, [(9, 1), (5, 1)], "boundary_id long, date_id int")
     (stale,) = folders_holding(facts.edition().folders, update_counts(counts, facts), ninth)
     assert stale.endswith("year=2014/area_bucket=1")
 
-    untouched = [file for file in facts.read().inputFiles() if stale not in file]
+    counted = facts.read().inputFiles()
     facts.append(facts_of((2014, 1)), instead_of=[stale])
     with setting(spark, layout.BUCKETS_SETTING, "2"):
         facts.append(facts_of((2013, 1), (2015, 7)))
-    with unreadable(untouched):
+    with unreadable(counted):
         updated = rows_of(update_counts(counts, facts), "year", "boundary_id", "crime_count")
     assert updated == [(2013, 1, 2), (2014, 1, 1), (2014, 2, 1), (2015, 7, 1)]
     facts.replace(facts_of())
     assert update_counts(counts, facts).count() == 0
 
 
+@pytest.mark.parametrize("year", [2014, None])
+def test_counts_follow_a_partition_that_loses_one_of_its_folders(facts, counts, facts_of, year):
+    facts.replace(facts_of((year, 1), (year, 1), (year, 9)))
+    first, replaced_files = facts.edition().folders, facts.read().inputFiles()
+    facts.append(facts_of((year, 1), (year, 2), (2013, 1)))
+    update_counts(counts, facts)
+
+    facts.append(facts_of((year, 17)), instead_of=first)
+    partition = first[0].split("/", 1)[1]
+    others = [file for file in facts.read().inputFiles() if partition not in file]
+    with unreadable(replaced_files + others):
+        updated = rows_of(update_counts(counts, facts), "year", "boundary_id", "crime_count")
+    assert len(updated) == 4
+    assert set(updated) == {(2013, 1, 1), (year, 1, 1), (year, 2, 1), (year, 17, 1)}
+
+
 @given(st.lists(st.tuples(*[st.integers(0, 9)] * 6), max_size=20), st.integers(1, 5))
 def test_merged_boxes_still_hold_every_box(corners, most):
     boxes = [Box(a, b, c, a + d, b + e, c + f) for a, b, c, d, e, f in corners]
