@@ -1,11 +1,12 @@
 """The shared building blocks, against plain Python."""
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from isobeat.llm.distributed import connected_components, look_up, running_totals
+from isobeat.llm.distributed import connected_components, look_up, running_totals, use_small_pages
 from isobeat.llm.rows import index_rows, repeat_rows, restore_rows, take_rows
 from tests.llm.brute_force import components
 from tests.llm.odd_corpus import ODD_ROWS, assert_extras_survive, tally
@@ -64,3 +65,16 @@ def test_only_flagged_rows_move_to_be_taken(spark, filter_words, most_shuffled,
     taken = take_rows(docs, index_rows(docs, n=F.col("id")), copies)
     wanted = [*range(50), *range(3)] * 3 + [*range(100, 5000)]
     assert rows_of(taken) == sorted(zip(wanted)) and rows_shuffled(taken) <= most_shuffled
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, "0"), ("1", "1")])
+def test_workers_use_small_pages_unless_the_session_has_chosen(
+    spark, monkeypatch, chosen, expected
+):
+    variable, environment = "NUMPY_MADVISE_HUGEPAGE", spark.sparkContext.environment
+    monkeypatch.delitem(environment, variable)
+    if chosen:
+        monkeypatch.setitem(environment, variable, chosen)
+    use_small_pages(spark)
+    in_worker = F.udf(lambda: os.environ.get(variable), "string")
+    assert rows_of(spark.range(1, numPartitions=1).select(in_worker())) == [(expected,)]
