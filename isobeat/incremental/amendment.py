@@ -15,7 +15,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobeat.concurrency import run_together
@@ -33,6 +33,8 @@ from isobeat.warehouse.model import Warehouse
 logger = logging.getLogger(__name__)
 
 FACTS, INCIDENTS = "fact_incident", "clean_incidents"
+# The load of an amendment is named by this and the number of the edition that it amends.
+AMENDMENT = "refresh-"
 _COVERAGE_SOURCES = ("dim_weather", "dim_boundary")
 
 
@@ -44,14 +46,25 @@ def refresh_facts(warehouse: Warehouse) -> None:
     """
     if warehouse.is_current(FACTS):
         return
-    used = warehouse.stored(FACTS).edition().inputs
-    is_known = all(is_retained(warehouse.stored(n), used.get(n, 0)) for n in _COVERAGE_SOURCES)
-    if is_known and warehouse.keys_hold(FACTS, [INCIDENTS, *LABEL_DIMENSIONS]):
-        _amend(warehouse, used)
+    if can_amend(warehouse):
+        amend_facts(warehouse, only=F.lit(True))
     else:
         warehouse.rebuild(FACTS)
 
 
+def can_amend(warehouse: Warehouse) -> bool:
+    """Whether the facts' coverage can still be read, and their incident and label keys hold."""
+    used = warehouse.stored(FACTS).edition().inputs
+    is_known = all(is_retained(warehouse.stored(n), used.get(n, 0)) for n in _COVERAGE_SOURCES)
+    return is_known and warehouse.keys_hold(FACTS, [INCIDENTS, *LABEL_DIMENSIONS])
+
+
+def coverage_holds(warehouse: Warehouse) -> bool:
+    """Whether the facts were made from the areas and the weather in force."""
+    used = warehouse.stored(FACTS).edition().inputs
+    return all(used.get(n) == warehouse.stored(n).edition().number for n in _COVERAGE_SOURCES)
+
+
 def coverage(warehouse: Warehouse, editions: Mapping[str, int]) -> DataFrame:
     """The weather of the areas under study at some editions, with a digest of each one's shape."""
     weather, areas = (rows_as_of(warehouse.stored(n), editions[n]) for n in _COVERAGE_SOURCES)
@@ -59,24 +72,22 @@ def coverage(warehouse: Warehouse, editions: Mapping[str, int]) -> DataFrame:
     return weather.join(broadcast_if_small(shapes), "boundary_id")
 
 
-def _amend(warehouse: Warehouse, used: Mapping[str, int]) -> None:
+def amend_facts(warehouse: Warehouse, only: Column) -> None:
+    """Take out the facts that are lost, and add those gained by incidents that meet ``only``."""
     spark, facts, clean = warehouse.spark, warehouse.stored(FACTS), warehouse.stored(INCIDENTS)
-    inputs, areas = warehouse.source_editions(FACTS), warehouse.read("dim_boundary")
-    area_months, counts = run_together(
-        spark, partial(_compare_coverage, warehouse, used, inputs), warehouse.update_counts
-    )
+    used, inputs = facts.edition().inputs, warehouse.source_editions(FACTS)
+    areas = warehouse.read("dim_boundary")
+    area_months = _compare_coverage(warehouse, used, inputs)
     lost, gained = area_months.where("NOT after"), area_months.where("NOT before")
     stale, boxes = run_together(
-        spark,
-        partial(folders_holding, facts.edition().folders, counts, lost),
-        partial(covering_boxes, gained, areas),
+        spark, partial(_stale_folders, warehouse, lost), partial(covering_boxes, gained, areas)
     )
 
     incidents, placements = turnover(clean, used[INCIDENTS]), []
     if boxes and incidents.kept:
-        placements.append((within(clean.scan(incidents.kept), boxes), gained))
+        placements.append((within(clean.scan(incidents.kept).where(only), boxes), gained))
     if incidents.added:
-        placements.append((clean.scan(incidents.added), area_months.where("after")))
+        placements.append((clean.scan(incidents.added).where(only), area_months.where("after")))
     parts = run_together(spark, *(partial(_place, warehouse, *each) for each in placements))
     if stale:
         unwanted = broadcast_if_small(lost.select(AREA_MONTH))
@@ -85,7 +96,7 @@ def _amend(warehouse: Warehouse, used: Mapping[str, int]) -> None:
     logger.info("amending facts: %d folders to rewrite, %d boxes to place", len(stale), len(boxes))
     if parts:
         rows = stack(parts).select(facts.scan([]).drop("area_bucket").columns)
-        load, check = f"refresh-{facts.edition().number}", partial(warehouse.enforce_keys, FACTS)
+        load, check = f"{AMENDMENT}{facts.edition().number}", partial(warehouse.enforce_keys, FACTS)
         facts.append(rows, load, check, inputs, instead_of=stale)
     else:
         facts.confirm(inputs)
@@ -104,6 +115,14 @@ def _compare_coverage(
     return materialize(states.agg(F.some(~is_new).alias("before"), F.some(is_new).alias("after")))
 
 
+def _stale_folders(warehouse: Warehouse, lost: DataFrame) -> list[str]:
+    """The fact folders that hold lost area-months. Only a loss makes the counts catch up first."""
+    if lost.isEmpty():
+        return []
+    folders = warehouse.stored(FACTS).edition().folders
+    return folders_holding(folders, warehouse.update_counts(), lost)
+
+
 def _place(warehouse: Warehouse, incidents: DataFrame, area_months: DataFrame) -> DataFrame:
     """The facts that incidents have in some area-months, found with a grid of just those areas."""
     shapes = keep_matching(warehouse.read("dim_boundary"), area_months, "boundary_id")

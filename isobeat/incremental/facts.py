@@ -1,22 +1,25 @@
 """Loading deliveries of incidents into the star schema."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobeat.concurrency import for_each, run_together
+from isobeat.incremental.amendment import AMENDMENT, amend_facts, can_amend, coverage_holds
 from isobeat.incremental.deliveries import DELIVERIES, LOAD, Delivery, due_deliveries
+from isobeat.incremental.weather import refresh_weather
 from isobeat.operators.covering import ShapeGrid
 from isobeat.operators.joins import keep_matching
 from isobeat.operators.labels import add_members, distinct_members, key_members, respell_members
 from isobeat.operators.numbering import number_stored_rows
 from isobeat.operators.upsert import upsert
 from isobeat.plans.star import build_star
+from isobeat.storage.history import turnover
 from isobeat.storage.scratch import materialize
-from isobeat.storage.table import Table
+from isobeat.storage.table import Table, partition_of
 from isobeat.warehouse.cleanse import cleanse_incidents
-from isobeat.warehouse.dimensions import LABELS, describe_crime_types
+from isobeat.warehouse.dimensions import LABEL_DIMENSIONS, LABELS, describe_crime_types
 from isobeat.warehouse.fact import key_facts, spell_out
 from isobeat.warehouse.model import Warehouse
 from isobeat.warehouse.tables import sources_of
@@ -40,10 +43,11 @@ def incremental_fact_load(
     a delivery that was stopped halfway is finished, and one that was loaded is not loaded again.
 
     An edited calendar, population, deprivation, feed or boundary table, or a rule about them, is
-    noticed and its dimensions are built anew. Whenever a dimension was rebuilt, the stored
-    incidents are placed again before any are added; they keep their ids. New aliases of crime types
-    are refused. Later readings are not looked for: ``warehouse_refresh`` takes those in, and also
-    applies edits without placing every incident again.
+    noticed and carried through before any incident is added. Only the stored incidents in and
+    around the area-months that it gains are placed again, and only the years whose facts it changes
+    are counted again. All are placed again if another job has renumbered labels or rebuilt the
+    facts. Incidents always keep their ids. New aliases of crime types are refused. Later readings
+    are not looked for: ``warehouse_refresh`` takes those in.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     clean, facts = warehouse.stored("clean_incidents"), warehouse.stored("fact_incident")
@@ -55,7 +59,8 @@ def incremental_fact_load(
     crimes = warehouse.raw("street_crimes")
     sizes = dict(due_deliveries(clean, crimes, deliveries))
     grid = _prepare_places(warehouse)
-    _rekey(warehouse, grid, counts)
+    _follow_dimensions(warehouse, grid, counts)
+    _follow_facts(warehouse, counts)
     for delivery in deliveries:
         load, first_id = delivery.load, delivery.number * IDS_PER_DELIVERY
         if counts.has_load(load):
@@ -64,9 +69,7 @@ def incremental_fact_load(
         inputs = warehouse.provenance("clean_incidents") | sizes.get(delivery, {})
         clean.append(arrived, load, inputs=inputs)
         extend_dimensions(warehouse, clean.read(load), load)
-        keyed = _key(warehouse, grid, clean.read(load))
-        facts.append(keyed, load, inputs=warehouse.source_editions("fact_incident"))
-        added = _count_facts(warehouse, facts.read(load), [delivery.number])
+        added = _count_facts(warehouse, _load_facts(warehouse, grid, delivery), [delivery.number])
         upsert(counts, added, _COUNT_KEY, load, _add_counts)
     return counts.read().select(*_COUNT_KEY, "crime_count", "first_delivery", "last_delivery")
 
@@ -100,32 +103,66 @@ def _prepare_places(warehouse: Warehouse) -> ShapeGrid:
     places = {"dim_boundary", "dim_weather", *sources_of("dim_weather")}
     edited, shapes = warehouse.edited_tables(places), {"clean_boundaries"}
     warehouse.build(edited & shapes, replace=edited)
-    grid, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.grid.materialized(),
-        lambda: build_star(warehouse, places, replace=edited - shapes),
-    )
+
+    def build_places() -> None:
+        # Stored weather is refreshed, because a rebuild would change the weather key of every fact.
+        stored = {"dim_weather"} if warehouse.stored("dim_weather").exists() else set()
+        build_star(warehouse, places - stored, replace=edited - shapes)
+        refresh_weather(warehouse)
+
+    grid, _ = run_together(warehouse.spark, lambda: warehouse.grid.materialized(), build_places)
     return grid
 
 
+def _load_facts(warehouse: Warehouse, grid: ShapeGrid, delivery: Delivery) -> DataFrame:
+    """Store the facts of a delivery's clean incidents, unless that is done, and return them."""
+    facts, load = warehouse.stored("fact_incident"), delivery.load
+    if facts.has_load(load):
+        # An amendment since the stop may have spread them over other folders.
+        first_id = delivery.number * IDS_PER_DELIVERY
+        return facts.read().where(F.col("crime_id").between(first_id, first_id + IDS_PER_DELIVERY))
+    keyed = _key(warehouse, grid, warehouse.stored("clean_incidents").read(load))
+    facts.append(keyed, load, inputs=warehouse.source_editions("fact_incident"))
+    return facts.read(load)
+
+
 def _key(warehouse: Warehouse, grid: ShapeGrid, incidents: DataFrame) -> DataFrame:
     labels = {label: warehouse.stored(f"dim_{label}").read() for label in LABELS}
     weather = keep_matching(warehouse.read("dim_weather"), warehouse.areas, "boundary_id")
     return key_facts(incidents, grid, weather, labels)
 
 
-def _rekey(warehouse: Warehouse, grid: ShapeGrid, counts: Table) -> None:
-    """Make the loaded facts and their counts anew, if they or a source have started afresh."""
+def _follow_dimensions(warehouse: Warehouse, grid: ShapeGrid, counts: Table) -> None:
+    """Amend the loaded facts for changed areas or weather. Other changed keys make them anew."""
     facts = warehouse.stored("fact_incident")
+    is_ours = bool(facts.edition().loads)
     keys_hold = warehouse.keys_hold("fact_incident", sources_of("fact_incident"))
-    if facts.exists() and not (keys_hold and facts.edition().loads):
-        loaded = _delivery().isin(_delivery_numbers(facts) + _delivery_numbers(counts))
+    if not facts.exists() or (is_ours and keys_hold and coverage_holds(warehouse)):
+        return
+    loaded = _delivery().isin(_delivery_numbers(facts) + _delivery_numbers(counts))
+    if is_ours and can_amend(warehouse) and all(map(warehouse.is_current, LABEL_DIMENSIONS)):
+        amend_facts(warehouse.reopened(), only=loaded)
+    else:
         keyed = _key(warehouse, grid, warehouse.stored("clean_incidents").read().where(loaded))
         load = f"{_REKEYING}{facts.edition().number}"
         facts.replace(keyed, load, inputs=warehouse.source_editions("fact_incident"))
-    for load in facts.edition().loads:
+
+
+def _follow_facts(warehouse: Warehouse, counts: Table) -> None:
+    """Count again the years whose facts were amended, or all if the facts were made anew."""
+    facts, counted = warehouse.stored("fact_incident"), _delivery_numbers(counts)
+    for load in sorted(facts.edition().loads.keys() - counts.edition().loads):
         if load.startswith(_REKEYING):
-            counts.replace(_count_facts(warehouse, facts.read(), _delivery_numbers(counts)), load)
+            counts.replace(_count_facts(warehouse, facts.read(), counted), load)
+        elif load.startswith(AMENDMENT):
+            removed, _, added = turnover(facts, since=int(load.removeprefix(AMENDMENT)))
+            years = {partition_of(folder)["year"] for folder in removed + added}
+            rows = _count_facts(warehouse, facts.scan(_folders_of(facts, years)), counted)
+            counts.append(rows, load, instead_of=_folders_of(counts, years))
+
+
+def _folders_of(table: Table, years: Collection[str]) -> list[str]:
+    return [folder for folder in table.edition().folders if partition_of(folder)["year"] in years]
 
 
 def _delivery() -> Column:

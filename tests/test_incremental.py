@@ -15,7 +15,7 @@ from isobeat.plans.mart_stage import publish_marts
 from isobeat.quality.keys import report_foreign_keys
 from isobeat.storage.files import Location
 from isobeat.warehouse.model import Warehouse
-from tests.support import Expected, Stop, assert_same_rows, rows_of, stop_before
+from tests.support import Expected, Stop, assert_same_rows, rows_of, stop_before, unreadable
 from tests.toy_country import (
     feature,
     incident,
@@ -98,6 +98,61 @@ def test_a_fact_load_takes_in_edited_sheets_through_a_stop(spark, toy, tmp_path)
         incremental_fact_load(*job)
 
 
+def test_a_fact_load_reads_only_what_an_edited_sheet_can_affect(spark, toy, tmp_path):
+    real = toy_tables()
+    drafts = {
+        "calendar_months": [row for row in real["calendar_months"] if row["cal_year"] != 2014],
+        "area_population": [
+            row | {"persons": row["persons"] and row["persons"] + 1}
+            for row in real["area_population"]
+        ],
+    }
+    job = (spark, write_tables(tmp_path, real | drafts), str(tmp_path / "out"))
+
+    def files_of(name):
+        return set(Warehouse(*job).stored(name).read().inputFiles())
+
+    incremental_fact_load(*job)
+    fact_files = files_of("fact_incident")
+    write_file(tmp_path, "area_population", real["area_population"])
+    with unreadable(fact_files | files_of("clean_incidents")):
+        incremental_fact_load(*job)
+    assert Warehouse(*job).is_current("fact_incident")
+
+    write_file(tmp_path, "calendar_months", real["calendar_months"])
+    with unreadable(fact_files):
+        counts = incremental_fact_load(*job)
+    assert fact_files < files_of("fact_incident")
+    assert_same_rows(counts, toy.table("incremental_fact_load"))
+    orphaned = report_foreign_keys(Warehouse(*job)).where("orphan_rows > 0")
+    assert rows_of(orphaned, "child_table") == [("flood_events",)]
+
+
+@pytest.mark.parametrize("unwritten", ["dim_outcome", "fact_incident", "monthly_counts"])
+def test_sheets_edited_while_a_delivery_is_half_loaded_lose_and_repeat_nothing(
+    spark, tmp_path, unwritten
+):
+    tables = toy_tables()
+    later = {"received_at": DELIVERIES[1].start}
+    tables["street_crimes"] += [row | later for row in tables["street_crimes"]]
+    draft = {"calendar_months": [r for r in tables["calendar_months"] if r["cal_year"] != 2014]}
+    data_dir = write_tables(tmp_path, tables | draft)
+    job = (spark, data_dir, str(tmp_path / "out"))
+    incremental_fact_load(*job, deliveries=DELIVERIES[:1])
+    with stop_before(Location, "create_text", lambda file, _: f"/{unwritten}/" in file.qualified()):
+        with pytest.raises(Stop):
+            incremental_fact_load(*job)
+
+    # A year is gained and an area lost.
+    write_file(tmp_path, "calendar_months", tables["calendar_months"])
+    population = [row for row in tables["area_population"] if row["persons"] != 300]
+    write_file(tmp_path, "area_population", population)
+    counts, expected = incremental_fact_load(*job), Expected(data_dir)
+    assert_same_rows(counts, expected.table("incremental_fact_load"))
+    facts = Warehouse(*job).stored("fact_incident").read()
+    assert facts.count() == expected.table("fact_incident").num_rows
+
+
 def test_deliveries_are_not_loaded_on_top_of_a_full_build(spark, toy_dir, tmp_path):
     clean_incidents(spark, toy_dir, str(tmp_path))
     with pytest.raises(ValueError, match="built in full"):
