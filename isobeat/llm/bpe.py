@@ -9,7 +9,6 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isobeat.llm.distributed import use_small_pages
 from isobeat.llm.kernels.byte_words import count_words
 from isobeat.llm.kernels.lexicon import Codec, compile_lexicon, parse_tokenizer
 from isobeat.llm.kernels.memory import lean_memory
@@ -51,7 +50,6 @@ class Lexicon:
         spark = docs.sparkSession
         if Location(spark, path).exists():
             raise FileExistsError(f"{path} exists already")
-        use_small_pages(spark)
         tokens, merges = parse_tokenizer(read_definition(tokenizer_file))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +84,6 @@ class Lexicon:
         names = [name for name in folder.names() if name.endswith(SUFFIX)]
         if len(names) != 1:
             raise FileNotFoundError(f"{path} does not hold one lexicon")
-        use_small_pages(spark)
         spark.sparkContext.addFile(f"{folder.qualified()}/{names[0]}")
         return cls(names[0])
 

@@ -133,13 +133,3 @@ def per_worker(spark: SparkSession, build: Callable[..., Tool], *parts: Any) ->
         return own_copy["tool"]
 
     return tool
-
-
-def use_small_pages(spark: SparkSession) -> None:
-    """Keep NumPy from asking for huge pages in the workers of functions that are defined later.
-
-    Some kernels make and drop large arrays quickly. On a virtual machine, faulting in fresh huge
-    pages for each of them can take longer than all the arithmetic. A session that has made its own
-    choice, through ``spark.executorEnv.NUMPY_MADVISE_HUGEPAGE``, keeps it.
-    """
-    spark.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")

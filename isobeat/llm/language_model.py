@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobeat.llm.distributed import use_small_pages
 from isobeat.llm.kernels.automaton import Smoothing
+from isobeat.llm.kernels.memory import small_pages
 from isobeat.llm.kernels.ngram_blocks import BLOCK_SCHEMA, SCORE_SCHEMA, make_block, score_block
 from isobeat.llm.kernels.words import text_portions
 from isobeat.llm.ngram_routing import corpus_counts, plan_route
@@ -44,7 +44,6 @@ def score_documents(
     """
     if order < 1:
         raise ValueError("the order must be at least one")
-    use_small_pages(docs.sparkSession)
     blocks = _store_blocks(docs, training, block_bytes)
     sums = blocks.agg(F.count("*"), *map(F.sum, ["n_types", "n_tokens", "train_tokens"])).first()
     n_blocks, n_types, n_tokens, train_tokens = (total or 0 for total in sums)
@@ -58,7 +57,8 @@ def score_documents(
         replies = replies.unionByName(longer)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return score_block(block, counts, shards, unigram_total, smoothing)
+        with small_pages():
+            return score_block(block, counts, shards, unigram_total, smoothing)
 
     paired = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     return paired.applyInArrow(score, SCORE_SCHEMA).withColumns(
@@ -73,9 +73,10 @@ def _store_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFr
     """Stored once, so that a retried task asks and is answered about the very same block."""
 
     def make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in text_portions(batch["text"], block_bytes):
-                yield make_block(batch[portion])
+        with small_pages():
+            for batch in batches:
+                for portion in text_portions(batch["text"], block_bytes):
+                    yield make_block(batch[portion])
 
     texts = spread_if_small(docs).select(
         F.col("doc_id").cast("long"),

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobeat.llm.kernels.memory import small_pages
 from isobeat.llm.kernels.ngram_blocks import (
     REPLY_SCHEMA,
     REQUEST_SCHEMA,
@@ -41,7 +42,8 @@ def corpus_counts(
     """The totals of each block's n-grams of some ``lengths``, by shard of the route's first hop."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return request_counts(batches, lengths, route[0])
+        with small_pages():
+            yield from request_counts(batches, lengths, route[0])
 
     return _serve(blocks.mapInArrow(ask, REQUEST_SCHEMA), n_blocks, route[0], route[1:])
 
@@ -49,11 +51,20 @@ def corpus_counts(
 def _serve(requests: DataFrame, n_blocks: int, shards: int, cuts: Sequence[int]) -> DataFrame:
     """The replies to requests addressed to ``shards``, with some ``cuts`` still to make."""
 
+    def answer(received: pa.Table) -> pa.Table:
+        with small_pages():
+            return answer_requests(received)
+
     def forward(received: pa.Table) -> pa.Table:
-        return forward_requests(received, shards * cuts[0])
+        with small_pages():
+            return forward_requests(received, shards * cuts[0])
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        with small_pages():
+            return return_replies(received, answers)
 
     if not cuts:
-        return requests.groupBy("length", "shard").applyInArrow(answer_requests, REPLY_SCHEMA)
+        return requests.groupBy("length", "shard").applyInArrow(answer, REPLY_SCHEMA)
 
     relay = F.pmod(F.xxhash64("block", F.lit(shards)), F.lit(math.ceil(n_blocks / shards)))
     relays = materialize(requests.withColumn("relay", relay)).groupBy("length", "shard", "relay")
@@ -61,4 +72,4 @@ def _serve(requests: DataFrame, n_blocks: int, shards: int, cuts: Sequence[int])
     replies = materialize(_serve(forwarded, n_blocks, shards * cuts[0], cuts[1:]))
     returned = replies.withColumn("wider_shard", F.expr(f"shard div {cuts[0]}"))
     paired = relays.cogroup(returned.groupBy("length", "wider_shard", "block"))
-    return paired.applyInArrow(return_replies, REPLY_SCHEMA)
+    return paired.applyInArrow(hand_back, REPLY_SCHEMA)

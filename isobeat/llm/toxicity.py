@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobeat.functions.numbers import uniform_hash
-from isobeat.llm.distributed import per_worker, use_small_pages
+from isobeat.llm.distributed import per_worker
+from isobeat.llm.kernels.memory import small_pages
 from isobeat.llm.kernels.subwords import (
     SHINGLE_WORDS,
     Scorer,
@@ -52,11 +53,11 @@ class ToxicityModel:
 
     def probability(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """How likely a whole text is toxic. A null or empty text scores as one with no signs."""
-        use_small_pages(spark)
         scorer = per_worker(spark, Scorer, self.weights)
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            return scorer()(texts)
+            with small_pages():
+                return scorer()(texts)
 
         return F.arrow_udf(toxicity, "double")(text_of(text))
 
@@ -79,7 +80,6 @@ def train_toxicity(
     Without toxic examples, or without any, the model finds nothing toxic. Every sampled row is
     learnt from, but repeated rows and verified near copies share the weight of one.
     """
-    use_small_pages(docs.sparkSession)
     label = (F.col("toxic").cast("int") != 0).cast("int")
     known = labels.where(label.isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
     known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
@@ -93,7 +93,8 @@ def train_toxicity(
         classes = pa.chunked_array([batch["label"] for batch in batches], "int32").to_numpy()
         likeness = pa.chunked_array([batch["likeness"] for batch in batches], "int64").to_numpy()
         row_weights = copy_weights(texts, likeness)
-        weights = fit(texts, classes, row_weights, *settings, seed)
+        with small_pages():
+            weights = fit(texts, classes, row_weights, *settings, seed)
         # The classes were sampled at different rates, which moves nothing but the bias.
         weights["bias"] += np.log((class_sizes + 1) / (np.bincount(classes, row_weights, 2) + 1))
         yield pa.record_batch({"weights": [weights_to_json(weights)]})
