@@ -19,9 +19,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return max(_bytes_read(plan), int(plan.stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that a table is made from."""
+    return _bytes_read(rows._jdf.queryExecution().analyzed())
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all the files that a table is made from are together within the broadcast limit."""
-    return _bytes_read(rows._jdf.queryExecution().analyzed()) <= BROADCAST_LIMIT_BYTES
+    return input_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def _bytes_read(plan: JavaObject) -> int:

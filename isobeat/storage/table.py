@@ -29,6 +29,12 @@ PARTS_PER_COMPACTION = 8
 BATCH = "batch-"
 
 Check = Callable[[DataFrame], object]
+Save = Callable[[DataFrame, str, Sequence[str]], None]
+
+
+def save_plainly(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write Parquet files as the session's settings have it."""
+    rows.write.parquet(path, partitionBy=partition_by)
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,7 @@ class Table:
     A *load* names a delivery or a micro-batch. It is recorded together with the rows that it
     brought, and a load that is already recorded is not written again. A ``check`` gets the written
     rows before any reader does, and can refuse them by raising. All rows pass through ``lay_out``
-    on their way to the files, and ``after_write`` follows each write.
+    before ``save`` puts them in files, and ``after_write`` follows each write.
 
     A writer that adds versions of rows instead of replacing them gives ``resolve``, a query over
     ``{versions}``. It is stored with the table, so every reader gets the current rows.
@@ -68,6 +74,7 @@ class Table:
     after_write: Callable[["Table"], object] = lambda table: None
     lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows
     resolve: str | None = None
+    save: Save = save_plainly
 
     def __post_init__(self):
         columns = self.partition_by or ()
@@ -194,7 +201,7 @@ class Table:
             return self.read()
         part = f"{PART}={uuid.uuid4().hex}"
         rows = self.lay_out(rows)
-        rows.write.parquet(f"{self.location}/{part}", partitionBy=self.partition_by)
+        self.save(rows, f"{self.location}/{part}", self.partition_by)
         written = [part]
         for _ in self.partition_by:
             listed = ((folder, name) for folder in written for name in self._at(folder).names())

@@ -4,11 +4,14 @@ Folders are what a job can leave unread or replace. Within a file the order give
 a narrow range of months and positions, so a filter on those skips most pages.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobeat.functions.months import filing_year
 from isobeat.operators.joins import reads_little, spread
+from isobeat.storage.splits import MIN_SPLIT_BYTES, small_splits
 from isobeat.warehouse.cleanse import with_date_id
 
 INCIDENT_PARTITIONS = ("filing_year",)
@@ -20,6 +23,14 @@ BUCKETS_SETTING = "spark.isobeat.facts.areaBuckets"
 DEFAULT_AREA_BUCKETS = 8
 STRIPS_PER_DEGREE = 4
 
+# A dictionary of so many values is slow to build. Sorted, their repeats compress without one.
+_PLAIN_COLUMNS = ("crime_id", "longitude", "latitude", "point.lon", "point.lat")
+_PARQUET_OPTIONS = {
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _PLAIN_COLUMNS},
+    # Tasks can share a file only by whole row groups.
+    "parquet.block.size": str(MIN_SPLIT_BYTES),
+}
+
 
 def lay_out_incidents(incidents: DataFrame) -> DataFrame:
     """Clean incidents by year, and within that by ``date_id`` and position."""
@@ -35,6 +46,12 @@ def lay_out_facts(facts: DataFrame) -> DataFrame:
     return _arrange(filed, FACT_PARTITIONS, "date_id", "boundary_id")
 
 
+def save_sorted(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write laid-out incidents or facts in tasks whose sorts do not grow with the table."""
+    with small_splits(rows):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
+
+
 def place_order(longitude: Column, latitude: Column) -> list[Column]:
     """An order in which neighbours lie close together: by strip of latitude, then eastwards."""
     return [F.floor(latitude * STRIPS_PER_DEGREE), longitude]

@@ -106,7 +106,9 @@ class Warehouse:
     def stored(self, name: str) -> Table:
         """The place of one of the ``TABLES``."""
         made = TABLES[name]
-        return self.table(made.layer, name, partition_by=made.partition_by, lay_out=made.lay_out)
+        return self.table(
+            made.layer, name, partition_by=made.partition_by, lay_out=made.lay_out, save=made.save
+        )
 
     def stored_counts(self) -> Table:
         """The place of the counts of the facts."""

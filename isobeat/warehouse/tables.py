@@ -15,6 +15,7 @@ from isobeat.functions.months import date_id
 from isobeat.operators.joins import keep_matching
 from isobeat.operators.labels import distinct_members, key_members
 from isobeat.operators.numbering import number_rows, number_stored_rows
+from isobeat.storage.table import Save, save_plainly
 from isobeat.warehouse import cleanse, dimensions, fact, layout, marts, weather
 from isobeat.warehouse.dimensions import LABELS
 
@@ -40,6 +41,7 @@ class Definition:
     grows: bool = False
     partition_by: tuple[str, ...] = ()
     lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    save: Save = save_plainly
 
     @property
     def layer(self) -> str:
@@ -145,6 +147,7 @@ TABLES = {
         grows=True,
         partition_by=layout.INCIDENT_PARTITIONS,
         lay_out=layout.lay_out_incidents,
+        save=layout.save_sorted,
     ),
     "clean_weather": Definition(
         "cleanse",
@@ -181,6 +184,7 @@ TABLES = {
         grows=True,
         partition_by=layout.FACT_PARTITIONS,
         lay_out=layout.lay_out_facts,
+        save=layout.save_sorted,
     ),
     "monthly_exploration": Definition("mart", _monthly_exploration, needs=("fact_incident",)),
     "monthly_series": Definition(
